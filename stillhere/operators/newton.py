@@ -1,0 +1,60 @@
+"""Newton steps for several fits at once. Each step costs a Spark job, so the aim is to need few of them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from stillhere.errors import NoConvergence
+
+MAX_PASSES = 200
+
+# A search ends once its next step promises less than this gain in the objective.
+_TOLERANCE = 1e-11
+_MAX_RADIUS = 2.0
+
+
+@dataclass(frozen=True)
+class Probe:
+    """An objective's value, gradient and Hessian at a point."""
+
+    point: np.ndarray
+    value: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
+def minimise(
+    probe: Callable[[Mapping[int, np.ndarray]], Mapping[int, Probe]], starts: Sequence[np.ndarray]
+) -> list[Probe]:
+    """The minimum reached from each start. ``probe`` measures all unfinished searches, by index, in one pass."""
+    best: dict[int, Probe] = {}
+    radius = dict.fromkeys(range(len(starts)), 1.0)
+    trials = dict(enumerate(starts))
+    for _ in range(MAX_PASSES):
+        if not trials:
+            return [best[index] for index in range(len(starts))]
+        for index, trial in probe(trials).items():
+            if index not in best:
+                best[index] = trial
+            elif trial.value <= best[index].value and np.isfinite(trial.curvature).all():
+                best[index] = trial
+                radius[index] = min(2 * radius[index], _MAX_RADIUS)
+            else:
+                radius[index] = np.abs(trial.point - best[index].point).max() / 4
+            here = best[index]
+            step = _step(here, radius[index])
+            gain = -float(here.slope @ step) / 2
+            trials[index] = here.point + step
+            if gain < _TOLERANCE:
+                best[index] = replace(here, point=trials.pop(index), value=here.value - gain)
+    raise NoConvergence(f"{len(trials)} of {len(starts)} fits had not settled after {MAX_PASSES} passes")
+
+
+def _step(here: Probe, radius: float) -> np.ndarray:
+    """Newton's step, turned downhill and shortened to ``radius`` along axes that are flat or curve down."""
+    curvatures, axes = np.linalg.eigh(here.curvature)
+    slopes = axes.T @ here.slope
+    return -axes @ (slopes / np.maximum(np.maximum(np.abs(curvatures), np.abs(slopes) / radius), 1e-13))
