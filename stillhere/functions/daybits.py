@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stillhere.functions.days import within
 from stillhere.functions.terms import literal
 from stillhere.periods import DayRange
 from stillhere.schemas import DAY
@@ -33,13 +34,12 @@ class DayBits:
         return cls(days, tuple(f"{prefix}_{index}" for index in range(len(days.split(WORD_DAYS)))))
 
     @classmethod
-    def of_row(cls, days: DayRange, only_if: str = "true") -> DayBits:
+    def of_row(cls, days: DayRange) -> DayBits:
         """The set that holds just the row's own day; empty if that is outside ``days``."""
-        words = []
-        for piece in days.split(WORD_DAYS):
-            first, last = literal(piece.first), literal(piece.last)
-            inside = f"{only_if} AND {DAY} >= {first} AND {DAY} <= {last}"
-            words.append(f"if({inside}, shiftleft(1L, datediff({DAY}, {first})), 0L)")
+        words = (
+            f"if({within(piece)}, shiftleft(1L, datediff({DAY}, {literal(piece.first)})), 0L)"
+            for piece in days.split(WORD_DAYS)
+        )
         return cls(days, tuple(words))
 
     def assigned(self, source: DayBits) -> list[Column]:
@@ -57,17 +57,18 @@ class DayBits:
 
     def within(self, days: DayRange) -> DayBits:
         """The members that lie in ``days``, laid out for that range."""
-        if days == self.days:
-            return self
-        words = []
-        for target in days.split(WORD_DAYS):
-            parts = []
-            for word, piece in self._pieces():
-                if piece.first <= target.last and target.first <= piece.last:
-                    ahead = (piece.first - target.first).days
-                    parts.append(f"shiftleft({word}, {ahead})" if ahead >= 0 else f"shiftright({word}, {-ahead})")
-            words.append(f"(({' | '.join(parts) or '0L'}) & {2 ** len(target) - 1}L)")
-        return DayBits(days, tuple(words))
+        return DayBits(days, tuple(map(self.word_for, days.split(WORD_DAYS))))
+
+    def word_for(self, days: DayRange) -> str:
+        """The members that lie in a range of at most 63 days, as one word that starts at its first day."""
+        parts = []
+        for word, piece in self._pieces():
+            if piece == days:
+                return word
+            if piece.first <= days.last and days.first <= piece.last:
+                ahead = (piece.first - days.first).days
+                parts.append(f"shiftleft({word}, {ahead})" if ahead >= 0 else f"shiftright({word}, {-ahead})")
+        return f"(({' | '.join(parts) or '0L'}) & {2 ** len(days) - 1}L)"
 
     def any(self) -> Column:
         return F.expr(f"({' | '.join(self.words)}) != 0")

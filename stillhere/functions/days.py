@@ -11,7 +11,7 @@ from stillhere.functions.terms import literal, literals
 from stillhere.periods import DayRange
 from stillhere.schemas import DAY, N_BUCKETS
 
-# Up to this length a range is matched against the list of its days, which is cheaper than parsing.
+# Up to this length a range is matched against the list of its days, which is cheaper than checking digits.
 _LISTED_DAYS = 400
 
 
@@ -20,37 +20,44 @@ def compact(day: date) -> str:
     return day.isoformat().replace("-", "")
 
 
-def parse_compact_day(column: str) -> Column:
-    """The date in text that is exactly eight ASCII digits forming a real yyyyMMdd day."""
-    dashed = f"concat(substr({column}, 1, 4), '-', substr({column}, 5, 2), '-', substr({column}, 7, 2))"
-    shaped = f"octet_length({column}) = 8 AND {column} RLIKE '^(?!0000)[0-9]{{8}}'"
-    return F.expr(f"CASE WHEN {shaped} THEN try_cast({dashed} AS DATE) END")
+def is_compact_day(text: str, days: DayRange | None = None) -> str:
+    """Whether ``text`` is exactly eight ASCII digits that form a real yyyyMMdd day, and one of ``days`` if given.
 
+    The range is tested on the stored text, so it prunes day folders and Parquet row groups.
+    """
+    number = f"try_cast({text} AS INT)"
+    # With a 1 in front, anything but eight digits fails to parse or gives a smaller number.
+    digits = f"octet_length({text}) = 8 AND try_cast(concat('1', {text}) AS INT) >= 100010101"
+    in_month = f"({number} - 1) % 100 < 28 OR day({compact_day(text)}) = {number} % 100"
+    real = f"{digits} AND {number} div 100 % 100 IN ({literals(range(1, 13))}) AND ({in_month})"
+    if days is None:
+        return real
+    if len(days) <= _LISTED_DAYS:
+        real = f"{text} IN ({literals(map(compact, days))})"
+    return f"{text} >= '{compact(days.first)}' AND {text} <= '{compact(days.last)}' AND {real}"
+
+
+def compact_day(text: str) -> str:
+    """The date in text that has passed ``is_compact_day``. Arithmetic is many times faster than ``to_date``."""
+    number = f"try_cast({text} AS INT)"
+    months = f"int(({number} div 10000 - 1) * 12 + {number} div 100 % 100 - 1)"
+    return f"date_add(add_months(DATE'0001-01-01', {months}), {number} % 100 - 1)"
 
-def parse_iso_day(column: str) -> Column:
-    """The date in text that is exactly a real yyyy-MM-dd day."""
-    shaped = f"octet_length({column}) = 10 AND {column} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'"
-    return F.expr(f"CASE WHEN {shaped} THEN try_cast({column} AS DATE) END")
 
+def parse_compact_day(text: str) -> Column:
+    """The date in ``text`` if it is a real yyyyMMdd day."""
+    return F.expr(f"CASE WHEN {is_compact_day(text)} THEN {compact_day(text)} END")
 
-def match_compact_days(column: str, days: DayRange) -> tuple[Column, Column]:
-    """A filter for yyyyMMdd text that names one of ``days``, and the date of the text that passes it.
 
-    The filter compares the stored text, so it prunes day folders and Parquet row groups.
-    """
-    bounded = f"{column} >= '{compact(days.first)}' AND {column} <= '{compact(days.last)}'"
-    if len(days) > _LISTED_DAYS:
-        parsed = parse_compact_day(column)
-        return F.expr(bounded) & parsed.isNotNull(), parsed
-    listed = f"{column} IN ({literals(map(compact, days))})"
-    number = f"int({column})"
-    built = f"make_date(int({number} div 10000), int({number} div 100) % 100, {number} % 100)"
-    return F.expr(f"{bounded} AND {listed}"), F.expr(f"CASE WHEN {listed} THEN {built} END")
-
-
-def within(days: DayRange, column: str = DAY) -> Column:
-    """Whether a date column lies in ``days``."""
-    return F.expr(f"{column} >= {literal(days.first)} AND {column} <= {literal(days.last)}")
+def parse_iso_day(text: str) -> Column:
+    """The date in ``text`` if it is exactly a real yyyy-MM-dd day."""
+    shaped = f"octet_length({text}) = 10 AND {text} RLIKE '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'"
+    return F.expr(f"CASE WHEN {shaped} THEN try_cast({text} AS DATE) END")
+
+
+def within(days: DayRange) -> str:
+    """Whether the row's day lies in ``days``."""
+    return f"{DAY} >= {literal(days.first)} AND {DAY} <= {literal(days.last)}"
 
 
 def parse_bucket(column: str = "sample_id") -> Column:

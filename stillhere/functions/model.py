@@ -1,96 +1,100 @@
-"""The beta-geometric / beta-Bernoulli retention model as column expressions.
+"""The beta-geometric / beta-Bernoulli retention model as Spark SQL terms.
 
 Each day after its first, a client leaves for good with chance ``th ~ Beta(gamma, delta)`` and otherwise is
 active with chance ``p ~ Beta(alpha, beta)`` (Fader, Hardie and Shang, "Customer-Base Analysis in a
 Discrete-Time Noncontractual Setting", Marketing Science 29(6), 2010).
 
-Every expression here describes a *state*: a client known to be still there ``age`` days after its first day,
-having been active on ``frequency`` of them. They read those two columns and ``alpha``, ``beta``, ``gamma`` and
+Every term here describes a *state*: a client known to be still there ``age`` days after its first day, having
+been active on ``frequency`` of them. The terms read those two names and ``alpha``, ``beta``, ``gamma`` and
 ``delta``. In a state both chances are again Beta distributed, so each further day multiplies by a plain
-ratio. The expressions fold such ratios over days. They add only positive terms and need no special function,
+ratio, and the terms fold such ratios over days. They add only positive numbers and need no special function,
 which keeps them accurate for extreme parameters and at ``gamma = 1``, where the closed forms divide by zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from stillhere.functions.terms import literal
 from stillhere.params import PARAM_NAMES, ModelParams
 
-# Chances for the day after age `s`, for a client that is still there and has not been active since `age`.
+# The means of p and th in the state.
+USAGE_RATE = "((alpha + frequency) / (alpha + beta + age))"
+LEAVE_RATE = "(gamma / (gamma + delta + age))"
+
+# Chances for the day after age `s`, for a client that is still there and has had no further active day.
 _LEAVES = "(gamma / (gamma + delta + s))"
 _STAYS = "((delta + s) / (gamma + delta + s))"
 _ACTIVE = "((alpha + frequency) / (alpha + beta + s))"
 _IDLE = "((beta + (s - frequency)) / (alpha + beta + s))"
 
 
-def param_columns(params: ModelParams) -> dict[str, Column]:
-    """The four parameter columns, for ``DataFrame.withColumns``."""
-    return {name: F.lit(value) for name, value in zip(PARAM_NAMES, params)}
-
+def param_terms(params: ModelParams) -> list[str]:
+    """The four parameter columns, for ``selectExpr``."""
+    return [f"{literal(value)} AS {name}" for name, value in zip(PARAM_NAMES, params)]
 
-def log_sequence_chance() -> Column:
-    """Log chance that a new client reaches the state through one given sequence of active and idle days."""
-    usage = "if(s < frequency, alpha + s, beta + (s - frequency))"
-    step = f"ln({usage} / (alpha + beta + s)) + ln{_STAYS}"
-    return F.expr(f"aggregate(slice(sequence(0, age), 1, age), 0D, (total, s) -> total + {step})")
 
+def log_streak_chance() -> str:
+    """Log chance that a new client is active on each of its first ``frequency`` days."""
+    return _sum_between("0", "int(frequency)", f"ln({_STAYS} * (alpha + s) / (alpha + beta + s))")
 
-def log_sequence_count() -> Column:
-    """Log number of the sequences that lead to the state: ``age`` choose ``frequency``."""
-    picks = "slice(sequence(0, age), 1, int(frequency))"
-    return F.expr(f"aggregate({picks}, 0D, (total, k) -> total + ln((age - k) / (k + 1)))")
 
+def log_idle_chance() -> str:
+    """Log chance that after such a streak it stays, idle, until ``age``.
 
-def usage_rate() -> Column:
-    """Mean of ``p`` in the state."""
-    return F.expr("(alpha + frequency) / (alpha + beta + age)")
+    The order of days does not matter, so the two logs add up to that of any one sequence that ends in the state.
+    """
+    return _sum_between("int(frequency)", "age", f"ln({_STAYS} * {_IDLE})")
 
 
-def leave_rate() -> Column:
-    """Mean of ``th`` in the state, which is the chance of leaving the next day."""
-    return F.expr("gamma / (gamma + delta + age)")
+def state_chance() -> str:
+    """Chance that a new client reaches the state by any of the ``age`` choose ``frequency`` sequences."""
+    log_sequences = _sum_between("0", "int(frequency)", "ln((age - s) / (s + 1))")
+    return f"exp({log_sequences} + {log_streak_chance()} + {log_idle_chance()})"
 
 
-def silent_exit(max_age: str) -> Column:
+def silent_exit(max_age: str) -> str:
     """Chance of leaving without another active day, at the latest on the day after age ``max_age``."""
-    return _over_silent_exits(max_age, "1D")
+    return _over_silent_exits(max_age, _LEAVES)
 
 
-def silent_exit_usage(max_age: str) -> Column:
+def silent_exit_usage(max_age: str) -> str:
     """``silent_exit`` times the mean of ``p`` among the clients that exit so."""
-    return _over_silent_exits(max_age, _ACTIVE)
+    return _over_silent_exits(max_age, f"{_LEAVES} * {_ACTIVE}")
 
 
-def silent_exit_leave(max_age: str) -> Column:
+def silent_exit_leave(max_age: str) -> str:
     """``silent_exit`` times the mean of ``th`` among the clients that exit so."""
-    return _over_silent_exits(max_age, "((gamma + 1) / (gamma + delta + s + 1))")
+    return _over_silent_exits(max_age, f"{_LEAVES} * (gamma + 1) / (gamma + delta + 1 + s)")
 
 
-def survival(days: int | str) -> Column:
+def survival(days: int | str) -> str:
     """Chance of being still there after ``days`` more days."""
     return _over_next_days(days, "1D", f"{_STAYS} * later")
 
 
-def expected_active_days(days: int | str) -> Column:
+def expected_active_days(days: int | str) -> str:
     """Expected number of active days among the next ``days``."""
-    return usage_rate() * _over_next_days(days, "0D", f"{_STAYS} * (1 + later)")
+    expected_stay = _over_next_days(days, "0D", f"{_STAYS} * (1 + later)")
+    return f"({USAGE_RATE} * {expected_stay})"
 
 
-def return_chance(days: int | str) -> Column:
+def return_chance(days: int | str) -> str:
     """Chance of at least one active day among the next ``days``."""
-    return _over_next_days(days, "0D", f"least(1D, {_STAYS} * ({_ACTIVE} + {_IDLE} * later))")
+    chance = _over_next_days(days, "0D", f"{_STAYS} * ({_ACTIVE} + {_IDLE} * later)")
+    return f"least(1D, {chance})"
+
+
+def _sum_between(start: str, stop: str, term: str) -> str:
+    """Add up ``term`` for ``s`` from ``start`` up to, but without, ``stop``."""
+    ages = f"slice(sequence({start}, {stop}), 1, {stop} - {start})"
+    return f"aggregate({ages}, 0D, (total, s) -> total + {term})"
 
 
-def _over_silent_exits(max_age: str, weight: str) -> Column:
-    step = f"{_LEAVES} * {weight} + {_STAYS} * {_IDLE} * later"
-    return F.expr(f"aggregate(sequence({max_age}, age, -1), 0D, (later, s) -> {step})")
+def _over_silent_exits(max_age: str, exit_term: str) -> str:
+    return f"aggregate(sequence({max_age}, age), 0D, (later, s) -> {exit_term} + {_STAYS} * {_IDLE} * later)"
 
 
-def _over_next_days(days: int | str, at_end: str, step: str) -> Column:
+def _over_next_days(days: int | str, at_end: str, step: str) -> str:
     """Fold ``step`` from the last of the next ``days`` back to the first."""
     if isinstance(days, int) and days < 0:
         raise ValueError(f"a horizon cannot be negative, got {days}")
-    ages = f"slice(sequence(age + {days}, age, -1), 2, {days})"
-    return F.expr(f"aggregate({ages}, {at_end}, (later, s) -> {step})")
+    return f"aggregate(slice(sequence(age + {days}, age), 2, {days}), {at_end}, (later, s) -> {step})"

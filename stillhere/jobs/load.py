@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions.days import parse_bucket, parse_compact_day
+from stillhere.functions.keys import same_key
 from stillhere.operators.reports import aggregate
 from stillhere.schemas import DAY, DIMENSIONS, WAREHOUSE_SCHEMA
 from stillhere.session import durable
@@ -30,15 +31,20 @@ def load_days(raw: DataFrame, table_path: str, quarantine_path: str, load_name:
     The days that the load holds are replaced and others stay. Rejected rows go unchanged, with their status,
     to ``load=<load_name>`` in the quarantine. Loading again under the same name therefore doubles nothing.
     """
-    spark = raw.sparkSession
+    spark, quarantine = raw.sparkSession, files.child(quarantine_path, f"load={load_name}")
     checked = with_load_status(raw)
     rejected = checked.where("status != 'accepted'").drop(DAY)
-    rejected.write.parquet(files.child(quarantine_path, f"load={load_name}"), mode="overwrite")
+    rejected.write.parquet(quarantine, mode="overwrite")
 
-    distinct = durable(with_load_status(aggregate(raw, raw.columns, copies="count(*)")))
-    accepted = distinct.where("status = 'accepted'").selectExpr(
-        "client_id", "bigint(sample_id) AS sample_id", DAY, "app_name", "channel", *DIMENSIONS
-    )
+    accepted = checked.where("status = 'accepted'")
+    typed = accepted.selectExpr("client_id", "bigint(sample_id) AS sample_id", DAY, "app_name", "channel", *DIMENSIONS)
     table = PartitionedTable(spark, table_path, WAREHOUSE_SCHEMA, DAY)
-    table.replace_partitions(table.clustered(accepted))
-    return aggregate(distinct, [DAY, "status"], n_rows="sum(copies)", n_distinct_rows="count(*)")
+    table.replace_partitions(table.clustered(typed.distinct()))
+
+    # Distinct rows are counted from what was written, which spares shuffling the whole load a second time.
+    arrived = aggregate(checked, [DAY, "status"], n_rows="count(*)")
+    loaded = table.read().selectExpr(DAY, "'accepted' AS status")
+    set_aside = with_load_status(spark.read.schema(raw.schema).parquet(quarantine).distinct()).select(DAY, "status")
+    written = aggregate(loaded.union(set_aside), [DAY, "status"], n_distinct_rows="count(*)")
+    report = arrived.alias("arrived").join(written.alias("written"), same_key("arrived", "written", [DAY, "status"]))
+    return durable(report.select("arrived.*", "n_distinct_rows"))

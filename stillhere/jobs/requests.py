@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions.daybits import WORD_DAYS
-from stillhere.functions.days import parse_iso_day
-from stillhere.functions.terms import literal
+from stillhere.functions.days import parse_iso_day, within
+from stillhere.functions.terms import literals
 from stillhere.jobs.fit import FitOptions
 from stillhere.jobs.score import ScoreOptions, score_clients
 from stillhere.operators.reports import aggregate
 from stillhere.periods import FIT_HOLDOUT_DAYS, MODEL_DAYS, DayRange, fit_window
-from stillhere.schemas import CLIENT, DAY, DIMENSIONS, N_BUCKETS
+from stillhere.schemas import CLIENT, DIMENSIONS, N_BUCKETS
 from stillhere.session import run_concurrently, small_frame
 from stillhere.sources.activity import ActivitySource
 from stillhere.sources.population import Population
@@ -75,10 +75,8 @@ def _count_clients(spark: SparkSession, source: ActivitySource, requests: Sequen
 
     bits, counts = [], []
     for position, (request, days) in enumerate(zip(requests, windows)):
-        inside = f"{DAY} >= {literal(days.first)} AND {DAY} <= {literal(days.last)}"
-        bits.append(f"if({inside}, {2 ** position}L, 0L)")
-        listed = ", ".join(f"'{bucket}'" for bucket in request.sample_ids)
-        admitted = f"string(sample_id) IN ({listed})" if listed else "true"
+        bits.append(f"if({within(days)}, {2 ** position}L, 0L)")
+        admitted = f"string(sample_id) IN ({literals(map(str, request.sample_ids))})" if request.sample_ids else "true"
         counts.append(f"count_if(getbit(seen_in, {position}) = 1 AND {admitted})")
     totals = aggregate(activity, CLIENT, seen_in=f"bit_or({' | '.join(bits)})").selectExpr(*counts).first()
     return [(request.request_id, total) for request, total in zip(requests, totals)]

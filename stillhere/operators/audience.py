@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions import model
@@ -10,7 +10,7 @@ from stillhere.functions.daybits import WORD_DAYS, DayBits
 from stillhere.functions.days import calendar, within
 from stillhere.functions.keys import fingerprint
 from stillhere.functions.terms import literal, quoted
-from stillhere.operators.history import History
+from stillhere.operators.history import History, pack_days, unpack_days
 from stillhere.operators.reports import aggregate
 from stillhere.params import ModelParams
 from stillhere.periods import MONTH_DAYS, DayRange
@@ -23,18 +23,8 @@ SKETCH_BITS = 14
 
 
 def daily_clients(activity: DataFrame) -> DataFrame:
-    """``n_clients``, the distinct clients of each day that has any, however far apart the days are.
-
-    Days are packed per client and block of 63 before the shuffle, and unpacked again only to be counted.
-    """
-    position = f"pmod(unix_date({DAY}), {WORD_DAYS})"
-    placed = activity.selectExpr(*CLIENT, f"{position} AS position", DAY).selectExpr(
-        *CLIENT, f"date_sub({DAY}, position) AS block", "shiftleft(1L, position) AS bit"
-    )
-    blocks = aggregate(placed, [*CLIENT, "block"], word="bit_or(bit)")
-    positions = "sequence(bit_count(word ^ (word - 1)) - 1, length(bin(word)) - 1)"
-    days = blocks.selectExpr("block", "word", f"explode({positions}) AS position").where("getbit(word, position) = 1")
-    return aggregate(days.selectExpr(f"date_add(block, position) AS {DAY}"), [DAY], n_clients="count(*)")
+    """``n_clients``, the distinct clients of each day that has any, however far apart the days are."""
+    return aggregate(unpack_days(pack_days(activity, CLIENT)), [DAY], n_clients="count(*)")
 
 
 def rolling_active_users(history: History, days: DayRange) -> DataFrame:
@@ -47,7 +37,7 @@ def rolling_active_users(history: History, days: DayRange) -> DataFrame:
     history.require(days.widened(before=MONTH_DAYS))
     stretches = ", ".join(
         f"struct({literal(stretch.first)} AS start, {len(stretch)} AS length, "
-        f"{history.bits.within(stretch.widened(before=MONTH_DAYS)).words[0]} AS word)"
+        f"{history.bits.word_for(stretch.widened(before=MONTH_DAYS))} AS word)"
         for stretch in days.split(WORD_DAYS - MONTH_DAYS)
     )
     words = history.clients(days).selectExpr(f"inline(array({stretches}))").where("word != 0")
@@ -104,31 +94,31 @@ def cohort_retention(history: History, params: ModelParams) -> DataFrame:
         retention="count_if(retained) / count(*)",
     )
     earlier_days = f"({WEEK_DAYS} * (week_number - 1))"
-    new_client = curves.withColumns({**model.param_columns(params), "frequency": F.lit(0), "age": F.lit(0)})
-    survivor = new_client.withColumn("survives", model.survival(earlier_days))
-    survivor = survivor.withColumn("delta", F.expr(f"delta + {earlier_days}"))
-    implied = F.expr("survives") * model.return_chance(WEEK_DAYS)
-    return survivor.select(*curves.columns, implied.alias("model_retention"))
+    new_client = curves.selectExpr("*", "0 AS frequency", "0 AS age", *model.param_terms(params))
+    survivor = new_client.withColumns(
+        {"survives": F.expr(model.survival(earlier_days)), "delta": F.expr(f"delta + {earlier_days}")}
+    )
+    return survivor.selectExpr(*curves.columns, f"survives * {model.return_chance(WEEK_DAYS)} AS model_retention")
 
 
 def with_spells(clients: DataFrame, bits: DayBits, max_gap: int = MONTH_DAYS) -> DataFrame:
     """Add ``spells``: the longest runs of a client's days in which none follows the last by over ``max_gap``.
 
-    A spell has ``lapsed`` if it ended at least ``max_gap`` days before the end of the range.
+    No spell can break inside a stretch of ``max_gap + 1`` days, so only the few stretches need to be chained.
     """
-    origin = literal(bits.days.first)
-    span: Column = F.sequence(F.datediff(bits.first_day(), F.expr(origin)), F.datediff(bits.last_day(), F.expr(origin)))
-    is_active = f"getbit(_words[int(day div {WORD_DAYS})], day % {WORD_DAYS}) = 1"
-    is_break = f"i = 0 OR i = size(_days) OR _days[i] - _days[i - 1] > {max_gap}"
-    spell = (
-        f"struct(date_add({origin}, _days[_breaks[j]]) AS spell_start, "
-        f"date_add({origin}, _days[stop - 1]) AS spell_end, bigint(stop - _breaks[j]) AS active_days, "
-        f"_days[stop - 1] < {len(bits.days) - max_gap} AS lapsed)"
+    stretches = (
+        F.struct(
+            seen.first_day().alias("spell_start"), seen.last_day().alias("spell_end"), seen.count().alias("active_days")
+        )
+        for seen in map(bits.within, bits.days.split(max_gap + 1))
+    )
+    last = "element_at(done, -1)"
+    joined = f"struct({last}.spell_start, next.spell_end, {last}.active_days + next.active_days AS active_days)"
+    chain = (
+        f"if(datediff(next.spell_start, {last}.spell_end) > {max_gap}, concat(done, array(next)), "
+        f"concat(slice(done, 1, size(done) - 1), array({joined})))"
     )
-    return (
-        clients.withColumns({"_span": span, "_words": F.array(*bits.words)})
-        .withColumn("_days", F.expr(f"filter(_span, day -> {is_active})"))
-        .withColumn("_breaks", F.expr(f"filter(sequence(0, size(_days)), i -> {is_break})"))
-        .withColumn("spells", F.expr(f"transform(slice(_breaks, 2, size(_breaks)), (stop, j) -> {spell})"))
-        .drop("_span", "_words", "_days", "_breaks")
+    active = clients.withColumn("spells", F.filter(F.array(*stretches), lambda stretch: stretch["active_days"] > 0))
+    return active.withColumn(
+        "spells", F.expr(f"aggregate(slice(spells, 2, size(spells)), slice(spells, 1, 1), (done, next) -> {chain})")
     )

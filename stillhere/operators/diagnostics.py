@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stillhere.functions import model
 from stillhere.functions.terms import quoted
 from stillhere.operators.reports import aggregate
-from stillhere.operators.scoring import PROBABILITIES, score, state_table
+from stillhere.operators.scoring import PROBABILITIES, score
 from stillhere.params import PARAM_NAMES, ModelParams
 from stillhere.periods import MODEL_DAYS
 from stillhere.schemas import DAY, PATTERN, RUN_DATE
@@ -42,13 +42,12 @@ def frequency_fit(summary: DataFrame, params: ModelParams, window_days: int = MO
     counts = aggregate(marks.union(ages), ["age"], ending="sum(ending)", observed="sum(observed)")
     counts = counts.withColumn("continuing", F.expr("sum(ending) OVER (ORDER BY age DESC) - ending"))
 
-    reached = F.exp(model.log_sequence_count() + model.log_sequence_chance())
-    stopping = F.expr("ending") + F.expr("continuing") * model.leave_rate()
-    states = state_table(summary.sparkSession, params, window_days).join(F.broadcast(counts), "age")
+    states = counts.selectExpr("*", "explode(sequence(0L, age)) AS frequency", *model.param_terms(params))
+    expected = f"{model.state_chance()} * (ending + continuing * {model.LEAVE_RATE})"
     return aggregate(
-        states.withColumn("expected", reached * stopping),
+        states.selectExpr("frequency", "if(age = frequency, observed, 0L) AS observed", f"{expected} AS expected"),
         ["frequency"],
-        observed_clients="sum(if(age = frequency, observed, 0L))",
+        observed_clients="sum(observed)",
         expected_clients="sum(expected)",
     )
 

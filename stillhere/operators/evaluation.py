@@ -55,7 +55,7 @@ class Trial:
         """A client's active days among the ``horizon`` days after the window."""
         return self.outcome.within(self.holdout(horizon)).count()
 
-    def scored(self, params: ModelParams, **forecasts: Column) -> DataFrame:
+    def scored(self, params: ModelParams, **forecasts: str) -> DataFrame:
         return posterior(self.clients, params, len(self.window), **forecasts)
 
     def active_days(self, params: ModelParams, horizon: int) -> DataFrame:
@@ -206,13 +206,12 @@ def daily_forecast(trial: Trial, params: ModelParams, horizon: int = MONTH_DAYS)
     Clients of one age fade at the same rate, so they are summed per age before being spread over the days.
     """
     days = trial.holdout(horizon)
-    counts = ", ".join(f"sum({trial.outcome.within(DayRange(day, day)).words[0]})" for day in days)
-    scored = trial.scored(params, rate=model.usage_rate()).withColumnRenamed("n", "age")
-    ages = aggregate(scored, ["age"], rate="sum(rate)", actual=f"array({counts})")
-    spread = ages.selectExpr("age", "rate", "posexplode(actual) AS (ahead, actual)")
-    rows = spread.withColumns(model.param_columns(params)).select(
-        F.expr(f"date_add({literal(days.first)}, ahead) AS {DAY}"),
-        (F.expr("rate") * model.survival("(ahead + 1)")).alias("expected"),
+    counts = ", ".join(f"sum({trial.outcome.word_for(day)})" for day in days.split(1))
+    ages = aggregate(trial.scored(params, rate=model.USAGE_RATE), ["n"], rate="sum(rate)", actual=f"array({counts})")
+    spread = ages.selectExpr("n AS age", "rate", "posexplode(actual) AS (ahead, actual)", *model.param_terms(params))
+    rows = spread.selectExpr(
+        f"date_add({literal(days.first)}, ahead) AS {DAY}",
+        f"rate * {model.survival('(ahead + 1)')} AS expected",
         "actual",
     )
     daily = aggregate(

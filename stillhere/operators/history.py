@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillhere.functions.daybits import DayBits
+from stillhere.functions.daybits import WORD_DAYS, DayBits
 from stillhere.functions.terms import literal, quoted
+from stillhere.operators.reports import aggregate
 from stillhere.periods import DayRange
-from stillhere.schemas import CLIENT, SUMMARY
+from stillhere.schemas import CLIENT, DAY, SUMMARY
 from stillhere.session import durable
 
 
@@ -113,3 +114,17 @@ def patterns_per_window(
     ]
     active = clients.select(F.inline(F.array(*rows))).where(lined_up.any())
     return with_pattern(active, lined_up).drop("min_day", "max_day", *lined_up.words)
+
+
+def pack_days(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Day bits without a given range: per key and ``block`` of 63 calendar days, the ``word`` of its days there."""
+    position = f"pmod(unix_date({DAY}), {WORD_DAYS})"
+    placed = activity.selectExpr(*map(quoted, keys), f"date_sub({DAY}, {position}) AS block", f"{position} AS position")
+    return aggregate(placed, [*keys, "block"], word="bit_or(shiftleft(1L, position))")
+
+
+def unpack_days(blocks: DataFrame) -> DataFrame:
+    """One row for each day in a ``word`` that starts on the date ``block``, with the day and its ``position``."""
+    lowest_to_highest = "sequence(bit_count(word ^ (word - 1)) - 1, length(bin(word)) - 1)"
+    positions = blocks.where("word != 0").selectExpr("*", f"explode({lowest_to_highest}) AS position")
+    return positions.where("getbit(word, position) = 1").selectExpr("*", f"date_add(block, position) AS {DAY}")

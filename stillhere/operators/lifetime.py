@@ -42,7 +42,7 @@ def remaining_lifetime(
     log_worth_from = np.logaddexp.accumulate(log_worth[::-1])[::-1]
     discounted_stay = _curve(np.exp(log_worth_from[1 : window_days + 1] - log_worth[:window_days]))
 
-    scored = posterior(summary, params, window_days, daily_rate=model.usage_rate())
+    scored = posterior(summary, params, window_days, daily_rate=model.USAGE_RATE)
     return scored.select(
         *map(quoted, keys),
         _median_days(_curve(log_survival[: window_days + max_days]), max_days).alias("median_days_left"),
@@ -55,9 +55,8 @@ def _median_days(log_survival: str, max_days: int) -> Column:
     strides = ", ".join(str(2**power) for power in reversed(range((max_days + 1).bit_length())))
     day = "days + stride - 1"
     likely = f"{day} <= {max_days} AND prob_active * exp({log_survival}[n + {day}] - {log_survival}[n]) > 0.5"
-    search = f"aggregate(array({strides}), 0, (days, stride) -> if({likely}, days + stride, days), " + (
-        f"days -> if(days > {max_days}, NULL, days))"
-    )
+    advance = f"(days, stride) -> if({likely}, days + stride, days)"
+    search = f"aggregate(array({strides}), 0, {advance}, days -> if(days > {max_days}, NULL, days))"
     return F.expr(f"CASE WHEN prob_active <= 0.5 THEN 0 WHEN prob_active > 0.5 THEN {search} END")
 
 

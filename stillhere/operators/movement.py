@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions import model
@@ -23,27 +23,26 @@ class Run(NamedTuple):
     params: ModelParams
 
 
-def compare_runs(history: History, before: Run, after: Run, forecast: Column) -> DataFrame:
-    """Each client's ``forecast`` in two runs, as ``before`` and ``after``; null where it is not in the run.
+def compare_runs(history: History, before: Run, after: Run, forecast: str) -> DataFrame:
+    """A ``forecast`` for each client of either run, as ``before`` and ``after``; null where it is not in the run.
 
     Both windows are cut from the client's one history row, so the runs need no join.
     """
     carried = [*map(quoted, history.keys), *history.bits.words]
     rows = history.clients(DayRange.covering([before.window, after.window]))
+    rows = rows.where(history.bits.within(before.window).any() | history.bits.within(after.window).any())
     for name, run in (("before", before), ("after", after)):
         described = with_pattern(rows, history.bits.within(run.window))
         carried.append(name)
         rows = posterior(described, run.params, len(run.window), **{name: forecast}).selectExpr(*carried)
-    return rows.where(history.bits.within(before.window).any() | history.bits.within(after.window).any()).drop(
-        *history.bits.words
-    )
+    return rows.drop(*history.bits.words)
 
 
 def at_risk(history: History, before: Run, now: Run, top: int, horizon: int = MONTH_DAYS) -> DataFrame:
     """The ``top`` clients whose expected active days fell most, to six decimals, with ties in key order."""
     keys = list(map(quoted, history.keys))
     compared = compare_runs(history, before, now, model.expected_active_days(horizon))
-    losses = compared.where("before > after").withColumn("loss", F.expr("round(before - after, 6)"))
+    losses = compared.selectExpr("*", "if(before > after, round(before - after, 6), 0D) AS loss")
     worst = losses.orderBy(F.desc("loss"), *keys).limit(top).where("loss > 0")
     return worst.selectExpr(
         *keys,
@@ -55,7 +54,7 @@ def at_risk(history: History, before: Run, now: Run, top: int, horizon: int = MO
 
 def migration(history: History, before: Run, after: Run, bands: int = 5) -> DataFrame:
     """Clients per pair of bands of the chance of being still there. Band -1 means not in that run."""
-    compared = compare_runs(history, before, after, F.lit(1.0))
+    compared = compare_runs(history, before, after, model.survival(0))
     banded = compared.selectExpr(
         *(
             f"if({name} IS NULL, -1, least(int({bands} * {name}), {bands - 1})) AS band_{name}"

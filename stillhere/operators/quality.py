@@ -11,6 +11,7 @@ from stillhere.functions.daybits import WORD_DAYS, DayBits
 from stillhere.functions.days import calendar, parse_bucket
 from stillhere.functions.keys import fingerprint
 from stillhere.functions.terms import literal, quoted
+from stillhere.operators.history import unpack_days
 from stillhere.operators.reports import aggregate, with_blank_rows
 from stillhere.periods import DayRange
 from stillhere.schemas import CLIENT, DAY, DIMENSIONS
@@ -94,25 +95,19 @@ def reconcile_sources(lake: DataFrame, warehouse: DataFrame, days: DayRange) ->
         for rows, is_lake in ((lake, "true"), (warehouse, "false"))
     ]
     clients = DataFrame.union(*tagged).groupBy(*CLIENT).agg(
-        *in_lake.union_of(DayBits.of_row(days, "is_lake")),
-        *in_warehouse.union_of(DayBits.of_row(days, "NOT is_lake")),
+        *in_lake.union_of(DayBits.of_row(days).only_if("is_lake")),
+        *in_warehouse.union_of(DayBits.of_row(days).only_if("NOT is_lake")),
     )
     blocks = ", ".join(
-        f"struct({literal(block.first)} AS start, {lake_word} AS lake, {warehouse_word} AS warehouse)"
-        for block, lake_word, warehouse_word in zip(days.split(WORD_DAYS), in_lake.words, in_warehouse.words)
-    )
-    words = clients.selectExpr(f"inline(array({blocks}))").where("(lake | warehouse) != 0")
-    client_days = words.selectExpr("*", f"explode(sequence(0, {WORD_DAYS - 1})) AS position").selectExpr(
-        f"date_add(start, position) AS {DAY}",
-        "getbit(lake, position) = 1 AS in_lake",
-        "getbit(warehouse, position) = 1 AS in_warehouse",
+        f"struct({literal(block.first)} AS block, {one} AS lake, {other} AS warehouse, {one} | {other} AS word)"
+        for block, one, other in zip(days.split(WORD_DAYS), in_lake.words, in_warehouse.words)
     )
     return aggregate(
-        client_days.where("in_lake OR in_warehouse"),
+        unpack_days(clients.selectExpr(f"inline(array({blocks}))")),
         [DAY],
-        in_both="count_if(in_lake AND in_warehouse)",
-        lake_only="count_if(NOT in_warehouse)",
-        warehouse_only="count_if(NOT in_lake)",
+        in_both="count_if(getbit(lake & warehouse, position) = 1)",
+        lake_only="count_if(getbit(warehouse, position) = 0)",
+        warehouse_only="count_if(getbit(lake, position) = 0)",
     )
 
 

@@ -3,7 +3,7 @@
 A client was certainly still there on its last active day, in the state (frequency, recency). Since then it has
 either idled on to the state (frequency, n) or left on the way. Everything that takes a sum over days belongs
 to one of those two states, and 120 days have only 7,260 states. So the sums are done once per state, and each
-client costs two lookups in a broadcast table and a few multiplications.
+client costs one lookup in a broadcast table and a few multiplications.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions import model
-from stillhere.functions.terms import quoted
+from stillhere.functions.terms import literal, literals, quoted
 from stillhere.operators.patterns import all_patterns
 from stillhere.params import PARAM_NAMES, ModelParams
 from stillhere.periods import MODEL_DAYS, MONTH_DAYS
@@ -26,6 +26,7 @@ PROBABILITIES = ("prob_active", "prob_mau", "prob_daily_usage", "prob_daily_leav
 
 # About 10 MB of lookup table, or a window of 446 days. Beyond it each client does its own sums.
 MAX_BROADCAST_STATES = 100_000
+_TABLE_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -104,48 +105,41 @@ def survival_outlook(
 
 
 def posterior(
-    summary: DataFrame, params: ModelParams | ParamsBy, window_days: int = MODEL_DAYS, **forecasts: Column
+    summary: DataFrame, params: ModelParams | ParamsBy, window_days: int = MODEL_DAYS, /, **forecasts: str
 ) -> DataFrame:
     """Append ``log_likelihood``, ``prob_active``, ``prob_daily_usage``, ``prob_daily_leave`` and ``forecasts``.
 
-    A forecast is an expression from ``functions.model``, which assumes that the client is still there; it is
-    weighted here by the chance of that. Spark skips the sums of any column that is not selected later. A
-    pattern that is null, impossible or longer than ``window_days`` gets null scores.
+    A forecast is a term from ``functions.model``, which assumes that the client is still there; it is weighted
+    here by the chance of that. Spark skips the sums of any column that is not selected later. A pattern gets
+    null scores if it is null, has a frequency above its recency, or does not fit into ``window_days``.
     """
-    sums = {
-        "reach": model.log_sequence_chance(),
+    terms = {
+        "idle": model.log_idle_chance(),
         "exit": model.silent_exit("max_age"),
         "exit_usage": model.silent_exit_usage("max_age"),
         "exit_leave": model.silent_exit_leave("max_age"),
+        "usage": model.USAGE_RATE,
+        "leave": model.LEAVE_RATE,
+        **{f"ahead_{index}": term for index, term in enumerate(forecasts.values())},
     }
-    rates = {"usage": model.usage_rate(), "leave": model.leave_rate()}
-    ahead = {f"ahead_{index}": forecast for index, forecast in enumerate(forecasts.values())}
-    rows = _with_state(summary, params, window_days, "recency", "_last", sums)
-    rows = _with_state(rows, params, window_days, "n", "_now", sums | rates | ahead)
+    by_age = [f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items()]
+    rows, last, now = _with_states(summary, params, window_days, [*by_age, f"{model.log_streak_chance()} AS _streak"])
 
-    # All chances below are relative to that of the last active day. Exits after the window's end are in both
+    # Chances are relative to that of reaching the last active day. Exits after the window's end are in both
     # states' sums and cancel; they are the smallest terms, so the difference loses no accuracy.
-    rows = rows.withColumn("_idle", F.expr("exp(_now_reach - _last_reach)"))
-    rows = rows.withColumn("_total", F.expr("_idle + (_last_exit - _idle * _now_exit)"))
+    def gone(exits: str) -> str:
+        return f"(get({exits}, {last}) - _here * get({exits}, {now}))"
+
+    rows = rows.selectExpr("*", f"exp(get(_idle, {now}) - get(_idle, {last})) AS _here")
+    rows = rows.selectExpr("*", f"_here + {gone('_exit')} AS _total")
     return rows.selectExpr(
         *map(quoted, summary.columns),
-        "_last_reach + ln(_total) AS log_likelihood",
-        "_idle / _total AS prob_active",
-        "(_idle * _now_usage + (_last_exit_usage - _idle * _now_exit_usage)) / _total AS prob_daily_usage",
-        "(_idle * _now_leave + (_last_exit_leave - _idle * _now_exit_leave)) / _total AS prob_daily_leave",
-        *(f"_idle / _total * _now_{column} AS {quoted(name)}" for column, name in zip(ahead, forecasts)),
-    )
-
-
-def state_table(spark: SparkSession, params: ModelParams | ParamsBy, window_days: int) -> DataFrame:
-    """Every state (``frequency``, ``age``) of a window, with the columns that the model's expressions read."""
-    tasks = min(spark.sparkContext.defaultParallelism, 8)
-    states = spark.range(0, window_days**2, 1, tasks).selectExpr(
-        f"id div {window_days} AS frequency", f"int(id % {window_days}) AS age", f"{window_days - 1} AS max_age"
+        f"_streak + get(_idle, {last}) + ln(_total) AS log_likelihood",
+        "_here / _total AS prob_active",
+        f"(_here * get(_usage, {now}) + {gone('_exit_usage')}) / _total AS prob_daily_usage",
+        f"(_here * get(_leave, {now}) + {gone('_exit_leave')}) / _total AS prob_daily_leave",
+        *(f"_here / _total * get(_ahead_{index}, {now}) AS {quoted(name)}" for index, name in enumerate(forecasts)),
     )
-    if isinstance(params, ParamsBy):
-        states = states.withColumn(params.column, F.explode(F.lit(list(params.choices))))
-    return _with_params(states.where("frequency <= age"), params)
 
 
 def _with_scores(
@@ -157,30 +151,28 @@ def _with_scores(
     return scored, ["prob_active", *expected, "prob_daily_usage", "prob_daily_leave", "prob_mau"]
 
 
-def _with_state(
-    rows: DataFrame,
-    params: ModelParams | ParamsBy,
-    window_days: int,
-    age: str,
-    prefix: str,
-    values: Mapping[str, Column],
-) -> DataFrame:
-    """Add ``values`` of the state that each row is in at the age held by the column ``age``."""
-    named = [value.alias(f"{prefix}_{name}") for name, value in values.items()]
+def _with_states(
+    summary: DataFrame, params: ModelParams | ParamsBy, window_days: int, columns: Sequence[str]
+) -> tuple[DataFrame, str, str]:
+    """Add ``columns``, terms over the ``ages`` of a row's frequency, and say where its two states are among those."""
     chooser = [params.column] if isinstance(params, ParamsBy) else []
     n_states = window_days * (window_days + 1) // 2 * (len(params.choices) if chooser else 1)
-    if n_states <= MAX_BROADCAST_STATES:
-        states = state_table(rows.sparkSession, params, window_days)
-        table = states.select(*chooser, F.expr("frequency"), F.expr(f"age AS {age}"), *named)
-        return rows.join(F.broadcast(table), [*chooser, "frequency", age], "left")
-    valid_age = f"if(frequency <= {age} AND {age} < {window_days}, {age}, NULL) AS age"
-    packed = rows.selectExpr("struct(*) AS row", *chooser, "frequency", valid_age, "n AS max_age")
-    return _with_params(packed, params).select("row.*", *named)
+    if n_states > MAX_BROADCAST_STATES:
+        own_ages = f"if(frequency <= recency AND n < {window_days}, array(recency, n), NULL) AS ages"
+        packed = summary.selectExpr("struct(*) AS row", "frequency", own_ages, "n AS max_age", *_param_terms(params))
+        return packed.selectExpr("row.*", *columns), "0", "1"
+
+    table = summary.sparkSession.range(0, window_days, 1, _TABLE_TASKS)
+    if chooser:
+        table = table.selectExpr("id", f"explode(array({literals(params.choices)})) AS {params.column}")
+    all_ages = f"sequence(int(id), {window_days - 1}) AS ages", f"{window_days - 1} AS max_age"
+    table = table.selectExpr(*chooser, "id AS frequency", *all_ages, *_param_terms(params))
+    lookup = F.broadcast(table.selectExpr(*chooser, "frequency", *columns))
+    return summary.join(lookup, [*chooser, "frequency"], "left"), "int(recency - frequency)", "int(n - frequency)"
 
 
-def _with_params(rows: DataFrame, params: ModelParams | ParamsBy) -> DataFrame:
+def _param_terms(params: ModelParams | ParamsBy) -> list[str]:
     if isinstance(params, ModelParams):
-        return rows.withColumns(model.param_columns(params))
-    by_label = F.map_from_arrays(F.lit(list(params.choices)), F.lit([list(each) for each in params.choices.values()]))
-    chosen = by_label[F.col(params.column)]
-    return rows.withColumns({name: chosen[index] for index, name in enumerate(PARAM_NAMES)})
+        return model.param_terms(params)
+    pairs = ", ".join(f"{literal(label)}, array({literals(values)})" for label, values in params.choices.items())
+    return [f"map({pairs})[{params.column}][{index}] AS {name}" for index, name in enumerate(PARAM_NAMES)]

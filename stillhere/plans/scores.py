@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillhere.functions.model import param_columns
+from stillhere.functions.model import param_terms
 from stillhere.jobs.requests import run_score_requests
 from stillhere.jobs.score import ScoreOptions, backfill_scores, fit_then_score, publish_pattern_scores, run_score
 from stillhere.operators import learning, lifetime, scoring
 from stillhere.operators.rfn import summarise
-from stillhere.params import PARAM_NAMES, ModelParams
+from stillhere.params import ModelParams
 from stillhere.periods import MONTH_DAYS, DayRange, scoring_window
 from stillhere.plans.dataset import SCORE_DATE, WINDOW, Dataset
 from stillhere.plans.fits import ALL_CLIENTS, new_param_store
@@ -63,8 +63,7 @@ def fit_then_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and publish a date's parameters, then score all clients with the published row."""
     source, params = Dataset(spark, data_dir).lake, new_param_store(spark)
     published = fit_then_score(spark, SCORE_DATE, source, params, new_profile_store(spark), ALL_CLIENTS)
-    used = param_columns(params.in_force(SCORE_DATE).params)
-    return published.withColumns(used).select(*CLIENT, *PARAM_NAMES, *MONTHLY_SCORES)
+    return published.selectExpr(*CLIENT, *param_terms(params.in_force(SCORE_DATE).params), *MONTHLY_SCORES)
 
 
 def score_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:

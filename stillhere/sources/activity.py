@@ -12,8 +12,8 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillhere.functions.days import match_compact_days, parse_compact_day, within
-from stillhere.functions.terms import quoted
+from stillhere.functions.days import compact_day, is_compact_day, within
+from stillhere.functions.terms import literals, quoted
 from stillhere.periods import DayRange, add_days
 from stillhere.schemas import CLIENT, DAY, DELIVERY_SCHEMA, LAKE_DAY, LAKE_SCHEMA, WAREHOUSE_SCHEMA
 from stillhere.sources import files
@@ -40,7 +40,10 @@ class TableSource(ABC):
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    # What a layout declares: its columns, the type of its sample ids, and the term for a row's day as a date.
     schema: ClassVar[str]
+    bucket_type: ClassVar[type]
+    day: ClassVar[str]
 
     def read(
         self,
@@ -72,58 +75,49 @@ class TableSource(ABC):
         self, rows: DataFrame, days: DayRange | None, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
     ) -> DataFrame:
         """Filter and project raw rows, batch or streaming."""
-        return self._on_days(self.restrict(rows, population), days).selectExpr(*CLIENT, DAY, *map(quoted, dims))
+        wanted = self.restrict(rows, population).where(self._on_days(days))
+        return wanted.selectExpr(*CLIENT, f"{self.day} AS {DAY}", *map(quoted, dims))
 
     def restrict(self, rows: DataFrame, population: Population) -> DataFrame:
         """The population's raw rows. The filters compare stored columns, so they reach the scan."""
-        for column, wanted in (("app_name", population.app_name), ("channel", population.channel)):
-            if wanted is not None:
-                rows = rows.where(F.col(column) == wanted)
-        if population.countries:
-            rows = rows.where(F.col("country").isin(*population.countries))
-        if population.sample_ids:
-            rows = rows.where(f"sample_id IN ({', '.join(map(self._bucket_literal, population.sample_ids))})")
-        return rows
+        allowed = {
+            "app_name": [] if population.app_name is None else [population.app_name],
+            "channel": [] if population.channel is None else [population.channel],
+            "country": population.countries,
+            "sample_id": [self.bucket_type(bucket) for bucket in population.sample_ids],
+        }
+        tests = [f"{column} IN ({literals(values)})" for column, values in allowed.items() if values]
+        return rows.where(" AND ".join(tests)) if tests else rows
 
     def _schema_with(self, dims: Sequence[str]) -> str:
         declared = {column.split()[0] for column in self.schema.split(",")}
         return ", ".join([self.schema, *(f"{quoted(name)} string" for name in dims if name not in declared)])
 
     @abstractmethod
-    def _bucket_literal(self, bucket: int) -> str:
-        """The bucket as this layout stores it."""
-
-    @abstractmethod
-    def _on_days(self, rows: DataFrame, days: DayRange | None) -> DataFrame:
-        """The rows on ``days``, with their day as a date."""
+    def _on_days(self, days: DayRange | None) -> str:
+        """The condition for rows on ``days``, or on any real day."""
 
 
 class LakeSource(TableSource):
     """The all-text layout, with the day as yyyyMMdd. Rows without a real day are never activity."""
 
     schema = LAKE_SCHEMA
+    bucket_type = str
+    day = compact_day(LAKE_DAY)
 
-    def _bucket_literal(self, bucket: int) -> str:
-        return f"'{bucket}'"
-
-    def _on_days(self, rows: DataFrame, days: DayRange | None) -> DataFrame:
-        text = f"string({LAKE_DAY})"
-        if days is None:
-            return rows.withColumn(DAY, parse_compact_day(text)).where(f"{DAY} IS NOT NULL")
-        matches, day = match_compact_days(text, days)
-        return rows.where(matches).withColumn(DAY, day)
+    def _on_days(self, days: DayRange | None) -> str:
+        return is_compact_day(f"string({LAKE_DAY})", days)
 
 
 class WarehouseSource(TableSource):
     """The typed layout, with a numeric sample id and the day as a date."""
 
     schema = WAREHOUSE_SCHEMA
+    bucket_type = int
+    day = DAY
 
-    def _bucket_literal(self, bucket: int) -> str:
-        return str(bucket)
-
-    def _on_days(self, rows: DataFrame, days: DayRange | None) -> DataFrame:
-        return rows.where(f"{DAY} IS NOT NULL" if days is None else within(days))
+    def _on_days(self, days: DayRange | None) -> str:
+        return f"{DAY} IS NOT NULL" if days is None else within(days)
 
 
 class DeliverySource(LakeSource):

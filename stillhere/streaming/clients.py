@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillhere.functions.daybits import DayBits
+from stillhere.functions.terms import literal
 from stillhere.operators.audience import with_spells
 from stillhere.operators.history import History
 from stillhere.operators.reports import aggregate
@@ -85,7 +86,9 @@ class SpellStream(ClientStream):
         return with_spells(changed, DayBits.named(self.days), self.max_gap).select(*CLIENT, "spells")
 
     def read(self) -> DataFrame:
-        return super().read().selectExpr(*CLIENT, "inline(spells)")
+        """One row per spell. It has ``lapsed`` if it ended at least ``max_gap`` days before the range does."""
+        spells = super().read().selectExpr(*CLIENT, "inline(spells)")
+        return spells.selectExpr("*", f"datediff({literal(self.days.last)}, spell_end) >= {self.max_gap} AS lapsed")
 
 
 @dataclass(kw_only=True)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions.days import parse_compact_day
+from stillhere.operators.history import pack_days, unpack_days
 from stillhere.operators.quality import delivery_lateness
 from stillhere.operators.reports import aggregate
 from stillhere.schemas import CLIENT, DAY, LAKE_DAY
@@ -62,14 +63,15 @@ class ClientDayStream(StreamJob):
 class DailyActiveStream(StreamJob):
     """Rows and exact distinct clients per day and country. A late row corrects the day that it belongs to.
 
-    The ledger notes in which batch a client was first seen on a day in a country; those are the batch's new
-    clients, also when the batch is replayed after they were noted.
+    Each batch notes in its own folder of the ledger, as day bits, the client days that no earlier batch had.
+    Those are what it adds to the counts, and a replayed batch finds the same ones.
     """
 
     population: Population = ALL_SAMPLES
 
     _GROUP = (DAY, "country")
-    _LEDGER = f"{DAY} date, country string, client_id string, sample_id string, batch_id bigint, month date"
+    _ENTRY = (*CLIENT, "country", "block")
+    _LEDGER = "client_id string, sample_id string, country string, word bigint, batch_id bigint, block date"
 
     @cached_property
     def table(self) -> SnapshotTable:
@@ -80,17 +82,19 @@ class DailyActiveStream(StreamJob):
         return with_text_samples(activity)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = PartitionedTable(batch.sparkSession, self.path("ledger"), self._LEDGER, "month")
-        key = (*self._GROUP, *CLIENT)
-        with _cached(aggregate(batch, key, n_rows="count(*)")) as sightings:
-            entries = sightings.selectExpr(*key, f"{batch_id}L AS batch_id", f"trunc({DAY}, 'month') AS month")
-            ledger.append_missing(entries, key)
-            firsts = ledger.read_partitions_of(entries).where(f"batch_id = {batch_id}")
-            added = self._total(
-                sightings.selectExpr(*self._GROUP, "n_rows", "0L AS n_clients"),
-                firsts.selectExpr(*self._GROUP, "0L AS n_rows", "1L AS n_clients"),
-            )
-            self.table.update(added, self._total, batch_id)
+        ledger = PartitionedTable(batch.sparkSession, self.path("ledger"), self._LEDGER, "block")
+        with _cached(pack_days(batch, (*CLIENT, "country"))) as seen:
+            earlier = ledger.read_partitions_of(seen).where(f"batch_id < {batch_id}")
+            both = seen.unionByName(earlier, allowMissingColumns=True)
+            unseen = "bit_or(word) - bit_or(if(batch_id IS NULL, 0L, word))"
+            entries = ledger.clustered(aggregate(both, self._ENTRY, word=unseen).where("word != 0"))
+            entries.write.parquet(self.path("ledger", f"batch_id={batch_id}"), mode="overwrite", partitionBy="block")
+        firsts = unpack_days(ledger.read().where(f"batch_id = {batch_id}"))
+        added = self._total(
+            batch.selectExpr(*self._GROUP, "1L AS n_rows", "0L AS n_clients"),
+            firsts.selectExpr(*self._GROUP, "0L AS n_rows", "1L AS n_clients"),
+        )
+        self.table.update(added, self._total, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
