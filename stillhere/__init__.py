@@ -1,3 +1,10 @@
 """Client retention modelling on Spark: who is still here, and how often will they come back?"""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python tasks travel with them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

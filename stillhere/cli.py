@@ -1,0 +1,248 @@
+"""The command line: one command for each job that a scheduler runs.
+
+The exit status is 0 on success, 1 if a job refused to publish, and 2 for bad arguments.
+"""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+import stillhere
+from stillhere.errors import Refused
+from stillhere.jobs.fit import FitOptions, backfill_fits, promote_if_better, run_fit
+from stillhere.jobs.late import rescore_late_clients
+from stillhere.jobs.score import ScoreOptions, backfill_scores, fit_then_score, run_score
+from stillhere.jobs.summary import client_summary
+from stillhere.params import PARAM_NAMES, ModelParams
+from stillhere.periods import MODEL_DAYS, DayRange, TimeWindow
+from stillhere.plans.catalog import all_plans
+from stillhere.sources.activity import ActivitySource, DeliverySource
+from stillhere.sources.population import ALL_SAMPLES, Population
+from stillhere.sources.registry import SOURCE_NAMES, open_source
+from stillhere.sources.stores import ParamStore, ProfileStore
+
+log = logging.getLogger(__name__)
+
+REPORT_ROWS = 100
+
+# A command checks its arguments and returns its work, so that no cluster is started for a mistyped option.
+Work = Callable[[SparkSession], object]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        work = args.prepare(args)
+    except ValueError as error:
+        parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(stillhere.__name__).setLevel(logging.INFO)
+    log.info("running %s with version %s", args.command, stillhere.__version__)
+    try:
+        work(SparkSession.builder.appName(f"stillhere {args.command}").getOrCreate())
+    except Refused as refusal:
+        log.error("refused: %s", refusal)
+        return 1
+    return 0
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="stillhere", description=stillhere.__doc__)
+    parser.add_argument("--version", action="version", version=stillhere.__version__)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, prepare: Callable[[Namespace], Work], *options: Callable[[ArgumentParser], None]) -> None:
+        subparser = subparsers.add_parser(
+            name, help=prepare.__doc__, description=prepare.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+        )
+        subparser.set_defaults(prepare=prepare)
+        for add_options in options:
+            add_options(subparser)
+
+    command("fit", _fit, _add_run_date, _add_job, _add_fit)
+    command("score", _score, _add_run_date, _add_job, _add_score)
+    command("fit-and-score", _fit_and_score, _add_run_date, _add_job, _add_fit, _add_score)
+    command("promote", _promote, _add_run_date, _add_job, _add_fit)
+    command("backfill-fits", _backfill_fits, _add_run_dates, _add_job, _add_fit)
+    command("backfill-scores", _backfill_scores, _add_run_dates, _add_job, _add_score)
+    command("rescore-late", _rescore_late, _add_run_date, _add_job, _add_score, _add_deliveries)
+    command("summary", _summary, _add_source, _add_summary)
+    command("plan", _plan, _add_plan)
+    return parser
+
+
+def _fit(args: Namespace) -> Work:
+    """Fit the model on the days before the run date and publish its parameters under that date."""
+    source, options = _source(args), _fit_options(args)
+    return lambda spark: run_fit(spark, args.run_date, source, ParamStore(spark, args.params), options)
+
+
+def _score(args: Namespace) -> Work:
+    """Score the clients of the days up to the run date with the newest parameters and publish their profiles."""
+    source, options = _source(args), _score_options(args)
+    return lambda spark: run_score(spark, args.run_date, source, *_stores(spark, args), options)
+
+
+def _fit_and_score(args: Namespace) -> Work:
+    """Fit, unless the run date has parameters already, and then score."""
+    source, options = _source(args), (_fit_options(args), _score_options(args))
+    return lambda spark: fit_then_score(spark, args.run_date, source, *_stores(spark, args), *options)
+
+
+def _promote(args: Namespace) -> Work:
+    """Fit, and publish only if that predicts the week from the run date better than the stored parameters."""
+    source, options = _source(args), _fit_options(args)
+
+    def work(spark: SparkSession) -> None:
+        store = ParamStore(spark, args.params)
+        promote_if_better(spark, args.run_date, source, store, store, options).show()
+
+    return work
+
+
+def _backfill_fits(args: Namespace) -> Work:
+    """Fit those of the run dates that have no parameters yet."""
+    source, options, dates = _source(args), _fit_options(args), _run_dates(args)
+    return lambda spark: backfill_fits(spark, dates, source, ParamStore(spark, args.params), options).show(REPORT_ROWS)
+
+
+def _backfill_scores(args: Namespace) -> Work:
+    """Score those of the run dates that are missing or half written."""
+    source, options, dates = _source(args), _score_options(args), _run_dates(args)
+    return lambda spark: backfill_scores(spark, dates, source, *_stores(spark, args), options)
+
+
+def _rescore_late(args: Namespace) -> Work:
+    """Correct a published run date for the clients whose history late deliveries have changed."""
+    sources, options = (_source(args), DeliverySource(args.deliveries)), _score_options(args)
+    return lambda spark: rescore_late_clients(spark, args.run_date, *sources, *_stores(spark, args), options)
+
+
+def _summary(args: Namespace) -> Work:
+    """Write each client's recency, frequency and opportunities, optionally with its days in a holdout."""
+    source, population = _source(args), _population(args, ALL_SAMPLES)
+    lengths = (args.model_days, args.holdout_days)
+    if args.holdout_start:
+        window = TimeWindow(args.holdout_start, *lengths)
+    else:
+        window = TimeWindow.from_today(args.days_from_today, *lengths)
+
+    def work(spark: SparkSession) -> None:
+        summary = client_summary(spark, source, window, population, args.dims, args.holdout, args.historical)
+        summary.write.parquet(args.output)
+
+    return work
+
+
+def _plan(args: Namespace) -> Work:
+    """Run a ready-made plan over a folder of tables, and print or save its result."""
+
+    def work(spark: SparkSession) -> None:
+        result = all_plans()[args.name](spark, args.data_dir)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(REPORT_ROWS)
+
+    return work
+
+
+def _source(args: Namespace) -> ActivitySource:
+    return open_source(args.source, args.location, args.staging_dir, args.format, dict(args.reader_option))
+
+
+def _population(args: Namespace, default: Population) -> Population:
+    sample_ids = default.sample_ids if args.sample_ids is None else args.sample_ids
+    return Population(args.app_name, args.channel, sample_ids, args.countries)
+
+
+def _fit_options(args: Namespace) -> FitOptions:
+    population, start = _population(args, FitOptions.population), ModelParams(*args.start)
+    return FitOptions(
+        args.model_days, population, args.sample_fraction, args.min_users, args.penalizer, start, args.seed
+    )
+
+
+def _score_options(args: Namespace) -> ScoreOptions:
+    return ScoreOptions(args.model_days, _population(args, ScoreOptions.population), args.dims, args.horizons)
+
+
+def _stores(spark: SparkSession, args: Namespace) -> tuple[ParamStore, ProfileStore]:
+    return ParamStore(spark, args.params), ProfileStore(spark, args.profiles)
+
+
+def _run_dates(args: Namespace) -> list[date]:
+    return sorted({day for text in args.run_dates for day in DayRange.parse(text)})
+
+
+def _add_run_date(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-date", type=date.fromisoformat, required=True, help="as yyyy-MM-dd")
+
+
+def _add_run_dates(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-dates", nargs="+", required=True, help="dates, or ranges like 2024-06-24..2024-06-30")
+
+
+def _add_source(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("activity").add_argument
+    add("--source", choices=SOURCE_NAMES, default="lake", help="the table's layout")
+    add("--location", required=True, help="a path, or a table name if the format is 'table'")
+    add("--format", default="parquet", help="a Spark data source, or 'table' for the catalog")
+    add("--reader-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark's reader")
+    add("--staging-dir", help="where the warehouse's extract is staged")
+    add("--app-name", default=Population.app_name, help="the application to model")
+    add("--channel", default=Population.channel, help="the channel to model")
+    add("--sample-ids", nargs="*", help="buckets in 0..99, or none for all; if left out, a fit reads bucket 42")
+    add("--countries", nargs="*", default=(), help="keep only rows from these countries")
+
+
+def _add_job(parser: ArgumentParser) -> None:
+    _add_source(parser)
+    parser.add_argument("--params", required=True, help="the folder of the parameter store")
+    parser.add_argument("--model-days", type=int, default=MODEL_DAYS, help="the length of the model window")
+
+
+def _add_fit(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("fit").add_argument
+    add("--sample-fraction", type=float, default=FitOptions.sample_fraction, help="the share of clients to fit")
+    add("--seed", type=int, default=FitOptions.seed, help="decides which clients are drawn")
+    add("--min-users", type=int, default=FitOptions.min_users, help="refuse unless there are more clients than this")
+    add("--penalizer", type=float, default=FitOptions.penalizer, help="the weight of the parameters' squares")
+    add("--start", type=float, nargs=4, default=[*FitOptions.start], metavar=PARAM_NAMES, help="the first guess")
+
+
+def _add_score(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("scores").add_argument
+    add("--profiles", required=True, help="the folder of the profile store")
+    add("--dims", nargs="*", default=ScoreOptions.dims, help="columns to copy from each client's first day")
+    add("--horizons", type=int, nargs="*", default=ScoreOptions.horizons, help="days ahead to expect activity for")
+
+
+def _add_deliveries(parser: ArgumentParser) -> None:
+    parser.add_argument("--deliveries", required=True, help="the Parquet table of late rows")
+
+
+def _add_summary(parser: ArgumentParser) -> None:
+    start = parser.add_mutually_exclusive_group(required=True).add_argument
+    start("--holdout-start", type=date.fromisoformat, help="the day after the model window")
+    start("--days-from-today", type=int, help="the same day, counted from today")
+    add = parser.add_argument
+    add("--model-days", type=int, default=TimeWindow.model_days, help="the length of the model window")
+    add("--holdout-days", type=int, default=TimeWindow.holdout_days, help="the length of the holdout")
+    add("--holdout", action="store_true", help="add each client's active days in the holdout")
+    add("--historical", action="store_true", help="count rows instead of days and skip the holdout's last day")
+    add("--dims", nargs="*", default=(), help="columns to copy from each client's first day")
+    add("--output", required=True, help="a new Parquet folder")
+
+
+def _add_plan(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("--data-dir", required=True, help="the folder that holds each table as <name>.parquet")
+    parser.add_argument("--output", help="a new Parquet folder; without it the first rows are printed")

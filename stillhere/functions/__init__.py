@@ -1 +1 @@
-"""Column expressions for days, keys and the retention model."""
+"""Expressions for days, keys and the retention model, and the numerical helpers that the tasks of a fit call."""

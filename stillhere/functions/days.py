@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillhere.functions.terms import literal, literals
+from stillhere.functions.terms import literal
 from stillhere.periods import DayRange
 from stillhere.schemas import DAY, N_BUCKETS
 
@@ -25,16 +25,24 @@ def is_compact_day(text: str, days: DayRange | None = None) -> str:
 
     The range is tested on the stored text, so it prunes day folders and Parquet row groups.
     """
+    if days is None:
+        return _is_real_day(text)
+    real = _is_real_day(text) if len(days) > _LISTED_DAYS else _is_listed_day(text, days)
+    return f"{text} >= '{compact(days.first)}' AND {text} <= '{compact(days.last)}' AND {real}"
+
+
+def _is_listed_day(text: str, days: DayRange) -> str:
+    listed = ", ".join(f"'{compact(day)}'" for day in days)
+    return f"{text} IN ({listed})"
+
+
+def _is_real_day(text: str) -> str:
     number = f"try_cast({text} AS INT)"
     # With a 1 in front, anything but eight digits fails to parse or gives a smaller number.
     digits = f"octet_length({text}) = 8 AND try_cast(concat('1', {text}) AS INT) >= 100010101"
+    real_month = f"({number} div 100 - 1) % 100 < 12"
     in_month = f"({number} - 1) % 100 < 28 OR day({compact_day(text)}) = {number} % 100"
-    real = f"{digits} AND {number} div 100 % 100 IN ({literals(range(1, 13))}) AND ({in_month})"
-    if days is None:
-        return real
-    if len(days) <= _LISTED_DAYS:
-        real = f"{text} IN ({literals(map(compact, days))})"
-    return f"{text} >= '{compact(days.first)}' AND {text} <= '{compact(days.last)}' AND {real}"
+    return f"{digits} AND {real_month} AND ({in_month})"
 
 
 def compact_day(text: str) -> str:

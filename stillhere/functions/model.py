@@ -32,23 +32,20 @@ def param_terms(params: ModelParams) -> list[str]:
     return [f"{literal(value)} AS {name}" for name, value in zip(PARAM_NAMES, params)]
 
 
-def log_streak_chance() -> str:
-    """Log chance that a new client is active on each of its first ``frequency`` days."""
-    return _sum_between("0", "int(frequency)", f"ln({_STAYS} * (alpha + s) / (alpha + beta + s))")
+def log_reach() -> str:
+    """Log chance that a new client reaches the state by one given sequence of days.
 
-
-def log_idle_chance() -> str:
-    """Log chance that after such a streak it stays, idle, until ``age``.
-
-    The order of days does not matter, so the two logs add up to that of any one sequence that ends in the state.
+    The order of days does not matter, so this takes the sequence that has all its active days first.
     """
-    return _sum_between("int(frequency)", "age", f"ln({_STAYS} * {_IDLE})")
+    active_days = _sum_between("0", "int(frequency)", f"ln({_STAYS} * (alpha + s) / (alpha + beta + s))")
+    idle_days = _sum_between("int(frequency)", "age", f"ln({_STAYS} * {_IDLE})")
+    return f"({active_days} + {idle_days})"
 
 
 def state_chance() -> str:
     """Chance that a new client reaches the state by any of the ``age`` choose ``frequency`` sequences."""
     log_sequences = _sum_between("0", "int(frequency)", "ln((age - s) / (s + 1))")
-    return f"exp({log_sequences} + {log_streak_chance()} + {log_idle_chance()})"
+    return f"exp({log_sequences} + {log_reach()})"
 
 
 def silent_exit(max_age: str) -> str:

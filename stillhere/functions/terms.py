@@ -1,28 +1,20 @@
-"""Names and values as terms of a Spark SQL expression."""
+"""Pieces of Spark SQL expressions.
+
+Formulas in this package are written as SQL *terms*, such as ``(alpha + frequency) / (alpha + beta + age)``, for
+``selectExpr`` and ``expr``. They read like the mathematics, and Spark builds each in one call where the Column API
+needs several per operator. Only names, numbers and dates go into terms; text values always go through ``lit``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
-Value = str | int | float | date | None
-
 
 def quoted(name: str) -> str:
-    """A column name that is safe inside an expression, whatever characters it holds."""
+    """A column name that is safe inside a term, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: Value) -> str:
-    """A constant. Unlike ``lit``, this takes dates of any year and needs no call into the JVM."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-    if isinstance(value, date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, float):
-        return f"{float(value)!r}D"
-    return "NULL" if value is None else str(value)
-
-
-def literals(values: Iterable[Value]) -> str:
-    return ", ".join(map(literal, values))
+def literal(value: float | date) -> str:
+    """A double with all its digits, or a date of any year."""
+    return f"DATE'{value.isoformat()}'" if isinstance(value, date) else f"{float(value)!r}D"

@@ -8,17 +8,18 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stillhere.functions.keys import drawn
 from stillhere.operators.evaluation import Trial, errors_by_model
-from stillhere.operators.fitting import FitSpec, Groups, PatternTable
+from stillhere.operators.fitting import Fit, FitSpec, PatternTable, fit_groups
 from stillhere.operators.history import History, patterns_per_window
-from stillhere.operators.patterns import pattern_counts, sample_clients
+from stillhere.operators.patterns import pattern_counts, sample_clients, subset_counts
 from stillhere.operators.rfn import summarise
 from stillhere.params import DEFAULT_PENALIZER, DEFAULT_START, PARAM_COLUMNS, ModelParams
 from stillhere.periods import FIT_HOLDOUT_DAYS, MODEL_DAYS, DayRange, TimeWindow, add_days, as_date, fit_window
 from stillhere.schemas import CLIENT, RUN_DATE
-from stillhere.session import run_concurrently, small_frame
+from stillhere.session import durable, run_concurrently, small_frame
 from stillhere.sources.activity import ActivitySource
 from stillhere.sources.population import Population
 from stillhere.sources.stores import ParamStore
@@ -43,24 +44,24 @@ class FitOptions:
             raise ValueError(f"the model window needs at least one day, got {self.model_days}")
         if not 0 < self.sample_fraction <= 1:
             raise ValueError(f"the sample fraction must be above 0 and at most 1, got {self.sample_fraction}")
-        if self.min_users < 0 or not self.penalizer >= 0:
-            raise ValueError("neither the minimum number of clients nor the penalizer can be negative")
+        self.spec()
 
-    def spec(self, groups: Groups = None) -> FitSpec:
-        return FitSpec(groups, self.penalizer, self.start)
+    def spec(self) -> FitSpec:
+        """The options of the search itself, which it checks."""
+        return FitSpec(self.penalizer, self.start, self.min_users)
 
 
 @dataclass(frozen=True)
 class FitReport:
+    """A published fit. ``n_population``, the clients before sampling, is known only if they were counted."""
+
     run_date: date
-    n_population: int | None
-    n_users: int
-    n_patterns: int
-    params: ModelParams
-    objective: float
+    fit: Fit
+    n_population: int | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        row = (self.run_date, self.n_population, self.n_users, self.n_patterns, *self.params, self.objective)
+        fit = self.fit
+        row = (self.run_date, self.n_population, fit.n_users, fit.n_patterns, *fit.params, fit.objective)
         counts = "n_population bigint, n_users bigint, n_patterns bigint"
         return small_frame(spark, [row], f"{RUN_DATE} date, {counts}, {PARAM_COLUMNS}, objective double")
 
@@ -79,16 +80,15 @@ def run_fit(
     """
     window = fit_window(run_date, options.model_days)
     summary = summarise(source.read(spark, window, options.population), window)
-    summary = summary.withColumn("sampled", drawn(CLIENT, options.sample_fraction, options.seed))
-    if not count_population:
-        summary = summary.where("sampled")
-    table, sample = PatternTable(pattern_counts(summary, "sampled"), by="sampled"), [True]
-    log.info("%s clients to fit in %s", f"{table.n_users(sample):,}", window)
-    table.require_clients(options.min_users, sample)
-    fit = table.fit(options.spec(sample))
+    sampled, n_population = drawn(CLIENT, options.sample_fraction, options.seed), None
+    if count_population:
+        table = PatternTable(subset_counts(summary, n_custs=sampled, n_all=F.lit(True)))
+        (n_population,) = table.frame.agg(F.sum("n_all")).first()
+    else:
+        table = PatternTable(pattern_counts(summary.where(sampled)))
+    fit = table.fit(options.spec())
     store.publish(run_date, fit.params)
-    n_population = table.n_users() if count_population else None
-    return FitReport(as_date(run_date), n_population, fit.n_users, table.n_patterns(sample), fit.params, fit.objective)
+    return FitReport(as_date(run_date), fit, n_population)
 
 
 def backfill_fits(
@@ -98,7 +98,7 @@ def backfill_fits(
     store: ParamStore,
     options: FitOptions = FitOptions(),
 ) -> DataFrame:
-    """``run_fit`` for each date that the store lacks, from one scan and in shared passes.
+    """``run_fit`` for each date that the store lacks, from one scan and side by side.
 
     A date with too few clients is skipped. The result has a row for every date, published now or earlier.
     """
@@ -106,17 +106,18 @@ def backfill_fits(
     span = DayRange.covering(windows.values())
     activity = sample_clients(source.read(spark, span, options.population), options.sample_fraction, options.seed)
     history = History.of(activity, span)
-    patterns = pattern_counts(patterns_per_window(history.frame, history.bits, RUN_DATE, windows), RUN_DATE)
-    table = PatternTable(patterns, by=RUN_DATE)
+    patterns = durable(pattern_counts(patterns_per_window(history.frame, history.bits, RUN_DATE, windows), RUN_DATE))
+    n_users = dict(patterns.groupBy(RUN_DATE).sum("n_custs").collect())
 
     finished = [run_date for run_date in windows if store.is_finished(run_date)]
-    published = {run_date: row.params for run_date, row in store.in_force_on(finished).items()}
-    missing = [day for day in windows if day not in published and table.n_users([day]) > options.min_users]
-    fits = table.fit_all([options.spec([run_date]) for run_date in missing])
-    published |= {run_date: fit.params for run_date, fit in zip(missing, fits)}
-    run_concurrently(spark, lambda run_date: store.publish(run_date, published[run_date]), missing)
-
-    rows = [(day, table.n_users([day]), day in published, *published.get(day, [None] * 4)) for day in windows]
+    fits = fit_groups(patterns.where(~F.col(RUN_DATE).isin(finished)), RUN_DATE, options.spec())
+    fitted = {row[RUN_DATE]: ModelParams.from_row(row) for row in fits.where("alpha IS NOT NULL").collect()}
+    run_concurrently(spark, lambda run_date: store.publish(run_date, fitted[run_date]), fitted)
+
+    published = fitted | {run_date: row.params for run_date, row in store.in_force_on(finished).items()}
+    for run_date in windows.keys() - published.keys():
+        log.warning("skipped %s, which has only %d clients", run_date, n_users.get(run_date, 0))
+    rows = [(day, n_users.get(day, 0), day in published, *published.get(day, [None] * 4)) for day in windows]
     return small_frame(spark, rows, f"{RUN_DATE} date, n_users bigint, published boolean, {PARAM_COLUMNS}")
 
 
@@ -138,9 +139,7 @@ def promote_if_better(
     incumbent = incumbents.in_force(window.model.last).params
     history = History.of(source.read(spark, window.span, options.population), window.span).durable()
     sample = sample_clients(history.summary(window.model), options.sample_fraction, options.seed)
-    table = PatternTable(pattern_counts(sample))
-    table.require_clients(options.min_users)
-    models = {"candidate": table.fit(options.spec()).params, "incumbent": incumbent}
+    models = {"candidate": PatternTable(pattern_counts(sample)).fit(options.spec()).params, "incumbent": incumbent}
 
     errors = errors_by_model(Trial.of(history, window.model), models, holdout_days)
     rmse = dict(errors.select("model", "rmse").collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stillhere.functions import model
 from stillhere.functions.daybits import DayBits
-from stillhere.functions.keys import fingerprint, same_key
+from stillhere.functions.keys import same_key
 from stillhere.functions.terms import quoted
 from stillhere.jobs.score import ScoreOptions
 from stillhere.operators.history import History, with_pattern
@@ -20,15 +20,13 @@ from stillhere.periods import scoring_window
 from stillhere.schemas import CLIENT, DAY, DIMENSIONS, SUMMARY
 from stillhere.session import durable
 from stillhere.sources.activity import ActivitySource
+from stillhere.sources.keyset import KeySet
 from stillhere.sources.stores import ParamStore, ProfileStore
 from stillhere.sources.tables import PartitionedTable
 
 # What orders the deliveries for one client and day: the greatest wins.
 DELIVERY_ORDER = ("received_at", "delivery_id")
 
-# The most 8-byte client fingerprints that are broadcast to thin out a scan.
-MAX_BROADCAST_CLIENTS = 5_000_000
-
 _KEY = (*CLIENT, DAY)
 
 
@@ -50,8 +48,7 @@ class ClientDayTable:
         undelivered = activity.selectExpr(
             "*", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "CAST(NULL AS BIGINT) AS delivery_id"
         )
-        self._table.recover()
-        self._table.replace_partitions(self._table.clustered(self._one_per_key(undelivered, "min")))
+        self._table.replace_partitions(self._one_per_key(undelivered, "min"))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert deliveries into the days that they touch.
@@ -59,14 +56,10 @@ class ClientDayTable:
         A stored row remembers which delivery it came from, so repeats, order and batching change nothing.
         """
         self._table.recover()
-        latest = durable(self._one_per_key(deliveries, "max"))
-        stored = self._table.read_partitions_of(latest)
-        matches = same_key("old", "new", _KEY)
+        latest = self._one_per_key(deliveries, "max").alias("new")
+        delivered = self._table.read_partitions_of(deliveries).where("delivery_id IS NOT NULL").alias("old")
         is_stale = F.expr("(old.received_at, old.delivery_id) >= (new.received_at, new.delivery_id)")
-        delivered = stored.where("delivery_id IS NOT NULL")
-        winners = latest.alias("new").join(delivered.alias("old"), matches & is_stale, "anti")
-        kept = stored.alias("old").join(latest.alias("new"), matches & ~is_stale, "anti")
-        self._table.rewrite(self._table.clustered(kept.unionByName(winners)))
+        self._table.upsert(durable(latest.join(delivered, same_key("old", "new", _KEY) & is_stale, "anti")), _KEY)
 
     def _one_per_key(self, rows: DataFrame, pick: str) -> DataFrame:
         chosen = aggregate(rows, _KEY, chosen=f"{pick}(struct({', '.join([*DELIVERY_ORDER, *self._dims])}))")
@@ -90,7 +83,8 @@ def rescore_late_clients(
     window = scoring_window(run_date, options.model_days)
     in_force = params.in_force(run_date).params
     late = deliveries.read(spark, window, options.population, options.dims)
-    known = _thinned_to_clients_of(source.read(spark, window, options.population, options.dims), late)
+    late_clients = KeySet(durable(late.select(*CLIENT).distinct()), CLIENT)
+    known = late_clients.narrow(source.read(spark, window, options.population, options.dims))
 
     # With `is_late` as the leading dimension, a delivery for a known first day does not change the profile.
     activity = known.withColumn("is_late", F.lit(False)).unionByName(late.withColumn("is_late", F.lit(True)))
@@ -110,14 +104,3 @@ def rescore_late_clients(
             *map(quoted, changed.columns), f"frequency AS frequency_{side}", f"prob_mau AS prob_mau_{side}"
         )
     return changed.select(*CLIENT, "frequency_before", "frequency_after", "prob_mau_before", "prob_mau_after")
-
-
-def _thinned_to_clients_of(activity: DataFrame, late: DataFrame) -> DataFrame:
-    """Drop at the scan the rows of clients without late rows, if the late clients are few enough to broadcast.
-
-    This only saves work: any other client that is kept turns out unchanged.
-    """
-    late_clients = durable(late.select(fingerprint(CLIENT).alias("late_client")).distinct())
-    if late_clients.count() > MAX_BROADCAST_CLIENTS:
-        return activity
-    return activity.join(F.broadcast(late_clients), fingerprint(CLIENT) == F.col("late_client"), "semi")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stillhere.functions.days import parse_bucket, parse_compact_day
 from stillhere.functions.keys import same_key
+from stillhere.operators.history import pack_days, unpack_days
 from stillhere.operators.reports import aggregate
-from stillhere.schemas import DAY, DIMENSIONS, WAREHOUSE_SCHEMA
+from stillhere.schemas import CLIENT, DAY, DIMENSIONS, WAREHOUSE_SCHEMA
 from stillhere.session import durable
 from stillhere.sources import files
 from stillhere.sources.tables import PartitionedTable
@@ -36,10 +37,11 @@ def load_days(raw: DataFrame, table_path: str, quarantine_path: str, load_name:
     rejected = checked.where("status != 'accepted'").drop(DAY)
     rejected.write.parquet(quarantine, mode="overwrite")
 
-    accepted = checked.where("status = 'accepted'")
-    typed = accepted.selectExpr("client_id", "bigint(sample_id) AS sample_id", DAY, "app_name", "channel", *DIMENSIONS)
+    # Most rows differ from a client's others only in their day, so repeats are removed with the days packed.
+    described = (*CLIENT, "app_name", "channel", *DIMENSIONS)
+    typed = checked.where("status = 'accepted'").withColumn("sample_id", F.expr("bigint(sample_id)"))
     table = PartitionedTable(spark, table_path, WAREHOUSE_SCHEMA, DAY)
-    table.replace_partitions(table.clustered(typed.distinct()))
+    table.replace_partitions(unpack_days(pack_days(typed, described)).select(*described, DAY))
 
     # Distinct rows are counted from what was written, which spares shuffling the whole load a second time.
     arrived = aggregate(checked, [DAY, "status"], n_rows="count(*)")

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions.daybits import WORD_DAYS
-from stillhere.functions.days import parse_iso_day, within
-from stillhere.functions.terms import literals
+from stillhere.functions.days import parse_bucket, parse_iso_day, within
 from stillhere.jobs.fit import FitOptions
 from stillhere.jobs.score import ScoreOptions, score_clients
 from stillhere.operators.reports import aggregate
@@ -76,9 +75,10 @@ def _count_clients(spark: SparkSession, source: ActivitySource, requests: Sequen
     bits, counts = [], []
     for position, (request, days) in enumerate(zip(requests, windows)):
         bits.append(f"if({within(days)}, {2 ** position}L, 0L)")
-        admitted = f"string(sample_id) IN ({literals(map(str, request.sample_ids))})" if request.sample_ids else "true"
+        admitted = f"bucket IN ({', '.join(map(str, request.sample_ids))})" if request.sample_ids else "true"
         counts.append(f"count_if(getbit(seen_in, {position}) = 1 AND {admitted})")
-    totals = aggregate(activity, CLIENT, seen_in=f"bit_or({' | '.join(bits)})").selectExpr(*counts).first()
+    clients = aggregate(activity, CLIENT, seen_in=f"bit_or({' | '.join(bits)})")
+    totals = clients.withColumn("bucket", parse_bucket()).selectExpr(*counts).first()
     return [(request.request_id, total) for request, total in zip(requests, totals)]
 
 

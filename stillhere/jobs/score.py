@@ -16,7 +16,7 @@ from stillhere.operators.scoring import HORIZONS, pattern_scores, profiles
 from stillhere.params import ModelParams
 from stillhere.periods import MODEL_DAYS, MONTH_DAYS, DayRange, as_date, scoring_window
 from stillhere.schemas import DIMENSIONS
-from stillhere.session import run_concurrently
+from stillhere.session import Arrange, run_concurrently
 from stillhere.sources.activity import ActivitySource
 from stillhere.sources.population import ALL_SAMPLES, Population
 from stillhere.sources.stores import DatedStore, ParamStore, ProfileStore
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+# Each date of a shared scan adds its own copy of the dimensions to a client's row, so a backfill goes in parts.
+DATES_PER_SCAN = 14
+
 
 @dataclass(frozen=True)
 class ScoreOptions:
@@ -48,11 +51,15 @@ def score_clients(
     source: ActivitySource,
     params: ModelParams,
     options: ScoreOptions = ScoreOptions(),
+    arrange: Arrange | None = None,
 ) -> DataFrame:
-    """The profiles of the window that ends on ``run_date``, without publishing them."""
+    """The profiles of the window that ends on ``run_date``, without publishing them.
+
+    ``arrange`` is applied before the scores widen the rows, and the profiles keep its layout.
+    """
     window = scoring_window(run_date, options.model_days)
-    activity = source.read(spark, window, options.population, options.dims)
-    return options.profiles(summarise(activity, window, options.dims), params)
+    summary = summarise(source.read(spark, window, options.population, options.dims), window, options.dims)
+    return options.profiles(arrange(summary) if arrange else summary, params)
 
 
 def score_dates(
@@ -61,15 +68,15 @@ def score_dates(
     source: ActivitySource,
     params: ParamStore,
     options: ScoreOptions = ScoreOptions(),
+    arrange: Arrange | None = None,
 ) -> dict[date, DataFrame]:
     """``score_clients`` for several dates, each with the parameters then in force, from one scan of the source."""
     windows = {as_date(run_date): scoring_window(run_date, options.model_days) for run_date in run_dates}
-    if not windows:
-        return {}
     in_force = params.in_force_on(windows)
     span = DayRange.covering(windows.values())
-    history = History.of(source.read(spark, span, options.population, options.dims), span, options.dims).durable()
-    return {day: options.profiles(history.summary(window), in_force[day].params) for day, window in windows.items()}
+    history = History.of(source.read(spark, span, options.population, options.dims), span, options.dims)
+    summaries = history.summaries(list(windows.values()), arrange)
+    return {day: options.profiles(summary, in_force[day].params) for day, summary in zip(windows, summaries)}
 
 
 def run_score(
@@ -83,7 +90,8 @@ def run_score(
     """Publish the profiles of ``run_date`` and return them as stored. Without parameters, raise and write nothing."""
     in_force = params.in_force(run_date)
     log.info("scoring %s with %s of %s", run_date, in_force.params, in_force.valid_from)
-    store.publish(run_date, score_clients(spark, run_date, source, in_force.params, options))
+    scored = score_clients(spark, run_date, source, in_force.params, options, store.arrange)
+    store.publish(run_date, scored, arranged=True)
     published = store.read(run_date)
     log.info("read back: %s", published.take(PREVIEW_ROWS))
     return published
@@ -98,10 +106,11 @@ def backfill_scores(
     options: ScoreOptions = ScoreOptions(),
 ) -> list[date]:
     """Publish the dates that are missing or half written, and return them. Finished dates are left alone."""
-    missing = [run_date for run_date in run_dates if not store.is_finished(run_date)]
-    scored = score_dates(spark, missing, source, params, options)
-    run_concurrently(spark, lambda run_date: store.publish(run_date, scored[run_date]), scored)
-    return list(scored)
+    missing = sorted(day for day in set(map(as_date, run_dates)) if not store.is_finished(day))
+    for start in range(0, len(missing), DATES_PER_SCAN):
+        scored = score_dates(spark, missing[start : start + DATES_PER_SCAN], source, params, options, store.arrange)
+        run_concurrently(spark, lambda dated: store.publish(*dated, arranged=True), scored.items())
+    return missing
 
 
 def fit_then_score(

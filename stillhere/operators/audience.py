@@ -1,4 +1,4 @@
-"""What actually happened: active users per day, cohort curves and spells of activity."""
+"""What actually happened: active users per day, growth, cohort curves and spells of activity."""
 
 from __future__ import annotations
 
@@ -13,10 +13,9 @@ from stillhere.functions.terms import literal, quoted
 from stillhere.operators.history import History, pack_days, unpack_days
 from stillhere.operators.reports import aggregate
 from stillhere.params import ModelParams
-from stillhere.periods import MONTH_DAYS, DayRange
+from stillhere.periods import MONTH_DAYS, WEEK_DAYS, DayRange
 from stillhere.schemas import CLIENT, DAY
-
-WEEK_DAYS = 7
+from stillhere.session import shuffle_partitions
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -62,15 +61,44 @@ def daily_sketches(activity: DataFrame, by: str) -> DataFrame:
 
 
 def rolling_estimates(sketches: DataFrame, by: str, days: DayRange, length: int = MONTH_DAYS) -> DataFrame:
-    """From ``daily_sketches`` alone, the approximate clients of the ``length`` days up to each of ``days``."""
+    """From ``daily_sketches`` alone, the approximate clients of the ``length`` days up to each of ``days``.
+
+    A value of ``by`` has one sketch per day. They are brought together first, so their copies are not shuffled.
+    """
     first, last = literal(days.first), literal(days.last)
     counted_on = f"sequence(greatest({DAY}, {first}), least(date_add({DAY}, {length - 1}), {last}))"
-    spread = sketches.where(within(days.widened(before=length - 1))).selectExpr(
-        f"explode({counted_on}) AS {DAY}", quoted(by), "sketch"
-    )
+    needed = sketches.where(within(days.widened(before=length - 1)))
+    together = needed.repartition(shuffle_partitions(sketches.sparkSession), quoted(by))
+    spread = together.selectExpr(f"explode({counted_on}) AS {DAY}", quoted(by), "sketch")
     return aggregate(spread, [DAY, by], mau_estimate="hll_sketch_estimate(hll_union_agg(sketch))")
 
 
+def growth_accounting(history: History, period_days: int = WEEK_DAYS) -> DataFrame:
+    """Per whole period of the history: its clients split into new, retained and resurrected, and those it lost.
+
+    Retained and lost clients were active in the period before, and new ones on no earlier day of the history.
+    So ``n_active`` moves from period to period by ``n_new + n_resurrected - n_lost``.
+    """
+    bits = history.bits
+    starts = [period.first for period in bits.days.split(period_days) if len(period) == period_days]
+    periods = history.clients(bits.days).select(*bits.words, F.explode(F.lit(starts)).alias("period_start"))
+    flagged = periods.select(
+        "period_start",
+        (bits.first_day() >= F.col("period_start")).alias("is_new"),
+        bits.any_from("period_start", period_days).alias("is_active"),
+        bits.any_from(f"date_sub(period_start, {period_days})", period_days).alias("was_active"),
+    )
+    return aggregate(
+        flagged,
+        ["period_start"],
+        n_active="count_if(is_active)",
+        n_new="count_if(is_active AND is_new)",
+        n_retained="count_if(is_active AND was_active)",
+        n_resurrected="count_if(is_active AND NOT was_active AND NOT is_new)",
+        n_lost="count_if(was_active AND NOT is_active)",
+    )
+
+
 def cohort_retention(history: History, params: ModelParams) -> DataFrame:
     """Per week of first appearance, the share of clients active in each complete week of their life.
 

@@ -5,59 +5,58 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stillhere.operators.fitting import FitSpec, PatternTable
+from stillhere.functions import likelihood, model
+from stillhere.operators.fitting import FitSpec, PatternTable, fit_in_task
 from stillhere.operators.patterns import pattern_counts
-from stillhere.periods import MONTH_DAYS
+from stillhere.operators.scoring import posterior
+from stillhere.periods import MODEL_DAYS, MONTH_DAYS
 from stillhere.schemas import PATTERN
-from stillhere.session import small_frame
 
 
 def return_share_interval(
     summary: DataFrame,
-    days: int = MONTH_DAYS,
+    window_days: int = MODEL_DAYS,
+    horizon: int = MONTH_DAYS,
     resamples: int = 200,
     coverage: float = 0.95,
     seed: int = 0,
     spec: FitSpec = FitSpec(),
 ) -> DataFrame:
-    """The clients' mean chance of activity within ``days``, with a percentile interval around it.
-
-    Every resample is refitted and rescored. All refits start from the full fit and share the same passes.
-    """
+    """The clients' mean chance of activity within ``horizon`` days, with a percentile interval around it."""
     table = PatternTable(pattern_counts(summary))
-    fit = table.fit(spec)
-    (returners,) = table.expected_returners([(None, fit.params)], days)
-
-    drawn = PatternTable(resample_patterns(table.frame, resamples, seed), by="resample")
-    refits = drawn.fit_all([replace(spec, groups=[index], start=fit.params) for index in range(resamples)])
-    spread = drawn.expected_returners([([index], refit.params) for index, refit in enumerate(refits)], days)
-    lower, upper = np.quantile(spread, [(1 - coverage) / 2, (1 + coverage) / 2])
-    row = [total / fit.n_users for total in (returners, lower, upper)]
-    return small_frame(summary.sparkSession, [row], "estimate double, lower_bound double, upper_bound double")
-
-
-def resample_patterns(patterns: DataFrame, resamples: int, seed: int = 0) -> DataFrame:
-    """Pattern counts of ``resamples`` draws of the clients, with replacement and each as large as the original.
-
-    Drawing clients is a multinomial draw over their patterns, so no client row is touched. Each resample is
-    first divided among the frequencies, one number per day of the window, and tasks then divide each
-    frequency's share among its patterns, of which 120 days allow at most 7,140.
+    params = table.fit(spec).params
+    scored = posterior(table.frame, params, window_days, prob_mau=model.return_chance(horizon))
+    estimate = scored.selectExpr("sum(n_custs * prob_mau) / sum(n_custs) AS estimate")
+    shares = resampled_shares(table.frame, horizon, resamples, seed, replace(spec, start=params))
+    return estimate.unionByName(shares, allowMissingColumns=True).agg(
+        F.max("estimate").alias("estimate"),
+        F.percentile("share", (1 - coverage) / 2).alias("lower_bound"),
+        F.percentile("share", (1 + coverage) / 2).alias("upper_bound"),
+    )
+
+
+def resampled_shares(patterns: DataFrame, horizon: int, resamples: int, seed: int, spec: FitSpec) -> DataFrame:
+    """The returning ``share`` of each ``resample`` of the clients, under parameters that are fitted to it.
+
+    Drawing clients with replacement is a multinomial draw over their pattern counts, so no client row is
+    touched and a task's input is bounded by the window. A draw depends on the seed and its own number alone,
+    which gives the same result on any cluster and after any retry.
     """
-    totals = sorted(patterns.groupBy("frequency").sum("n_custs").collect())
-    clients = np.array([total for _, total in totals])
-    draws = np.random.default_rng(seed).multinomial(clients.sum(), clients / clients.sum(), size=resamples)
-    shares = {frequency: draws[:, index] for index, (frequency, _) in enumerate(totals)}
-
-    def divide(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in PATTERN])
-        frequency, weights = group["frequency"][0].as_py(), group["n_custs"].to_numpy()
-        counts = np.random.default_rng([seed, 1, frequency]).multinomial(shares[frequency], weights / weights.sum())
-        resample, row = np.nonzero(counts)
-        drawn = group.select(PATTERN).take(row)
-        return drawn.append_column("n_custs", [counts[resample, row]]).append_column("resample", [resample])
-
-    schema = "recency int, frequency bigint, n int, n_custs bigint, resample bigint"
-    return patterns.select(*PATTERN, "n_custs").groupBy("frequency").applyInArrow(divide, schema)
+    tasks = min(resamples, patterns.sparkSession.sparkContext.defaultParallelism)
+
+    def refit(key: tuple[int], counts: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values(list(PATTERN))
+        n_users = counts["n_custs"].sum()
+        shares = []
+        for resample in range(key[0], resamples, tasks):
+            drawn = np.random.default_rng([seed, resample]).multinomial(n_users, counts["n_custs"] / n_users)
+            params = fit_in_task(counts.assign(n_custs=drawn), spec)
+            shares.append((resample, drawn @ likelihood.return_chance(params, counts, horizon) / n_users))
+        return pd.DataFrame(shares)
+
+    copies = patterns.selectExpr(*PATTERN, "n_custs", f"explode(sequence(0, {tasks - 1})) AS task")
+    return copies.repartitionById(tasks, "task").groupBy("task").applyInPandas(refit, "resample int, share double")

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from stillhere.functions import model
 from stillhere.functions.daybits import DayBits
-from stillhere.functions.days import calendar
-from stillhere.functions.terms import literal
 from stillhere.operators.history import History, patterns_per_window, with_pattern
 from stillhere.operators.reports import aggregate, with_blank_rows
 from stillhere.operators.scoring import ParamsBy, posterior
 from stillhere.params import ModelParams
 from stillhere.periods import MODEL_DAYS, MONTH_DAYS, DayRange, add_days, scoring_window
-from stillhere.schemas import DAY, PATTERN
+from stillhere.schemas import PATTERN
 
 _ERRORS = {
     "n_clients": "count(actual)",
@@ -162,6 +160,20 @@ def reliability(trial: Trial, params: ModelParams, bins: int = 10, horizon: int
     )
 
 
+def returns_by_silence(trial: Trial, params: ModelParams, horizon: int = MONTH_DAYS) -> DataFrame:
+    """Per number of days since a client was last seen: how many came back, and how many the model expected.
+
+    ``wrongly_written_off`` is the share that returned among all clients who were silent at least that long,
+    which is the error of a rule that calls them gone.
+    """
+    clients = trial.returns(params, horizon).withColumn("silent_days", F.expr("n - recency"))
+    silences = aggregate(
+        clients, ["silent_days"], n_clients="count(*)", n_returned="count_if(returned)", n_expected="sum(prob_mau)"
+    )
+    longer = "OVER (ORDER BY silent_days DESC)"
+    return silences.selectExpr("*", f"sum(n_returned) {longer} / sum(n_clients) {longer} AS wrongly_written_off")
+
+
 def ranking_auc(trial: Trial, params: ModelParams, horizon: int = MONTH_DAYS) -> DataFrame:
     """How well two model scores and two plain rules rank returning clients above the others.
 
@@ -198,30 +210,3 @@ def area_under_curve(clients: DataFrame, scores: Mapping[str, str]) -> DataFrame
         n_absent="sum(absent)",
         auc="try_divide(sum(returned * beaten), double(sum(returned)) * sum(absent))",
     )
-
-
-def daily_forecast(trial: Trial, params: ModelParams, horizon: int = MONTH_DAYS) -> DataFrame:
-    """Expected and actual active clients on each day after the window, with running totals.
-
-    Clients of one age fade at the same rate, so they are summed per age before being spread over the days.
-    """
-    days = trial.holdout(horizon)
-    counts = ", ".join(f"sum({trial.outcome.word_for(day)})" for day in days.split(1))
-    ages = aggregate(trial.scored(params, rate=model.USAGE_RATE), ["n"], rate="sum(rate)", actual=f"array({counts})")
-    spread = ages.selectExpr("n AS age", "rate", "posexplode(actual) AS (ahead, actual)", *model.param_terms(params))
-    rows = spread.selectExpr(
-        f"date_add({literal(days.first)}, ahead) AS {DAY}",
-        f"rate * {model.survival('(ahead + 1)')} AS expected",
-        "actual",
-    )
-    daily = aggregate(
-        rows.unionByName(calendar(rows.sparkSession, days), allowMissingColumns=True),
-        [DAY],
-        expected_active="coalesce(sum(expected), 0D)",
-        actual_active="coalesce(sum(actual), 0L)",
-    )
-    return daily.selectExpr(
-        "*",
-        f"sum(expected_active) OVER (ORDER BY {DAY}) AS expected_cumulative",
-        f"sum(actual_active) OVER (ORDER BY {DAY}) AS actual_cumulative",
-    )

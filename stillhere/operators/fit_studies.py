@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillhere.functions.days import parse_bucket
+from stillhere.functions.likelihood import log_likelihood
 from stillhere.functions.terms import quoted
-from stillhere.operators.fitting import FitSpec, PatternTable
-from stillhere.operators.patterns import pattern_counts
-from stillhere.params import DEFAULT_PENALIZER, PARAM_COLUMNS, PARAM_NAMES, ModelParams
-from stillhere.session import small_frame
-
+from stillhere.operators.fitting import FitSpec, Measure, PatternTable, fit_groups
+from stillhere.operators.patterns import pattern_counts, subset_counts
+from stillhere.operators.reports import aggregate, with_blank_rows
+from stillhere.params import DEFAULT_PENALIZER, PARAM_NAMES, ModelParams
+from stillhere.schemas import PATTERN
+from stillhere.session import durable, small_frame
+
+# A part of the population gets a fit of its own only with more clients than this.
 MIN_SEGMENT_USERS = 30
 
 
 def standard_errors(summary: DataFrame, spec: FitSpec = FitSpec()) -> DataFrame:
     """The fitted parameters with standard errors, from the objective's exact curvature at its minimum."""
     table = PatternTable(pattern_counts(summary))
-    fit = table.fit(spec)
-    values = np.array(list(fit.params))
-    (low,) = table.probe([spec], [np.log(values)])
-    relative_variance = np.diag(np.linalg.inv(fit.n_users * (low.curvature - np.diag(low.slope))))
-    errors = [value * variance**0.5 if variance > 0 else None for value, variance in zip(values, relative_variance)]
-    rows = zip(PARAM_NAMES, values, errors)
+    params = table.fit(spec).params
+    lowest = table.objective(params.logs(), spec)
+    relative_variances = np.diag(np.linalg.inv(table.n_users * (lowest.hessian - np.diag(lowest.gradient))))
+    errors = [value * variance**0.5 if variance > 0 else None for value, variance in zip(params, relative_variances)]
+    rows = zip(PARAM_NAMES, params, errors)
     return small_frame(summary.sparkSession, rows, "parameter string, estimate double, std_error double")
 
 
@@ -36,14 +40,15 @@ def fit_by_segment(
     summary: DataFrame, segment: str, min_users: int = MIN_SEGMENT_USERS, spec: FitSpec = FitSpec()
 ) -> DataFrame:
     """Parameters per value of ``segment``. Values without more than ``min_users`` clients get the overall fit."""
-    table = PatternTable(pattern_counts(summary, segment), by=segment)
-    large = [group for group in table.groups if table.n_users([group]) > min_users]
-    specs = [replace(spec, groups=[group]) for group in large]
-    fits = table.fit_all(specs + [spec] if len(large) < len(table.groups) else specs)
-    own = dict(zip(large, fits))
-    rows = [(group, table.n_users([group]), group in own, *own.get(group, fits[-1]).params) for group in table.groups]
-    key = f"{quoted(segment)} {summary.schema[segment].dataType.simpleString()}"
-    return small_frame(summary.sparkSession, rows, f"{key}, n_users bigint, own_fit boolean, {PARAM_COLUMNS}")
+    patterns = durable(pattern_counts(summary, segment))
+    overall = PatternTable(aggregate(patterns, PATTERN, n_custs="sum(n_custs)")).fit(spec).params
+    fits = fit_groups(patterns, segment, replace(spec, start=overall, min_users=min_users))
+    return fits.select(
+        quoted(segment),
+        "n_users",
+        (F.col("n_users") > min_users).alias("own_fit"),
+        *(F.coalesce(name, F.lit(value)).alias(name) for name, value in zip(PARAM_NAMES, overall)),
+    )
 
 
 def penalizer_search(summary: DataFrame, validates: Column, penalizers: Sequence[float]) -> DataFrame:
@@ -51,52 +56,58 @@ def penalizer_search(summary: DataFrame, validates: Column, penalizers: Sequence
 
     Losses are mean negative log-likelihoods without the penalty. A tie goes to the larger penalizer.
     """
-    marked = summary.withColumn("validates", F.coalesce(validates, F.lit(False)))
-    table = PatternTable(pattern_counts(marked, "validates"), by="validates")
-    train, validation = [False], [True]
-    table.require_clients(0, validation)
-    fits = table.fit_all([FitSpec(train, penalizer) for penalizer in penalizers])
-    models = [(groups, fit.params) for fit in fits for groups in (train, validation)]
-    losses = [-total / table.n_users(groups) for (groups, _), total in zip(models, table.log_likelihoods(models))]
-    results = list(zip(penalizers, fits, losses[0::2], losses[1::2]))
-    chosen = min(results, key=lambda result: (result[3], -result[0]))[0]
-    rows = [(penalizer, *fit.params, *both, penalizer == chosen) for penalizer, fit, *both in results]
-    schema = f"penalizer double, {PARAM_COLUMNS}, train_loss double, validation_loss double, chosen boolean"
-    return small_frame(summary.sparkSession, rows, schema)
+    validates = F.coalesce(validates, F.lit(False))
+    patterns = subset_counts(summary, n_custs=~validates, n_validating=validates)
+    candidates = patterns.withColumn("penalizer", F.explode(F.lit(sorted(set(map(float, penalizers))))))
+    fits = fit_groups(candidates, "penalizer", train_loss=_loss("n_custs"), validation_loss=_loss("n_validating"))
+    best_first = Window.orderBy(F.asc_nulls_last("validation_loss"), F.desc("penalizer"))
+    return fits.drop("n_users").withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
 def sample_size_curve(
     summary: DataFrame, bucket_counts: Sequence[int], min_users: int = MIN_SEGMENT_USERS, spec: FitSpec = FitSpec()
 ) -> DataFrame:
     """Fit the first ``k`` sample buckets for each given ``k``, and measure each fit's objective on all clients."""
-    sizes = sorted(set(bucket_counts))
-    bucket = parse_bucket()
-    smallest_sample = F.coalesce(*(F.when(bucket < size, size) for size in sizes))
-    table = PatternTable(pattern_counts(summary.withColumn("tier", smallest_sample), "tier"), by="tier")
-    samples = {size: sizes[: index + 1] for index, size in enumerate(sizes)}
-    large = [size for size, tiers in samples.items() if table.n_users(tiers) > min_users]
-    fits = table.fit_all([replace(spec, groups=samples[size]) for size in large])
-    totals = table.log_likelihoods([(None, fit.params) for fit in fits])
-    results = {
-        size: (*fit.params, fit.params.penalty(spec.penalizer) - total / table.n_users())
-        for size, fit, total in zip(large, fits, totals)
-    }
-    rows = [(size, table.n_users(tiers), *results.get(size, [None] * 5)) for size, tiers in samples.items()]
-    schema = f"n_buckets int, n_users bigint, {PARAM_COLUMNS}, full_objective double"
-    return small_frame(summary.sparkSession, rows, schema)
+    sizes, bucket = sorted(set(bucket_counts)), parse_bucket()
+    patterns = subset_counts(summary, n_all=F.lit(True), **{f"below_{size}": bucket < size for size in sizes})
+    by_size = ", ".join(f"{size}, below_{size}" for size in sizes)
+    samples = patterns.selectExpr(*PATTERN, "n_all", f"stack({len(sizes)}, {by_size}) AS (n_buckets, n_custs)")
+
+    def full_objective(params: np.ndarray, group: pd.DataFrame) -> float:
+        return _loss("n_all")(params, group) + ModelParams(*params).penalty(spec.penalizer)
+
+    every_size = with_blank_rows(samples, "n_buckets", sizes).fillna(0)
+    return fit_groups(every_size, "n_buckets", replace(spec, min_users=min_users), full_objective=full_objective)
 
 
 def rank_params(
     summary: DataFrame, stored: Mapping[date, ModelParams], penalizer: float = DEFAULT_PENALIZER
 ) -> DataFrame:
     """Rank dated parameter rows by the fit's objective on these clients, in one pass. Ties go to the earlier."""
-    table = PatternTable(pattern_counts(summary))
-    n_users = table.n_users()
-    totals = table.log_likelihoods([(None, params) for params in stored.values()])
-    ranked = sorted(
-        (params.penalty(penalizer) - total / max(n_users, 1), day, total)
-        for (day, params), total in zip(stored.items(), totals)
+
+    def batch_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            clients = batch["n_custs"].to_numpy()
+            yield pd.DataFrame(
+                (day, params.penalty(penalizer), clients.sum(), clients @ log_likelihood(np.array([*params]), batch))
+                for day, params in stored.items()
+            )
+
+    schema = "params_date date, penalty double, clients bigint, total double"
+    measured = aggregate(
+        pattern_counts(summary).mapInPandas(batch_totals, schema),
+        ["params_date"],
+        n_users="sum(clients)",
+        log_likelihood="sum(total)",
+        objective="max(penalty) - sum(total) / sum(clients)",
     )
-    rows = [(day, n_users, total, objective, rank) for rank, (objective, day, total) in enumerate(ranked, 1)]
-    schema = "params_date date, n_users bigint, log_likelihood double, objective double, fit_rank int"
-    return small_frame(summary.sparkSession, rows, schema)
+    return measured.withColumn("fit_rank", F.row_number().over(Window.orderBy("objective", "params_date")))
+
+
+def _loss(weights: str) -> Measure:
+    """The mean negative log-likelihood of the clients that the column ``weights`` counts; null without any."""
+
+    def measure(params: np.ndarray, group: pd.DataFrame) -> float:
+        return -np.average(log_likelihood(params, group), weights=group[weights]) if group[weights].any() else np.nan
+
+    return measure

@@ -1,47 +1,55 @@
-"""Penalised maximum-likelihood fits over pattern counts that stay on the executors.
+"""Penalised maximum-likelihood fits over pattern counts, which never leave the executors.
 
-Each pass is one Spark job without a shuffle: every task adds up the log-likelihood of its patterns with first
-and second derivatives, and returns 21 numbers per fit. Any number of fits share the same passes.
+``PatternTable`` spreads one fit over the cluster, with a Spark job for each step of the search. ``fit_groups``
+runs many fits side by side, each in a task. Both search over the parameters' logarithms to keep them positive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stillhere.errors import TooFewClients
-from stillhere.functions.likelihood import log_likelihood, pattern_terms
+from stillhere.functions.likelihood import log_likelihood_derivatives
+from stillhere.functions.newton import Derivatives, minimise
 from stillhere.functions.terms import quoted
-from stillhere.operators.newton import Probe, minimise
-from stillhere.params import DEFAULT_PENALIZER, DEFAULT_START, ModelParams
-from stillhere.schemas import PATTERN
+from stillhere.params import DEFAULT_PENALIZER, DEFAULT_START, PARAM_NAMES, ModelParams
 from stillhere.session import durable
 
-# The groups of a table that a fit or a measurement uses; ``None`` means all of them.
-Groups = Collection[Hashable] | None
+log = logging.getLogger(__name__)
 
-# One population has so few patterns that more tasks would only add scheduling time to every pass.
-_TASKS_FOR_ONE_GROUP = 32
-_MODELS_AT_ONCE = 16
+# A figure that is computed from a group's fitted parameters and its rows.
+Measure = Callable[[np.ndarray, pd.DataFrame], float]
 
 
 @dataclass(frozen=True)
 class FitSpec:
-    """Minimise the clients' mean negative log-likelihood plus ``penalizer`` times the parameters' squares."""
+    """Minimise the clients' mean negative log-likelihood plus ``penalizer`` times the parameters' squares.
+
+    The search begins at ``start``, and only if there are more than ``min_users`` clients.
+    """
 
-    groups: Groups = None
     penalizer: float = DEFAULT_PENALIZER
     start: ModelParams = DEFAULT_START
+    min_users: int = 0
 
     def __post_init__(self) -> None:
-        if not self.penalizer >= 0:
-            raise ValueError(f"the penalizer cannot be negative, got {self.penalizer}")
+        if self.min_users < 0 or not self.penalizer >= 0:
+            raise ValueError("neither the minimum number of clients nor the penalizer can be negative")
+
+    def objective(self, point: np.ndarray, log_likelihood: Derivatives, n_users: int) -> Derivatives:
+        """The objective at ``point``, the logarithms of the parameters, given the clients' summed log-likelihood."""
+        penalty = self.penalizer * np.exp(2 * point)
+        return Derivatives(
+            penalty.sum() - log_likelihood.value / n_users,
+            2 * penalty - log_likelihood.gradient / n_users,
+            np.diag(4 * penalty) - log_likelihood.hessian / n_users,
+        )
 
 
 @dataclass(frozen=True)
@@ -49,108 +57,70 @@ class Fit:
     params: ModelParams
     objective: float
     n_users: int
+    n_patterns: int
 
 
 class PatternTable:
-    """Pattern counts, optionally in groups, saved in the shared folder for repeated passes."""
-
-    def __init__(self, patterns: DataFrame, by: str | None = None) -> None:
-        parallelism = patterns.sparkSession.sparkContext.defaultParallelism
-        tasks = parallelism if by else min(parallelism, _TASKS_FOR_ONE_GROUP)
-        rows = patterns.selectExpr(f"{quoted(by) if by else 0} AS segment", *PATTERN, "n_custs")
-        together = ("segment", "frequency")
-        self.frame = durable(rows.repartition(tasks, *together).sortWithinPartitions(*together))
-
-    @cached_property
-    def _sizes(self) -> dict[Hashable, tuple[int, int]]:
-        sizes = self.frame.groupBy("segment").agg(F.expr("sum(n_custs)"), F.expr("count(*)"))
-        return {group: (n_users, n_patterns) for group, n_users, n_patterns in sizes.collect()}
-
-    @property
-    def groups(self) -> list[Hashable]:
-        return list(self._sizes)
-
-    def n_users(self, groups: Groups = None) -> int:
-        return sum(self._sizes.get(group, (0, 0))[0] for group in (self._sizes if groups is None else groups))
-
-    def n_patterns(self, groups: Groups = None) -> int:
-        """The rows of these groups; a pattern counts once in each group that has it."""
-        return sum(self._sizes.get(group, (0, 0))[1] for group in (self._sizes if groups is None else groups))
-
-    def require_clients(self, minimum: int, groups: Groups = None) -> int:
-        """The number of clients, which must exceed ``minimum``."""
-        n_users = self.n_users(groups)
-        if n_users <= minimum:
-            raise TooFewClients(f"a fit needs more than {minimum:,} clients, found {n_users:,}")
-        return n_users
+    """Pattern counts that are saved in the shared folder for the repeated passes of a fit."""
+
+    def __init__(self, patterns: DataFrame) -> None:
+        self.frame = durable(patterns)
+        sizes = self.frame.selectExpr("coalesce(sum(n_custs), 0L)", "count_if(n_custs > 0)")
+        self.n_users, self.n_patterns = sizes.first()
 
     def fit(self, spec: FitSpec = FitSpec()) -> Fit:
-        return self.fit_all([spec])[0]
-
-    def fit_all(self, specs: Sequence[FitSpec]) -> list[Fit]:
-        """Run the fits side by side. The search is over the parameters' logarithms, which keeps them positive."""
-        sizes = [self.require_clients(0, spec.groups) for spec in specs]
-
-        def probe(trials: Mapping[int, np.ndarray]) -> dict[int, Probe]:
-            return dict(zip(trials, self.probe([specs[index] for index in trials], list(trials.values()))))
-
-        minima = minimise(probe, [np.log(list(spec.start)) for spec in specs])
-        return [Fit(ModelParams(*np.exp(low.point)), float(low.value), size) for low, size in zip(minima, sizes)]
-
-    def probe(self, specs: Sequence[FitSpec], points: Sequence[np.ndarray]) -> list[Probe]:
-        """Each spec's objective and its derivatives at the given logarithms of the parameters."""
-        totals = self._add_up(pattern_terms, [spec.groups for spec in specs], np.exp(points))
-        probes = []
-        for spec, point, total in zip(specs, points, totals):
-            loss = -total / self.n_users(spec.groups)
-            penalty = spec.penalizer * np.exp(2 * point)
-            curvature = loss[5:].reshape(4, 4) + np.diag(4 * penalty)
-            probes.append(Probe(point, loss[0] + penalty.sum(), loss[1:5] + 2 * penalty, curvature))
-        return probes
-
-    def log_likelihoods(self, models: Sequence[tuple[Groups, ModelParams]]) -> list[float]:
-        """The summed log-likelihood of each model's groups under its parameters."""
-        return self._add_up_values(log_likelihood, models)
-
-    def expected_returners(self, models: Sequence[tuple[Groups, ModelParams]], days: int) -> list[float]:
-        """Each model's summed chances of any activity within ``days``: all but that of a longer silence."""
-
-        def return_chance(params, which, recency, frequency, n):
-            silent = log_likelihood(params, which, recency, frequency, n + days)
-            return -np.expm1(silent - log_likelihood(params, which, recency, frequency, n))
-
-        return self._add_up_values(return_chance, models)
-
-    def _add_up_values(self, measure: Callable, models: Sequence[tuple[Groups, ModelParams]]) -> list[float]:
-        totals = self._add_up(measure, [groups for groups, _ in models], np.array([list(p) for _, p in models]))
-        return [float(np.sum(total)) for total in totals]
-
-    def _add_up(self, measure: Callable, selections: Sequence[Groups], params: np.ndarray) -> list[np.ndarray]:
-        """One pass: for each model, ``measure`` summed over the clients of its groups."""
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = {}
-            for batch in batches:
-                *pattern, clients = (column.to_numpy() for column in batch.columns[1:])
-                coded = batch["segment"].dictionary_encode(null_encoding="encode")
-                codes = coded.indices.to_numpy()
-                by_code = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-                rows_of = dict(zip(coded.dictionary.to_pylist(), by_code))
-                work = []
-                for index, groups in enumerate(selections):
-                    found = [rows_of[group] for group in (rows_of if groups is None else groups) if group in rows_of]
-                    if found:
-                        work.append((index, np.concatenate(found)))
-                for start in range(0, len(work), _MODELS_AT_ONCE):
-                    indexes, picks = zip(*work[start : start + _MODELS_AT_ONCE])
-                    rows, lengths = np.concatenate(picks), [len(pick) for pick in picks]
-                    values = measure(params, np.repeat(indexes, lengths), *(column[rows] for column in pattern))
-                    for index, pick, part in zip(indexes, picks, np.split(values, np.cumsum(lengths))):
-                        sums[index] = sums.get(index, 0) + clients[pick] @ part
-            if sums:
-                yield pa.record_batch({"model": list(sums), "total": list(sums.values())})
-
-        totals = [np.zeros(1) for _ in selections]
-        for index, total in self.frame.mapInArrow(partial_sums, "model bigint, total array<double>").collect():
-            totals[index] = totals[index] + total
-        return totals
+        """The best parameters for these clients, usually after five to eight passes."""
+        log.info("found %d clients in %d patterns", self.n_users, self.n_patterns)
+        if self.n_users <= spec.min_users:
+            raise TooFewClients(f"a fit needs more than {spec.min_users:,} clients, found {self.n_users:,}")
+        point, lowest = minimise(lambda point: self.objective(point, spec), spec.start.logs())
+        return Fit(ModelParams(*np.exp(point)), lowest.value, self.n_users, self.n_patterns)
+
+    def objective(self, point: np.ndarray, spec: FitSpec) -> Derivatives:
+        """One pass without a shuffle, from which each task returns 21 numbers."""
+
+        def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            if totals := [_over_clients(point, batch) for batch in batches]:
+                value, gradient, hessian = map(sum, zip(*totals))
+                yield pd.DataFrame([(value, gradient, hessian.ravel())])
+
+        totals = self.frame.mapInPandas(task_total, "value double, gradient array<double>, hessian array<double>")
+        value, gradient, hessian = (np.sum(parts, axis=0) for parts in zip(*totals.collect()))
+        return spec.objective(point, Derivatives(value, gradient, hessian.reshape(4, 4)), self.n_users)
+
+
+def fit_groups(patterns: DataFrame, by: str, spec: FitSpec = FitSpec(), /, **measures: Measure) -> DataFrame:
+    """Per value of ``by``: its ``n_users``, and, if they are enough for a fit, the parameters and ``measures``.
+
+    A group's size is bounded by the window and not by its clients: a country with a third of the world's
+    clients still has at most 288,100 patterns in 120 days. A ``penalizer`` column overrides the spec's.
+    """
+    results = [*PARAM_NAMES, *measures]
+
+    def fit_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        n_users, values = group["n_custs"].sum(), [None] * len(results)
+        if n_users > spec.min_users:
+            own_spec = replace(spec, penalizer=group["penalizer"].iloc[0]) if "penalizer" in group else spec
+            params = fit_in_task(group, own_spec)
+            values = [*params, *(measure(params, group) for measure in measures.values())]
+        return pd.DataFrame([(*key, n_users, *values)])
+
+    columns = [f"{quoted(by)} {patterns.schema[by].dataType.simpleString()}", "n_users bigint"]
+    schema = ", ".join(columns + [f"{name} double" for name in results])
+    # The groups are small but costly, so their tasks must not be merged by size.
+    spread = patterns.repartition(patterns.sparkSession.sparkContext.defaultParallelism, quoted(by))
+    return spread.groupBy(quoted(by)).applyInPandas(fit_group, schema)
+
+
+def fit_in_task(patterns: pd.DataFrame, spec: FitSpec) -> np.ndarray:
+    """The best alpha, beta, gamma and delta for the pattern counts that a task holds."""
+    n_users = patterns["n_custs"].sum()
+    occupied = patterns[patterns["n_custs"] > 0]
+    point, _ = minimise(lambda point: spec.objective(point, _over_clients(point, occupied), n_users), spec.start.logs())
+    return np.exp(point)
+
+
+def _over_clients(point: np.ndarray, patterns: pd.DataFrame) -> Derivatives:
+    clients = patterns["n_custs"].to_numpy(float)
+    per_pattern = log_likelihood_derivatives(np.exp(point), patterns)
+    return Derivatives(*(np.tensordot(clients, part, axes=1) for part in per_pattern))

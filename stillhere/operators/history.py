@@ -13,7 +13,7 @@ from stillhere.functions.terms import literal, quoted
 from stillhere.operators.reports import aggregate
 from stillhere.periods import DayRange
 from stillhere.schemas import CLIENT, DAY, SUMMARY
-from stillhere.session import durable
+from stillhere.session import Arrange, durable_table
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class History:
 
     def durable(self) -> History:
         """The same history computed once, for use by several Spark jobs."""
-        return replace(self, frame=durable(self.frame))
+        return replace(self, frame=durable_table(self.frame, "history"))
 
     def clients(self, window: DayRange, *aggregates: Column) -> DataFrame:
         """One row per client of the whole range, with all its days and its first dimensions in ``window``.
@@ -48,28 +48,54 @@ class History:
         The dimensions come from one row of the first day: the smallest in their given order, nulls first.
         Further ``aggregates`` over the client's rows of ``frame`` are computed along the way.
         """
-        self.require(window)
-        if not self.dims and not aggregates:
-            return self.frame
-        first_day = self.bits.within(window).first_day()
-        earliest = F.min(F.when(first_day.isNotNull(), F.struct(first_day, *map(quoted, self.dims))))
-        merged = self.frame.groupBy(*map(quoted, self.keys)).agg(
-            *self.bits.union_of(), *aggregates, earliest.alias("earliest")
-        )
-        return merged.selectExpr("* EXCEPT (earliest)", *(f"earliest.{quoted(name)}" for name in self.dims))
+        return self._with_first_dims(self._merged([window], *aggregates), 0)
 
     def summary(self, window: DayRange | None = None) -> DataFrame:
         """Recency, frequency, opportunities and first dimensions of the clients that are active in ``window``."""
         window = window or self.bits.days
-        seen = self.bits.within(window)
-        described = with_pattern(self.clients(window).where(seen.any()), seen)
-        return described.selectExpr(*map(quoted, (*self.keys, *SUMMARY, *self.dims)))
+        return self._summarised(self.clients(window), window)
+
+    def summaries(self, windows: Sequence[DayRange], arrange: Arrange | None = None) -> list[DataFrame]:
+        """``summary`` for several windows. The clients are merged, arranged and saved once, and not shuffled again."""
+        merged = self._merged(windows)
+        saved = durable_table(arrange(merged) if arrange else merged, "clients")
+        return [self._summarised(self._with_first_dims(saved, index), window) for index, window in enumerate(windows)]
+
+    def client_days(self, days: DayRange) -> DataFrame:
+        """One row per client and active day among ``days``."""
+        blocks = ", ".join(
+            f"struct({literal(piece.first)} AS block, {self.bits.word_for(piece)} AS word)"
+            for piece in days.split(WORD_DAYS)
+        )
+        keys = list(map(quoted, self.keys))
+        return unpack_days(self.clients(days).selectExpr(*keys, f"inline(array({blocks}))")).select(*keys, DAY)
 
     def require(self, days: DayRange) -> None:
         """Days that were never read would pass for idle days, so asking for them is an error."""
         if not self.bits.days.covers(days):
             raise ValueError(f"the history of {self.bits.days} does not cover {days}")
 
+    def _merged(self, windows: Sequence[DayRange], *aggregates: Column) -> DataFrame:
+        """One row per client, with the first day and dimensions in each window as the struct ``first_<index>``."""
+        self.require(DayRange.covering(windows))
+        if not self.dims and not aggregates:
+            return self.frame
+        firsts = []
+        for index, window in enumerate(windows if self.dims else ()):
+            day = self.bits.within(window).first_day()
+            first = F.min(F.when(day.isNotNull(), F.struct(day, *map(quoted, self.dims))))
+            firsts.append(first.alias(f"first_{index}"))
+        return self.frame.groupBy(*map(quoted, self.keys)).agg(*self.bits.union_of(), *aggregates, *firsts)
+
+    def _with_first_dims(self, merged: DataFrame, index: int) -> DataFrame:
+        dims = [f"first_{index}.{quoted(name)}" for name in self.dims]
+        return merged.selectExpr(f"* EXCEPT (first_{index})", *dims) if dims else merged
+
+    def _summarised(self, clients: DataFrame, window: DayRange) -> DataFrame:
+        seen = self.bits.within(window)
+        described = with_pattern(clients.where(seen.any()), seen)
+        return described.selectExpr(*map(quoted, (*self.keys, *SUMMARY, *self.dims)))
+
 
 def with_pattern(clients: DataFrame, seen: DayBits) -> DataFrame:
     """Add the summary columns of the days in ``seen``. They are null for a client without any."""

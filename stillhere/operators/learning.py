@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
@@ -23,7 +23,17 @@ from stillhere.periods import MONTH_DAYS, DayRange, add_days
 from stillhere.session import durable
 
 _RECENT_SPANS = (3, 7, 14, 28, 56)
-_DIMENSION_SLOTS = 1024
+_FEATURE_SLOTS = 4096
+_PATTERN_FEATURES = {
+    "log_silence": "log1p(n - recency)",
+    "root_silence": "sqrt(n - recency)",
+    "log_frequency": "log1p(frequency)",
+    "log_recency": "log1p(recency)",
+    "log_age": "log1p(n)",
+    "never_returned": "double(frequency = 0)",
+    "usage_rate": "(frequency + 1) / (recency + 2)",
+    "log_missed_days": "log1p((n - recency) * (frequency + 1) / (recency + 2))",
+}
 
 # Keeps the logistic regression as stable as if each weight had this many neutral clients behind it.
 _PRIOR_CLIENTS = 20
@@ -63,27 +73,15 @@ def predict_returns(history: History, window: DayRange, horizon: int = MONTH_DAY
 
 
 def _with_features(clients: DataFrame, bits: DayBits, window: DayRange, dims: Sequence[str]) -> DataFrame:
-    """Measures of the activity in ``window``, and the dimensions hashed into a fixed number of slots."""
-    spans = (DayRange.ending(window.last, min(days, len(window))) for days in _RECENT_SPANS)
-    recent = [F.log1p(bits.within(span).count()) for span in spans]
-    shape = (
-        "log1p(n - recency)",
-        "sqrt(n - recency)",
-        "log1p(frequency)",
-        "log1p(recency)",
-        "log1p(n)",
-        "double(frequency = 0)",
-        "(frequency + 1) / (recency + 2)",
-        "log1p((n - recency) * (frequency + 1) / (recency + 2))",
-    )
-    measured = clients.withColumn("measures", array_to_vector(F.array(*recent, *map(F.expr, shape))))
-    if not dims:
-        return measured.withColumnRenamed("measures", "features")
+    """Measures of the activity in ``window`` and the dimensions, hashed into a fixed number of slots."""
+    measures = {name: F.expr(term) for name, term in _PATTERN_FEATURES.items()}
+    for days in _RECENT_SPANS:
+        recent = bits.within(DayRange.ending(window.last, min(days, len(window))))
+        measures[f"log_days_in_last_{days}"] = F.log1p(recent.count())
     hasher = FeatureHasher(
-        inputCols=list(dims), categoricalCols=list(dims), outputCol="levels", numFeatures=_DIMENSION_SLOTS
+        inputCols=[*measures, *dims], categoricalCols=list(dims), outputCol="features", numFeatures=_FEATURE_SLOTS
     )
-    sized = measured.withMetadata("measures", {"ml_attr": {"num_attrs": len(recent) + len(shape)}})
-    return VectorAssembler(inputCols=["measures", "levels"], outputCol="features").transform(hasher.transform(sized))
+    return hasher.transform(clients.withColumns(measures))
 
 
 def usage_segments(

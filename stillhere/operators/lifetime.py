@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from stillhere.params import ModelParams
 from stillhere.periods import MODEL_DAYS
 from stillhere.schemas import CLIENT
 
+# Days that are discounted by more than this no longer change a sum of doubles.
+_NEGLIGIBLE = 1e-17
+
 
 def remaining_lifetime(
     summary: DataFrame,
@@ -33,33 +37,34 @@ def remaining_lifetime(
     """
     if not 0 < daily_discount < 1:
         raise ValueError(f"the daily discount must lie between 0 and 1, got {daily_discount}")
-    negligible_after = math.ceil(math.log(1e-17) / math.log(daily_discount))
-    ages = np.arange(window_days + max(max_days, negligible_after))
-    log_stay = -np.log1p(params.gamma / (params.delta + ages))
-    log_survival = np.concatenate([[0.0], np.cumsum(log_stay)])
-
-    log_worth = log_survival + np.arange(len(log_survival)) * math.log(daily_discount)
-    log_worth_from = np.logaddexp.accumulate(log_worth[::-1])[::-1]
-    discounted_stay = _curve(np.exp(log_worth_from[1 : window_days + 1] - log_worth[:window_days]))
-
-    scored = posterior(summary, params, window_days, daily_rate=model.USAGE_RATE)
-    return scored.select(
+    discounted_stay = F.lit(_discounted_stay(params, window_days, daily_discount))
+    return posterior(summary, params, window_days, daily_rate=model.USAGE_RATE).select(
         *map(quoted, keys),
-        _median_days(_curve(log_survival[: window_days + max_days]), max_days).alias("median_days_left"),
-        F.expr(f"daily_rate * {discounted_stay}[n] AS discounted_days"),
+        _median_days(_cumulative_hazard(params, window_days + max_days), max_days).alias("median_days_left"),
+        (F.col("daily_rate") * F.get(discounted_stay, "n")).alias("discounted_days"),
     )
 
 
-def _median_days(log_survival: str, max_days: int) -> Column:
-    """Count, in halving strides, the days from today on which the client is more likely there than gone."""
-    strides = ", ".join(str(2**power) for power in reversed(range((max_days + 1).bit_length())))
-    day = "days + stride - 1"
-    likely = f"{day} <= {max_days} AND prob_active * exp({log_survival}[n + {day}] - {log_survival}[n]) > 0.5"
-    advance = f"(days, stride) -> if({likely}, days + stride, days)"
-    search = f"aggregate(array({strides}), 0, {advance}, days -> if(days > {max_days}, NULL, days))"
-    return F.expr(f"CASE WHEN prob_active <= 0.5 THEN 0 WHEN prob_active > 0.5 THEN {search} END")
+def _cumulative_hazard(params: ModelParams, max_age: int) -> np.ndarray:
+    """Per age from 0 to ``max_age``, minus the log chance that a new client is still there."""
+    return np.r_[0.0, np.cumsum(np.log1p(params.gamma / (params.delta + np.arange(max_age))))]
+
+
+def _discounted_stay(params: ModelParams, window_days: int, daily_discount: float) -> np.ndarray:
+    """Per age in the window, the discounted days that a client who is still there will go on staying."""
+    hazard = _cumulative_hazard(params, window_days + math.ceil(math.log(_NEGLIGIBLE, daily_discount)))
+    log_worth = np.arange(len(hazard)) * math.log(daily_discount) - hazard
+    log_worth_from = np.logaddexp.accumulate(log_worth[::-1])[::-1]
+    return np.exp(log_worth_from[1 : window_days + 1] - log_worth[:window_days])
+
+
+def _median_days(hazard: np.ndarray, max_days: int) -> Column:
+    """A binary search in the hazard curve, for which Spark has no function of its own."""
 
+    @F.pandas_udf("int")
+    def median_days(prob_active: pd.Series, n: pd.Series) -> pd.Series:
+        age = n.where(prob_active.notna(), 0).astype(int)
+        days = np.searchsorted(hazard, hazard[age] + np.log(np.maximum(2 * prob_active, 1))) - age
+        return days.where(days <= max_days).astype("Int32")
 
-def _curve(values: np.ndarray) -> str:
-    """A constant array term. Spark parses one long text far faster than thousands of number literals."""
-    return f"CAST(split('{' '.join(map(repr, values.tolist()))}', ' ') AS ARRAY<DOUBLE>)"
+    return median_days("prob_active", "n")

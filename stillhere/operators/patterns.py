@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions.keys import drawn
@@ -17,6 +17,11 @@ def pattern_counts(summary: DataFrame, *by: str) -> DataFrame:
     return summary.groupBy(*map(quoted, by), *PATTERN).agg(F.expr("count(*) AS n_custs"))
 
 
+def subset_counts(summary: DataFrame, /, **subsets: Column) -> DataFrame:
+    """Per pattern, the clients that meet each named condition. The subsets may overlap."""
+    return summary.groupBy(*PATTERN).agg(*(F.count_if(member).alias(name) for name, member in subsets.items()))
+
+
 def sample_clients(rows: DataFrame, fraction: float, seed: int = 0, keys: Sequence[str] = CLIENT) -> DataFrame:
     """Keep each client, with all its rows, with chance ``fraction``. The same seed keeps the same clients.
 

@@ -134,7 +134,9 @@ def heavy_ids(rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     tracked, reported = int(16 / min_share), int(2 / min_share)
     ids = rows.where("client_id IS NOT NULL").selectExpr("client_id", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
     parts = aggregate(ids, ["part"], sketch=f"approx_top_k_accumulate(client_id, {tracked})", n_rows="count(*)")
-    merged = aggregate(parts, [], sketch=f"approx_top_k_combine(sketch, {tracked})", n_rows="sum(n_rows)")
+    # Spark fails on combining no sketches at all; with a constant key an empty table simply has no group.
+    parts = parts.withColumn("part", F.lit(0))
+    merged = aggregate(parts, ["part"], sketch=f"approx_top_k_combine(sketch, {tracked})", n_rows="sum(n_rows)")
     counts = merged.selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
     return counts.where(f"count >= {0.75 * min_share}D * n_rows").selectExpr(
         "item AS client_id", "count AS rows_estimate"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions import model
-from stillhere.functions.terms import literal, literals, quoted
+from stillhere.functions.terms import quoted
 from stillhere.operators.patterns import all_patterns
 from stillhere.params import PARAM_NAMES, ModelParams
 from stillhere.periods import MODEL_DAYS, MONTH_DAYS
@@ -113,32 +113,33 @@ def posterior(
     here by the chance of that. Spark skips the sums of any column that is not selected later. A pattern gets
     null scores if it is null, has a frequency above its recency, or does not fit into ``window_days``.
     """
-    terms = {
-        "idle": model.log_idle_chance(),
-        "exit": model.silent_exit("max_age"),
-        "exit_usage": model.silent_exit_usage("max_age"),
-        "exit_leave": model.silent_exit_leave("max_age"),
-        "usage": model.USAGE_RATE,
-        "leave": model.LEAVE_RATE,
-        **{f"ahead_{index}": term for index, term in enumerate(forecasts.values())},
-    }
-    by_age = [f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items()]
-    rows, last, now = _with_states(summary, params, window_days, [*by_age, f"{model.log_streak_chance()} AS _streak"])
+    rows = _with_states(
+        summary,
+        params,
+        window_days,
+        log_reach=model.log_reach(),
+        exit=model.silent_exit("max_age"),
+        exit_usage=model.silent_exit_usage("max_age"),
+        exit_leave=model.silent_exit_leave("max_age"),
+        usage=model.USAGE_RATE,
+        leave=model.LEAVE_RATE,
+        **{f"ahead_{name}": term for name, term in forecasts.items()},
+    )
 
     # Chances are relative to that of reaching the last active day. Exits after the window's end are in both
     # states' sums and cancel; they are the smallest terms, so the difference loses no accuracy.
     def gone(exits: str) -> str:
-        return f"(get({exits}, {last}) - _here * get({exits}, {now}))"
+        return f"(_last_{exits} - _stayed * _now_{exits})"
 
-    rows = rows.selectExpr("*", f"exp(get(_idle, {now}) - get(_idle, {last})) AS _here")
-    rows = rows.selectExpr("*", f"_here + {gone('_exit')} AS _total")
+    rows = rows.selectExpr("*", "exp(_now_log_reach - _last_log_reach) AS _stayed")
+    rows = rows.selectExpr("*", f"_stayed + {gone('exit')} AS _total")
     return rows.selectExpr(
         *map(quoted, summary.columns),
-        f"_streak + get(_idle, {last}) + ln(_total) AS log_likelihood",
-        "_here / _total AS prob_active",
-        f"(_here * get(_usage, {now}) + {gone('_exit_usage')}) / _total AS prob_daily_usage",
-        f"(_here * get(_leave, {now}) + {gone('_exit_leave')}) / _total AS prob_daily_leave",
-        *(f"_here / _total * get(_ahead_{index}, {now}) AS {quoted(name)}" for index, name in enumerate(forecasts)),
+        "_last_log_reach + ln(_total) AS log_likelihood",
+        "_stayed / _total AS prob_active",
+        f"(_stayed * _now_usage + {gone('exit_usage')}) / _total AS prob_daily_usage",
+        f"(_stayed * _now_leave + {gone('exit_leave')}) / _total AS prob_daily_leave",
+        *(f"_stayed / _total * _now_ahead_{name} AS {name}" for name in forecasts),
     )
 
 
@@ -151,28 +152,40 @@ def _with_scores(
     return scored, ["prob_active", *expected, "prob_daily_usage", "prob_daily_leave", "prob_mau"]
 
 
-def _with_states(
-    summary: DataFrame, params: ModelParams | ParamsBy, window_days: int, columns: Sequence[str]
-) -> tuple[DataFrame, str, str]:
-    """Add ``columns``, terms over the ``ages`` of a row's frequency, and say where its two states are among those."""
-    chooser = [params.column] if isinstance(params, ParamsBy) else []
-    n_states = window_days * (window_days + 1) // 2 * (len(params.choices) if chooser else 1)
-    if n_states > MAX_BROADCAST_STATES:
+def _with_states(summary: DataFrame, params: ModelParams | ParamsBy, window_days: int, /, **terms: str) -> DataFrame:
+    """Add each term twice: as ``_last_<name>`` for the last active day, and as ``_now_<name>`` for the window's end.
+
+    Either way below yields a term as an array by age, from which a row then picks its two ages.
+    """
+    by_age = [f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items()]
+    n_models = len(params.choices) if isinstance(params, ParamsBy) else 1
+    if n_models * window_days * (window_days + 1) // 2 <= MAX_BROADCAST_STATES:
+        rows = _look_up(summary, params, window_days, by_age)
+        positions = {"last": "int(recency - frequency)", "now": "int(n - frequency)"}
+    else:
         own_ages = f"if(frequency <= recency AND n < {window_days}, array(recency, n), NULL) AS ages"
-        packed = summary.selectExpr("struct(*) AS row", "frequency", own_ages, "n AS max_age", *_param_terms(params))
-        return packed.selectExpr("row.*", *columns), "0", "1"
+        packed = summary.selectExpr("*", "struct(*) AS _row", own_ages, "n AS max_age")
+        rows = _with_params(packed, params).selectExpr("_row.*", *by_age)
+        positions = {"last": "0", "now": "1"}
+    picked = (f"get(_{name}, {position}) AS _{when}_{name}" for name in terms for when, position in positions.items())
+    return rows.selectExpr("*", *picked)
 
-    table = summary.sparkSession.range(0, window_days, 1, _TABLE_TASKS)
-    if chooser:
-        table = table.selectExpr("id", f"explode(array({literals(params.choices)})) AS {params.column}")
-    all_ages = f"sequence(int(id), {window_days - 1}) AS ages", f"{window_days - 1} AS max_age"
-    table = table.selectExpr(*chooser, "id AS frequency", *all_ages, *_param_terms(params))
-    lookup = F.broadcast(table.selectExpr(*chooser, "frequency", *columns))
-    return summary.join(lookup, [*chooser, "frequency"], "left"), "int(recency - frequency)", "int(n - frequency)"
+
+def _look_up(summary: DataFrame, params: ModelParams | ParamsBy, window_days: int, by_age: Sequence[str]) -> DataFrame:
+    """Join a table that has, per model and frequency, the terms for every age from that frequency on."""
+    table = summary.sparkSession.range(0, window_days, 1, _TABLE_TASKS).selectExpr(
+        "id AS frequency", f"sequence(int(id), {window_days - 1}) AS ages", f"{window_days - 1} AS max_age"
+    )
+    keys = ["frequency"]
+    if isinstance(params, ParamsBy):
+        table = table.withColumn(params.column, F.explode(F.lit(list(params.choices))))
+        keys.append(params.column)
+    return summary.join(F.broadcast(_with_params(table, params).selectExpr(*keys, *by_age)), keys, "left")
 
 
-def _param_terms(params: ModelParams | ParamsBy) -> list[str]:
+def _with_params(rows: DataFrame, params: ModelParams | ParamsBy) -> DataFrame:
     if isinstance(params, ModelParams):
-        return model.param_terms(params)
-    pairs = ", ".join(f"{literal(label)}, array({literals(values)})" for label, values in params.choices.items())
-    return [f"map({pairs})[{params.column}][{index}] AS {name}" for index, name in enumerate(PARAM_NAMES)]
+        return rows.withColumns({name: F.lit(value) for name, value in zip(PARAM_NAMES, params)})
+    models = (F.expr(f"struct({', '.join(model.param_terms(choice))})") for choice in params.choices.values())
+    chosen = F.map_from_arrays(F.lit(list(params.choices)), F.array(*models))[F.col(params.column)]
+    return rows.withColumns({name: chosen[name] for name in PARAM_NAMES})

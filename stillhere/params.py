@@ -6,6 +6,9 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.sql import Row
+
 PARAM_NAMES = ("alpha", "beta", "gamma", "delta")
 PARAM_COLUMNS = ", ".join(f"{name} double" for name in PARAM_NAMES)
 
@@ -26,9 +29,17 @@ class ModelParams:
                 raise ValueError(f"{name} must be positive and finite, got {value}")
             object.__setattr__(self, name, value)
 
+    @classmethod
+    def from_row(cls, row: Row) -> ModelParams:
+        return cls(*(row[name] for name in PARAM_NAMES))
+
     def __iter__(self) -> Iterator[float]:
         return iter((self.alpha, self.beta, self.gamma, self.delta))
 
+    def logs(self) -> np.ndarray:
+        """The point in the space that a fit searches."""
+        return np.log([*self])
+
     def penalty(self, penalizer: float) -> float:
         """What a fit adds to its loss to keep the parameters small."""
         return penalizer * sum(value * value for value in self)

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 
 MODEL_DAYS = 120
 FIT_HOLDOUT_DAYS = 7
+WEEK_DAYS = 7
 MONTH_DAYS = 28
 
 
@@ -36,6 +37,12 @@ class DayRange:
         if self.last < self.first:
             raise ValueError(f"a range needs at least one day, got {self}")
 
+    @classmethod
+    def parse(cls, text: str) -> DayRange:
+        """Read ``first..last`` or a single day."""
+        first, _, last = text.partition("..")
+        return cls(first, last or first)
+
     @classmethod
     def ending(cls, last: date | str, length: int) -> DayRange:
         return cls(add_days(as_date(last), 1 - length), last)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillhere.operators import diagnostics, evaluation
+from stillhere.operators import diagnostics, evaluation, forecasts
 from stillhere.operators.audience import daily_clients
 from stillhere.operators.learning import recalibrate
 from stillhere.operators.scoring import HORIZONS
@@ -57,7 +57,26 @@ def score_ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known clients expected on each of the next 28 days, beside those that came."""
     data = Dataset(spark, data_dir)
-    return evaluation.daily_forecast(data.trial(MONTH_DAYS), data.params())
+    return forecasts.daily_forecast(data.trial(MONTH_DAYS), data.params())
+
+
+def weekday_adjusted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same daily forecast, corrected for quiet weekends by the rhythm of the last eight weeks."""
+    data = Dataset(spark, data_dir)
+    return forecasts.weekday_adjusted_forecast(data.history(WINDOW.widened(after=MONTH_DAYS)), WINDOW, data.params())
+
+
+def total_mau_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of the next 28 days' clients: the known ones that the scores expect back, plus newcomers."""
+    data = Dataset(spark, data_dir)
+    history = data.history(WINDOW.widened(before=MONTH_DAYS, after=MONTH_DAYS))
+    return forecasts.total_monthly_users(history, WINDOW, data.params())
+
+
+def return_after_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often clients come back after each length of silence, to choose when to call one gone."""
+    data = Dataset(spark, data_dir)
+    return evaluation.returns_by_silence(data.trial(MONTH_DAYS), data.params())
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from stillhere.plans.common_sql import (
     LAKE,
+    SCORED,
     actual_days,
     clients,
     clients_of_runs,
@@ -88,6 +89,38 @@ FROM (
         count(*) FILTER (list_contains(later, submission_date - run_date)) AS actual_active
     FROM {_TRIAL}, {days("2024-07-01", "2024-07-28")} GROUP BY 1)"""
 
+WEEKDAY_ADJUSTED_FORECAST = f"""
+WITH recent AS (
+    SELECT DISTINCT client_id, sample_id, day FROM {LAKE} WHERE day BETWEEN DATE '2024-05-06' AND DATE '2024-06-30')
+SELECT submission_date, expected_active, weekday_factor, expected_active * weekday_factor AS adjusted_active,
+    actual_active
+FROM (
+    SELECT *, (SELECT 7 * avg((isodow(day) = isodow(submission_date))::INT) FROM recent) AS weekday_factor
+    FROM ({DAILY_ACTIVE_FORECAST}))"""
+
+TOTAL_MAU_FORECAST = f"""
+WITH presence AS (
+    SELECT bool_or(day BETWEEN DATE '2024-02-04' AND DATE '2024-06-02') AS was_known,
+        bool_or(day BETWEEN DATE '2024-06-03' AND DATE '2024-06-30') AS came,
+        bool_or(day BETWEEN DATE '2024-03-03' AND DATE '2024-06-30') AS is_known,
+        bool_or(day BETWEEN DATE '2024-07-01' AND DATE '2024-07-28') AS comes
+    FROM {LAKE} GROUP BY client_id, sample_id),
+parts AS (
+    SELECT 'known' AS clients, (SELECT sum(prob_mau) FROM {SCORED}) AS expected_mau,
+        count(*) FILTER (comes AND is_known) AS actual_mau
+    FROM presence
+    UNION ALL
+    SELECT 'newcomers', count(*) FILTER (came AND NOT was_known), count(*) FILTER (comes AND NOT is_known)
+    FROM presence)
+FROM parts UNION ALL SELECT 'all', sum(expected_mau), sum(actual_mau)::BIGINT FROM parts"""
+
+RETURN_AFTER_SILENCE = f"""
+WITH silences AS (SELECT (run_date - max_day)::INT AS silent_days, returned, prob_mau FROM {_RETURNS})
+SELECT *, (SELECT avg(returned::INT) FROM silences s WHERE s.silent_days >= t.silent_days) AS wrongly_written_off
+FROM (
+    SELECT silent_days, count(*) AS n_clients, count(*) FILTER (returned) AS n_returned, sum(prob_mau) AS n_expected
+    FROM silences GROUP BY 1) t"""
+
 _SIX_RUNS = clients_of_runs("2024-05-05", "2024-05-19", "2024-06-02", "2024-06-16", "2024-06-30", "2024-07-14")
 
 ROLLING_BACKTEST = f"SELECT run_date, params_date, {_ERRORS} FROM {_fortnight(_SIX_RUNS)} GROUP BY 1, 2"

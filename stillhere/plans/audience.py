@@ -8,7 +8,7 @@ from stillhere.operators import audience, movement, rollups
 from stillhere.operators.history import History
 from stillhere.periods import MONTH_DAYS, add_days, scoring_window
 from stillhere.plans.dataset import ALL_DAYS, SCORE_DATE, WINDOW, Dataset
-from stillhere.session import new_run_folder
+from stillhere.session import durable_table
 
 
 def segment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.cohort_retention(data.history(ALL_DAYS), data.params(ALL_DAYS.last))
 
 
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why weekly active clients rose or fell: each week's new, retained, resurrected and lost clients."""
+    return audience.growth_accounting(Dataset(spark, data_dir).history(ALL_DAYS))
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and 28-day active clients for every day, with the clients that lapse on it."""
     history = Dataset(spark, data_dir).history(ALL_DAYS.widened(before=MONTH_DAYS))
@@ -52,9 +57,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_mau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per day and country, and estimate every day's 28-day clients from those alone."""
     activity = Dataset(spark, data_dir).activity(ALL_DAYS.widened(before=MONTH_DAYS - 1), ["country"])
-    sketches, folder = audience.daily_sketches(activity, "country"), new_run_folder(spark, "sketches")
-    sketches.write.parquet(folder)
-    return audience.rolling_estimates(spark.read.schema(sketches.schema).parquet(folder), "country", ALL_DAYS)
+    stored = durable_table(audience.daily_sketches(activity, "country"), "sketches")
+    return audience.rolling_estimates(stored, "country", ALL_DAYS)
 
 
 def _two_runs(data: Dataset, days_apart: int) -> tuple[History, movement.Run, movement.Run]:

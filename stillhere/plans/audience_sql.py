@@ -57,6 +57,21 @@ SELECT curves.*, n_retained / n_clients AS retention,
     {total("0", "7", moment("1", "s", "0", "7 * week_number - 6 + s"))} AS model_retention
 FROM curves, {params_on("2024-08-04")}"""
 
+GROWTH_ACCOUNTING = f"""
+WITH lives AS (
+    SELECT list(DISTINCT date_trunc('week', day)::DATE) AS weeks FROM {LAKE}
+    WHERE day BETWEEN DATE '2024-01-01' AND DATE '2024-08-04' GROUP BY client_id, sample_id),
+moves AS (
+    SELECT submission_date AS period_start, list_contains(weeks, period_start) AS active,
+        CASE WHEN list_min(weeks) = period_start THEN 'new'
+            WHEN list_contains(weeks, period_start - 7) THEN if(active, 'retained', 'lost')
+            WHEN active THEN 'resurrected' END AS change
+    FROM lives, {days("2024-01-01", "2024-08-04")} WHERE isodow(submission_date) = 1)
+SELECT period_start, count(*) FILTER (active) AS n_active, count(*) FILTER (change = 'new') AS n_new,
+    count(*) FILTER (change = 'retained') AS n_retained, count(*) FILTER (change = 'resurrected') AS n_resurrected,
+    count(*) FILTER (change = 'lost') AS n_lost
+FROM moves GROUP BY 1"""
+
 ROLLING_ACTIVE_USERS = f"""
 WITH calendar AS {days("2024-01-01", "2024-08-04")},
 gaps AS (

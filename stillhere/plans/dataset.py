@@ -13,9 +13,10 @@ from stillhere.operators.scoring import score
 from stillhere.params import ModelParams
 from stillhere.periods import DayRange, TimeWindow, add_days, scoring_window
 from stillhere.schemas import REQUEST_SCHEMA
+from stillhere.session import new_run_folder
 from stillhere.sources import files
 from stillhere.sources.activity import DeliverySource, LakeSource, WarehouseSource
-from stillhere.sources.stores import ParamStore
+from stillhere.sources.stores import ParamStore, ProfileStore
 
 ALL_DAYS = DayRange(date(2024, 1, 1), date(2024, 8, 4))
 SCORE_DATE = date(2024, 6, 30)
@@ -69,3 +70,13 @@ class Dataset:
     def trial(self, holdout_days: int, dims: Sequence[str] = ()) -> Trial:
         """The clients of ``WINDOW`` with what they did in the days after it."""
         return Trial.of(self.history(WINDOW.widened(after=holdout_days), dims), WINDOW)
+
+
+def new_param_store(spark: SparkSession) -> ParamStore:
+    """An empty parameter store for a plan to publish to."""
+    return ParamStore(spark, new_run_folder(spark, "params"))
+
+
+def new_profile_store(spark: SparkSession) -> ProfileStore:
+    """An empty profile store for a plan to publish to."""
+    return ProfileStore(spark, new_run_folder(spark, "profiles"))

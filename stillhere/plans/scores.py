@@ -13,22 +13,18 @@ from stillhere.operators import learning, lifetime, scoring
 from stillhere.operators.rfn import summarise
 from stillhere.params import ModelParams
 from stillhere.periods import MONTH_DAYS, DayRange, scoring_window
-from stillhere.plans.dataset import SCORE_DATE, WINDOW, Dataset
-from stillhere.plans.fits import ALL_CLIENTS, new_param_store
+from stillhere.plans.dataset import SCORE_DATE, WINDOW, Dataset, new_param_store, new_profile_store
+from stillhere.plans.fits import ALL_CLIENTS
 from stillhere.schemas import CLIENT, DIMENSIONS, RUN_DATE
 from stillhere.session import new_run_folder
 from stillhere.sources.activity import event_activity
 from stillhere.sources.population import Population
 from stillhere.sources.registry import open_source
-from stillhere.sources.stores import DatedStore, ProfileStore
+from stillhere.sources.stores import DatedStore
 
 MONTHLY_SCORES = ("prob_active", scoring.expected_days_column(MONTH_DAYS), "prob_mau")
 
 
-def new_profile_store(spark: SparkSession) -> ProfileStore:
-    return ProfileStore(spark, new_run_folder(spark, "profiles"))
-
-
 def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every client of the last 120 days with the newest parameters, and publish the day's profiles."""
     data = Dataset(spark, data_dir)

@@ -15,6 +15,11 @@ from stillhere.sources.activity import CutoverSource, event_activity
 from stillhere.sources.population import Population
 
 
+def activity_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's rows for a 90-day window and its holdout, with typed days: what the summaries are made from."""
+    return Dataset(spark, data_dir).activity(STUDY.span, DIMENSIONS)
+
+
 def rfn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's last 90 days as recency, frequency and opportunities to return."""
     return client_summary(spark, Dataset(spark, data_dir).lake, STUDY)

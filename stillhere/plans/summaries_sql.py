@@ -17,6 +17,10 @@ _FROM_BRITAIN = f"(SELECT * FROM {LAKE} WHERE country = 'GB')"
 _SWITCHED = f"(SELECT * FROM {BOTH_SOURCES} WHERE (source = 'lake') = (day < DATE '2024-05-01'))"
 _EVENTS = "(SELECT user_id, ts::DATE AS day FROM events)"
 
+ACTIVITY_EXTRACT = f"""
+SELECT client_id, sample_id, day AS submission_date, {DIMS} FROM {LAKE}
+WHERE day BETWEEN DATE '2024-04-02' AND DATE '2024-07-14'"""
+
 RFN_SUMMARY = f"SELECT client_id, sample_id, {SUMMARY} FROM {_QUARTER}"
 
 RFN_HOLDOUT = f"SELECT client_id, sample_id, {SUMMARY}, {actual_days(14)} AS n_holdout FROM {with_later_days(_QUARTER)}"

@@ -11,8 +11,7 @@ from stillhere.jobs.load import load_days
 from stillhere.jobs.rolling import CurrentProfiles, RollingHistory
 from stillhere.jobs.score import ScoreOptions, score_clients, score_dates
 from stillhere.periods import add_days
-from stillhere.plans.dataset import SCORE_DATE, STUDY, Dataset
-from stillhere.plans.scores import new_profile_store
+from stillhere.plans.dataset import SCORE_DATE, STUDY, Dataset, new_profile_store
 from stillhere.schemas import DAY, DIMENSIONS
 from stillhere.session import new_run_folder
 from stillhere.sources.staging import StagedSource

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Moves rows between tasks without changing them.
+Arrange = Callable[[DataFrame], DataFrame]
+
 CONCURRENT_JOBS = 4
 
 
@@ -44,6 +47,13 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def durable_table(frame: DataFrame, label: str) -> DataFrame:
+    """``durable`` for large frames: as a Parquet table, which is compressed and can be read column by column."""
+    folder = new_run_folder(frame.sparkSession, label)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions.days import compact_day, is_compact_day, within
-from stillhere.functions.terms import literals, quoted
+from stillhere.functions.terms import quoted
 from stillhere.periods import DayRange, add_days
 from stillhere.schemas import CLIENT, DAY, DELIVERY_SCHEMA, LAKE_DAY, LAKE_SCHEMA, WAREHOUSE_SCHEMA
 from stillhere.sources import files
@@ -86,8 +87,8 @@ class TableSource(ABC):
             "country": population.countries,
             "sample_id": [self.bucket_type(bucket) for bucket in population.sample_ids],
         }
-        tests = [f"{column} IN ({literals(values)})" for column, values in allowed.items() if values]
-        return rows.where(" AND ".join(tests)) if tests else rows
+        tests = [rows[column].isin(*values) for column, values in allowed.items() if values]
+        return rows.where(reduce(operator.and_, tests)) if tests else rows
 
     def _schema_with(self, dims: Sequence[str]) -> str:
         declared = {column.split()[0] for column in self.schema.split(",")}

@@ -1,0 +1,39 @@
+"""Filter a large table by the keys of some changed rows, without shuffling it when the changes are few."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stillhere.functions.keys import same_key
+from stillhere.functions.terms import quoted
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a key takes in a hash table besides its own text.
+_BYTES_PER_KEY = 64
+
+
+class KeySet:
+    """The ``keys`` of ``rows``, null being a value. They are broadcast only if their measured size allows it.
+
+    ``rows`` are read more than once, so they should be stored or cached, and have about one row per key.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        texts = ", ".join(f"string({quoted(name)})" for name in keys)
+        (size,) = rows.selectExpr(f"sum({_BYTES_PER_KEY} + octet_length(concat_ws('', {texts})))").first()
+        self._is_broadcast = (size or 0) <= MAX_BROADCAST_BYTES
+        members = rows.select(*map(quoted, keys))
+        self._members = (F.broadcast(members) if self._is_broadcast else members).alias("member")
+        self._matches = same_key("candidate", "member", keys)
+
+    def drop_from(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return rows.alias("candidate").join(self._members, self._matches, "anti")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows whose key is in the set. The others are dropped if that needs no shuffle."""
+        return rows.alias("candidate").join(self._members, self._matches, "semi") if self._is_broadcast else rows

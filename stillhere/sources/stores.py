@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stillhere.errors import MissingParameters
-from stillhere.functions.keys import same_key
 from stillhere.functions.terms import literal
 from stillhere.params import PARAM_COLUMNS, ModelParams
 from stillhere.periods import as_date
 from stillhere.schemas import CLIENT, RUN_DATE
-from stillhere.session import shuffle_partitions, small_frame
+from stillhere.session import durable, shuffle_partitions, small_frame
 from stillhere.sources import files
 from stillhere.sources.tables import PartitionedTable
 
@@ -39,9 +38,12 @@ class DatedStore:
         """False for a date that was never written or whose write stopped half way."""
         return files.is_finished(self.spark, self.folder(run_date))
 
+    def dates(self) -> list[date]:
+        """The dates that have a folder, finished or not, oldest first."""
+        return sorted(map(as_date, files.folder_values(self.spark, self.path, RUN_DATE)))
+
     def last_finished(self, not_after: date = date.max) -> date | None:
-        dates = sorted(map(as_date, files.folder_values(self.spark, self.path, RUN_DATE)), reverse=True)
-        return next((day for day in dates if day <= not_after and self.is_finished(day)), None)
+        return next((day for day in reversed(self.dates()) if day <= not_after and self.is_finished(day)), None)
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,7 @@ class ParamStore(DatedStore):
         rows = self.read().where(f"{RUN_DATE} <= {literal(as_date(not_after))}")
         if count is not None:
             rows = rows.orderBy(F.desc(RUN_DATE)).limit(count)
-        found = [
-            DatedParams(row[RUN_DATE], ModelParams(row.alpha, row.beta, row.gamma, row.delta))
-            for row in rows.collect()
-        ]
+        found = [DatedParams(row[RUN_DATE], ModelParams.from_row(row)) for row in rows.collect()]
         return sorted(found, key=lambda dated: dated.valid_from, reverse=True)
 
     def in_force(self, run_date: date | str) -> DatedParams:
@@ -109,46 +108,46 @@ class ProfileStore(DatedStore):
     def is_finished(self, run_date: date | str) -> bool:
         return super().is_finished(run_date) and files.exists(self.spark, self._schema_file(run_date))
 
-    def publish(self, run_date: date | str, profiles: DataFrame) -> None:
-        """Replace the whole date, including sample folders that ``profiles`` has no rows for."""
-        stored = self._to_stored(profiles)
-        writer = self._clustered(stored).write.option("partitionOverwriteMode", "static")
+    def arrange(self, clients: DataFrame) -> DataFrame:
+        """Lay clients out for writing. Ranges give each folder few files, yet spread a large bucket over many tasks."""
+        return clients.repartitionByRange(shuffle_partitions(self.spark), "sample_id", "client_id")
+
+    def publish(self, run_date: date | str, profiles: DataFrame, arranged: bool = False) -> None:
+        """Replace the whole date, including sample folders that ``profiles`` has no rows for.
+
+        ``arranged`` says that the rows have been through ``arrange`` already.
+        """
+        stored = self._to_stored(profiles if arranged else self.arrange(profiles))
+        writer = stored.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.folder(run_date), mode="overwrite", partitionBy="sample_id")
         files.write_text(self.spark, self._schema_file(run_date), stored.schema.toNullable().toDDL())
         log.info("published profiles to %s", self.folder(run_date))
 
     def read(self, run_date: date | str | None = None) -> DataFrame:
-        """The profiles of one date, or of all dates with their ``submission_date_s3``."""
+        """The profiles of one date, or of all finished dates with their ``submission_date_s3``."""
         if run_date is not None:
             return self._from_stored(self._table(run_date).read())
-        newest = self.last_finished()
-        if newest is None:
+        finished = [day for day in self.dates() if self.is_finished(day)]
+        if not finished:
             raise FileNotFoundError(f"{self.path} holds no finished profiles")
-        schema = f"{self._table(newest).schema}, {RUN_DATE} date"
-        return self._from_stored(self.spark.read.schema(schema).parquet(self.path))
+        reader = self.spark.read.schema(f"{self._table(finished[-1]).schema}, {RUN_DATE} date")
+        return self._from_stored(reader.option("basePath", self.path).parquet(*map(self.folder, finished)))
 
     def upsert(self, run_date: date | str, profiles: DataFrame) -> None:
         """Replace or add the given clients of a published date. Only their sample folders are rewritten."""
         table = self._table(run_date)
-        table.recover()
         changes = self._to_stored(profiles).to(StructType.fromDDL(table.schema))
-        stored = table.read_partitions_of(changes)
-        kept = stored.alias("old").join(changes.alias("new"), same_key("old", "new", (*CLIENT, self._ODD)), "anti")
-        table.rewrite(self._clustered(kept.unionByName(changes)))
+        table.upsert(durable(changes), (*CLIENT, self._ODD))
 
     def _table(self, run_date: date | str) -> PartitionedTable:
         if not self.is_finished(run_date):
             raise FileNotFoundError(f"{self.folder(run_date)} holds no finished profiles")
         schema = files.read_text(self.spark, self._schema_file(run_date))
-        return PartitionedTable(self.spark, self.folder(run_date), schema, "sample_id")
+        return PartitionedTable(self.spark, self.folder(run_date), schema, "sample_id", self.arrange)
 
     def _schema_file(self, run_date: date | str) -> str:
         return files.child(self.folder(run_date), self._SCHEMA_FILE)
 
-    def _clustered(self, stored: DataFrame) -> DataFrame:
-        """Ranges give each folder few files, yet spread a bucket that holds many clients over many tasks."""
-        return stored.repartitionByRange(shuffle_partitions(self.spark), "sample_id", "client_id")
-
     def _to_stored(self, profiles: DataFrame) -> DataFrame:
         text = "string(sample_id)"
         odd = f"length({text}) NOT BETWEEN 1 AND 20 OR {text} RLIKE '[^ -~]'"

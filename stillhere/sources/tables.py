@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stillhere.functions.keys import same_key
-from stillhere.functions.terms import literals, quoted
-from stillhere.session import small_frame
+from stillhere.session import Arrange, small_frame
 from stillhere.sources import files
+from stillhere.sources.keyset import KeySet
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,49 +25,57 @@ class PartitionedTable:
     path: str
     schema: str
     partition: str
+    arrange: Arrange | None = None
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the folders that ``rows`` belong in."""
-        if not files.exists(self.spark, self.path):
+        """The stored rows of just the folders that ``rows`` belong in. Only the folders' names are collected."""
+        if not self.exists():
             return self.read()
-        names = [name for (name,) in rows.selectExpr(f"string({self.partition})").distinct().collect()]
-        wanted = f"string({self.partition}) IN ({literals(names or [None])})"
-        return self.read().where(f"{wanted} OR {self.partition} IS NULL" if None in names else wanted)
+        folder = F.col(self.partition).cast("string")
+        names = [name for (name,) in rows.select(folder).distinct().collect()]
+        return self.read().where(folder.isin(names) | folder.isNull() if None in names else folder.isin(names))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder's rows into few files. Spark splits a folder that is too large for one task."""
-        return rows.hint("rebalance", self.partition)
+        """Gather each folder's rows into few files. By default Spark splits a folder that is too large for a task."""
+        return self.arrange(rows) if self.arrange else rows.hint("rebalance", self.partition)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the folders that ``rows`` belong in, and no others."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        self.recover()
+        self._overwrite(self.clustered(rows))
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, distinct by key, whose key is not stored yet. Doing so again adds nothing."""
-        stored = self.read_partitions_of(rows)
-        missing = rows.alias("new").join(stored.alias("old"), same_key("old", "new", keys), "anti")
-        self.clustered(missing).write.parquet(self.path, mode="append", partitionBy=self.partition)
+        if self.exists():
+            stored = KeySet(rows, keys).narrow(self.read_partitions_of(rows))
+            rows = rows.alias("new").join(stored.alias("old"), same_key("old", "new", keys), "anti")
+        self.clustered(rows).write.parquet(self.path, mode="append", partitionBy=self.partition)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """``replace_partitions`` for rows that were derived from the very folders they replace.
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or add one row per key, rewriting only the folders that ``changes`` belong in.
 
-        Spark swaps folders one by one, so a stop could lose the only copy of a folder's rows. They are
-        therefore saved aside first, and ``recover`` finishes the swap from there.
+        Spark swaps folders one by one, so a stop could lose the only copy of a folder's rows. The new contents
+        are therefore saved aside first, and ``recover`` finishes the swap from there.
         """
+        self.recover()
+        kept = KeySet(changes, keys).drop_from(self.read_partitions_of(changes))
+        rows = self.clustered(kept.unionByName(changes)).sortWithinPartitions(self.partition)
         own = files.OwnFolders(self.spark)
         pending = own.claim(files.child(self.path, "_pending", uuid.uuid4().hex))
-        rows.sortWithinPartitions(self.partition).write.parquet(pending)
+        rows.write.parquet(pending)
         self._apply(pending)
         own.remove_all_but()
 
     def recover(self) -> None:
-        """Finish a ``rewrite`` that an earlier run had saved but not applied. Call it before reading to update."""
+        """Finish an ``upsert`` that an earlier run had saved but not applied."""
         for name in files.list_names(self.spark, files.child(self.path, "_pending")):
             pending = files.child(self.path, "_pending", name)
             applied = files.exists(self.spark, self._applied_marker(pending))
@@ -74,9 +83,13 @@ class PartitionedTable:
                 self._apply(pending)
 
     def _apply(self, pending: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.schema).parquet(pending))
+        self._overwrite(self.spark.read.schema(self.schema).parquet(pending))
         files.write_text(self.spark, self._applied_marker(pending), "")
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+
     @staticmethod
     def _applied_marker(pending: str) -> str:
         """The marker lies beside the folder, so that a half-removed folder never looks unapplied."""
@@ -101,8 +114,8 @@ class SnapshotTable:
         earlier = (number for number in numbers if before is None or number < before)
         return next((number for number in earlier if files.is_finished(self.spark, self._folder(number))), None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.version() if version is None else version
+    def read(self) -> DataFrame:
+        version = self.version()
         if version is None:
             raise FileNotFoundError(f"{self.path} holds no finished version")
         return self.spark.read.parquet(self._folder(version))
@@ -122,14 +135,15 @@ class SnapshotTable:
         self._own.remove_all_but(self._folder(version), self._folder(previous))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
-        """Replace or add one row per key. ``changes`` is read once, as a stateful stream requires."""
+        """Replace or add one row per key."""
 
         def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            old, new = (rows.selectExpr(*map(quoted, keys), "struct(*) AS row") for rows in (stored, changes))
-            both = old.alias("old").join(new.alias("new"), same_key("old", "new", keys), "full")
-            return both.selectExpr("coalesce(new.row, old.row) AS row").select("row.*")
+            return KeySet(changes.persist(), keys).drop_from(stored).unionByName(changes)
 
-        self.update(changes, merge, version)
+        try:
+            self.update(changes, merge, version)
+        finally:
+            changes.unpersist()
 
     def _folder(self, version: int | None) -> str:
         return files.child(self.path, f"version={version}")

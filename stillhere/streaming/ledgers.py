@@ -43,11 +43,10 @@ class ClientDayStream(StreamJob):
         return self.source.restrict(self.source.raw_stream(self.spark), self.population)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn(DAY, parse_compact_day(LAKE_DAY))
-        rejected = dated.where(f"{DAY} IS NULL").drop(DAY)
+        rejected = batch.where(parse_compact_day(LAKE_DAY).isNull())
         rejected.write.parquet(self.path("quarantine", f"batch_id={batch_id}"), mode="overwrite")
-        with _cached(dated.select(*CLIENT, DAY).distinct()) as client_days:
-            self._table().append_missing(client_days.where(f"{DAY} IS NOT NULL"), (*CLIENT, DAY))
+        with _cached(pack_days(self.source.extract(batch, None, self.population), CLIENT)) as packed:
+            self._table().append_missing(unpack_days(packed).select(*CLIENT, DAY), (*CLIENT, DAY))
 
     def read(self) -> DataFrame:
         return self._table().read()

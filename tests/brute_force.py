@@ -19,6 +19,11 @@ def simulate_days(rng: random.Random, params, n: int, use_odds: float = 1.0, lea
     return days
 
 
+def simulate_pattern(rng: random.Random, params, n: int, **odds: float) -> tuple[int, int, int]:
+    days = simulate_days(rng, params, n, **odds)
+    return days[-1], len(days) - 1, n
+
+
 class ExactClient:
     """A pattern's posterior in rational arithmetic, as a sum over every day on which the client may have left."""
 

@@ -1,13 +1,18 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stillhere.sources.activity import LakeSource
+
+PATTERNS = "recency int, frequency bigint, n int"
 DESCRIPTION = {
     "app_name": "Desktop",
     "channel": "release",
@@ -43,6 +48,14 @@ def write_rows(path: Path, rows, schema=LAKE) -> str:
     return str(path)
 
 
+def lake_of(folder: Path, rows) -> LakeSource:
+    return LakeSource(write_rows(folder / "lake.parquet", rows))
+
+
+def folder_names(folder) -> list[str]:
+    return sorted(path.name for path in Path(folder).glob("*") if path.is_dir())
+
+
 def data_files(folder) -> dict[str, int]:
     """The Parquet files under a folder with their modification times, to see what a job has touched."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
@@ -56,8 +69,41 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(data_dir, sql).columns)))
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Override settings that the session leaves at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def physical_plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands for an application that is killed."""
+
+
+def stopping(owner: type, method: str, after_call: bool = False):
+    """A context in which a job is cut off on reaching a method, or right after it."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if after_call:
+            original(*arguments)
+        raise Stop
+
+    return patch.object(owner, method, stop)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
