@@ -158,34 +158,34 @@ def _with_states(summary: DataFrame, params: ModelParams | ParamsBy, window_days
     Either way below yields a term as an array by age, from which a row then picks its two ages.
     """
     by_age = [f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items()]
-    n_models = len(params.choices) if isinstance(params, ParamsBy) else 1
+    choosers, n_models = ([params.column], len(params.choices)) if isinstance(params, ParamsBy) else ([], 1)
+    keys = ["frequency", *choosers]
     if n_models * window_days * (window_days + 1) // 2 <= MAX_BROADCAST_STATES:
-        rows = _look_up(summary, params, window_days, by_age)
+        table = _all_ages(summary.sparkSession, params, window_days).selectExpr(*keys, *by_age)
+        rows = summary.join(F.broadcast(table), keys, "left")
         positions = {"last": "int(recency - frequency)", "now": "int(n - frequency)"}
     else:
         own_ages = f"if(frequency <= recency AND n < {window_days}, array(recency, n), NULL) AS ages"
-        packed = summary.selectExpr("*", "struct(*) AS _row", own_ages, "n AS max_age")
-        rows = _with_params(packed, params).selectExpr("_row.*", *by_age)
+        packed = summary.selectExpr(*keys, own_ages, "n AS max_age", "struct(*) AS row")
+        rows = _with_params(packed, params).selectExpr("row.*", *by_age)
         positions = {"last": "0", "now": "1"}
     picked = (f"get(_{name}, {position}) AS _{when}_{name}" for name in terms for when, position in positions.items())
     return rows.selectExpr("*", *picked)
 
 
-def _look_up(summary: DataFrame, params: ModelParams | ParamsBy, window_days: int, by_age: Sequence[str]) -> DataFrame:
-    """Join a table that has, per model and frequency, the terms for every age from that frequency on."""
-    table = summary.sparkSession.range(0, window_days, 1, _TABLE_TASKS).selectExpr(
+def _all_ages(spark: SparkSession, params: ModelParams | ParamsBy, window_days: int) -> DataFrame:
+    """One row per model and frequency, with every age that a client of that frequency can have."""
+    rows = spark.range(0, window_days, 1, _TABLE_TASKS).selectExpr(
         "id AS frequency", f"sequence(int(id), {window_days - 1}) AS ages", f"{window_days - 1} AS max_age"
     )
-    keys = ["frequency"]
     if isinstance(params, ParamsBy):
-        table = table.withColumn(params.column, F.explode(F.lit(list(params.choices))))
-        keys.append(params.column)
-    return summary.join(F.broadcast(_with_params(table, params).selectExpr(*keys, *by_age)), keys, "left")
+        rows = rows.withColumn(params.column, F.explode(F.lit(list(params.choices))))
+    return _with_params(rows, params)
 
 
 def _with_params(rows: DataFrame, params: ModelParams | ParamsBy) -> DataFrame:
     if isinstance(params, ModelParams):
-        return rows.withColumns({name: F.lit(value) for name, value in zip(PARAM_NAMES, params)})
+        return rows.selectExpr("*", *model.param_terms(params))
     models = (F.expr(f"struct({', '.join(model.param_terms(choice))})") for choice in params.choices.values())
     chosen = F.map_from_arrays(F.lit(list(params.choices)), F.array(*models))[F.col(params.column)]
     return rows.withColumns({name: chosen[name] for name in PARAM_NAMES})

@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -107,10 +108,18 @@ def stopping(owner: type, method: str, after_call: bool = False):
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
-    assert_same_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
+    """Compare names, types and rows in any order, floats within a relative 1e-9."""
+    columns = [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == columns
+    floats = [name for name, kind in columns if pa.types.is_floating(kind)]
+    others = [name for name in expected.column_names if name not in floats]
+    actual, expected = (rows.sort_by([(name, "ascending") for name in others + floats]) for rows in (actual, expected))
+    for name in others:
+        assert actual[name].to_pylist() == expected[name].to_pylist(), name
+    for name in floats:
+        assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name
+        got, wanted = (rows[name].drop_null().to_numpy() for rows in (actual, expected))
+        np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-300, equal_nan=False, err_msg=name)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
