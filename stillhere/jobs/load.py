@@ -9,11 +9,13 @@ from stillhere.functions.days import parse_bucket, parse_compact_day
 from stillhere.functions.keys import same_key
 from stillhere.operators.history import pack_days, unpack_days
 from stillhere.operators.reports import aggregate
-from stillhere.schemas import CLIENT, DAY, DIMENSIONS, WAREHOUSE_SCHEMA
-from stillhere.session import durable
+from stillhere.schemas import CLIENT, DAY, DIMENSIONS, LAKE_DAY, WAREHOUSE_SCHEMA
+from stillhere.session import durable, run_concurrently
 from stillhere.sources import files
 from stillhere.sources.tables import PartitionedTable
 
+_REPORT_KEY = (DAY, "status")
+
 
 def with_load_status(raw: DataFrame) -> DataFrame:
     """Add each lake row's day and its ``status``: the first check that it fails, or 'accepted'."""
@@ -23,7 +25,7 @@ def with_load_status(raw: DataFrame) -> DataFrame:
         .when(parse_bucket().isNull(), "bad_sample_id")
         .otherwise("accepted")
     )
-    return raw.withColumn(DAY, parse_compact_day("submission_date_s3")).withColumn("status", status)
+    return raw.withColumn(DAY, parse_compact_day(LAKE_DAY)).withColumn("status", status)
 
 
 def load_days(raw: DataFrame, table_path: str, quarantine_path: str, load_name: str) -> DataFrame:
@@ -33,20 +35,25 @@ def load_days(raw: DataFrame, table_path: str, quarantine_path: str, load_name:
     to ``load=<load_name>`` in the quarantine. Loading again under the same name therefore doubles nothing.
     """
     spark, quarantine = raw.sparkSession, files.child(quarantine_path, f"load={load_name}")
-    checked = with_load_status(raw)
-    rejected = checked.where("status != 'accepted'").drop(DAY)
-    rejected.write.parquet(quarantine, mode="overwrite")
-
-    # Most rows differ from a client's others only in their day, so repeats are removed with the days packed.
-    described = (*CLIENT, "app_name", "channel", *DIMENSIONS)
-    typed = checked.where("status = 'accepted'").withColumn("sample_id", F.expr("bigint(sample_id)"))
     table = PartitionedTable(spark, table_path, WAREHOUSE_SCHEMA, DAY)
-    table.replace_partitions(unpack_days(pack_days(typed, described)).select(*described, DAY))
+    checked = with_load_status(raw)
+    steps = [
+        lambda: durable(aggregate(checked, _REPORT_KEY, n_rows="count(*)")),
+        lambda: table.replace_partitions(_distinct_typed_rows(checked.where("status = 'accepted'"))),
+        lambda: checked.where("status != 'accepted'").drop(DAY).write.parquet(quarantine, mode="overwrite"),
+    ]
+    arrived, *_ = run_concurrently(spark, lambda step: step(), steps)
 
     # Distinct rows are counted from what was written, which spares shuffling the whole load a second time.
-    arrived = aggregate(checked, [DAY, "status"], n_rows="count(*)")
-    loaded = table.read().selectExpr(DAY, "'accepted' AS status")
-    set_aside = with_load_status(spark.read.schema(raw.schema).parquet(quarantine).distinct()).select(DAY, "status")
-    written = aggregate(loaded.union(set_aside), [DAY, "status"], n_distinct_rows="count(*)")
-    report = arrived.alias("arrived").join(written.alias("written"), same_key("arrived", "written", [DAY, "status"]))
+    loaded = table.read_partitions_of(arrived).selectExpr(DAY, "'accepted' AS status")
+    set_aside = with_load_status(spark.read.schema(raw.schema).parquet(quarantine).distinct()).select(*_REPORT_KEY)
+    written = aggregate(loaded.union(set_aside), _REPORT_KEY, n_distinct_rows="count(*)")
+    report = arrived.alias("arrived").join(written.alias("written"), same_key("arrived", "written", _REPORT_KEY))
     return durable(report.select("arrived.*", "n_distinct_rows"))
+
+
+def _distinct_typed_rows(accepted: DataFrame) -> DataFrame:
+    """Most of a client's rows differ only in their day, so repeats are removed with the days packed into bits."""
+    described = (*CLIENT, "app_name", "channel", *DIMENSIONS)
+    typed = accepted.withColumn("sample_id", F.col("sample_id").cast("bigint"))
+    return unpack_days(pack_days(typed, described)).select(*described, DAY)

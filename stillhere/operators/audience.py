@@ -15,7 +15,6 @@ from stillhere.operators.reports import aggregate
 from stillhere.params import ModelParams
 from stillhere.periods import MONTH_DAYS, WEEK_DAYS, DayRange
 from stillhere.schemas import CLIENT, DAY
-from stillhere.session import shuffle_partitions
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -68,7 +67,7 @@ def rolling_estimates(sketches: DataFrame, by: str, days: DayRange, length: int
     first, last = literal(days.first), literal(days.last)
     counted_on = f"sequence(greatest({DAY}, {first}), least(date_add({DAY}, {length - 1}), {last}))"
     needed = sketches.where(within(days.widened(before=length - 1)))
-    together = needed.repartition(shuffle_partitions(sketches.sparkSession), quoted(by))
+    together = needed.repartition(sketches.sparkSession.sparkContext.defaultParallelism, quoted(by))
     spread = together.selectExpr(f"explode({counted_on}) AS {DAY}", quoted(by), "sketch")
     return aggregate(spread, [DAY, by], mau_estimate="hll_sketch_estimate(hll_union_agg(sketch))")
 

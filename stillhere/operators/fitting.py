@@ -7,7 +7,7 @@ runs many fits side by side, each in a task. Both search over the parameters' lo
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +23,9 @@ from stillhere.session import durable
 
 log = logging.getLogger(__name__)
 
+# A task works through its patterns in batches of this size, which bounds the memory for their derivatives.
+_BATCH_ROWS = 300_000
+
 # A figure that is computed from a group's fitted parameters and its rows.
 Measure = Callable[[np.ndarray, pd.DataFrame], float]
 
@@ -80,9 +83,8 @@ class PatternTable:
         """One pass without a shuffle, from which each task returns 21 numbers."""
 
         def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            if totals := [_over_clients(point, batch) for batch in batches]:
-                value, gradient, hessian = map(sum, zip(*totals))
-                yield pd.DataFrame([(value, gradient, hessian.ravel())])
+            total = _over_clients(point, batches)
+            yield pd.DataFrame([(total.value, total.gradient, total.hessian.ravel())])
 
         totals = self.frame.mapInPandas(task_total, "value double, gradient array<double>, hessian array<double>")
         value, gradient, hessian = (np.sum(parts, axis=0) for parts in zip(*totals.collect()))
@@ -116,11 +118,18 @@ def fit_in_task(patterns: pd.DataFrame, spec: FitSpec) -> np.ndarray:
     """The best alpha, beta, gamma and delta for the pattern counts that a task holds."""
     n_users = patterns["n_custs"].sum()
     occupied = patterns[patterns["n_custs"] > 0]
-    point, _ = minimise(lambda point: spec.objective(point, _over_clients(point, occupied), n_users), spec.start.logs())
+    batches = [occupied.iloc[start : start + _BATCH_ROWS] for start in range(0, len(occupied), _BATCH_ROWS)]
+    point, _ = minimise(lambda point: spec.objective(point, _over_clients(point, batches), n_users), spec.start.logs())
     return np.exp(point)
 
 
-def _over_clients(point: np.ndarray, patterns: pd.DataFrame) -> Derivatives:
-    clients = patterns["n_custs"].to_numpy(float)
-    per_pattern = log_likelihood_derivatives(np.exp(point), patterns)
-    return Derivatives(*(np.tensordot(clients, part, axes=1) for part in per_pattern))
+def _over_clients(point: np.ndarray, batches: Iterable[pd.DataFrame]) -> Derivatives:
+    """The log-likelihood at ``point`` with its derivatives, summed over the clients of some pattern counts."""
+    value, gradient, hessian = 0.0, np.zeros(4), np.zeros((4, 4))
+    for batch in batches:
+        clients = batch["n_custs"].to_numpy(float)
+        per_pattern = log_likelihood_derivatives(np.exp(point), batch)
+        value += clients @ per_pattern.value
+        gradient += clients @ per_pattern.gradient
+        hessian += np.tensordot(clients, per_pattern.hessian, axes=1)
+    return Derivatives(value, gradient, hessian)

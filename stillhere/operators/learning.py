@@ -37,6 +37,9 @@ _PATTERN_FEATURES = {
 
 # Keeps the logistic regression as stable as if each weight had this many neutral clients behind it.
 _PRIOR_CLIENTS = 20
+
+# Each step is a pass over all clients, and the predictions settle long before the correlated weights do.
+_TRAINING_STEPS = 20
 _CLUSTERING_ATTEMPTS = 10
 
 
@@ -64,7 +67,7 @@ def predict_returns(history: History, window: DayRange, horizon: int = MONTH_DAY
     n_examples = examples.count()
     if not n_examples:
         raise TooFewClients(f"there are no clients to learn from in {past}")
-    classifier = LogisticRegression(regParam=_PRIOR_CLIENTS / n_examples, tol=1e-4).fit(examples)
+    classifier = LogisticRegression(regParam=_PRIOR_CLIENTS / n_examples, maxIter=_TRAINING_STEPS).fit(examples)
 
     seen = history.bits.within(window)
     clients = with_pattern(history.clients(window).where(seen.any()), seen)

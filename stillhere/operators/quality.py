@@ -26,13 +26,13 @@ def partition_health(activity: DataFrame, days: DayRange) -> DataFrame:
     A day is low if it has under half the clients of the same weekday a week earlier.
     """
     client_days = aggregate(activity, [DAY, *CLIENT], n_rows="count(*)").withColumn("bucket", parse_bucket())
-    low, high = (f"bit_count(bit_or(if(bucket div 64 = {word}, shiftleft(1L, bucket % 64), 0L)))" for word in (0, 1))
+    buckets = aggregate(client_days, [DAY, "bucket"], n_rows="sum(n_rows)", n_clients="count(*)")
     daily = aggregate(
-        client_days.unionByName(calendar(activity.sparkSession, days), allowMissingColumns=True),
+        buckets.unionByName(calendar(activity.sparkSession, days), allowMissingColumns=True),
         [DAY],
         n_rows="coalesce(sum(n_rows), 0L)",
-        n_clients="count(n_rows)",
-        n_buckets=f"bigint({low} + {high})",
+        n_clients="coalesce(sum(n_clients), 0L)",
+        n_buckets="count(bucket)",
     )
     compared = daily.selectExpr("*", f"lag(n_clients, 7) OVER (ORDER BY {DAY}) AS clients_week_before")
     status = "CASE WHEN n_rows = 0 THEN 'missing' WHEN 2 * n_clients < clients_week_before THEN 'low' ELSE 'ok' END"

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from stillhere.functions import model
 from stillhere.functions.terms import quoted
 from stillhere.operators.patterns import all_patterns
-from stillhere.params import PARAM_NAMES, ModelParams
+from stillhere.params import ModelParams
 from stillhere.periods import MODEL_DAYS, MONTH_DAYS
 from stillhere.schemas import CLIENT, PATTERN
 
 HORIZONS = (7, 14, 21, 28)
 PROBABILITIES = ("prob_active", "prob_mau", "prob_daily_usage", "prob_daily_leave")
 
-# About 10 MB of lookup table, or a window of 446 days. Beyond it each client does its own sums.
-MAX_BROADCAST_STATES = 100_000
+# The published scores of 120 days take 0.6 MB. Beyond the limit each client does its own sums.
+MAX_TABLE_BYTES = 16 * 2**20
 _TABLE_TASKS = 6
 
 
@@ -160,7 +160,8 @@ def _with_states(summary: DataFrame, params: ModelParams | ParamsBy, window_days
     by_age = [f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items()]
     choosers, n_models = ([params.column], len(params.choices)) if isinstance(params, ParamsBy) else ([], 1)
     keys = ["frequency", *choosers]
-    if n_models * window_days * (window_days + 1) // 2 <= MAX_BROADCAST_STATES:
+    n_states = window_days * (window_days + 1) // 2
+    if 8 * len(terms) * n_states * n_models <= MAX_TABLE_BYTES:
         table = _all_ages(summary.sparkSession, params, window_days).selectExpr(*keys, *by_age)
         rows = summary.join(F.broadcast(table), keys, "left")
         positions = {"last": "int(recency - frequency)", "now": "int(n - frequency)"}
@@ -188,4 +189,5 @@ def _with_params(rows: DataFrame, params: ModelParams | ParamsBy) -> DataFrame:
         return rows.selectExpr("*", *model.param_terms(params))
     models = (F.expr(f"struct({', '.join(model.param_terms(choice))})") for choice in params.choices.values())
     chosen = F.map_from_arrays(F.lit(list(params.choices)), F.array(*models))[F.col(params.column)]
-    return rows.withColumns({name: chosen[name] for name in PARAM_NAMES})
+    # As plain columns, Spark would repeat the choice in every step of every sum. A generator makes it once.
+    return rows.select("*", F.inline_outer(F.array(chosen)))

@@ -72,6 +72,9 @@ class DayRange:
     def covers(self, other: DayRange) -> bool:
         return self.first <= other.first and other.last <= self.last
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 

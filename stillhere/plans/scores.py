@@ -45,14 +45,14 @@ def score_job_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill_scores(spark, DayRange.ending(SCORE_DATE, 2), data.lake, data.param_store, store)
     two_buckets = ScoreOptions(population=Population(sample_ids=[1, 42]))
     run_score(spark, SCORE_DATE, data.lake, data.param_store, store, two_buckets)
-    return store.read().select(RUN_DATE, *CLIENT, "frequency", "prob_active")
+    return store.read_all().select(RUN_DATE, *CLIENT, "frequency", "prob_active")
 
 
 def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a week of daily profiles from one scan, each date with its own window and parameters."""
     data, store = Dataset(spark, data_dir), new_profile_store(spark)
     backfill_scores(spark, DayRange.ending(SCORE_DATE, 7), data.lake, data.param_store, store)
-    return store.read().select(RUN_DATE, *CLIENT, "recency", "frequency", "num_opportunities", *MONTHLY_SCORES)
+    return store.read_all().select(RUN_DATE, *CLIENT, "recency", "frequency", "num_opportunities", *MONTHLY_SCORES)
 
 
 def fit_then_score_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from typing import ClassVar, Protocol
 
@@ -21,6 +21,7 @@ from stillhere.sources import files
 from stillhere.sources.population import ALL_SAMPLES, Population
 
 CATALOG_TABLE = "table"
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
 
 class ActivitySource(Protocol):
@@ -41,9 +42,12 @@ class TableSource(ABC):
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    # What a layout declares: its columns, the type of its sample ids, and the term for a row's day as a date.
+    # What a layout declares: its columns, the type of its sample ids, the column that holds a row's day, how
+    # that day is written in a folder's name, and the term for it as a date.
     schema: ClassVar[str]
     bucket_type: ClassVar[type]
+    day_column: ClassVar[str]
+    day_format: ClassVar[str]
     day: ClassVar[str]
 
     def read(
@@ -54,15 +58,20 @@ class TableSource(ABC):
         dims: Sequence[str] = (),
     ) -> DataFrame:
         """The population's rows on ``days``, or on every real day if that is ``None``."""
-        return self.extract(self.raw(spark, dims), days, population, dims)
+        return self.extract(self.raw(spark, dims, days), days, population, dims)
 
-    def raw(self, spark: SparkSession, dims: Sequence[str] = ()) -> DataFrame:
-        """The table as stored. Files get the declared schema, with any further dimension read as text."""
+    def raw(self, spark: SparkSession, dims: Sequence[str] = (), days: DayRange | None = None) -> DataFrame:
+        """The table as stored. Files get the declared schema, with any further dimension read as text.
+
+        Day folders outside ``days`` are left out, so the files of years of other days are not even listed.
+        """
         reader = spark.read.options(**self.options)
         if self.format == CATALOG_TABLE:
             return reader.table(self.location)
-        if self.format in ("parquet", "orc", "json", "csv", "avro"):
+        if self.format in FILE_FORMATS:
             reader = reader.schema(self._schema_with(dims))
+            if days and (folders := self._day_folders(spark, days)):
+                return reader.load(folders, self.format, basePath=self.location)
         return reader.load(self.location, self.format)
 
     def raw_stream(self, spark: SparkSession, dims: Sequence[str] = ()) -> DataFrame:
@@ -90,6 +99,16 @@ class TableSource(ABC):
         tests = [rows[column].isin(*values) for column, values in allowed.items() if values]
         return rows.where(reduce(operator.and_, tests)) if tests else rows
 
+    def _day_folders(self, spark: SparkSession, days: DayRange) -> list[str]:
+        def may_hold_days(name: str) -> bool:
+            try:
+                return datetime.strptime(name, self.day_format).date() in days
+            except ValueError:
+                return True
+
+        names = filter(may_hold_days, files.folder_values(spark, self.location, self.day_column))
+        return [files.child(self.location, f"{self.day_column}={name}") for name in names]
+
     def _schema_with(self, dims: Sequence[str]) -> str:
         declared = {column.split()[0] for column in self.schema.split(",")}
         return ", ".join([self.schema, *(f"{quoted(name)} string" for name in dims if name not in declared)])
@@ -104,6 +123,8 @@ class LakeSource(TableSource):
 
     schema = LAKE_SCHEMA
     bucket_type = str
+    day_column = LAKE_DAY
+    day_format = "%Y%m%d"
     day = compact_day(LAKE_DAY)
 
     def _on_days(self, days: DayRange | None) -> str:
@@ -115,6 +136,8 @@ class WarehouseSource(TableSource):
 
     schema = WAREHOUSE_SCHEMA
     bucket_type = int
+    day_column = DAY
+    day_format = "%Y-%m-%d"
     day = DAY
 
     def _on_days(self, days: DayRange | None) -> str:

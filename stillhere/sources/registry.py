@@ -1,13 +1,23 @@
-"""Choose an activity source by name, as a scheduler or the command line does."""
+"""Choose an activity source by name, as a scheduler or the command line does. Nothing is read yet."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from stillhere.sources.activity import ActivitySource, LakeSource, WarehouseSource
+from stillhere.sources.activity import ActivitySource, LakeSource, TableSource, WarehouseSource
 from stillhere.sources.staging import StagedSource
 
-SOURCE_NAMES = ("lake", "warehouse")
+LAYOUTS = {"lake": LakeSource, "warehouse": WarehouseSource}
+
+
+def open_table(
+    name: str, location: str | None, format: str = "parquet", options: Mapping[str, str] | None = None
+) -> TableSource:
+    """Check a source's options and return its table."""
+    if name not in LAYOUTS:
+        raise ValueError(f"unknown source {name!r}; choose one of {', '.join(LAYOUTS)}")
+    _require(name, location=location, format=format)
+    return LAYOUTS[name](location, format, options or {})
 
 
 def open_source(
@@ -17,15 +27,14 @@ def open_source(
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> ActivitySource:
-    """Check a source's options and return it. Nothing is read yet. The warehouse is always staged."""
-    if name not in SOURCE_NAMES:
-        raise ValueError(f"unknown source {name!r}; choose one of {', '.join(SOURCE_NAMES)}")
-    required = {"location": location, "format": format}
-    if name == "warehouse":
-        required["staging_dir"] = staging_dir
-    missing = [option for option, value in required.items() if not value]
-    if missing:
-        raise ValueError(f"the {name} source needs {' and '.join(missing)}")
+    """``open_table`` for a batch job, which reads the warehouse through a staged extract."""
+    table = open_table(name, location, format, options)
     if name == "lake":
-        return LakeSource(location, format, options or {})
-    return StagedSource(WarehouseSource(location, format, options or {}), staging_dir)
+        return table
+    _require(name, staging_dir=staging_dir)
+    return StagedSource(table, staging_dir)
+
+
+def _require(source: str, **options: str | None) -> None:
+    if missing := [option for option, value in options.items() if not value]:
+        raise ValueError(f"the {source} source needs {' and '.join(missing)}")

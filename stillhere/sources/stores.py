@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import logging
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stillhere.errors import MissingParameters
+from stillhere.functions.days import parse_bucket
 from stillhere.functions.terms import literal
 from stillhere.params import PARAM_COLUMNS, ModelParams
 from stillhere.periods import as_date
-from stillhere.schemas import CLIENT, RUN_DATE
+from stillhere.schemas import CLIENT, N_BUCKETS, RUN_DATE
 from stillhere.session import durable, shuffle_partitions, small_frame
 from stillhere.sources import files
+from stillhere.sources.activity import with_text_samples
 from stillhere.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -97,20 +101,22 @@ class ParamStore(DatedStore):
 class ProfileStore(DatedStore):
     """Scored clients, partitioned by run date and then by ``sample_id``.
 
-    A folder name cannot carry every text: an empty sample id would come back as null and a very long one
-    would fail the write. Such rows go into the folder of the null id and keep their text in ``odd_sample_id``,
-    from which ``read`` restores it. Each date records its schema, so that '042' is never read back as 42.
+    Only the buckets 0 to 99 get a folder: other text could make any number of folders, and a folder's name
+    cannot carry all of it. Such rows go into the folder of the null id and keep their id in ``odd_sample_id``,
+    from which reading restores it. Each date records its schema, so that '042' never comes back as 42.
     """
 
     _ODD = "odd_sample_id"
     _SCHEMA_FILE = "_SCHEMA"
+    _MAX_WRITE_TASKS = 20 * N_BUCKETS
 
     def is_finished(self, run_date: date | str) -> bool:
         return super().is_finished(run_date) and files.exists(self.spark, self._schema_file(run_date))
 
     def arrange(self, clients: DataFrame) -> DataFrame:
         """Lay clients out for writing. Ranges give each folder few files, yet spread a large bucket over many tasks."""
-        return clients.repartitionByRange(shuffle_partitions(self.spark), "sample_id", "client_id")
+        tasks = min(shuffle_partitions(self.spark), self._MAX_WRITE_TASKS)
+        return clients.repartitionByRange(tasks, "sample_id", "client_id")
 
     def publish(self, run_date: date | str, profiles: DataFrame, arranged: bool = False) -> None:
         """Replace the whole date, including sample folders that ``profiles`` has no rows for.
@@ -123,22 +129,29 @@ class ProfileStore(DatedStore):
         files.write_text(self.spark, self._schema_file(run_date), stored.schema.toNullable().toDDL())
         log.info("published profiles to %s", self.folder(run_date))
 
-    def read(self, run_date: date | str | None = None) -> DataFrame:
-        """The profiles of one date, or of all finished dates with their ``submission_date_s3``."""
-        if run_date is not None:
-            return self._from_stored(self._table(run_date).read())
-        finished = [day for day in self.dates() if self.is_finished(day)]
-        if not finished:
-            raise FileNotFoundError(f"{self.path} holds no finished profiles")
-        reader = self.spark.read.schema(f"{self._table(finished[-1]).schema}, {RUN_DATE} date")
-        return self._from_stored(reader.option("basePath", self.path).parquet(*map(self.folder, finished)))
-
     def upsert(self, run_date: date | str, profiles: DataFrame) -> None:
         """Replace or add the given clients of a published date. Only their sample folders are rewritten."""
         table = self._table(run_date)
         changes = self._to_stored(profiles).to(StructType.fromDDL(table.schema))
         table.upsert(durable(changes), (*CLIENT, self._ODD))
 
+    def read(self, run_date: date | str) -> DataFrame:
+        """The profiles of one date, as they were published."""
+        return self._from_stored(self._table(run_date).read())
+
+    def read_all(self) -> DataFrame:
+        """All finished dates with their ``submission_date_s3``. Sample ids are text, whichever source a date had."""
+        folders_by_schema = defaultdict(list)
+        for run_date in filter(self.is_finished, self.dates()):
+            folders_by_schema[self._table(run_date).schema].append(self.folder(run_date))
+        if not folders_by_schema:
+            raise FileNotFoundError(f"{self.path} holds no finished profiles")
+        parts = []
+        for schema, folders in folders_by_schema.items():
+            reader = self.spark.read.schema(f"{schema}, {RUN_DATE} date").option("basePath", self.path)
+            parts.append(with_text_samples(self._from_stored(reader.parquet(*folders))))
+        return reduce(lambda some, others: some.unionByName(others, allowMissingColumns=True), parts)
+
     def _table(self, run_date: date | str) -> PartitionedTable:
         if not self.is_finished(run_date):
             raise FileNotFoundError(f"{self.folder(run_date)} holds no finished profiles")
@@ -149,14 +162,8 @@ class ProfileStore(DatedStore):
         return files.child(self.folder(run_date), self._SCHEMA_FILE)
 
     def _to_stored(self, profiles: DataFrame) -> DataFrame:
-        text = "string(sample_id)"
-        odd = f"length({text}) NOT BETWEEN 1 AND 20 OR {text} RLIKE '[^ -~]'"
-        return profiles.withColumns(
-            {
-                "sample_id": F.expr(f"if({odd}, NULL, sample_id)"),
-                self._ODD: F.expr(f"if({odd}, sample_id, NULL)"),
-            }
-        )
+        is_odd, sample_id = parse_bucket().isNull(), F.col("sample_id")
+        return profiles.withColumns({"sample_id": F.when(~is_odd, sample_id), self._ODD: F.when(is_odd, sample_id)})
 
     def _from_stored(self, stored: DataFrame) -> DataFrame:
         restored = f"coalesce(sample_id, {self._ODD}) AS sample_id"

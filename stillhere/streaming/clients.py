@@ -23,6 +23,7 @@ from stillhere.operators.scoring import profiles
 from stillhere.params import ModelParams
 from stillhere.periods import MONTH_DAYS, DayRange
 from stillhere.schemas import CLIENT, DAY
+from stillhere.session import cached
 from stillhere.sources import files
 from stillhere.sources.population import ALL_SAMPLES, Population
 from stillhere.sources.tables import SnapshotTable
@@ -109,11 +110,15 @@ class UnexpectedReturnStream(ClientStream):
     def rows(self) -> DataFrame:
         return aggregate(self.activity().where("client_id IS NOT NULL"), ["client_id"], return_day=f"min({DAY})")
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark commits the state only once all of the batch has been read, which a join does not always need.
+        with cached(batch) as returned:
+            returned.count()
+            super().write_batch(returned, batch_id)
+
     def describe(self, changed: DataFrame) -> DataFrame:
         written_off = changed.sparkSession.read.schema(self._written_off().schema).parquet(self.path("written_off"))
-        # An inner join could finish without reading all of the batch, and then its state would not be committed.
-        matched = changed.join(written_off, "client_id", "left")
-        return matched.select(*CLIENT, "prob_mau", "return_day").where("prob_mau IS NOT NULL")
+        return changed.join(written_off, "client_id").select(*CLIENT, "prob_mau", "return_day")
 
     def _written_off(self) -> DataFrame:
         return self.scores.where(F.col("prob_mau") < self.threshold).select(*CLIENT, "prob_mau")

@@ -6,8 +6,6 @@ a Parquet table partitioned by time instead, and check a batch against just the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,20 +17,13 @@ from stillhere.operators.history import pack_days, unpack_days
 from stillhere.operators.quality import delivery_lateness
 from stillhere.operators.reports import aggregate
 from stillhere.schemas import CLIENT, DAY, LAKE_DAY
+from stillhere.session import cached
 from stillhere.sources.activity import with_text_samples
 from stillhere.sources.population import ALL_SAMPLES, Population
 from stillhere.sources.tables import PartitionedTable, SnapshotTable
 from stillhere.streaming.base import StreamJob
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @dataclass(kw_only=True)
 class ClientDayStream(StreamJob):
     """Each client and day of the lake exactly once, in one folder per day. Rows without a real day are set aside."""
@@ -45,7 +36,7 @@ class ClientDayStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(parse_compact_day(LAKE_DAY).isNull())
         rejected.write.parquet(self.path("quarantine", f"batch_id={batch_id}"), mode="overwrite")
-        with _cached(pack_days(self.source.extract(batch, None, self.population), CLIENT)) as packed:
+        with cached(pack_days(self.source.extract(batch, None, self.population), CLIENT)) as packed:
             self._table().append_missing(unpack_days(packed).select(*CLIENT, DAY), (*CLIENT, DAY))
 
     def read(self) -> DataFrame:
@@ -82,7 +73,7 @@ class DailyActiveStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         ledger = PartitionedTable(batch.sparkSession, self.path("ledger"), self._LEDGER, "block")
-        with _cached(pack_days(batch, (*CLIENT, "country"))) as seen:
+        with cached(pack_days(batch, (*CLIENT, "country"))) as seen:
             earlier = ledger.read_partitions_of(seen).where(f"batch_id < {batch_id}")
             both = seen.unionByName(earlier, allowMissingColumns=True)
             unseen = "bit_or(word) - bit_or(if(batch_id IS NULL, 0L, word))"
@@ -121,7 +112,7 @@ class LatenessStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         ledger = PartitionedTable(batch.sparkSession, self.path("ledger"), self._LEDGER, "month")
-        with _cached(batch.distinct()) as deliveries:
+        with cached(batch.distinct()) as deliveries:
             ledger.append_missing(deliveries, ["delivery_id"])
             self.table.upsert(delivery_lateness(ledger.read_partitions_of(deliveries)), ["received_day"], batch_id)
 

@@ -19,7 +19,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # The tests run thousands of tiny jobs, whose fixed costs these settings cut.
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -99,9 +99,9 @@ def stopping(owner: type, method: str, after_call: bool = False):
     """A context in which a job is cut off on reaching a method, or right after it."""
     original = getattr(owner, method)
 
-    def stop(*arguments):
+    def stop(*arguments, **options):
         if after_call:
-            original(*arguments)
+            original(*arguments, **options)
         raise Stop
 
     return patch.object(owner, method, stop)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from stillhere.cli import main
@@ -9,7 +10,7 @@ from stillhere.jobs.score import ScoreOptions, score_clients
 from stillhere.plans.summaries import rfn_holdout
 from stillhere.sources.population import Population
 from stillhere.sources.stores import ParamStore, ProfileStore
-from tests.support import assert_same_rows, folder_names, june, lake_of, lake_row
+from tests.support import assert_same_rows, folder_names, june, lake_of, lake_row, write_rows
 
 EVERYONE = "--sample-ids --sample-fraction 1 --min-users 1"
 
@@ -20,10 +21,11 @@ def run(awkward, tmp_path):
     options = {
         "lake": f"--location {awkward.lake.location}",
         "warehouse": f"--source warehouse --location {awkward.warehouse.location}",
+        "deliveries": f"--deliveries {awkward.deliveries.location}",
         "given_params": f"--params {awkward.param_store.path}",
         "data": f"--data-dir {awkward.data_dir}",
         "staging": f"--staging-dir {tmp_path}/staging",
-        **{name: f"--{name} file://{tmp_path}/{name}" for name in ("params", "profiles", "output")},
+        **{name: f"--{name} file://{tmp_path}/{name}" for name in ("params", "profiles", "output", "table", "folder")},
     }
     return lambda line: main(line.format(**options).split())
 
@@ -58,7 +60,7 @@ def test_late_rows_add_their_new_clients(spark, run, tmp_path):
     late = lake_of(tmp_path, [lake_row("newcomer", june(9), "55")])
     options = "--run-date 2024-06-30 {lake} {given_params} {profiles} --sample-ids 55"
     assert run("score " + options) == run(f"rescore-late --deliveries {late.location} " + options) == 0
-    assert_same_rows(ProfileStore(spark, str(tmp_path / "profiles")).read().select("client_id"), [("newcomer",)])
+    assert_same_rows(ProfileStore(spark, str(tmp_path / "profiles")).read_all().select("client_id"), [("newcomer",)])
 
 
 def test_a_summary_can_be_dated_from_today(spark, awkward_dir, run, tmp_path):
@@ -66,6 +68,56 @@ def test_a_summary_can_be_dated_from_today(spark, awkward_dir, run, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "output")), rfn_holdout(spark, awkward_dir))
 
 
+def test_requests_are_checked_and_run(awkward, run, tmp_path, capsys):
+    asked = [(1, "fit", "2024-06-01"), (2, "score", "2024-06-02"), (3, "score", "June")]
+    rows = [dict(zip(("request_id", "command", "submission_date"), request)) for request in asked]
+    requests = write_rows(tmp_path / "requests.parquet", rows, None)
+    tables = f"--requests {requests} --lake {awkward.lake.location} --warehouse {awkward.warehouse.location}"
+    assert run("check-fit-requests " + tables) == 0 and "too_few_users" in capsys.readouterr().out
+    assert run("run-score-requests {given_params} {profiles} " + tables) == 0 and "bad_date" in capsys.readouterr().out
+    assert folder_names(tmp_path / "profiles") == ["submission_date_s3=2024-06-02"]
+
+
+@pytest.fixture
+def two_visits(tmp_path):
+    """A lake in which one client comes in March and, against all odds, again in July."""
+    return lake_of(tmp_path, [lake_row("a", date(2024, 3, 10)), lake_row("a", june(35))]).location
+
+
+@pytest.mark.parametrize(
+    ("line", "folder", "n_rows"),
+    [
+        ("load --location LAKE {table} --quarantine HERE/quarantine --name first", "table", 2),
+        ("merge-late --base LAKE {deliveries} {table} --countries IN", "table", 2),
+        ("roll --location LAKE --run-date 2024-06-30 --state HERE/state", "state", 1),
+        ("stream-summaries --location LAKE {folder} --run-date 2024-07-05", "folder/table", 1),
+        ("stream-scores --location LAKE {folder} --run-date 2024-07-05 {given_params}", "folder/table", 1),
+        ("stream-spells --location LAKE {folder} --days 2024-01-01..2024-08-04", "folder/table", 1),
+        ("stream-daily-active --location LAKE {folder}", "folder/table", 2),
+        ("stream-client-days --location LAKE {folder}", "folder/table", 2),
+    ],
+    ids=lambda value: str(value).split()[0],
+)
+def test_commands_fill_their_tables(run, tmp_path, two_visits, line, folder, n_rows):
+    assert run(line.replace("LAKE", two_visits).replace("HERE", str(tmp_path))) == 0
+    assert pq.read_table(tmp_path / folder).num_rows == n_rows
+
+
+def test_published_profiles_feed_the_current_table_and_the_alerts(run, tmp_path, two_visits):
+    published = "--run-date 2024-06-30 {profiles}"
+    assert run(f"score --location {two_visits} {{given_params}} {published}") == 0
+    assert run(f"update-current {{table}} {published}") == 0
+    assert run(f"stream-returns --location {two_visits} {{folder}} {published}") == 0
+    assert pq.read_table(tmp_path / "table")["last_scored"].to_pylist() == [june(30)]
+    assert pq.read_table(tmp_path / "folder" / "table")["return_day"].to_pylist() == [june(35)]
+
+
+def test_the_lateness_stream_counts_each_delivery(awkward, run, tmp_path):
+    assert run("stream-lateness {deliveries} {folder}") == 0
+    counts = pq.read_table(tmp_path / "folder" / "table")["n_deliveries"].to_pylist()
+    assert sum(counts) == len(pq.read_table(awkward.deliveries.location)["delivery_id"].unique())
+
+
 def test_a_plan_prints_its_result(run, capsys):
     assert run("plan dims_stability {data}") == 0
     assert "n_changing" in capsys.readouterr().out

@@ -65,8 +65,8 @@ def pairwise_auc(values: np.ndarray, returned: np.ndarray) -> float:
 
 
 def test_the_classifier_predicts_the_month_that_it_never_saw(spark, data_dir):
-    outcomes = common_sql.with_later_days(common_sql.clients())
-    truth = sql_rows(data_dir, f"SELECT client_id, sample_id, recency - n, {common_sql.actual_days(28)} FROM {outcomes}")
+    outcomes, actual_days = common_sql.with_later_days(common_sql.clients()), common_sql.actual_days(28)
+    truth = sql_rows(data_dir, f"SELECT client_id, sample_id, recency - n, {actual_days} FROM {outcomes}")
     predicted = {row[:2]: row.prob_return for row in scores.return_classifier(spark, data_dir).collect()}
     assert predicted.keys() == {row[:2] for row in truth}
 

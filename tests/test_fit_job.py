@@ -106,9 +106,10 @@ def test_a_better_candidate_is_published_after_its_holdout(spark, awkward, store
     assert store.newest()[0].valid_from == date(2024, 7, 8)
     assert_minimum(store.newest()[0].params, true_patterns(awkward.data_dir))
 
+    outcomes = common_sql.with_later_days(common_sql.clients())
     for row in (candidate, incumbent):
         params = ", ".join(f"{row[name]!r}::DOUBLE AS {name}" for name in PARAM_NAMES)
-        scored = common_sql.scored_under(f"(SELECT *, {params} FROM {common_sql.with_later_days(common_sql.clients())})")
+        scored = common_sql.scored_under(f"(SELECT *, {params} FROM {outcomes})")
         error = f"e_total_days_in_next_7_days - {common_sql.actual_days(7)}"
         assert_same_rows([(row.rmse,)], sql_rows(awkward.data_dir, f"SELECT sqrt(avg(({error}) ^ 2)) FROM {scored}"))
 

@@ -76,7 +76,7 @@ def test_the_search_finds_the_same_minimum_from_far_away(start):
     assert far == pytest.approx(fit_in_task(patterns, FitSpec()), rel=1e-7)
 
 
-@pytest.mark.parametrize("clients", [[(0, 0, 0)], [(0, 0, 50)] * 2, [(50, 50, 50)] * 2, [(0, 0, 9), (9, 9, 9)]], ids=str)
+@pytest.mark.parametrize("clients", [[(0, 0, 0)], [(0, 0, 50)] * 2, [(50, 50, 50)] * 2, [(0, 0, 9), (9, 9, 9)]])
 def test_degenerate_populations_still_get_positive_parameters(clients):
     assert_minimum(ModelParams(*fit_in_task(as_pandas(clients), FitSpec())), counted(clients))
 

@@ -1,28 +1,37 @@
 """Every plan whose result SQL can state is compared with that SQL, on generated tables and on awkward ones."""
 
 import importlib
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import stillhere.plans
+from stillhere.plans.catalog import all_plans
 from tests.support import assert_same_table, run_sql
 
+PLANS = all_plans()
 
-def plans_with_sql():
+
+def sql_of(name: str) -> str | None:
     """A constant in ``<group>_sql`` belongs to the plan of the same name in ``<group>``."""
-    modules = {module.name for module in pkgutil.iter_modules(stillhere.plans.__path__)}
-    for group in sorted(name for name in modules if f"{name}_sql" in modules):
-        plans = importlib.import_module(f"stillhere.plans.{group}")
-        for name, sql in vars(importlib.import_module(f"stillhere.plans.{group}_sql")).items():
-            if isinstance(sql, str) and callable(getattr(plans, name.lower(), None)):
-                yield pytest.param(getattr(plans, name.lower()), sql, id=name.lower())
+    return getattr(importlib.import_module(f"{PLANS[name].__module__}_sql"), name.upper(), None)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, run side by side because each alone would leave most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return PLANS[name](spark, data_dir).toArrow(), run_sql(data_dir, sql_of(name))
+
+    selected = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    cases = [(case["name"], case["folder"]) for case in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, folder): pool.submit(run, name, request.getfixturevalue(folder)) for name, folder in cases}
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
-@pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
-def test_plan_matches_sql(spark, request, folder, plan, sql):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, sql)
+@pytest.mark.parametrize("name", [name for name in PLANS if sql_of(name)])
+def test_plan_matches_sql(outcomes, name, folder):
+    actual, expected = outcomes[name, folder].result()
     assert expected.num_rows > 0
-    assert_same_table(plan(spark, data_dir).toArrow(), expected)
+    assert_same_table(actual, expected)

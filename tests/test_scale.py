@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from stillhere.operators.scoring import score
+from stillhere.operators.scoring import ParamsBy, score
 from stillhere.plans import accuracy, audience, quality, summaries
 from stillhere.schemas import DIMENSIONS
 from stillhere.session import shared_folder
@@ -32,7 +32,7 @@ def test_clients_outside_a_sample_are_dropped_before_the_shuffle(spark, awkward_
     assert plan.index("xxhash64") > plan.index("partial_bit_or")
 
 
-@pytest.mark.parametrize(("window_days", "broadcasts"), [(120, 1), (446, 1), (447, 0)])
+@pytest.mark.parametrize(("window_days", "broadcasts"), [(120, 1), (616, 1), (617, 0)])
 def test_scoring_needs_no_shuffle_no_python_and_only_a_bounded_broadcast(awkward, window_days, broadcasts):
     summary = awkward.summary(DIMENSIONS)
     plan = physical_plan(score(summary, awkward.params(), window_days))
@@ -40,6 +40,12 @@ def test_scoring_needs_no_shuffle_no_python_and_only_a_bounded_broadcast(awkward
     assert plan.count("BroadcastExchange") == broadcasts and "Python" not in plan
 
 
+@pytest.mark.parametrize("window_days", [120, 5000])
+def test_a_row_looks_its_parameters_up_once(awkward, window_days):
+    params = ParamsBy("country", {"GB": awkward.params(), "US": awkward.params(june(1))})
+    assert physical_plan(score(awkward.summary(["country"]), params, window_days)).count("map(keys") == 1
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stillhere.errors import MissingParameters
 from stillhere.jobs.requests import run_score_requests
@@ -31,7 +32,8 @@ def test_profiles_come_back_from_the_store_as_they_were_scored(spark, awkward, s
     with caplog.at_level(logging.INFO, "stillhere"):
         published = run_score(spark, june(25), awkward.lake, awkward.param_store, store)
     assert_same_rows(published, score_clients(spark, june(25), awkward.lake, awkward.params(june(25))))
-    assert {"sample_id=42", "sample_id=042"} < set(folder_names(f"{store.path}/submission_date_s3=2024-06-25"))
+    buckets = ["1", "42", "63", "64", "7", "85", "99", "__HIVE_DEFAULT_PARTITION__"]
+    assert folder_names(f"{store.path}/submission_date_s3=2024-06-25") == [f"sample_id={name}" for name in buckets]
     assert "of 2024-06-20" in caplog.text and caplog.text.count("Row(") == 5
 
 
@@ -62,7 +64,7 @@ def test_a_restarted_backfill_redoes_only_unfinished_dates(spark, awkward, store
     backfill_scores(spark, [finished, half_written], awkward.lake, awkward.param_store, store)
     Path(store.folder(half_written), "_SUCCESS").unlink()
     untouched = data_files(store.folder(finished))
-    assert_same_rows(store.read().select("submission_date_s3").distinct(), [(finished,)])
+    assert_same_rows(store.read_all().select("submission_date_s3").distinct(), [(finished,)])
 
     assert backfill_scores(spark, dates, awkward.lake, awkward.param_store, store) == [half_written, missing]
     assert data_files(store.folder(finished)) == untouched
@@ -89,6 +91,9 @@ def test_of_several_requests_for_a_date_the_last_is_stored(spark, awkward, store
     last = ScoreOptions(30, Population(sample_ids=[7, 42]))
     assert_same_rows(store.read(june(30)), score_clients(spark, june(30), awkward.warehouse, awkward.params(), last))
 
+    from_both_sources = store.read_all().groupBy(F.col("submission_date_s3").cast("string")).count()
+    assert_same_rows(from_both_sources, [(day, store.read(day).count()) for day in done[1:]])
+
 
 def test_the_lookup_table_is_filed_under_the_date_of_its_parameters(spark, awkward, tmp_path):
     publish_pattern_scores(spark, june(25), awkward.param_store, DatedStore(spark, str(tmp_path)), ScoreOptions(5))

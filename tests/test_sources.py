@@ -32,7 +32,7 @@ def test_bad_sample_ids_are_rejected(given):
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(("tape", "somewhere"), "unknown source"), (("warehouse", "somewhere"), "staging_dir"), (("lake", ""), "location")],
+    [(("tape", "here"), "unknown source"), (("warehouse", "here"), "staging_dir"), (("lake", ""), "location")],
 )
 def test_incomplete_sources_are_rejected_before_reading(arguments, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -69,7 +69,8 @@ def test_a_population_compares_text_exactly(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_only_the_day_folders_of_the_window_are_opened(spark, tmp_path, file_format):
-    flat = lake_of(tmp_path, [lake_row("a", june(day), "042") for day in (0, 1, 30, 31)])
+    days = (june(0), june(1), june(30), june(31), None, "2024061", "2024-06-15", "*")
+    flat = lake_of(tmp_path, [lake_row("a", day, "042") for day in days])
     folder = tmp_path / "by_day"
     flat.raw(spark).write.partitionBy("submission_date_s3").save(str(folder), file_format)
     for path in folder.glob("*=20240701/part-*"):
@@ -77,6 +78,15 @@ def test_only_the_day_folders_of_the_window_are_opened(spark, tmp_path, file_for
 
     activity = LakeSource(str(folder), file_format).read(spark, JUNE, dims=["os"])
     assert_same_rows(activity, [("a", "042", june(1), "Linux"), ("a", "042", june(30), "Linux")])
+    assert not any("20240701" in path for path in activity.inputFiles())
+
+
+def test_warehouse_day_folders_may_lack_the_window(spark, tmp_path):
+    flat = write_rows(tmp_path / "flat.parquet", [warehouse_row("a", june(day)) for day in (0, 1)], WAREHOUSE)
+    spark.read.parquet(flat).write.parquet(str(tmp_path / "by_day"), partitionBy="submission_date")
+    source = WarehouseSource(str(tmp_path / "by_day"))
+    assert_same_rows(source.read(spark, JUNE), [("a", 1, june(1))])
+    assert source.read(spark, JUNE.following(7)).isEmpty()
 
 
 def test_a_catalog_table_can_have_further_dimensions(spark, tmp_path):

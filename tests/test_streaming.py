@@ -8,10 +8,20 @@ from pyspark.errors import StreamingQueryException
 
 from stillhere.plans import streams_sql
 from stillhere.plans.dataset import ALL_DAYS, WINDOW
+from stillhere.session import small_frame
 from stillhere.sources.activity import LakeSource
 from stillhere.streaming.clients import ScoreStream, SpellStream, SummaryStream, UnexpectedReturnStream
 from stillhere.streaming.ledgers import ClientDayStream, DailyActiveStream, LatenessStream
-from tests.support import assert_same_rows, assert_same_table, folder_names, june, lake_row, run_sql, stopping, write_rows
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    folder_names,
+    june,
+    lake_row,
+    run_sql,
+    stopping,
+    write_rows,
+)
 
 # Per job: the table that it reads, the SQL for its final result, and its options.
 STREAMS = {
@@ -63,6 +73,16 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
     assert_same_rows(job.catch_up(), [("a", "1", june(1), june(57), 3, False)])
 
 
+@pytest.mark.parametrize("prob_mau", [0.05, 0.1])
+def test_alerts_keep_the_first_scores_and_the_earliest_return(spark, tmp_path, prob_mau):
+    lake, days = LakeSource(str(tmp_path / "inbox")), WINDOW.following(28)
+    for day, chance in ((40, prob_mau), (35, 0.01)):
+        write_rows(tmp_path / "inbox" / f"{day}.parquet", [lake_row("a", june(day), "2")])
+        scores = small_frame(spark, [("a", "1", chance)], "client_id string, sample_id string, prob_mau double")
+        alerts = UnexpectedReturnStream(spark, lake, str(tmp_path / "job"), days=days, scores=scores).catch_up()
+        assert_same_rows(alerts, [("a", "1", prob_mau, june(day))] if prob_mau < 0.1 else [])
+
+
 def test_client_days_are_filed_by_day_and_rows_without_one_are_set_aside(spark, tmp_path):
     job = ClientDayStream(spark, LakeSource(str(tmp_path / "inbox")), str(tmp_path / "job"))
     undated = lake_row("b", "2024-06-01")
