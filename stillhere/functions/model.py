@@ -13,6 +13,8 @@ which keeps them accurate for extreme parameters and at ``gamma = 1``, where the
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from stillhere.functions.terms import literal
 from stillhere.params import PARAM_NAMES, ModelParams
 
@@ -27,40 +29,53 @@ _ACTIVE = "((alpha + frequency) / (alpha + beta + s))"
 _IDLE = "((beta + (s - frequency)) / (alpha + beta + s))"
 
 
+class Recurrence(NamedTuple):
+    """A figure of a state that follows from the same figure one day apart, in two forms."""
+
+    # For the one state of ``frequency`` and ``age``.
+    at_age: str
+    # As an array by age from ``frequency`` to ``max_age``, filled in one sweep.
+    by_age: str
+
+
 def param_terms(params: ModelParams) -> list[str]:
     """The four parameter columns, for ``selectExpr``."""
     return [f"{literal(value)} AS {name}" for name, value in zip(PARAM_NAMES, params)]
 
 
-def log_reach() -> str:
+def log_reach() -> Recurrence:
     """Log chance that a new client reaches the state by one given sequence of days.
 
     The order of days does not matter, so this takes the sequence that has all its active days first.
     """
-    active_days = _sum_between("0", "int(frequency)", f"ln({_STAYS} * (alpha + s) / (alpha + beta + s))")
-    idle_days = _sum_between("int(frequency)", "age", f"ln({_STAYS} * {_IDLE})")
-    return f"({active_days} + {idle_days})"
+    streak = _sum_between("0", "int(frequency)", f"ln({_STAYS} * (alpha + s) / (alpha + beta + s))")
+    idle_day = f"ln({_STAYS} * {_IDLE})"
+    extend = f"(path, s) -> concat(path, array(element_at(path, -1) + {idle_day}))"
+    return Recurrence(
+        at_age=f"({streak} + {_sum_between('int(frequency)', 'age', idle_day)})",
+        by_age=_sweep("int(frequency)", "max_age", streak, extend),
+    )
 
 
 def state_chance() -> str:
     """Chance that a new client reaches the state by any of the ``age`` choose ``frequency`` sequences."""
     log_sequences = _sum_between("0", "int(frequency)", "ln((age - s) / (s + 1))")
-    return f"exp({log_sequences} + {log_reach()})"
+    return f"exp({log_sequences} + {log_reach().at_age})"
 
 
-def silent_exit(max_age: str) -> str:
+def silent_exit() -> Recurrence:
     """Chance of leaving without another active day, at the latest on the day after age ``max_age``."""
-    return _over_silent_exits(max_age, _LEAVES)
+    return _over_silent_exits(_LEAVES)
 
 
-def silent_exit_usage(max_age: str) -> str:
+def silent_exit_usage() -> Recurrence:
     """``silent_exit`` times the mean of ``p`` among the clients that exit so."""
-    return _over_silent_exits(max_age, f"{_LEAVES} * {_ACTIVE}")
+    return _over_silent_exits(f"{_LEAVES} * {_ACTIVE}")
 
 
-def silent_exit_leave(max_age: str) -> str:
+def silent_exit_leave() -> Recurrence:
     """``silent_exit`` times the mean of ``th`` among the clients that exit so."""
-    return _over_silent_exits(max_age, f"{_LEAVES} * (gamma + 1) / (gamma + delta + 1 + s)")
+    return _over_silent_exits(f"{_LEAVES} * (gamma + 1) / (gamma + delta + 1 + s)")
 
 
 def survival(days: int | str) -> str:
@@ -86,8 +101,20 @@ def _sum_between(start: str, stop: str, term: str) -> str:
     return f"aggregate({ages}, 0D, (total, s) -> total + {term})"
 
 
-def _over_silent_exits(max_age: str, exit_term: str) -> str:
-    return f"aggregate(sequence({max_age}, age), 0D, (later, s) -> {exit_term} + {_STAYS} * {_IDLE} * later)"
+def _over_silent_exits(exit_term: str) -> Recurrence:
+    def from_next_day(later: str) -> str:
+        return f"{exit_term} + {_STAYS} * {_IDLE} * {later}"
+
+    extend = f"(later, s) -> concat(array({from_next_day('later[0]')}), later)"
+    return Recurrence(
+        at_age=f"aggregate(sequence(max_age, age), 0D, (later, s) -> {from_next_day('later')})",
+        by_age=_sweep("max_age", "int(frequency)", "0D", extend),
+    )
+
+
+def _sweep(start: str, stop: str, seed: str, extend: str) -> str:
+    """Grow an array from ``seed`` by one figure per age, and drop the one that lies beyond ``max_age``."""
+    return f"aggregate(sequence({start}, {stop}), array({seed}), {extend}, grown -> slice(grown, 1, size(grown) - 1))"
 
 
 def _over_next_days(days: int | str, at_end: str, step: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions import model
+from stillhere.functions.model import Recurrence
 from stillhere.functions.terms import quoted
 from stillhere.operators.patterns import all_patterns
 from stillhere.params import ModelParams
@@ -37,13 +38,16 @@ class ParamsBy:
     choices: Mapping[Hashable, ModelParams]
 
 
+Params = ModelParams | ParamsBy
+
+
 def expected_days_column(horizon: int) -> str:
     return f"e_total_days_in_next_{horizon}_days"
 
 
 def score(
     summary: DataFrame,
-    params: ModelParams | ParamsBy,
+    params: Params,
     window_days: int = MODEL_DAYS,
     horizons: Sequence[int] = HORIZONS,
     mau_days: int = MONTH_DAYS,
@@ -105,7 +109,7 @@ def survival_outlook(
 
 
 def posterior(
-    summary: DataFrame, params: ModelParams | ParamsBy, window_days: int = MODEL_DAYS, /, **forecasts: str
+    summary: DataFrame, params: Params, window_days: int = MODEL_DAYS, /, **forecasts: str
 ) -> DataFrame:
     """Append ``log_likelihood``, ``prob_active``, ``prob_daily_usage``, ``prob_daily_leave`` and ``forecasts``.
 
@@ -113,18 +117,18 @@ def posterior(
     here by the chance of that. Spark skips the sums of any column that is not selected later. A pattern gets
     null scores if it is null, has a frequency above its recency, or does not fit into ``window_days``.
     """
-    rows = _with_states(
-        summary,
-        params,
-        window_days,
-        log_reach=model.log_reach(),
-        exit=model.silent_exit("max_age"),
-        exit_usage=model.silent_exit_usage("max_age"),
-        exit_leave=model.silent_exit_leave("max_age"),
-        usage=model.USAGE_RATE,
-        leave=model.LEAVE_RATE,
-        **{f"ahead_{name}": term for name, term in forecasts.items()},
-    )
+    recurrences = {
+        "log_reach": model.log_reach(),
+        "exit": model.silent_exit(),
+        "exit_usage": model.silent_exit_usage(),
+        "exit_leave": model.silent_exit_leave(),
+    }
+    terms = {"usage": model.USAGE_RATE, "leave": model.LEAVE_RATE}
+    terms |= {f"ahead_{name}": term for name, term in forecasts.items()}
+    n_models = len(params.choices) if isinstance(params, ParamsBy) else 1
+    table_bytes = 8 * (len(recurrences) + len(terms)) * n_models * window_days * (window_days + 1) // 2
+    with_states = _look_up_states if table_bytes <= MAX_TABLE_BYTES else _compute_states
+    rows = with_states(summary, params, window_days, recurrences, terms)
 
     # Chances are relative to that of reaching the last active day. Exits after the window's end are in both
     # states' sums and cancel; they are the smallest terms, so the difference loses no accuracy.
@@ -144,7 +148,7 @@ def posterior(
 
 
 def _with_scores(
-    summary: DataFrame, params: ModelParams | ParamsBy, window_days: int, horizons: Sequence[int], mau_days: int
+    summary: DataFrame, params: Params, window_days: int, horizons: Sequence[int], mau_days: int
 ) -> tuple[DataFrame, list[str]]:
     """The posterior with the published forecasts, and the names of the published scores in their order."""
     expected = {expected_days_column(days): model.expected_active_days(days) for days in horizons}
@@ -152,39 +156,49 @@ def _with_scores(
     return scored, ["prob_active", *expected, "prob_daily_usage", "prob_daily_leave", "prob_mau"]
 
 
-def _with_states(summary: DataFrame, params: ModelParams | ParamsBy, window_days: int, /, **terms: str) -> DataFrame:
-    """Add each term twice: as ``_last_<name>`` for the last active day, and as ``_now_<name>`` for the window's end.
+def _look_up_states(
+    summary: DataFrame, params: Params, window_days: int, recurrences: dict[str, Recurrence], terms: dict[str, str]
+) -> DataFrame:
+    """Add each figure twice: as ``_last_<name>`` for the last active day, and as ``_now_<name>`` for the window's end.
 
-    Either way below yields a term as an array by age, from which a row then picks its two ages.
+    They come from a broadcast table with one row per model and frequency, which holds each figure as an array by age.
     """
-    by_age = [f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items()]
-    choosers, n_models = ([params.column], len(params.choices)) if isinstance(params, ParamsBy) else ([], 1)
-    keys = ["frequency", *choosers]
-    n_states = window_days * (window_days + 1) // 2
-    if 8 * len(terms) * n_states * n_models <= MAX_TABLE_BYTES:
-        table = _all_ages(summary.sparkSession, params, window_days).selectExpr(*keys, *by_age)
-        rows = summary.join(F.broadcast(table), keys, "left")
-        positions = {"last": "int(recency - frequency)", "now": "int(n - frequency)"}
-    else:
-        own_ages = f"if(frequency <= recency AND n < {window_days}, array(recency, n), NULL) AS ages"
-        packed = summary.selectExpr(*keys, own_ages, "n AS max_age", "struct(*) AS row")
-        rows = _with_params(packed, params).selectExpr("row.*", *by_age)
-        positions = {"last": "0", "now": "1"}
-    picked = (f"get(_{name}, {position}) AS _{when}_{name}" for name in terms for when, position in positions.items())
-    return rows.selectExpr("*", *picked)
+    frequencies = summary.sparkSession.range(0, window_days, 1, _TABLE_TASKS)
+    table = frequencies.selectExpr("id AS frequency", f"{window_days - 1} AS max_age")
+    if isinstance(params, ParamsBy):
+        table = table.withColumn(params.column, F.explode(F.lit(list(params.choices))))
+    table = _with_params(table, params).selectExpr(
+        *_lookup_keys(params),
+        *(f"{recurrence.by_age} AS _{name}" for name, recurrence in recurrences.items()),
+        *(f"transform(sequence(int(frequency), max_age), age -> {term}) AS _{name}" for name, term in terms.items()),
+    )
+    rows = summary.join(F.broadcast(table), _lookup_keys(params), "left")
+    return _pick_states(rows, [*recurrences, *terms], last="int(recency - frequency)", now="int(n - frequency)")
 
 
-def _all_ages(spark: SparkSession, params: ModelParams | ParamsBy, window_days: int) -> DataFrame:
-    """One row per model and frequency, with every age that a client of that frequency can have."""
-    rows = spark.range(0, window_days, 1, _TABLE_TASKS).selectExpr(
-        "id AS frequency", f"sequence(int(id), {window_days - 1}) AS ages", f"{window_days - 1} AS max_age"
+def _compute_states(
+    summary: DataFrame, params: Params, window_days: int, recurrences: dict[str, Recurrence], terms: dict[str, str]
+) -> DataFrame:
+    """``_look_up_states`` without a table: each row does the sums for its own two ages."""
+    terms = {name: recurrence.at_age for name, recurrence in recurrences.items()} | terms
+    ages = f"if(frequency <= recency AND n < {window_days}, array(recency, n), NULL) AS ages"
+    packed = summary.selectExpr(*_lookup_keys(params), ages, "n AS max_age", "struct(*) AS row")
+    rows = _with_params(packed, params).selectExpr(
+        "row.*", *(f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items())
     )
-    if isinstance(params, ParamsBy):
-        rows = rows.withColumn(params.column, F.explode(F.lit(list(params.choices))))
-    return _with_params(rows, params)
+    return _pick_states(rows, list(terms), last="0", now="1")
+
+
+def _pick_states(rows: DataFrame, names: Sequence[str], **positions: str) -> DataFrame:
+    picked = (f"get(_{name}, {position}) AS _{when}_{name}" for name in names for when, position in positions.items())
+    return rows.selectExpr("*", *picked)
+
+
+def _lookup_keys(params: Params) -> list[str]:
+    return ["frequency", params.column] if isinstance(params, ParamsBy) else ["frequency"]
 
 
-def _with_params(rows: DataFrame, params: ModelParams | ParamsBy) -> DataFrame:
+def _with_params(rows: DataFrame, params: Params) -> DataFrame:
     if isinstance(params, ModelParams):
         return rows.selectExpr("*", *model.param_terms(params))
     models = (F.expr(f"struct({', '.join(model.param_terms(choice))})") for choice in params.choices.values())
