@@ -168,10 +168,10 @@ def _merge_late(args: Namespace) -> Work:
     return work
 
 
-@command("rescore-late", options.RUN_DATE, options.SOURCE, options.DELIVERIES, options.SCORE)
+@command("rescore-late", options.RUN_DATE, options.TABLE, options.POPULATION, options.DELIVERIES, options.SCORE)
 def _rescore_late(args: Namespace) -> Work:
-    """Correct a published run date for the clients whose history late deliveries have changed."""
-    sources, chosen = (options.source(args), DeliverySource(args.deliveries)), options.for_scores(args)
+    """Correct a run date that was scored from the lake for the clients that late deliveries have changed."""
+    sources, chosen = (options.table(args), DeliverySource(args.deliveries)), options.for_scores(args)
     return lambda spark: rescore_late_clients(spark, args.run_date, *sources, *_stores(spark, args), chosen)
 
 

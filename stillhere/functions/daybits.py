@@ -55,6 +55,11 @@ class DayBits:
         """This set on rows that meet ``condition``, the empty set on the others."""
         return DayBits(self.days, tuple(f"if({condition}, {word}, 0L)" for word in self.words))
 
+    def without(self, other: DayBits) -> DayBits:
+        """The members that ``other``, a set over the same days, lacks."""
+        pairs = zip(self.words, other.words, strict=True)
+        return DayBits(self.days, tuple(f"({word} & ~{removed})" for word, removed in pairs))
+
     def within(self, days: DayRange) -> DayBits:
         """The members that lie in ``days``, laid out for that range."""
         return DayBits(days, tuple(map(self.word_for, days.split(WORD_DAYS))))

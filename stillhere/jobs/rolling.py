@@ -16,7 +16,7 @@ from stillhere.operators.reports import aggregate
 from stillhere.periods import MODEL_DAYS, as_date, scoring_window
 from stillhere.schemas import CLIENT
 from stillhere.sources import files
-from stillhere.sources.activity import ActivitySource
+from stillhere.sources.activity import ActivitySource, with_text_samples
 from stillhere.sources.population import ALL_SAMPLES, Population
 from stillhere.sources.stores import DatedStore
 from stillhere.sources.tables import SnapshotTable
@@ -74,7 +74,10 @@ class RollingHistory:
 
 
 class CurrentProfiles:
-    """One row per client ever scored: its first and last run date, and the ``scores`` of the last."""
+    """One row per client ever scored: its first and last run date, and the ``scores`` of the last.
+
+    Sample ids are kept as text, so that runs from the lake and from the warehouse update the same clients.
+    """
 
     def __init__(self, spark: SparkSession, path: str, scores: Sequence[str] = ("prob_active", "prob_mau")) -> None:
         self._table = SnapshotTable(spark, path)
@@ -87,7 +90,7 @@ class CurrentProfiles:
         """Upsert a run. An older run never replaces newer scores; a rerun of a client's last date does."""
         day = literal(as_date(run_date))
         run = profiles.selectExpr(*CLIENT, f"{day} AS first_scored", f"{day} AS last_scored", *self._scores)
-        self._table.update(run, self._merge)
+        self._table.update(with_text_samples(run), self._merge)
 
     def _merge(self, stored: DataFrame, run: DataFrame) -> DataFrame:
         both = stored.withColumn("is_new", F.lit(0)).unionByName(run.withColumn("is_new", F.lit(1)))

@@ -72,7 +72,7 @@ class PatternTable:
         self.n_users, self.n_patterns = sizes.first()
 
     def fit(self, spec: FitSpec = FitSpec()) -> Fit:
-        """The best parameters for these clients, usually after five to eight passes."""
+        """The best parameters for these clients, usually after about five passes."""
         log.info("found %d clients in %d patterns", self.n_users, self.n_patterns)
         if self.n_users <= spec.min_users:
             raise TooFewClients(f"a fit needs more than {spec.min_users:,} clients, found {self.n_users:,}")

@@ -11,9 +11,9 @@ from stillhere.functions.daybits import WORD_DAYS, DayBits
 from stillhere.functions.days import calendar, parse_bucket
 from stillhere.functions.keys import fingerprint
 from stillhere.functions.terms import literal, quoted
-from stillhere.operators.history import unpack_days
+from stillhere.operators.history import patterns_per_window, unpack_days
 from stillhere.operators.reports import aggregate, with_blank_rows
-from stillhere.periods import DayRange
+from stillhere.periods import MODEL_DAYS, DayRange, scoring_window
 from stillhere.schemas import CLIENT, DAY, DIMENSIONS
 
 # Sketches of frequent ids are merged in two steps, so that no task receives one from every input split.
@@ -85,19 +85,8 @@ def dimension_stability(activity: DataFrame, dims: Sequence[str] = DIMENSIONS) -
 
 
 def reconcile_sources(lake: DataFrame, warehouse: DataFrame, days: DayRange) -> DataFrame:
-    """Per day, the clients active in both sources, in the lake only and in the warehouse only.
-
-    One aggregate over both sources gives each client two sets of days, so there is no join of activity rows.
-    """
-    in_lake, in_warehouse = DayBits.named(days, "lake"), DayBits.named(days, "warehouse")
-    tagged = [
-        rows.selectExpr("client_id", "string(sample_id) AS sample_id", DAY, f"{is_lake} AS is_lake")
-        for rows, is_lake in ((lake, "true"), (warehouse, "false"))
-    ]
-    clients = DataFrame.union(*tagged).groupBy(*CLIENT).agg(
-        *in_lake.union_of(DayBits.of_row(days).only_if("is_lake")),
-        *in_warehouse.union_of(DayBits.of_row(days).only_if("NOT is_lake")),
-    )
+    """Per day, the clients active in both sources, in the lake only and in the warehouse only."""
+    clients, in_lake, in_warehouse = _days_in_each(lake, warehouse, days)
     blocks = ", ".join(
         f"struct({literal(block.first)} AS block, {one} AS lake, {other} AS warehouse, {one} | {other} AS word)"
         for block, one, other in zip(days.split(WORD_DAYS), in_lake.words, in_warehouse.words)
@@ -111,6 +100,31 @@ def reconcile_sources(lake: DataFrame, warehouse: DataFrame, days: DayRange) ->
     )
 
 
+def stale_run_dates(known: DataFrame, late: DataFrame, run_dates: DayRange, model_days: int = MODEL_DAYS) -> DataFrame:
+    """Per run date, the clients whose window gains a day through ``late`` rows, and the days that they gain."""
+    windows = {run_date: scoring_window(run_date, model_days) for run_date in run_dates}
+    clients, in_known, in_late = _days_in_each(known, late, DayRange.covering(windows.values()))
+    gained = in_late.without(in_known)
+    gains = patterns_per_window(clients.where(gained.any()), gained, "run_date", windows)
+    return aggregate(
+        with_blank_rows(gains, "run_date", windows),
+        ["run_date"],
+        n_clients_changed="count(frequency)",
+        n_days_gained="coalesce(sum(frequency + 1), 0L)",
+    )
+
+
+def _days_in_each(one: DataFrame, other: DataFrame, days: DayRange) -> tuple[DataFrame, DayBits, DayBits]:
+    """Each client with its days in either of two sources. One aggregate over both spares joining activity rows."""
+    tagged = [
+        rows.selectExpr("client_id", "string(sample_id) AS sample_id", DAY, f"{source} AS source")
+        for source, rows in enumerate((one, other))
+    ]
+    in_one, in_other, day = DayBits.named(days, "one"), DayBits.named(days, "other"), DayBits.of_row(days)
+    sets = [*in_one.union_of(day.only_if("source = 0")), *in_other.union_of(day.only_if("source = 1"))]
+    return DataFrame.union(*tagged).groupBy(*CLIENT).agg(*sets), in_one, in_other
+
+
 def delivery_lateness(deliveries: DataFrame) -> DataFrame:
     """Per ``received_day`` of distinct deliveries: how many, how late, and how many days they are for."""
     lag = f"datediff(received_day, {DAY})"

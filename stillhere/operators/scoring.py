@@ -108,9 +108,7 @@ def survival_outlook(
     return scored.selectExpr(*map(quoted, keys), f"inline(array({', '.join(rows)}))")
 
 
-def posterior(
-    summary: DataFrame, params: Params, window_days: int = MODEL_DAYS, /, **forecasts: str
-) -> DataFrame:
+def posterior(summary: DataFrame, params: Params, window_days: int = MODEL_DAYS, /, **forecasts: str) -> DataFrame:
     """Append ``log_likelihood``, ``prob_active``, ``prob_daily_usage``, ``prob_daily_leave`` and ``forecasts``.
 
     A forecast is a term from ``functions.model``, which assumes that the client is still there; it is weighted

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stillhere.operators import quality
-from stillhere.plans.dataset import ALL_DAYS, WINDOW, Dataset
+from stillhere.periods import DayRange
+from stillhere.plans.dataset import ALL_DAYS, SCORE_DATE, WINDOW, Dataset
 from stillhere.schemas import DIMENSIONS
 
 
@@ -30,6 +31,13 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_sources(data.activity(WINDOW), data.activity(WINDOW, source="warehouse"), WINDOW)
 
 
+def stale_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients late deliveries have changed on each of the last 14 run dates: which to score again."""
+    data, run_dates = Dataset(spark, data_dir), DayRange.ending(SCORE_DATE, 14)
+    days = WINDOW.widened(before=len(run_dates) - 1)
+    return quality.stale_run_dates(data.activity(days), data.deliveries.read(spark, days), run_dates)
+
+
 def approx_shared_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client ids with a thousandth of all rows or more, the mark of cloned installations."""
     return quality.heavy_ids(Dataset(spark, data_dir).lake.raw(spark), min_share=0.001)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the checks of the activity tables."""
 
-from stillhere.plans.common_sql import BOTH_SOURCES, DIMS, LAKE, PLAIN_BUCKET, days
+from stillhere.plans.common_sql import BOTH_SOURCES, DIMS, LAKE, LATE, PLAIN_BUCKET, days
 
 _IN_WINDOW = "day BETWEEN DATE '2024-03-03' AND DATE '2024-06-30'"
 
@@ -39,5 +39,12 @@ FROM (
     GROUP BY day, client_id, sample_id)
 GROUP BY 1"""
 
+STALE_RUN_DATES = f"""
+WITH gained AS (SELECT client_id, sample_id, day FROM {LATE} EXCEPT SELECT client_id, sample_id, day FROM {LAKE})
+SELECT submission_date AS run_date,
+    count(DISTINCT (client_id, sample_id)) FILTER (day IS NOT NULL) AS n_clients_changed, count(day) AS n_days_gained
+FROM {days("2024-06-17", "2024-06-30")} LEFT JOIN gained ON day BETWEEN submission_date - 119 AND submission_date
+GROUP BY 1"""
+
 # The exact counts that the frequent-items sketch approximates.
 ROWS_PER_CLIENT_ID = "SELECT client_id, count(*) AS n_rows FROM clients_daily WHERE client_id IS NOT NULL GROUP BY 1"

@@ -73,8 +73,9 @@ def test_only_the_day_folders_of_the_window_are_opened(spark, tmp_path, file_for
     flat = lake_of(tmp_path, [lake_row("a", day, "042") for day in days])
     folder = tmp_path / "by_day"
     flat.raw(spark).write.partitionBy("submission_date_s3").save(str(folder), file_format)
+    # The damage is made up for the test: opening this day's files would fail the read.
     for path in folder.glob("*=20240701/part-*"):
-        path.write_bytes(b"made-up damage that would fail any read")
+        path.write_bytes(b"damaged")
 
     activity = LakeSource(str(folder), file_format).read(spark, JUNE, dims=["os"])
     assert_same_rows(activity, [("a", "042", june(1), "Linux"), ("a", "042", june(30), "Linux")])

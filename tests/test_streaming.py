@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_table,
     folder_names,
     june,
+    lake_of,
     lake_row,
     run_sql,
     stopping,
@@ -73,6 +74,13 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
     assert_same_rows(job.catch_up(), [("a", "1", june(1), june(57), 3, False)])
 
 
+def test_a_stream_does_not_resume_on_the_state_of_other_days(spark, tmp_path):
+    job = SummaryStream(spark, lake_of(tmp_path, [lake_row("a", june(1))]), str(tmp_path / "job"), days=WINDOW)
+    job.catch_up()
+    with pytest.raises(ValueError, match="folder of its own"):
+        replace(job, days=WINDOW.widened(before=-1, after=1)).catch_up()
+
+
 @pytest.mark.parametrize("prob_mau", [0.05, 0.1])
 def test_alerts_keep_the_first_scores_and_the_earliest_return(spark, tmp_path, prob_mau):
     lake, days = LakeSource(str(tmp_path / "inbox")), WINDOW.following(28)

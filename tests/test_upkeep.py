@@ -137,6 +137,13 @@ def test_current_profiles_do_not_depend_on_the_order_of_runs(spark, tmp_path, or
     )
 
 
+def test_current_profiles_match_clients_across_sources(spark, tmp_path):
+    current = CurrentProfiles(spark, str(tmp_path), ["prob_mau"])
+    for day, bucket in ((1, "42L"), (2, "'42'"), (3, "'n/a'")):
+        current.apply(june(day), spark.sql(f"SELECT 'a' AS client_id, {bucket} AS sample_id, 0.5D AS prob_mau"))
+    assert_same_rows(current.read(), [("a", "42", june(1), june(2), 0.5), ("a", "n/a", june(3), june(3), 0.5)])
+
+
 def test_a_snapshot_table_hides_unfinished_versions_and_prunes_only_its_own(spark, tmp_path):
     def rows(value: date):
         return small_frame(spark, [(None, value), (str(value), value)], "key string, value date")
