@@ -36,12 +36,16 @@ def folder_values(spark: SparkSession, folder: str, column: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It gets its name only once it is whole, so a stop cannot leave half of it."""
     system, target = _resolve(spark, path)
-    stream = system.create(target, True)
+    draft = target.suffix(".draft")
+    stream = system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(draft, target):
+        raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

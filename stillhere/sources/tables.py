@@ -57,7 +57,9 @@ class PartitionedTable:
         if self.exists():
             stored = KeySet(rows, keys).narrow(self.read_partitions_of(rows))
             rows = rows.alias("new").join(stored.alias("old"), same_key("old", "new", keys), "anti")
-        self.clustered(rows).write.parquet(self.path, mode="append", partitionBy=self.partition)
+        # A commit publishes all finished tasks of its attempt number, even those that a killed run left behind.
+        writer = self.clustered(rows).write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer.parquet(self.path, mode="append", partitionBy=self.partition)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace or add one row per key, rewriting only the folders that ``changes`` belong in.

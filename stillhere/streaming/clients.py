@@ -46,10 +46,9 @@ class ClientStream(StreamJob):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """The saved state only has a meaning for the days that it was begun with, so others are rejected."""
         record = self.path("_DAYS")
-        begun_with = files.read_text(self.spark, record) if files.exists(self.spark, record) else ""
-        if not begun_with:
+        if not files.exists(self.spark, record):
             files.write_text(self.spark, record, str(self.days))
-        elif begun_with != str(self.days):
+        elif (begun_with := files.read_text(self.spark, record)) != str(self.days):
             raise ValueError(f"{self.folder} holds the state of {begun_with}; {self.days} needs a folder of its own")
         return super().start(interval)
 

@@ -18,7 +18,18 @@ from stillhere.schemas import DIMENSIONS
 from stillhere.session import small_frame
 from stillhere.sources.stores import ProfileStore
 from stillhere.sources.tables import PartitionedTable, SnapshotTable
-from tests.support import Stop, assert_same_rows, data_files, folder_names, june, lake_of, lake_row, sql_rows, stopping
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    data_files,
+    folder_names,
+    june,
+    lake_of,
+    lake_row,
+    sql_rows,
+    stopping,
+    write_rows,
+)
 
 
 def test_a_load_replaces_its_own_days_and_sets_bad_rows_aside(spark, tmp_path):
@@ -144,6 +155,14 @@ def test_current_profiles_match_clients_across_sources(spark, tmp_path):
     assert_same_rows(current.read(), [("a", "42", june(1), june(2), 0.5), ("a", "n/a", june(3), june(3), 0.5)])
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, tmp_path):
+    left_behind = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000" / "part=1" / "part-00000.parquet"
+    write_rows(left_behind, [{"key": "a"}], None)
+    table = PartitionedTable(spark, str(tmp_path), "key string, part int", "part")
+    table.append_missing(small_frame(spark, [("a", 1), ("b", 2)], table.schema), ["key"])
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_a_snapshot_table_hides_unfinished_versions_and_prunes_only_its_own(spark, tmp_path):
     def rows(value: date):
         return small_frame(spark, [(None, value), (str(value), value)], "key string, value date")
