@@ -18,7 +18,7 @@ from stillhere.operators.reports import aggregate
 from stillhere.operators.scoring import posterior
 from stillhere.periods import scoring_window
 from stillhere.schemas import CLIENT, DAY, DIMENSIONS, SUMMARY
-from stillhere.session import durable
+from stillhere.session import durable_table
 from stillhere.sources.activity import ActivitySource
 from stillhere.sources.keyset import KeySet
 from stillhere.sources.stores import ParamStore, ProfileStore
@@ -59,7 +59,8 @@ class ClientDayTable:
         latest = self._one_per_key(deliveries, "max").alias("new")
         delivered = self._table.read_partitions_of(deliveries).where("delivery_id IS NOT NULL").alias("old")
         is_stale = F.expr("(old.received_at, old.delivery_id) >= (new.received_at, new.delivery_id)")
-        self._table.upsert(durable(latest.join(delivered, same_key("old", "new", _KEY) & is_stale, "anti")), _KEY)
+        newer = latest.join(delivered, same_key("old", "new", _KEY) & is_stale, "anti")
+        self._table.upsert(durable_table(newer, "deliveries"), _KEY)
 
     def _one_per_key(self, rows: DataFrame, pick: str) -> DataFrame:
         chosen = aggregate(rows, _KEY, chosen=f"{pick}(struct({', '.join([*DELIVERY_ORDER, *self._dims])}))")
@@ -83,7 +84,7 @@ def rescore_late_clients(
     window = scoring_window(run_date, options.model_days)
     in_force = params.in_force(run_date).params
     late = deliveries.read(spark, window, options.population, options.dims)
-    late_clients = KeySet(durable(late.select(*CLIENT).distinct()), CLIENT)
+    late_clients = KeySet(durable_table(late.select(*CLIENT).distinct(), "late-clients"), CLIENT)
     known = late_clients.narrow(source.read(spark, window, options.population, options.dims))
 
     # With `is_late` as the leading dimension, a delivery for a known first day does not change the profile.
@@ -91,7 +92,7 @@ def rescore_late_clients(
     history = History.of(activity, window, ("is_late", *options.dims))
     after, before = history.bits, DayBits.named(window, "known")
     clients = history.clients(window, *before.union_of(after.only_if("NOT is_late")))
-    changed = durable(clients.where(after.count() > before.count()))
+    changed = durable_table(clients.where(after.count() > before.count()), "changed-clients")
 
     summary = with_pattern(changed, after)
     corrected = summary.selectExpr(*CLIENT, *SUMMARY, *map(quoted, options.dims))

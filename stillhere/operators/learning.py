@@ -20,7 +20,7 @@ from stillhere.operators.evaluation import Trial
 from stillhere.operators.history import History, with_pattern
 from stillhere.operators.reports import aggregate
 from stillhere.periods import MONTH_DAYS, DayRange, add_days
-from stillhere.session import durable
+from stillhere.session import durable, durable_table
 
 _RECENT_SPANS = (3, 7, 14, 28, 56)
 _FEATURE_SLOTS = 4096
@@ -94,7 +94,7 @@ def usage_segments(
 
     Scores depend on the pattern alone, so k-means runs on the distinct points, weighted by their clients.
     """
-    scored = durable(scored)
+    scored = durable_table(scored, "scored-clients")
     points = aggregate(scored, axes, weight="double(count(*))")
     points = durable(points.withColumn("features", array_to_vector(F.array(*axes))))
     n_points = points.count()

@@ -21,18 +21,17 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names directly inside ``folder`` that start with ``prefix``; none if it is not a folder."""
     system, target = _resolve(spark, folder)
-    if not system.exists(target):
+    if not system.isDirectory(target):
         return []
-    return [status.getPath().getName() for status in system.listStatus(target)]
+    return [status.getPath().getName() for status in system.globStatus(target.suffix(f"/{prefix}*"))]
 
 
 def folder_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``<column>=<value>`` folders directly inside ``folder``."""
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in list_names(spark, folder) if name.startswith(prefix)]
+    return [name.removeprefix(f"{column}=") for name in list_names(spark, folder, f"{column}=")]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

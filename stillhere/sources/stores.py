@@ -20,7 +20,7 @@ from stillhere.functions.terms import literal
 from stillhere.params import PARAM_COLUMNS, ModelParams
 from stillhere.periods import as_date
 from stillhere.schemas import CLIENT, N_BUCKETS, RUN_DATE
-from stillhere.session import durable, shuffle_partitions, small_frame
+from stillhere.session import durable_table, shuffle_partitions, small_frame
 from stillhere.sources import files
 from stillhere.sources.activity import with_text_samples
 from stillhere.sources.tables import PartitionedTable
@@ -133,7 +133,7 @@ class ProfileStore(DatedStore):
         """Replace or add the given clients of a published date. Only their sample folders are rewritten."""
         table = self._table(run_date)
         changes = self._to_stored(profiles).to(StructType.fromDDL(table.schema))
-        table.upsert(durable(changes), (*CLIENT, self._ODD))
+        table.upsert(durable_table(changes, "changed-profiles"), (*CLIENT, self._ODD))
 
     def read(self, run_date: date | str) -> DataFrame:
         """The profiles of one date, as they were published."""

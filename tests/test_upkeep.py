@@ -113,9 +113,10 @@ def test_too_many_late_clients_to_broadcast_give_the_same_corrections(spark, awk
     store = ProfileStore(spark, str(tmp_path))
     run_score(spark, june(30), awkward.lake, awkward.param_store, store)
     arguments = (spark, june(30), awkward.lake, awkward.deliveries, awkward.param_store, store)
-    expected = rescore_late_clients(*arguments).collect()
+    expected, corrected = rescore_late_clients(*arguments).collect(), store.read(june(30)).collect()
     monkeypatch.setattr("stillhere.sources.keyset.MAX_BROADCAST_BYTES", 0)
     assert_same_rows(rescore_late_clients(*arguments), expected)
+    assert_same_rows(store.read(june(30)), corrected)
 
 
 def test_rolling_forward_needs_only_the_stored_state_and_the_new_days(spark, tmp_path):
