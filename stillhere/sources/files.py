@@ -76,7 +76,11 @@ class OwnFolders:
         return folder
 
     def remove_all_but(self, *kept: str) -> None:
-        for folder in self._created - set(kept):
+        self.remove(*(self._created - set(kept)))
+
+    def remove(self, *folders: str) -> None:
+        """Remove those of ``folders`` that this run has created."""
+        for folder in self._created & set(folders):
             system, target = _resolve(self._spark, folder)
             system.delete(target, True)
             self._created.remove(folder)
