@@ -15,3 +15,11 @@ class MissingParameters(Refused):
 
 class NoConvergence(Refused):
     """The search for the best parameters did not settle."""
+
+
+class UnusableExtract(Refused):
+    """The staged extract is missing, has expired, or holds other rows or columns than those asked for."""
+
+
+class OtherSettings(Refused, ValueError):
+    """The stored state was built with other settings, and has no meaning under these."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -42,10 +41,9 @@ class TableSource(ABC):
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    # What a layout declares: its columns, the type of its sample ids, the column that holds a row's day, how
-    # that day is written in a folder's name, and the term for it as a date.
+    # What a layout declares: its columns, the column that holds a row's day, how that day is written in a
+    # folder's name, and the term for it as a date.
     schema: ClassVar[str]
-    bucket_type: ClassVar[type]
     day_column: ClassVar[str]
     day_format: ClassVar[str]
     day: ClassVar[str]
@@ -58,7 +56,7 @@ class TableSource(ABC):
         dims: Sequence[str] = (),
     ) -> DataFrame:
         """The population's rows on ``days``, or on every real day if that is ``None``."""
-        return self.extract(self.raw(spark, dims, days), days, population, dims)
+        return self.extract(self.raw(spark, [*dims, *population.where], days), days, population, dims)
 
     def raw(self, spark: SparkSession, dims: Sequence[str] = (), days: DayRange | None = None) -> DataFrame:
         """The table as stored. Files get the declared schema, with any further dimension read as text.
@@ -81,6 +79,12 @@ class TableSource(ABC):
             return reader.table(self.location)
         return reader.load(files.watchable(spark, self.location), self.format, self._schema_with(dims))
 
+    def read_stream(
+        self, spark: SparkSession, days: DayRange | None, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
+    ) -> DataFrame:
+        """``read`` as a stream."""
+        return self.extract(self.raw_stream(spark, [*dims, *population.where]), days, population, dims)
+
     def extract(
         self, rows: DataFrame, days: DayRange | None, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
     ) -> DataFrame:
@@ -89,15 +93,8 @@ class TableSource(ABC):
         return wanted.selectExpr(*CLIENT, f"{self.day} AS {DAY}", *map(quoted, dims))
 
     def restrict(self, rows: DataFrame, population: Population) -> DataFrame:
-        """The population's raw rows. The filters compare stored columns, so they reach the scan."""
-        allowed = {
-            "app_name": [] if population.app_name is None else [population.app_name],
-            "channel": [] if population.channel is None else [population.channel],
-            "country": population.countries,
-            "sample_id": [self.bucket_type(bucket) for bucket in population.sample_ids],
-        }
-        tests = [rows[column].isin(*values) for column, values in allowed.items() if values]
-        return rows.where(reduce(operator.and_, tests)) if tests else rows
+        """The population's raw rows."""
+        return rows.where(population.admits(rows))
 
     def _day_folders(self, spark: SparkSession, days: DayRange) -> list[str]:
         def may_hold_days(name: str) -> bool:
@@ -111,7 +108,8 @@ class TableSource(ABC):
 
     def _schema_with(self, dims: Sequence[str]) -> str:
         declared = {column.split()[0] for column in self.schema.split(",")}
-        return ", ".join([self.schema, *(f"{quoted(name)} string" for name in dims if name not in declared)])
+        further = (name for name in dict.fromkeys(dims) if name not in declared)
+        return ", ".join([self.schema, *(f"{quoted(name)} string" for name in further)])
 
     @abstractmethod
     def _on_days(self, days: DayRange | None) -> str:
@@ -122,7 +120,6 @@ class LakeSource(TableSource):
     """The all-text layout, with the day as yyyyMMdd. Rows without a real day are never activity."""
 
     schema = LAKE_SCHEMA
-    bucket_type = str
     day_column = LAKE_DAY
     day_format = "%Y%m%d"
     day = compact_day(LAKE_DAY)
@@ -135,7 +132,6 @@ class WarehouseSource(TableSource):
     """The typed layout, with a numeric sample id and the day as a date."""
 
     schema = WAREHOUSE_SCHEMA
-    bucket_type = int
     day_column = DAY
     day_format = "%Y-%m-%d"
     day = DAY

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import json
+import operator
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 from numbers import Integral
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from stillhere.functions.terms import quoted
 from stillhere.schemas import N_BUCKETS
 
 SampleIds = int | str | Iterable[int | str] | None
+Values = int | str | Iterable[object] | None
 
 
 def sample_buckets(sample_ids: SampleIds) -> tuple[int, ...]:
@@ -29,17 +38,66 @@ def sample_buckets(sample_ids: SampleIds) -> tuple[int, ...]:
 
 @dataclass(frozen=True)
 class Population:
-    """Restrictions on activity rows. Text compares exactly; ``None`` or an empty list lifts a restriction."""
+    """Restrictions on activity rows. Text compares exactly; ``None`` or an empty list lifts a restriction.
+
+    ``where`` maps any columns of the source to the values that they may hold, among which ``None`` stands for null.
+    For a column that it names, it takes the place of the other settings.
+    """
 
     app_name: str | None = "Desktop"
     channel: str | None = "release"
     sample_ids: SampleIds = ()
     countries: str | Iterable[str] | None = ()
+    where: Mapping[str, Values] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
-        countries = [self.countries] if isinstance(self.countries, str) else self.countries or ()
-        object.__setattr__(self, "countries", tuple(countries))
+        object.__setattr__(self, "countries", _distinct(self.countries))
         object.__setattr__(self, "sample_ids", sample_buckets(self.sample_ids))
+        object.__setattr__(self, "where", {column: _distinct(values) for column, values in self.where.items()})
+
+    @classmethod
+    def of(cls, where: Mapping[str, Values]) -> Population:
+        """The rows that ``where`` admits, of whichever application and channel."""
+        return cls(app_name=None, channel=None, where=where)
+
+    @classmethod
+    def covering(cls, populations: Iterable[Population]) -> Population:
+        """A population that holds all of ``populations``: it restricts the columns that each of them restricts."""
+        each = [population.allowed for population in populations]
+        columns = set.intersection(*map(set, each))
+        return cls.of({column: [value for allowed in each for value in allowed[column]] for column in columns})
+
+    @property
+    def allowed(self) -> dict[str, tuple]:
+        """The values that each restricted column may hold."""
+        named = {
+            "app_name": _distinct(self.app_name),
+            "channel": _distinct(self.channel),
+            "country": self.countries,
+            "sample_id": self.sample_ids,
+        }
+        return {column: values for column, values in {**named, **self.where}.items() if values}
+
+    def admits(self, rows: DataFrame) -> Column:
+        """The condition for being in the population. It compares stored columns as they are, so it reaches the scan."""
+        tests = []
+        for name, values in self.allowed.items():
+            column, is_text = rows[quoted(name)], isinstance(rows.schema[name].dataType, StringType)
+            listed = column.isin([str(value) if is_text else value for value in values if value is not None])
+            tests.append(listed | column.isNull() if None in values else listed)
+        return reduce(operator.and_, tests, F.lit(True))
+
+    def __str__(self) -> str:
+        """JSON that is the same for populations that restrict alike, for stored state to record."""
+        return json.dumps(self.allowed, sort_keys=True, default=str)
+
+
+def _distinct(values: Values) -> tuple:
+    if values is None:
+        return ()
+    if isinstance(values, str) or not isinstance(values, Iterable):
+        return (values,)
+    return tuple(sorted(set(values), key=repr))
 
 
 ALL_SAMPLES = Population()

@@ -26,13 +26,14 @@ def open_source(
     staging_dir: str | None = None,
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    reuse_staged: bool = False,
 ) -> ActivitySource:
     """``open_table`` for a batch job, which reads the warehouse through a staged extract."""
     table = open_table(name, location, format, options)
     if name == "lake":
         return table
     _require(name, staging_dir=staging_dir)
-    return StagedSource(table, staging_dir)
+    return StagedSource(table, staging_dir, reuse=reuse_staged)
 
 
 def _require(source: str, **options: str | None) -> None:

@@ -1,14 +1,16 @@
-"""Short-lived copies of a warehouse extract, so that a job and its retries query the warehouse only once."""
+"""Short-lived copies of a warehouse extract, so that a job and its retries need to query the warehouse only once."""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillhere.errors import UnusableExtract
 from stillhere.functions.days import compact
 from stillhere.periods import DayRange, add_days
 from stillhere.sources import files
@@ -17,32 +19,63 @@ from stillhere.sources.population import ALL_SAMPLES, Population
 
 log = logging.getLogger(__name__)
 
-_EXPIRY_FILE = "_EXPIRES_AT"
+_RECORD_FILE = "_EXTRACT"
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 @dataclass(frozen=True)
 class StagedSource:
     """Reads ``source`` through a table in ``staging_dir`` that is named after its date range.
 
-    Staging a range again replaces the table, so jobs that run at the same time need a ``staging_dir`` each.
+    With ``reuse``, a table that ``read_staged`` accepts spares reading ``source``. Otherwise the range is staged
+    again, which replaces the table, so jobs that run at the same time need a ``staging_dir`` each.
     """
 
     source: ActivitySource
     staging_dir: str
     lifetime: timedelta = timedelta(hours=4)
+    reuse: bool = False
+    clock: Callable[[], datetime] = field(default=_now, repr=False)
 
     def read(
         self, spark: SparkSession, days: DayRange, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
     ) -> DataFrame:
-        """Stage the extract, record when it expires, and return the staged rows."""
-        extract = self.source.read(spark, days, population, dims)
-        table = self.table(days)
+        if self.reuse:
+            try:
+                return self.read_staged(spark, days, population, dims)
+            except UnusableExtract as refusal:
+                log.info("staging afresh: %s", refusal)
+        return self.stage(spark, days, population, dims)
+
+    def stage(
+        self, spark: SparkSession, days: DayRange, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
+    ) -> DataFrame:
+        """Stage the extract, record what it holds and when it expires, and return the staged rows."""
+        extract, table = self.source.read(spark, days, population, dims), self.table(days)
         extract.write.parquet(table, mode="overwrite")
-        expiry = datetime.now(timezone.utc) + self.lifetime
-        files.write_text(spark, files.child(table, _EXPIRY_FILE), expiry.isoformat())
+        expiry = self.clock() + self.lifetime
+        record = {**_contents(population, dims), "schema": extract.schema.toDDL(), "expires_at": expiry.isoformat()}
+        files.write_text(spark, files.child(table, _RECORD_FILE), json.dumps(record))
         log.info("staged %s at %s until %s", days, table, expiry)
         return spark.read.schema(extract.schema).parquet(table)
 
+    def read_staged(
+        self, spark: SparkSession, days: DayRange, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows staged earlier. An extract that is missing, has expired or holds something else is refused."""
+        table = self.table(days)
+        if not (record := _record(spark, table)):
+            raise UnusableExtract(f"{table} holds no finished extract")
+        if self.clock() >= datetime.fromisoformat(record["expires_at"]):
+            raise UnusableExtract(f"{table} expired at {record['expires_at']}")
+        for name, wanted in _contents(population, dims).items():
+            if record[name] != wanted:
+                raise UnusableExtract(f"{table} was staged with the {name} {record[name]}, not {wanted}")
+        return spark.read.schema(record["schema"]).parquet(table)
+
     def table(self, days: DayRange) -> str:
         """Where ``days`` are staged. The name holds the first day and the day after the last."""
         return files.child(self.staging_dir, f"activity_{compact(days.first)}_{compact(add_days(days.last, 1))}")
@@ -50,9 +83,14 @@ class StagedSource:
     def expiries(self, spark: SparkSession) -> dict[str, datetime]:
         """When each staged table may be dropped. Dropping is left to whoever owns the staging folder."""
         tables = (files.child(self.staging_dir, name) for name in files.list_names(spark, self.staging_dir))
-        records = {table: files.child(table, _EXPIRY_FILE) for table in tables}
-        return {
-            table: datetime.fromisoformat(files.read_text(spark, record))
-            for table, record in records.items()
-            if files.exists(spark, record)
-        }
+        records = {table: _record(spark, table) for table in tables}
+        return {table: datetime.fromisoformat(record["expires_at"]) for table, record in records.items() if record}
+
+
+def _contents(population: Population, dims: Sequence[str]) -> dict[str, object]:
+    return {"population": str(population), "dimensions": list(dims)}
+
+
+def _record(spark: SparkSession, table: str) -> dict | None:
+    path = files.child(table, _RECORD_FILE)
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else None

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from stillhere.errors import UnusableExtract
 from stillhere.periods import DayRange
 from stillhere.sources.activity import CutoverSource, LakeSource, WarehouseSource
 from stillhere.sources.population import Population, sample_buckets
 from stillhere.sources.registry import open_source
+from stillhere.sources.staging import StagedSource
 from tests.awkward import ODD_BUCKETS, ODD_DAYS
-from tests.support import WAREHOUSE, assert_same_rows, june, lake_of, lake_row, warehouse_row, write_rows
+from tests.support import WAREHOUSE, assert_same_rows, june, lake_of, lake_row, physical_plan, warehouse_row, write_rows
 
 JUNE = DayRange(june(1), june(30))
 
@@ -67,6 +69,16 @@ def test_a_population_compares_text_exactly(spark, tmp_path):
     assert lake.read(spark, JUNE, Population(app_name=None, channel=None)).count() == len(rows)
 
 
+def test_a_population_can_restrict_any_column_and_admit_null(spark, tmp_path):
+    rows = [lake_row(repr(name), june(1), os=name, theme="dark") for name in ("Linux", "linux", "", None)]
+    rows += [lake_row("light", june(1), theme="light"), lake_row("mobile", june(1), app_name="Mobile", theme="dark")]
+    lake = LakeSource(write_rows(tmp_path / "lake.parquet", rows, None))
+    chosen = lake.read(spark, JUNE, Population(where={"os": ["Linux", None], "theme": "dark"}))
+    assert_same_rows(chosen.select("client_id"), [("'Linux'",), ("None",)])
+    assert "Or(EqualTo(os,Linux),IsNull(os))" in physical_plan(chosen)
+    assert lake.read(spark, JUNE, Population(where={"app_name": "Mobile"})).first().client_id == "mobile"
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_only_the_day_folders_of_the_window_are_opened(spark, tmp_path, file_format):
     days = (june(0), june(1), june(30), june(31), None, "2024061", "2024-06-15", "*")
@@ -110,6 +122,30 @@ def test_staging_names_replaces_and_dates_its_table(spark, tmp_path):
     assert timedelta(hours=3, minutes=55) < expiry - datetime.now(timezone.utc) <= timedelta(hours=4)
 
 
+def test_a_staged_extract_is_reused_only_while_it_is_fresh_and_holds_the_same(spark, tmp_path):
+    location, staged_at = tmp_path / "warehouse.parquet", datetime(2024, 7, 1, tzinfo=timezone.utc)
+
+    def after(hours: float) -> StagedSource:
+        now = staged_at + timedelta(hours=hours)
+        return StagedSource(WarehouseSource(str(location)), str(tmp_path / "staging"), reuse=True, clock=lambda: now)
+
+    for client in ("first", "second"):
+        write_rows(location, [warehouse_row(client, june(1))], WAREHOUSE)
+        assert after(0).read(spark, JUNE).first().client_id == "first"
+    assert after(3.9).read_staged(spark, JUNE).first().client_id == "first"
+
+    refusals = {
+        "expired": (4, JUNE),
+        "no finished extract": (1, JUNE.widened(after=1)),
+        "population": (1, JUNE, Population(sample_ids=1)),
+        "dimensions": (1, JUNE, Population(), ["os"]),
+    }
+    for complaint, (hours, *arguments) in refusals.items():
+        with pytest.raises(UnusableExtract, match=complaint):
+            after(hours).read_staged(spark, *arguments)
+    assert after(4).read(spark, JUNE).first().client_id == "second"
+
+
 @pytest.mark.parametrize(
     ("switch_day", "expected"),
     [(1, ["warehouse", "warehouse"]), (11, ["lake", "warehouse"]), (31, ["lake", "lake"])],
