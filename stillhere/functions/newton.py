@@ -28,7 +28,7 @@ def minimise(objective: Callable[[np.ndarray], Derivatives], start: np.ndarray)
     """The minimum that is reached from ``start``, and the objective as last measured, right beside it."""
     point, here, radius = start, objective(start), 1.0
     for _ in range(MAX_STEPS):
-        step = _step(here, radius)
+        step = newton_step(here, radius)
         gain = -float(here.gradient @ step) / 2
         if gain < _TOLERANCE:
             return point + step, here._replace(value=float(here.value) - gain)
@@ -40,7 +40,7 @@ def minimise(objective: Callable[[np.ndarray], Derivatives], start: np.ndarray)
     raise NoConvergence(f"the fit had not settled after {MAX_STEPS} steps")
 
 
-def _step(here: Derivatives, radius: float) -> np.ndarray:
+def newton_step(here: Derivatives, radius: float = 1.0) -> np.ndarray:
     """Newton's step, turned downhill and shortened to ``radius`` along axes that are flat or curve down."""
     curvatures, axes = np.linalg.eigh(here.hessian)
     slopes = axes.T @ here.gradient

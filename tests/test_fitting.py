@@ -180,6 +180,7 @@ def test_dimension_effects_find_a_planted_shift_and_shrink_small_levels(spark):
         ("keen", "here"): simulate(3000, 3, use_odds=np.e),
         ("keen", None): simulate(3000, 4, use_odds=np.e, leave_odds=np.e),
         ("keen but few", "here"): simulate(15, 5, use_odds=np.e**3),
+        ("keen but rare", "here"): simulate(6, 5, use_odds=np.e**3),
         **{(f"one of a kind {index}", "here"): simulate(1, index) for index in range(5)},
     }
     rows = [(*cell, *pattern) for cell, clients in cells.items() for pattern in clients]
@@ -192,5 +193,38 @@ def test_dimension_effects_find_a_planted_shift_and_shrink_small_levels(spark):
     assert keen.leave_effect - plain.leave_effect == pytest.approx(0, abs=0.1)
     assert levels["country", None].leave_effect - levels["country", "here"].leave_effect == pytest.approx(1, abs=0.1)
     assert 0 < few.use_effect - plain.use_effect < 2 and few.use_std_error > keen.use_std_error
-    assert (levels["os", None].pooled, levels["os", None].n_users) == (True, 5)
+    rare = levels["os", "keen but rare"]
+    assert rare.n_users / len(rows) < 0.0005 and 0 < rare.use_effect < few.use_effect
+    assert len(report) == 1 + 9 + 2
     assert levels["baseline", None].n_users == len(rows)
+
+
+def test_the_effects_do_not_depend_on_how_the_levels_are_grouped(spark):
+    cells = {(os, place): simulate(150, 3 * os + place, use_odds=1.5**os) for os in range(4) for place in (os % 3, 2)}
+    rows = [(*cell, *pattern) for cell, clients in cells.items() for pattern in clients]
+    summary = small_frame(spark, rows, f"os int, place int, {PATTERNS}")
+    fits = (fit_dimension_effects(summary, ["os", "place"], lone_levels=count) for count in (1, 64))
+    few, many = (np.array([(row.use_effect, row.leave_effect) for row in sorted(fit.collect())]) for fit in fits)
+    assert few == pytest.approx(many, abs=0.005) and np.ptp(many) > 0.5
+
+
+def test_fifty_thousand_levels_each_get_an_effect(spark):
+    summary = spark.range(50_000).selectExpr(
+        "id AS build", "int(id % 2) * 9 AS recency", "id % 2 * 6 AS frequency", "9 AS n"
+    )
+    levels = fit_dimension_effects(summary, ["build"]).where("dimension = 'build'")
+    signs = levels.groupBy(F.expr("int(level) % 2"), F.signum("leave_effect")).count()
+    assert_same_rows(signs, [(0, 1.0, 25_000), (1, -1.0, 25_000)])
+
+
+def test_effects_beat_the_shared_model_on_held_out_days_where_levels_differ(spark):
+    rng = random.Random(3)
+    odds = {"keen": 3.0, "casual": 1 / 3}
+    lives = [(os, brute_force.simulate_days(rng, TRUTH, 12, odds[os])) for os in odds for _ in range(2000)]
+
+    def summary(n: int):
+        seen = [(os, [day for day in days if day <= n]) for os, days in lives]
+        return small_frame(spark, [(os, days[-1], len(days) - 1, n) for os, days in seen], f"os string, {PATTERNS}")
+
+    report = fit_dimension_effects(summary(3), ["os"], later=summary(12)).collect()
+    assert len(report) == 3 and all(row.holdout_loss < row.shared_holdout_loss for row in report)
