@@ -7,7 +7,9 @@ Counts, first and last days and shorter windows are then integer arithmetic on t
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +35,18 @@ class DayBits:
         """A set held in the columns ``<prefix>_0``, ``<prefix>_1`` and so on."""
         return cls(days, tuple(f"{prefix}_{index}" for index in range(len(days.split(WORD_DAYS)))))
 
+    @classmethod
+    def of_array(cls, days: DayRange, array: str) -> DayBits:
+        """A set held in the term ``array``, as ``as_array`` makes it; empty where that is null."""
+        return cls(days, tuple(f"coalesce({array}[{index}], 0L)" for index in range(len(days.split(WORD_DAYS)))))
+
+    @classmethod
+    def of_days(cls, days: DayRange, members: Collection[date]) -> DayBits:
+        """The constant set of those ``members`` that lie in ``days``."""
+        pieces = days.split(WORD_DAYS)
+        words = (sum(2**bit for bit, day in enumerate(piece) if day in members) for piece in pieces)
+        return cls(days, tuple(f"{word}L" for word in words))
+
     @classmethod
     def of_row(cls, days: DayRange) -> DayBits:
         """The set that holds just the row's own day; empty if that is outside ``days``."""
@@ -55,6 +69,14 @@ class DayBits:
         """This set on rows that meet ``condition``, the empty set on the others."""
         return DayBits(self.days, tuple(f"if({condition}, {word}, 0L)" for word in self.words))
 
+    def as_array(self) -> str:
+        return f"array({', '.join(self.words)})"
+
+    def with_days_of(self, other: DayBits) -> DayBits:
+        """The members of this set and of ``other``, a set over the same days."""
+        pairs = zip(self.words, other.words, strict=True)
+        return DayBits(self.days, tuple(f"({word} | {added})" for word, added in pairs))
+
     def without(self, other: DayBits) -> DayBits:
         """The members that ``other``, a set over the same days, lacks."""
         pairs = zip(self.words, other.words, strict=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions.terms import quoted
@@ -32,3 +32,13 @@ def drawn(columns: Sequence[str], fraction: float, seed: int = 0) -> Column:
 def same_key(left: str, right: str, columns: Sequence[str]) -> Column:
     """A join condition between two aliased frames under which null matches null."""
     return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in map(quoted, columns)))
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. If those are few and stored or cached, ``rows`` are not shuffled."""
+    return rows.alias("candidate").join(others.alias("member"), same_key("candidate", "member", keys), "semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``."""
+    return rows.alias("candidate").join(others.alias("member"), same_key("candidate", "member", keys), "anti")

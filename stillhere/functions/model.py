@@ -89,9 +89,10 @@ def expected_active_days(days: int | str) -> str:
     return f"({USAGE_RATE} * {expected_stay})"
 
 
-def return_chance(days: int | str) -> str:
-    """Chance of at least one active day among the next ``days``."""
-    chance = _over_next_days(days, "0D", f"{_STAYS} * ({_ACTIVE} + {_IDLE} * later)")
+def return_chance(days: int | str, unobserved: str = "0") -> str:
+    """Chance of at least one active day among the next ``days``, if activity on ``unobserved`` past days is unknown."""
+    active_or_later = f"alpha + frequency + (beta + (s - {unobserved} - frequency)) * later"
+    chance = _over_next_days(days, "0D", f"{_STAYS} * ({active_or_later}) / (alpha + beta + (s - {unobserved}))")
     return f"least(1D, {chance})"
 
 

@@ -22,6 +22,7 @@ from stillhere.schemas import CLIENT, RUN_DATE
 from stillhere.session import durable, run_concurrently, small_frame
 from stillhere.sources.activity import ActivitySource
 from stillhere.sources.population import Population
+from stillhere.sources.scratch import Scratch
 from stillhere.sources.stores import ParamStore
 
 log = logging.getLogger(__name__)
@@ -137,12 +138,12 @@ def promote_if_better(
     """
     window = TimeWindow(holdout_start, options.model_days, holdout_days)
     incumbent = incumbents.in_force(window.model.last).params
-    history = History.of(source.read(spark, window.span, options.population), window.span).durable()
-    sample = sample_clients(history.summary(window.model), options.sample_fraction, options.seed)
-    models = {"candidate": PatternTable(pattern_counts(sample)).fit(options.spec()).params, "incumbent": incumbent}
-
-    errors = errors_by_model(Trial.of(history, window.model), models, holdout_days)
-    rmse = dict(errors.select("model", "rmse").collect())
+    with Scratch(spark, "promotion") as scratch:
+        history = History.of(source.read(spark, window.span, options.population), window.span).saved(scratch)
+        sample = sample_clients(history.summary(window.model), options.sample_fraction, options.seed)
+        models = {"candidate": PatternTable(pattern_counts(sample)).fit(options.spec()).params, "incumbent": incumbent}
+        errors = errors_by_model(Trial.of(history, window.model), models, holdout_days)
+        rmse = dict(errors.select("model", "rmse").collect())
     winner = "candidate" if rmse["candidate"] < rmse["incumbent"] else "incumbent"
     if winner == "candidate":
         store.publish(add_days(window.holdout.last, 1), models[winner])

@@ -8,21 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillhere.functions import model
 from stillhere.functions.daybits import DayBits
-from stillhere.functions.keys import same_key
+from stillhere.functions.keys import same_key, with_keys_of
 from stillhere.functions.terms import quoted
-from stillhere.jobs.score import ScoreOptions
-from stillhere.operators.history import History, with_pattern
+from stillhere.jobs.score import ScoreRun
+from stillhere.operators.history import History, smallest_per_day
 from stillhere.operators.reports import aggregate
-from stillhere.operators.scoring import posterior
-from stillhere.periods import scoring_window
-from stillhere.schemas import CLIENT, DAY, DIMENSIONS, SUMMARY
-from stillhere.session import durable_table
+from stillhere.schemas import CLIENT, DAY, DIMENSIONS, HISTORY
 from stillhere.sources.activity import ActivitySource
-from stillhere.sources.keyset import KeySet
-from stillhere.sources.stores import ParamStore, ProfileStore
-from stillhere.sources.tables import PartitionedTable
+from stillhere.sources.scratch import Scratch
+from stillhere.sources.stores import ProfileStore
+from stillhere.sources.tables import PartitionedTable, UpsertTable, in_partitions_of
 
 # What orders the deliveries for one client and day: the greatest wins.
 DELIVERY_ORDER = ("received_at", "delivery_id")
@@ -34,74 +30,86 @@ class ClientDayTable:
     """Exactly one row per client and day, in one folder per day, kept up to date with late deliveries."""
 
     def __init__(self, spark: SparkSession, path: str, dims: Sequence[str] = DIMENSIONS) -> None:
-        self._dims = list(map(quoted, dims))
-        texts = ", ".join(f"{name} string" for name in (*CLIENT, *self._dims))
+        self._dims = dims
+        texts = ", ".join(f"{quoted(name)} string" for name in (*CLIENT, *dims))
         schema = f"{texts}, received_at timestamp_ntz, delivery_id bigint, {DAY} date"
-        self._table = PartitionedTable(spark, path, schema, DAY)
+        self._table = UpsertTable(PartitionedTable(spark, path, schema, DAY), _KEY)
 
     def read(self) -> DataFrame:
         """``delivery_id`` and ``received_at`` are null for rows that no delivery has replaced."""
-        return self._table.read().selectExpr(*_KEY, *self._dims, "delivery_id", "received_at")
+        return self._table.read().select(*_KEY, *map(quoted, self._dims), "delivery_id", "received_at")
 
     def load(self, activity: DataFrame) -> None:
         """Replace the days in ``activity``. Of several rows for a key, the one with the smallest dimensions stays."""
-        undelivered = activity.selectExpr(
+        self.compact()
+        undelivered = smallest_per_day(activity, self._dims).selectExpr(
             "*", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "CAST(NULL AS BIGINT) AS delivery_id"
         )
-        self._table.replace_partitions(self._one_per_key(undelivered, "min"))
+        self._table.base.replace_partitions(undelivered)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Upsert deliveries into the days that they touch.
+        """Upsert deliveries. Only the rows that change are written.
 
         A stored row remembers which delivery it came from, so repeats, order and batching change nothing.
         """
-        self._table.recover()
-        latest = self._one_per_key(deliveries, "max").alias("new")
-        delivered = self._table.read_partitions_of(deliveries).where("delivery_id IS NOT NULL").alias("old")
-        is_stale = F.expr("(old.received_at, old.delivery_id) >= (new.received_at, new.delivery_id)")
-        newer = latest.join(delivered, same_key("old", "new", _KEY) & is_stale, "anti")
-        self._table.upsert(durable_table(newer, "deliveries"), _KEY)
+        described = ", ".join(map(quoted, (*DELIVERY_ORDER, *self._dims)))
+        with Scratch(deliveries.sparkSession, "deliveries") as scratch:
+            latest = scratch.save(aggregate(deliveries, _KEY, last=f"max(struct({described}))").select(*_KEY, "last.*"))
+            delivered = self._table.read().where(in_partitions_of(latest, DAY) & F.isnotnull("delivery_id"))
+            old = with_keys_of(delivered, latest, _KEY).alias("old")
+            is_stale = F.expr("(old.received_at, old.delivery_id) >= (new.received_at, new.delivery_id)")
+            self._table.upsert(latest.alias("new").join(old, same_key("old", "new", _KEY) & is_stale, "anti"))
 
-    def _one_per_key(self, rows: DataFrame, pick: str) -> DataFrame:
-        chosen = aggregate(rows, _KEY, chosen=f"{pick}(struct({', '.join([*DELIVERY_ORDER, *self._dims])}))")
-        return chosen.select(*_KEY, "chosen.*")
+    def compact(self) -> None:
+        """Move the merged deliveries into the day folders, for readers that do not go through ``read``."""
+        self._table.compact()
 
 
 def rescore_late_clients(
-    spark: SparkSession,
-    run_date: date | str,
-    source: ActivitySource,
-    deliveries: ActivitySource,
-    params: ParamStore,
-    store: ProfileStore,
-    options: ScoreOptions = ScoreOptions(),
+    spark: SparkSession, run_date: date | str, deliveries: ActivitySource, store: ProfileStore
 ) -> DataFrame:
     """Correct a published date for the clients that are new or gain a day through ``deliveries``.
 
-    Their profiles are upserted and all others stay as they are. The result lists their frequency and return
-    chance before and after. Both sides come from activity, so running the correction again gives the same.
+    The late days are added to the days stored with each profile, which is then scored with the options and the
+    parameters that the date was published with. So no other activity is read, only corrected profiles are written,
+    and repeats, order and batching of the deliveries make no difference to the store. The result lists the
+    frequency and the return chance of the clients that this call has changed, before and after.
     """
-    window = scoring_window(run_date, options.model_days)
-    in_force = params.in_force(run_date).params
-    late = deliveries.read(spark, window, options.population, options.dims)
-    late_clients = KeySet(durable_table(late.select(*CLIENT).distinct(), "late-clients"), CLIENT)
-    known = late_clients.narrow(source.read(spark, window, options.population, options.dims))
-
-    # With `is_late` as the leading dimension, a delivery for a known first day does not change the profile.
-    activity = known.withColumn("is_late", F.lit(False)).unionByName(late.withColumn("is_late", F.lit(True)))
-    history = History.of(activity, window, ("is_late", *options.dims))
-    after, before = history.bits, DayBits.named(window, "known")
-    clients = history.clients(window, *before.union_of(after.only_if("NOT is_late")))
-    changed = durable_table(clients.where(after.count() > before.count()), "changed-clients")
-
-    summary = with_pattern(changed, after)
-    corrected = summary.selectExpr(*CLIENT, *SUMMARY, *map(quoted, options.dims))
-    store.upsert(run_date, options.profiles(corrected, in_force))
-
-    prob_mau = model.return_chance(options.mau_days)
-    for side, bits in (("before", before), ("after", after)):
-        scored = posterior(with_pattern(changed, bits), in_force, len(window), prob_mau=prob_mau)
-        changed = scored.selectExpr(
-            *map(quoted, changed.columns), f"frequency AS frequency_{side}", f"prob_mau AS prob_mau_{side}"
-        )
-    return changed.select(*CLIENT, "frequency_before", "frequency_after", "prob_mau_before", "prob_mau_after")
+    run = ScoreRun.of_published(store, run_date)
+    dims, stored = run.options.dims, store.read(run_date, with_history=True)
+    rows = deliveries.read(spark, run.window, run.options.population, dims)
+    with Scratch(spark, "corrections") as scratch:
+        history = History.of(_with_samples_like(rows, stored), run.window, dims)
+        late = scratch.save(history.summary(keep_days=True))
+        known = with_keys_of(stored, late, CLIENT)
+        both = late.alias("late").join(known.alias("known"), same_key("late", "known", CLIENT), "left")
+        corrected = scratch.result(run.profiles(_corrected(both, history)))
+        store.upsert(run_date, corrected.drop("frequency_before", "prob_mau_before"))
+    return corrected.where("NOT frequency <=> frequency_before").selectExpr(
+        *CLIENT, "frequency_before", "frequency AS frequency_after", "prob_mau_before", "prob_mau AS prob_mau_after"
+    )
+
+
+def _with_samples_like(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """A date that was scored from the warehouse has numbers for sample ids, and null for any other text."""
+    return rows.withColumn("sample_id", F.col("sample_id").try_cast(stored.schema["sample_id"].dataType))
+
+
+def _corrected(both: DataFrame, late: History) -> DataFrame:
+    """The summaries that change when the days of each ``late`` client are added to those of the ``known`` one."""
+    days, dims = late.bits.days, list(map(quoted, late.dims))
+    late_days, known_days = (DayBits.of_array(days, f"{side}.{HISTORY}.days") for side in ("late", "known"))
+    late_first, known_first = (
+        f"({', '.join(f'{side}.{name}' for name in ('min_day', *dims))})" for side in ("late", "known")
+    )
+    # A delivery for a first day that the source knew changes nothing; among deliveries, the smallest row counts.
+    leads = f"if(known.{HISTORY}.began_late, {late_first} < {known_first}, late.min_day < known.min_day) IS NOT FALSE"
+    merged = both.where(F.expr(leads) | late_days.without(known_days).any()).select(
+        *(f"late.{name}" for name in CLIENT),
+        *late.bits.assigned(late_days.with_days_of(known_days)),
+        *(F.expr(f"if({leads}, late.{name}, known.{name}) AS {name}") for name in dims),
+        F.expr(f"{leads} OR known.{HISTORY}.began_late AS began_late"),
+        F.expr("known.frequency AS frequency_before"),
+        F.expr("known.prob_mau AS prob_mau_before"),
+    )
+    return late.described(merged, days, late.kept_days(days, "began_late"), "frequency_before", "prob_mau_before")

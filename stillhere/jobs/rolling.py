@@ -18,6 +18,7 @@ from stillhere.schemas import CLIENT
 from stillhere.sources import files
 from stillhere.sources.activity import ActivitySource, with_text_samples
 from stillhere.sources.population import ALL_SAMPLES, Population
+from stillhere.sources.settings import require_settings
 from stillhere.sources.stores import DatedStore
 from stillhere.sources.tables import SnapshotTable
 
@@ -28,6 +29,7 @@ class RollingHistory:
 
     A day's state is the previous day's, shifted by one bit, plus the new day's rows. So the daily run reads
     one day of activity instead of 120, and still knows the next first day when a client's first day expires.
+    The state holds only the population that it was begun with, so another one is refused.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class RollingHistory:
 
     def advance_to(self, last_day: date | str) -> History:
         """Roll forward from the last finished day. With no earlier state, read the whole window once."""
+        self._require_same_settings()
         last_day = as_date(last_day)
         day = self._store.last_finished(last_day)
         history = self.rebuild(last_day) if day is None else self.read(day)
@@ -47,12 +50,16 @@ class RollingHistory:
 
     def rebuild(self, last_day: date | str) -> History:
         """Make a day's state afresh from the source, for instance after late rows have come."""
+        self._require_same_settings()
         window = scoring_window(last_day, self.model_days)
         return self._save(History.of(self.source.read(self.spark, window, self.population), window))
 
     def read(self, last_day: date | str) -> History:
         bits = DayBits.named(scoring_window(last_day, self.model_days))
-        return History(self.spark.read.parquet(self._store.folder(last_day)), bits)
+        return History(self.spark.read.parquet(self._store.current(last_day)), bits)
+
+    def _require_same_settings(self) -> None:
+        require_settings(self.spark, self._store.path, population=self.population)
 
     @property
     def _store(self) -> DatedStore:
@@ -68,9 +75,7 @@ class RollingHistory:
         return self._save(History(carried.union(arrived).groupBy(*CLIENT).agg(*bits.union_of()), bits))
 
     def _save(self, history: History) -> History:
-        folder = self._store.folder(history.bits.days.last)
-        history.frame.write.parquet(folder, mode="overwrite")
-        return History(self.spark.read.schema(history.frame.schema).parquet(folder), history.bits)
+        return History(self._store.write(history.bits.days.last, history.frame), history.bits)
 
 
 class CurrentProfiles:

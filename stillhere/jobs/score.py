@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillhere.jobs.fit import FitOptions, run_fit
 from stillhere.operators.history import History
-from stillhere.operators.rfn import summarise
+from stillhere.operators.outages import find_outages, score_despite_outages
+from stillhere.operators.rfn import MAX_PACKED_DAYS, summarise
 from stillhere.operators.scoring import HORIZONS, pattern_scores, profiles
 from stillhere.params import ModelParams
-from stillhere.periods import MODEL_DAYS, MONTH_DAYS, DayRange, as_date, scoring_window
-from stillhere.schemas import DIMENSIONS
+from stillhere.periods import MODEL_DAYS, MONTH_DAYS, WEEK_DAYS, DayRange, as_date, scoring_window
+from stillhere.schemas import DIMENSIONS, HISTORY
 from stillhere.session import Arrange, run_concurrently
 from stillhere.sources.activity import ActivitySource
 from stillhere.sources.population import ALL_SAMPLES, Population
+from stillhere.sources.scratch import Scratch
 from stillhere.sources.stores import DatedStore, ParamStore, ProfileStore
 
 log = logging.getLogger(__name__)
@@ -40,9 +44,50 @@ class ScoreOptions:
     def __post_init__(self) -> None:
         if min(self.model_days, self.mau_days, *self.horizons) < 1:
             raise ValueError("the model window and every horizon need at least one day")
+        object.__setattr__(self, "dims", tuple(self.dims))
+        object.__setattr__(self, "horizons", tuple(self.horizons))
 
-    def profiles(self, summary: DataFrame, params: ModelParams) -> DataFrame:
-        return profiles(summary, params, self.model_days, self.horizons, self.mau_days)
+
+@dataclass(frozen=True)
+class ScoreRun:
+    """All that decides the profiles of a date besides the activity. It is stored with them."""
+
+    run_date: date | str
+    params: ModelParams
+    options: ScoreOptions = ScoreOptions()
+
+    @classmethod
+    def of_published(cls, store: ProfileStore, run_date: date | str) -> ScoreRun:
+        settings = store.settings(run_date)
+        params, population = ModelParams(*settings.pop("params")), Population.of(json.loads(settings.pop("population")))
+        return cls(run_date, params, ScoreOptions(population=population, **settings))
+
+    @property
+    def window(self) -> DayRange:
+        return scoring_window(self.run_date, self.options.model_days)
+
+    @property
+    def keeps_days(self) -> bool:
+        """Whether the profiles can store their days, and so be corrected later. Windows of years are scored again."""
+        return len(self.window) <= MAX_PACKED_DAYS
+
+    def settings(self) -> dict | None:
+        described = {**vars(self.options), "population": str(self.options.population), "params": [*self.params]}
+        return described if self.keeps_days else None
+
+    def summary(self, spark: SparkSession, source: ActivitySource) -> DataFrame:
+        activity = source.read(spark, self.window, self.options.population, self.options.dims)
+        if self.keeps_days:
+            return History.of(activity, self.window, self.options.dims).summary(keep_days=True)
+        return summarise(activity, self.window, self.options.dims)
+
+    def profiles(self, summary: DataFrame) -> DataFrame:
+        return profiles(summary, self.params, self.options.model_days, self.options.horizons, self.options.mau_days)
+
+    def publish(self, source: ActivitySource, store: ProfileStore) -> None:
+        """Score and publish. The rows are laid out for writing before the scores widen them."""
+        scored = self.profiles(store.arrange(self.summary(store.spark, source)))
+        store.publish(self.run_date, scored, self.settings(), arranged=True)
 
 
 def score_clients(
@@ -51,17 +96,13 @@ def score_clients(
     source: ActivitySource,
     params: ModelParams,
     options: ScoreOptions = ScoreOptions(),
-    arrange: Arrange | None = None,
 ) -> DataFrame:
-    """The profiles of the window that ends on ``run_date``, without publishing them.
-
-    ``arrange`` is applied before the scores widen the rows, and the profiles keep its layout.
-    """
-    window = scoring_window(run_date, options.model_days)
-    summary = summarise(source.read(spark, window, options.population, options.dims), window, options.dims)
-    return options.profiles(arrange(summary) if arrange else summary, params)
+    """The profiles of the window that ends on ``run_date``, without publishing them."""
+    run = ScoreRun(run_date, params, options)
+    return run.profiles(run.summary(spark, source).drop(HISTORY))
 
 
+@contextmanager
 def score_dates(
     spark: SparkSession,
     run_dates: Iterable[date | str],
@@ -69,14 +110,17 @@ def score_dates(
     params: ParamStore,
     options: ScoreOptions = ScoreOptions(),
     arrange: Arrange | None = None,
-) -> dict[date, DataFrame]:
-    """``score_clients`` for several dates, each with the parameters then in force, from one scan of the source."""
-    windows = {as_date(run_date): scoring_window(run_date, options.model_days) for run_date in run_dates}
-    in_force = params.in_force_on(windows)
-    span = DayRange.covering(windows.values())
+) -> Iterator[list[tuple[ScoreRun, DataFrame]]]:
+    """Each date's run, with the parameters then in force, and its profiles, from one scan of the source.
+
+    The profiles keep the layout of ``arrange``, and can be read until the ``with`` block ends.
+    """
+    runs = [ScoreRun(day, dated.params, options) for day, dated in params.in_force_on(map(as_date, run_dates)).items()]
+    span = DayRange.covering(run.window for run in runs)
     history = History.of(source.read(spark, span, options.population, options.dims), span, options.dims)
-    summaries = history.summaries(list(windows.values()), arrange)
-    return {day: options.profiles(summary, in_force[day].params) for day, summary in zip(windows, summaries)}
+    with Scratch(spark, "clients") as scratch:
+        summaries = history.summaries([run.window for run in runs], scratch, arrange)
+        yield [(run, run.profiles(summary)) for run, summary in zip(runs, summaries)]
 
 
 def run_score(
@@ -90,8 +134,7 @@ def run_score(
     """Publish the profiles of ``run_date`` and return them as stored. Without parameters, raise and write nothing."""
     in_force = params.in_force(run_date)
     log.info("scoring %s with %s of %s", run_date, in_force.params, in_force.valid_from)
-    scored = score_clients(spark, run_date, source, in_force.params, options, store.arrange)
-    store.publish(run_date, scored, arranged=True)
+    ScoreRun(run_date, in_force.params, options).publish(source, store)
     published = store.read(run_date)
     log.info("read back: %s", published.take(PREVIEW_ROWS))
     return published
@@ -106,13 +149,36 @@ def backfill_scores(
     options: ScoreOptions = ScoreOptions(),
 ) -> list[date]:
     """Publish the dates that are missing or half written, and return them. Finished dates are left alone."""
+
+    def publish(scored: tuple[ScoreRun, DataFrame]) -> None:
+        run, clients = scored
+        store.publish(run.run_date, clients, run.settings(), arranged=True)
+
     missing = sorted(day for day in set(map(as_date, run_dates)) if not store.is_finished(day))
     for start in range(0, len(missing), DATES_PER_SCAN):
-        scored = score_dates(spark, missing[start : start + DATES_PER_SCAN], source, params, options, store.arrange)
-        run_concurrently(spark, lambda dated: store.publish(*dated, arranged=True), scored.items())
+        part = missing[start : start + DATES_PER_SCAN]
+        with score_dates(spark, part, source, params, options, store.arrange) as runs:
+            run_concurrently(spark, publish, runs)
     return missing
 
 
+def score_around_outages(
+    spark: SparkSession,
+    run_date: date | str,
+    source: ActivitySource,
+    params: ParamStore,
+    options: ScoreOptions = ScoreOptions(),
+) -> tuple[list[date], DataFrame]:
+    """The window's days of lost data, and scores for which a client's silence on those days is unknown."""
+    window, in_force = scoring_window(run_date, options.model_days), params.in_force(run_date).params
+    span = window.widened(before=WEEK_DAYS)
+    with Scratch(spark, "outage-scores") as scratch:
+        history = History.of(source.read(spark, span, options.population), span).saved(scratch)
+        outages = find_outages(history, window)
+        log.info("outages in %s: %s", window, ", ".join(map(str, outages)) or "none")
+        return outages, scratch.result(score_despite_outages(history, window, outages, in_force, options.mau_days))
+
+
 def fit_then_score(
     spark: SparkSession,
     run_date: date | str,
@@ -138,5 +204,4 @@ def publish_pattern_scores(
     """Publish the scores of every possible pattern under the date of the parameters, for scoring by lookup."""
     in_force = params.in_force(run_date)
     table = pattern_scores(spark, in_force.params, options.model_days, options.horizons, options.mau_days)
-    table.write.parquet(store.folder(in_force.valid_from), mode="overwrite")
-    return spark.read.schema(table.schema).parquet(store.folder(in_force.valid_from))
+    return store.write(in_force.valid_from, table)

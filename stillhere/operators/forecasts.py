@@ -15,6 +15,7 @@ from stillhere.operators.scoring import posterior
 from stillhere.params import ModelParams
 from stillhere.periods import MONTH_DAYS, WEEK_DAYS, DayRange, add_days
 from stillhere.schemas import DAY
+from stillhere.sources.scratch import Scratch
 
 
 def daily_forecast(trial: Trial, params: ModelParams, horizon: int = MONTH_DAYS) -> DataFrame:
@@ -51,15 +52,15 @@ def weekday_adjusted_forecast(
 
     A ``weekday_factor`` is that weekday's active clients over the average day's, in the window's last ``weeks``.
     """
-    history = history.durable()
-    recent = history.client_days(DayRange.ending(window.last, weeks * WEEK_DAYS))
-    weekdays = recent.groupBy(F.weekday(DAY).alias("weekday")).count()
-    factors = weekdays.selectExpr("weekday", f"{WEEK_DAYS} * count / sum(count) OVER () AS weekday_factor")
-    daily = daily_forecast(Trial.of(history, window), params, horizon).withColumn("weekday", F.weekday(DAY))
-    adjusted = daily.join(factors, "weekday", "left").fillna({"weekday_factor": 0.0})
-    return adjusted.selectExpr(
-        DAY, "expected_active", "weekday_factor", "expected_active * weekday_factor AS adjusted_active", "actual_active"
-    )
+    with Scratch(history.frame.sparkSession, "weekday-forecast") as scratch:
+        history = history.saved(scratch)
+        recent = history.client_days(DayRange.ending(window.last, weeks * WEEK_DAYS))
+        weekdays = recent.groupBy(F.weekday(DAY).alias("weekday")).count()
+        factors = weekdays.selectExpr("weekday", f"{WEEK_DAYS} * count / sum(count) OVER () AS weekday_factor")
+        daily = daily_forecast(Trial.of(history, window), params, horizon).withColumn("weekday", F.weekday(DAY))
+        days = daily.join(factors, "weekday", "left").fillna({"weekday_factor": 0.0})
+        adjusted = "expected_active * weekday_factor AS adjusted_active"
+        return scratch.result(days.selectExpr(DAY, "expected_active", "weekday_factor", adjusted, "actual_active"))
 
 
 def total_monthly_users(

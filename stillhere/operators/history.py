@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions.daybits import WORD_DAYS, DayBits
+from stillhere.functions.keys import same_key
 from stillhere.functions.terms import literal, quoted
 from stillhere.operators.reports import aggregate
 from stillhere.periods import DayRange
-from stillhere.schemas import CLIENT, DAY, SUMMARY
-from stillhere.session import Arrange, durable_table
+from stillhere.schemas import CLIENT, DAY, HISTORY, SUMMARY
+from stillhere.session import Arrange
+from stillhere.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,9 @@ class History:
         frame = activity.groupBy(*map(quoted, (*keys, *dims))).agg(*bits.union_of(DayBits.of_row(days)))
         return cls(frame, bits, tuple(dims), tuple(keys))
 
-    def durable(self) -> History:
+    def saved(self, scratch: Scratch) -> History:
         """The same history computed once, for use by several Spark jobs."""
-        return replace(self, frame=durable_table(self.frame, "history"))
+        return replace(self, frame=scratch.save(self.frame))
 
     def clients(self, window: DayRange, *aggregates: Column) -> DataFrame:
         """One row per client of the whole range, with all its days and its first dimensions in ``window``.
@@ -50,16 +52,34 @@ class History:
         """
         return self._with_first_dims(self._merged([window], *aggregates), 0)
 
-    def summary(self, window: DayRange | None = None) -> DataFrame:
-        """Recency, frequency, opportunities and first dimensions of the clients that are active in ``window``."""
+    def summary(self, window: DayRange | None = None, keep_days: bool = False) -> DataFrame:
+        """Recency, frequency, opportunities and first dimensions of the clients that are active in ``window``.
+
+        ``keep_days`` adds the column ``history``, with which late days can be counted in afterwards.
+        """
         window = window or self.bits.days
-        return self._summarised(self.clients(window), window)
+        return self.described(self.clients(window), window, *[self.kept_days(window)] * keep_days)
 
-    def summaries(self, windows: Sequence[DayRange], arrange: Arrange | None = None) -> list[DataFrame]:
-        """``summary`` for several windows. The clients are merged, arranged and saved once, and not shuffled again."""
+    def summaries(
+        self, windows: Sequence[DayRange], scratch: Scratch, arrange: Arrange | None = None
+    ) -> list[DataFrame]:
+        """``summary`` with its days for several windows. The clients are merged, arranged and saved only once."""
         merged = self._merged(windows)
-        saved = durable_table(arrange(merged) if arrange else merged, "clients")
-        return [self._summarised(self._with_first_dims(saved, index), window) for index, window in enumerate(windows)]
+        saved = scratch.save(arrange(merged) if arrange else merged)
+        return [
+            self.described(self._with_first_dims(saved, index), window, self.kept_days(window))
+            for index, window in enumerate(windows)
+        ]
+
+    def described(self, clients: DataFrame, window: DayRange, *extras: str) -> DataFrame:
+        """The summaries of rows like those of ``clients``, followed by the terms in ``extras``."""
+        seen = self.bits.within(window)
+        active = with_pattern(clients.where(seen.any()), seen)
+        return active.selectExpr(*map(quoted, (*self.keys, *SUMMARY, *self.dims)), *extras)
+
+    def kept_days(self, window: DayRange, began_late: str = "false") -> str:
+        """The term for ``history``: a client's days in ``window``, and whether only late rows know the first."""
+        return f"struct({self.bits.within(window).as_array()} AS days, {began_late} AS began_late) AS {HISTORY}"
 
     def client_days(self, days: DayRange) -> DataFrame:
         """One row per client and active day among ``days``."""
@@ -91,11 +111,6 @@ class History:
         dims = [f"first_{index}.{quoted(name)}" for name in self.dims]
         return merged.selectExpr(f"* EXCEPT (first_{index})", *dims) if dims else merged
 
-    def _summarised(self, clients: DataFrame, window: DayRange) -> DataFrame:
-        seen = self.bits.within(window)
-        described = with_pattern(clients.where(seen.any()), seen)
-        return described.selectExpr(*map(quoted, (*self.keys, *SUMMARY, *self.dims)))
-
 
 def with_pattern(clients: DataFrame, seen: DayBits) -> DataFrame:
     """Add the summary columns of the days in ``seen``. They are null for a client without any."""
@@ -144,9 +159,13 @@ def patterns_per_window(
 
 def pack_days(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Day bits without a given range: per key and ``block`` of 63 calendar days, the ``word`` of its days there."""
+    return aggregate(with_day_bit(activity), [*keys, "block"], word="bit_or(word)")
+
+
+def with_day_bit(activity: DataFrame) -> DataFrame:
+    """Add the ``block`` that a row's day lies in, and the ``word`` that holds just that day."""
     position = f"pmod(unix_date({DAY}), {WORD_DAYS})"
-    placed = activity.selectExpr(*map(quoted, keys), f"date_sub({DAY}, {position}) AS block", f"{position} AS position")
-    return aggregate(placed, [*keys, "block"], word="bit_or(shiftleft(1L, position))")
+    return activity.selectExpr("*", f"date_sub({DAY}, {position}) AS block", f"shiftleft(1L, {position}) AS word")
 
 
 def unpack_days(blocks: DataFrame) -> DataFrame:
@@ -154,3 +173,21 @@ def unpack_days(blocks: DataFrame) -> DataFrame:
     lowest_to_highest = "sequence(bit_count(word ^ (word - 1)) - 1, length(bin(word)) - 1)"
     positions = blocks.where("word != 0").selectExpr("*", f"explode({lowest_to_highest}) AS position")
     return positions.where("getbit(word, position) = 1").selectExpr("*", f"date_add(block, position) AS {DAY}")
+
+
+def smallest_per_day(activity: DataFrame, dims: Sequence[str], keys: Sequence[str] = CLIENT) -> DataFrame:
+    """One row per key and day, with the smallest ``dims`` reported on it: in their given order, nulls first.
+
+    Comparing text takes a sort. So the smallest variant of each block of days is settled while the days are still
+    bits, and only the days that it lacks are compared one by one.
+    """
+    block, names = [*keys, "block"], list(map(quoted, keys))
+    variant = f"struct({', '.join(map(quoted, dims))}) AS dims"
+    variants = pack_days(activity, (*keys, *dims)).selectExpr(*names, "block", "word", variant)
+    smallest = aggregate(variants, block, first="min(struct(dims, word))", all_days="bit_or(word)")
+    gaps = smallest.where("all_days != first.word").selectExpr(*names, "block", "first.word AS taken")
+    others = variants.alias("variant").join(gaps.alias("gap"), same_key("variant", "gap", block))
+    others = others.selectExpr(*(f"variant.{quoted(name)}" for name in block), "dims", "word & ~taken AS word")
+    compared = aggregate(unpack_days(others), [*keys, DAY], dims="min(dims)")
+    settled = unpack_days(smallest.select(*names, "block", "first.*")).select(*names, DAY, "dims")
+    return settled.union(compared).select(*names, DAY, "dims.*")

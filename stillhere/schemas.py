@@ -6,6 +6,9 @@ DIMENSIONS = ("locale", "normalized_channel", "os", "normalized_os_version", "co
 PATTERN = ("recency", "frequency", "n")
 SUMMARY = (*PATTERN, "max_day", "min_day")
 
+# The column in which a stored profile keeps the days that it was scored from, so that late days can be added.
+HISTORY = "history"
+
 # Clients are spread over the sample ids 0 to 99.
 N_BUCKETS = 100
 

@@ -57,9 +57,13 @@ def durable_table(frame: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for a while. Unlike a checkpoint this leaves no files, which suits a stream."""
+    """Keep ``frame`` on the executors for a while. Unlike a checkpoint this leaves no files, which suits a stream.
+
+    It is computed at once, so that Spark knows its size when it plans a join with it.
+    """
     try:
-        yield frame.persist()
+        frame.persist().count()
+        yield frame
     finally:
         frame.unpersist()
 

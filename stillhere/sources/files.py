@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def hidden(folder: str, label: str) -> str:
+    """A new path inside ``folder`` that readers of ``folder`` skip."""
+    return child(folder, f"_{label}-{uuid.uuid4().hex}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)
@@ -34,6 +40,17 @@ def folder_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in list_names(spark, folder, f"{column}=")]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, source = _resolve(spark, path)
+    target = _path(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(new_path)
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It gets its name only once it is whole, so a stop cannot leave half of it."""
     system, target = _resolve(spark, path)
@@ -86,6 +103,10 @@ class OwnFolders:
             self._created.remove(folder)
 
 
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+
+
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    target = _path(spark, path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -14,23 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stillhere.errors import MissingParameters
+from stillhere.errors import MissingParameters, OtherSettings
 from stillhere.functions.days import parse_bucket
 from stillhere.functions.terms import literal
 from stillhere.params import PARAM_COLUMNS, ModelParams
 from stillhere.periods import as_date
-from stillhere.schemas import CLIENT, N_BUCKETS, RUN_DATE
-from stillhere.session import durable_table, shuffle_partitions, small_frame
+from stillhere.schemas import CLIENT, HISTORY, RUN_DATE
+from stillhere.session import shuffle_partitions, small_frame
 from stillhere.sources import files
 from stillhere.sources.activity import with_text_samples
-from stillhere.sources.tables import PartitionedTable
+from stillhere.sources.tables import PartitionedTable, UpsertTable
 
 log = logging.getLogger(__name__)
 
+_READY = "_ready-"
+
 
 @dataclass(frozen=True)
 class DatedStore:
-    """Folders named ``submission_date_s3=<date>`` under ``path``."""
+    """Folders named ``submission_date_s3=<date>`` under ``path``.
+
+    A date is written aside and renamed into place, so a run that fails leaves the store as it was. The folder that a
+    rerun replaces is kept as ``_replaced-<date>-<id>``.
+    """
 
     spark: SparkSession
     path: str
@@ -38,17 +45,48 @@ class DatedStore:
     def folder(self, run_date: date | str) -> str:
         return files.child(self.path, f"{RUN_DATE}={as_date(run_date)}")
 
+    def current(self, run_date: date | str) -> str:
+        """Where a date is to be read: in its folder, unless a run was stopped between the renames of ``adopt``."""
+        ready = self._ready(run_date)
+        return ready if files.exists(self.spark, ready) else self.folder(run_date)
+
     def is_finished(self, run_date: date | str) -> bool:
         """False for a date that was never written or whose write stopped half way."""
-        return files.is_finished(self.spark, self.folder(run_date))
+        return files.is_finished(self.spark, self.current(run_date))
 
     def dates(self) -> list[date]:
         """The dates that have a folder, finished or not, oldest first."""
-        return sorted(map(as_date, files.folder_values(self.spark, self.path, RUN_DATE)))
+        return sorted({*map(as_date, files.folder_values(self.spark, self.path, RUN_DATE)), *self._ready_dates()})
 
     def last_finished(self, not_after: date = date.max) -> date | None:
         return next((day for day in reversed(self.dates()) if day <= not_after and self.is_finished(day)), None)
 
+    def write(self, run_date: date | str, rows: DataFrame) -> DataFrame:
+        """Replace a date by ``rows``, and return them as stored."""
+        draft = files.hidden(self.path, "draft")
+        rows.write.parquet(draft)
+        self.adopt(run_date, draft)
+        return self.spark.read.schema(rows.schema).parquet(self.folder(run_date))
+
+    def adopt(self, run_date: date | str, draft: str) -> None:
+        """Make a finished folder on the same file system the contents of a date."""
+        self._move_into_place(run_date)
+        files.rename(self.spark, draft, self._ready(run_date))
+        self._move_into_place(run_date)
+
+    def _move_into_place(self, run_date: date | str) -> None:
+        ready, folder = self._ready(run_date), self.folder(run_date)
+        if files.exists(self.spark, ready):
+            if files.exists(self.spark, folder):
+                files.rename(self.spark, folder, files.hidden(self.path, f"replaced-{as_date(run_date)}"))
+            files.rename(self.spark, ready, folder)
+
+    def _ready(self, run_date: date | str) -> str:
+        return files.child(self.path, f"{_READY}{as_date(run_date)}")
+
+    def _ready_dates(self) -> list[date]:
+        return [as_date(name.removeprefix(_READY)) for name in files.list_names(self.spark, self.path, _READY)]
+
 
 @dataclass(frozen=True)
 class DatedParams:
@@ -63,11 +101,14 @@ class ParamStore(DatedStore):
         schema = f"{RUN_DATE} date, {PARAM_COLUMNS}"
         if not files.exists(self.spark, self.path):
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        for day in self._ready_dates():
+            ready = self.spark.read.schema(PARAM_COLUMNS).parquet(files.child(self._ready(day), "*.parquet"))
+            rows = rows.where(F.col(RUN_DATE) != day).unionByName(ready.withColumn(RUN_DATE, F.lit(day)))
+        return rows
 
     def publish(self, run_date: date | str, params: ModelParams) -> None:
-        row = small_frame(self.spark, [tuple(params)], PARAM_COLUMNS)
-        row.coalesce(1).write.parquet(self.folder(run_date), mode="overwrite")
+        self.write(run_date, small_frame(self.spark, [tuple(params)], PARAM_COLUMNS).coalesce(1))
         log.info("published %s to %s", params, self.folder(run_date))
 
     def newest(self, not_after: date | str = date.max, count: int | None = None) -> list[DatedParams]:
@@ -98,73 +139,107 @@ class ParamStore(DatedStore):
         return found
 
 
+@dataclass(frozen=True)
 class ProfileStore(DatedStore):
     """Scored clients, partitioned by run date and then by ``sample_id``.
 
     Only the buckets 0 to 99 get a folder: other text could make any number of folders, and a folder's name
     cannot carry all of it. Such rows go into the folder of the null id and keep their id in ``odd_sample_id``,
     from which reading restores it. Each date records its schema, so that '042' never comes back as 42.
+
+    ``write_tasks`` is the number of tasks that write a date, by default that of the session's shuffle partitions.
     """
 
+    write_tasks: int | None = None
+
     _ODD = "odd_sample_id"
     _SCHEMA_FILE = "_SCHEMA"
-    _MAX_WRITE_TASKS = 20 * N_BUCKETS
+    _SETTINGS_FILE = "_SETTINGS"
 
     def is_finished(self, run_date: date | str) -> bool:
-        return super().is_finished(run_date) and files.exists(self.spark, self._schema_file(run_date))
+        folder = self.current(run_date)
+        has_schema = files.exists(self.spark, files.child(folder, self._SCHEMA_FILE))
+        return has_schema and files.is_finished(self.spark, folder)
 
     def arrange(self, clients: DataFrame) -> DataFrame:
         """Lay clients out for writing. Ranges give each folder few files, yet spread a large bucket over many tasks."""
-        tasks = min(shuffle_partitions(self.spark), self._MAX_WRITE_TASKS)
-        return clients.repartitionByRange(tasks, "sample_id", "client_id")
+        return clients.repartitionByRange(self.write_tasks or shuffle_partitions(self.spark), "sample_id", "client_id")
 
-    def publish(self, run_date: date | str, profiles: DataFrame, arranged: bool = False) -> None:
-        """Replace the whole date, including sample folders that ``profiles`` has no rows for.
+    def publish(
+        self, run_date: date | str, profiles: DataFrame, settings: Mapping | None = None, arranged: bool = False
+    ) -> None:
+        """Replace the whole date, including sample folders that ``profiles`` has no rows for."""
+        self.adopt(run_date, self.draft(profiles, settings, arranged))
+        log.info("published profiles to %s", self.folder(run_date))
 
-        ``arranged`` says that the rows have been through ``arrange`` already.
+    def draft(self, profiles: DataFrame, settings: Mapping | None = None, arranged: bool = False) -> str:
+        """Write profiles where no reader of the store sees them, and return the folder for ``adopt``.
+
+        ``settings`` say how they were scored, and ``arranged`` that they have been through ``arrange`` already.
         """
+        folder = files.hidden(self.path, "draft")
         stored = self._to_stored(profiles if arranged else self.arrange(profiles))
-        writer = stored.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder(run_date), mode="overwrite", partitionBy="sample_id")
-        files.write_text(self.spark, self._schema_file(run_date), stored.schema.toNullable().toDDL())
-        log.info("published profiles to %s", self.folder(run_date))
+        stored.write.parquet(folder, partitionBy="sample_id")
+        if settings:
+            files.write_text(self.spark, files.child(folder, self._SETTINGS_FILE), json.dumps(settings))
+        files.write_text(self.spark, files.child(folder, self._SCHEMA_FILE), stored.schema.toNullable().toDDL())
+        return folder
+
+    def settings(self, run_date: date | str) -> dict:
+        """How a date was scored."""
+        record = files.child(self._finished(run_date), self._SETTINGS_FILE)
+        if not files.exists(self.spark, record):
+            raise OtherSettings(f"{self.folder(run_date)} does not record how it was scored; score the date again")
+        return json.loads(files.read_text(self.spark, record))
 
     def upsert(self, run_date: date | str, profiles: DataFrame) -> None:
-        """Replace or add the given clients of a published date. Only their sample folders are rewritten."""
-        table = self._table(run_date)
-        changes = self._to_stored(profiles).to(StructType.fromDDL(table.schema))
-        table.upsert(durable_table(changes, "changed-profiles"), (*CLIENT, self._ODD))
+        """Replace or add the given clients of a published date. Only they are written."""
+        table = self._table(self._finished(run_date))
+        table.upsert(self._to_stored(profiles).to(StructType.fromDDL(table.base.schema)))
 
-    def read(self, run_date: date | str) -> DataFrame:
-        """The profiles of one date, as they were published."""
-        return self._from_stored(self._table(run_date).read())
+    def compact(self, run_date: date | str) -> None:
+        """Move a date's upserts into its sample folders, for readers that do not go through this class."""
+        self._table(self._finished(run_date)).compact()
+
+    def read(self, run_date: date | str, with_history: bool = False) -> DataFrame:
+        """The profiles of one date with their corrections; ``with_history`` also with the days behind them."""
+        return self._from_stored(self._table(self._finished(run_date)).read(), with_history)
+
+    def read_draft(self, folder: str) -> DataFrame:
+        return self._from_stored(self._table(folder).read())
 
     def read_all(self) -> DataFrame:
         """All finished dates with their ``submission_date_s3``. Sample ids are text, whichever source a date had."""
-        folders_by_schema = defaultdict(list)
+        parts, folders_by_schema = [], defaultdict(list)
         for run_date in filter(self.is_finished, self.dates()):
-            folders_by_schema[self._table(run_date).schema].append(self.folder(run_date))
-        if not folders_by_schema:
-            raise FileNotFoundError(f"{self.path} holds no finished profiles")
-        parts = []
+            table = self._table(self.current(run_date))
+            if table.base.path == self.folder(run_date) and not table.has_changes():
+                folders_by_schema[table.base.schema].append(table.base.path)
+            else:
+                parts.append(table.read().withColumn(RUN_DATE, F.lit(run_date)))
         for schema, folders in folders_by_schema.items():
             reader = self.spark.read.schema(f"{schema}, {RUN_DATE} date").option("basePath", self.path)
-            parts.append(with_text_samples(self._from_stored(reader.parquet(*folders))))
+            parts.append(reader.parquet(*folders))
+        if not parts:
+            raise FileNotFoundError(f"{self.path} holds no finished profiles")
+        parts = (with_text_samples(self._from_stored(part)) for part in parts)
         return reduce(lambda some, others: some.unionByName(others, allowMissingColumns=True), parts)
 
-    def _table(self, run_date: date | str) -> PartitionedTable:
+    def _finished(self, run_date: date | str) -> str:
         if not self.is_finished(run_date):
             raise FileNotFoundError(f"{self.folder(run_date)} holds no finished profiles")
-        schema = files.read_text(self.spark, self._schema_file(run_date))
-        return PartitionedTable(self.spark, self.folder(run_date), schema, "sample_id", self.arrange)
+        return self.current(run_date)
 
-    def _schema_file(self, run_date: date | str) -> str:
-        return files.child(self.folder(run_date), self._SCHEMA_FILE)
+    def _table(self, folder: str) -> UpsertTable:
+        schema = files.read_text(self.spark, files.child(folder, self._SCHEMA_FILE))
+        folders = PartitionedTable(self.spark, folder, schema, "sample_id", self.arrange)
+        return UpsertTable(folders, (*CLIENT, self._ODD))
 
     def _to_stored(self, profiles: DataFrame) -> DataFrame:
         is_odd, sample_id = parse_bucket().isNull(), F.col("sample_id")
         return profiles.withColumns({"sample_id": F.when(~is_odd, sample_id), self._ODD: F.when(is_odd, sample_id)})
 
-    def _from_stored(self, stored: DataFrame) -> DataFrame:
+    def _from_stored(self, stored: DataFrame, with_history: bool = False) -> DataFrame:
         restored = f"coalesce(sample_id, {self._ODD}) AS sample_id"
-        return stored.selectExpr("client_id", restored, f"* EXCEPT (client_id, sample_id, {self._ODD})")
+        rows = stored.selectExpr("client_id", restored, f"* EXCEPT (client_id, sample_id, {self._ODD})")
+        return rows if with_history else rows.drop(HISTORY)

@@ -6,17 +6,24 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillhere.functions.keys import same_key
+from stillhere.functions.keys import with_keys_of, without_keys_of
 from stillhere.session import Arrange, small_frame
 from stillhere.sources import files
-from stillhere.sources.keyset import KeySet
+from stillhere.sources.layered import LayeredTable, newest_per_key
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """The filter that prunes a table to the folders which ``rows`` belong in. Only the folders' names are collected."""
+    folder = F.col(partition).cast("string")
+    names = [name for (name,) in rows.select(folder).distinct().collect()]
+    return folder.isin(names) | folder.isNull() if None in names else folder.isin(names)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per value of ``partition``. It takes one writer at a time."""
@@ -31,78 +38,98 @@ class PartitionedTable:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """The rows as of the last finished write, also if that was stopped while moving its folders into place."""
         if not self.exists():
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the folders that ``rows`` belong in. Only the folders' names are collected."""
-        if not self.exists():
-            return self.read()
-        folder = F.col(self.partition).cast("string")
-        names = [name for (name,) in rows.select(folder).distinct().collect()]
-        return self.read().where(folder.isin(names) | folder.isNull() if None in names else folder.isin(names))
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder's rows into few files. By default Spark splits a folder that is too large for a task."""
-        return self.arrange(rows) if self.arrange else rows.hint("rebalance", self.partition)
+        reader = self.spark.read.schema(self.schema)
+        if not (waiting := self._folders(self._ready)):
+            return reader.parquet(self.path)
+        ready = reader.parquet(self._ready)
+        others = [files.child(self.path, name) for name in self._folders(self.path) if name not in waiting]
+        return ready.union(reader.option("basePath", self.path).parquet(*others)) if others else ready
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the folders that ``rows`` belong in, and no others."""
+        """Replace the folders that ``rows`` belong in, and no others.
+
+        They are written once, aside, and take effect together with one rename. The old folders are set aside. The
+        rows may be computed from the table, as read after ``recover``.
+        """
+        self.recover()
+        draft = files.hidden(self.path, "draft")
+        self._clustered(rows).write.parquet(draft, partitionBy=self.partition)
+        files.rename(self.spark, draft, self._ready)
         self.recover()
-        self._overwrite(self.clustered(rows))
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, distinct by key, whose key is not stored yet. Doing so again adds nothing."""
         if self.exists():
-            stored = KeySet(rows, keys).narrow(self.read_partitions_of(rows))
-            rows = rows.alias("new").join(stored.alias("old"), same_key("old", "new", keys), "anti")
+            stored = self.read().where(in_partitions_of(rows, self.partition))
+            rows = without_keys_of(rows, with_keys_of(stored, rows, keys), keys)
         # A commit publishes all finished tasks of its attempt number, even those that a killed run left behind.
-        writer = self.clustered(rows).write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer = self._clustered(rows).write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.parquet(self.path, mode="append", partitionBy=self.partition)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace or add one row per key, rewriting only the folders that ``changes`` belong in.
+    def recover(self) -> None:
+        """Move the folders of the last finished write into place, if a stop has left any waiting."""
+        if not files.exists(self.spark, self._ready):
+            return
+        stored = set(self._folders(self.path))
+        for name in self._folders(self._ready):
+            if name in stored:
+                files.rename(self.spark, files.child(self.path, name), files.child(self._ready, "_old", name))
+            files.rename(self.spark, files.child(self._ready, name), files.child(self.path, name))
+        files.rename(self.spark, self._ready, files.hidden(self.path, "replaced"))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each folder's rows into few files. By default Spark splits a folder that is too large for a task."""
+        return self.arrange(rows) if self.arrange else rows.hint("rebalance", self.partition)
 
-        Spark swaps folders one by one, so a stop could lose the only copy of a folder's rows. The new contents
-        are therefore saved aside first, and ``recover`` finishes the swap from there.
-        """
-        self.recover()
-        kept = KeySet(changes, keys).drop_from(self.read_partitions_of(changes))
-        rows = self.clustered(kept.unionByName(changes)).sortWithinPartitions(self.partition)
-        own = files.OwnFolders(self.spark)
-        pending = own.claim(files.child(self.path, "_pending", uuid.uuid4().hex))
-        rows.write.parquet(pending)
-        self._apply(pending)
-        own.remove_all_but()
+    def _folders(self, parent: str) -> list[str]:
+        return files.list_names(self.spark, parent, f"{self.partition}=")
 
-    def recover(self) -> None:
-        """Finish an ``upsert`` that an earlier run had saved but not applied."""
-        for name in files.list_names(self.spark, files.child(self.path, "_pending")):
-            pending = files.child(self.path, "_pending", name)
-            applied = files.exists(self.spark, self._applied_marker(pending))
-            if not applied and files.is_finished(self.spark, pending):
-                self._apply(pending)
+    @property
+    def _ready(self) -> str:
+        return files.child(self.path, "_ready")
+
+
+class UpsertTable:
+    """A ``PartitionedTable`` with one row per key, whose upserts write only the changed rows, to ``_changes``.
+
+    ``read`` lays the changes over the folders. ``compact`` moves them into the folders, where any reader sees them.
+    """
+
+    def __init__(self, base: PartitionedTable, keys: Sequence[str]) -> None:
+        self.base = base
+        self._keys = keys
+        self._changes = LayeredTable(base.spark, files.child(base.path, "_changes"), newest_per_key(keys))
+
+    def has_changes(self) -> bool:
+        return self._changes.exists() and not self._changes.read().isEmpty()
 
-    def _apply(self, pending: str) -> None:
-        self._overwrite(self.spark.read.schema(self.schema).parquet(pending))
-        files.write_text(self.spark, self._applied_marker(pending), "")
+    def read(self) -> DataFrame:
+        if not self._changes.exists():
+            return self.base.read()
+        changes = self._changes.read()
+        return without_keys_of(self.base.read(), changes, self._keys).unionByName(changes)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+    def upsert(self, changes: DataFrame) -> None:
+        """Replace or add one row per key. The rows may be computed from the table."""
+        self._changes.add(changes)
 
-    @staticmethod
-    def _applied_marker(pending: str) -> str:
-        """The marker lies beside the folder, so that a half-removed folder never looks unapplied."""
-        return f"{pending}.applied"
+    def compact(self) -> None:
+        """Rewrite the folders that have changes. Reading gives the same rows before, during and after that."""
+        if self.has_changes():
+            self.base.recover()
+            changes = self._changes.read()
+            self.base.replace_partitions(self.read().where(in_partitions_of(changes, self.base.partition)))
+            self._changes.replace(changes.limit(0))
 
 
 class SnapshotTable:
-    """A table whose every update writes a new ``version=<n>`` folder. It takes one writer at a time.
+    """A table whose every update writes a new ``version=<n>`` folder, for updates that change most of its rows.
 
     Readers take the newest finished version and so never see half an update. Of the versions that it wrote
-    itself, a writer keeps the last two.
+    itself, a writer keeps the last two. It takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -110,11 +137,10 @@ class SnapshotTable:
         self.path = path
         self._own = files.OwnFolders(spark)
 
-    def version(self, before: int | None = None) -> int | None:
-        """The newest finished version, optionally among those below ``before``."""
+    def version(self) -> int | None:
+        """The newest finished version."""
         numbers = sorted(map(int, files.folder_values(self.spark, self.path, "version")), reverse=True)
-        earlier = (number for number in numbers if before is None or number < before)
-        return next((number for number in earlier if files.is_finished(self.spark, self._folder(number))), None)
+        return next((number for number in numbers if files.is_finished(self.spark, self._folder(number))), None)
 
     def read(self) -> DataFrame:
         version = self.version()
@@ -122,30 +148,14 @@ class SnapshotTable:
             raise FileNotFoundError(f"{self.path} holds no finished version")
         return self.spark.read.parquet(self._folder(version))
 
-    def update(self, changes: DataFrame, merge: Merge, version: int | None = None) -> None:
-        """Store ``merge(stored, changes)`` as the next version.
-
-        A stream passes its batch id as ``version``: a replayed batch then starts from the same stored rows.
-        """
-        previous = self.version(before=version)
-        if version is None:
-            version = 0 if previous is None else previous + 1
-        rows = changes
+    def update(self, changes: DataFrame, merge: Merge) -> None:
+        """Store ``merge(stored, changes)`` as the next version."""
+        previous, version, rows = self.version(), 0, changes
         if previous is not None:
-            rows = merge(changes.sparkSession.read.schema(changes.schema).parquet(self._folder(previous)), changes)
+            stored = self.spark.read.schema(changes.schema).parquet(self._folder(previous))
+            version, rows = previous + 1, merge(stored, changes)
         rows.write.parquet(self._own.claim(self._folder(version)), mode="overwrite")
         self._own.remove_all_but(self._folder(version), self._folder(previous))
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
-        """Replace or add one row per key."""
-
-        def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return KeySet(changes.persist(), keys).drop_from(stored).unionByName(changes)
-
-        try:
-            self.update(changes, merge, version)
-        finally:
-            changes.unpersist()
-
     def _folder(self, version: int | None) -> str:
         return files.child(self.path, f"version={version}")

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillhere.sources import files
 from stillhere.sources.activity import TableSource
+from stillhere.sources.population import ALL_SAMPLES, Population
+from stillhere.sources.settings import require_settings
 
 
 @dataclass
@@ -29,6 +31,8 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as '10 minutes'. Without one, stop once caught up."""
+        require_settings(self.spark, self.folder, columns=self.source.schema, **self.settings())
+        self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows().writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.path("checkpoint")).foreachBatch(self.write_batch).start()
@@ -41,6 +45,13 @@ class StreamJob(ABC):
     def path(self, *names: str) -> str:
         return files.child(self.folder, *names)
 
+    def settings(self) -> dict[str, object]:
+        """What the saved state has a meaning for. A folder that was begun with other settings is refused."""
+        return {}
+
+    def prepare(self) -> None:
+        """Bring the stored tables in line with this start, before its first batch."""
+
     @abstractmethod
     def rows(self) -> DataFrame:
         """The streaming rows that reach ``write_batch``."""
@@ -52,3 +63,13 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
+
+
+@dataclass(kw_only=True)
+class ActivityStream(StreamJob):
+    """A stream over the rows of one population."""
+
+    population: Population = ALL_SAMPLES
+
+    def settings(self) -> dict[str, object]:
+        return {"population": self.population}

@@ -12,54 +12,46 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stillhere.functions.daybits import DayBits
+from stillhere.functions.model import param_terms
 from stillhere.functions.terms import literal
 from stillhere.operators.audience import with_spells
 from stillhere.operators.history import History
 from stillhere.operators.reports import aggregate
 from stillhere.operators.scoring import profiles
-from stillhere.params import ModelParams
+from stillhere.params import PARAM_NAMES, ModelParams
 from stillhere.periods import MONTH_DAYS, DayRange
-from stillhere.schemas import CLIENT, DAY
+from stillhere.schemas import CLIENT, DAY, SUMMARY
 from stillhere.session import cached
 from stillhere.sources import files
-from stillhere.sources.population import ALL_SAMPLES, Population
-from stillhere.sources.tables import SnapshotTable
-from stillhere.streaming.base import StreamJob
+from stillhere.sources.layered import LayeredTable, newest_per_key
+from stillhere.streaming.base import ActivityStream
 
 
 @dataclass(kw_only=True)
-class ClientStream(StreamJob):
-    """After each batch, upserts a row for every client that had activity on ``days`` in it."""
+class ClientStream(ActivityStream):
+    """After each batch, upserts a row for every client that had activity on ``days`` in it, and writes no others."""
 
     days: DayRange
-    population: Population = ALL_SAMPLES
 
     output_mode = "update"
 
     @cached_property
-    def table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path("table"))
-
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """The saved state only has a meaning for the days that it was begun with, so others are rejected."""
-        record = self.path("_DAYS")
-        if not files.exists(self.spark, record):
-            files.write_text(self.spark, record, str(self.days))
-        elif (begun_with := files.read_text(self.spark, record)) != str(self.days):
-            raise ValueError(f"{self.folder} holds the state of {begun_with}; {self.days} needs a folder of its own")
-        return super().start(interval)
+    def table(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.path("table"), newest_per_key(CLIENT))
+
+    def settings(self) -> dict[str, object]:
+        return {**super().settings(), "days": self.days}
 
     def activity(self) -> DataFrame:
-        return self.source.extract(self.source.raw_stream(self.spark), self.days, self.population)
+        return self.source.read_stream(self.spark, self.days, self.population)
 
     def rows(self) -> DataFrame:
         return History.of(self.activity(), self.days).frame
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.describe(batch), CLIENT, batch_id)
+        self.table.add(self.describe(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -78,12 +70,28 @@ class SummaryStream(ClientStream):
 
 @dataclass(kw_only=True)
 class ScoreStream(SummaryStream):
-    """The scores of a run date whose window is still filling up."""
+    """The scores of a run date whose window is still filling up.
+
+    Each stored row records its parameters. A start under other ones first scores all stored clients again.
+    """
 
     params: ModelParams
 
+    def prepare(self) -> None:
+        if self.table.exists():
+            same = " AND ".join(f"{name} = {literal(value)}" for name, value in zip(PARAM_NAMES, self.params))
+            if not self.table.read(lambda rows: rows.where(f"NOT ({same})")).isEmpty():
+                self.table.replace(self._scored(self.table.read().withColumnRenamed("num_opportunities", "n")))
+
     def describe(self, changed: DataFrame) -> DataFrame:
-        return profiles(super().describe(changed), self.params, len(self.days))
+        return self._scored(super().describe(changed))
+
+    def read(self) -> DataFrame:
+        return super().read().drop(*PARAM_NAMES)
+
+    def _scored(self, summary: DataFrame) -> DataFrame:
+        scored = profiles(summary.select(*CLIENT, *SUMMARY), self.params, len(self.days))
+        return scored.selectExpr("*", *param_terms(self.params))
 
 
 @dataclass(kw_only=True)
@@ -92,6 +100,9 @@ class SpellStream(ClientStream):
 
     max_gap: int = MONTH_DAYS
 
+    def settings(self) -> dict[str, object]:
+        return {**super().settings(), "max_gap": self.max_gap}
+
     def describe(self, changed: DataFrame) -> DataFrame:
         return with_spells(changed, DayBits.named(self.days), self.max_gap).select(*CLIENT, "spells")
 
@@ -111,10 +122,12 @@ class UnexpectedReturnStream(ClientStream):
     scores: DataFrame
     threshold: float = 0.1
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def settings(self) -> dict[str, object]:
+        return {**super().settings(), "threshold": self.threshold}
+
+    def prepare(self) -> None:
         if not files.is_finished(self.spark, self.path("written_off")):
             self._written_off().write.parquet(self.path("written_off"), mode="overwrite")
-        return super().start(interval)
 
     def rows(self) -> DataFrame:
         return aggregate(self.activity().where("client_id IS NOT NULL"), ["client_id"], return_day=f"min({DAY})")
@@ -122,7 +135,6 @@ class UnexpectedReturnStream(ClientStream):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark commits the state only once all of the batch has been read, which a join does not always need.
         with cached(batch) as returned:
-            returned.count()
             super().write_batch(returned, batch_id)
 
     def describe(self, changed: DataFrame) -> DataFrame:

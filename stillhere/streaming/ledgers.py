@@ -1,120 +1,133 @@
 """Streams that must recognise a repeat however late it comes.
 
 Remembering every key in Spark's state store would grow it without end. These jobs keep what they have seen in
-a Parquet table partitioned by time instead, and check a batch against just the partitions that it touches.
+a Parquet table partitioned by time instead. They look a batch's keys up in just the partitions that it touches,
+and write only what is new.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions.days import parse_compact_day
+from stillhere.functions.keys import with_keys_of, without_keys_of
 from stillhere.operators.history import pack_days, unpack_days
 from stillhere.operators.quality import delivery_lateness
 from stillhere.operators.reports import aggregate
 from stillhere.schemas import CLIENT, DAY, LAKE_DAY
 from stillhere.session import cached
 from stillhere.sources.activity import with_text_samples
-from stillhere.sources.population import ALL_SAMPLES, Population
-from stillhere.sources.tables import PartitionedTable, SnapshotTable
-from stillhere.streaming.base import StreamJob
+from stillhere.sources.layered import BATCH, LayeredTable
+from stillhere.sources.tables import PartitionedTable, in_partitions_of
+from stillhere.streaming.base import ActivityStream, StreamJob
 
 
-@dataclass(kw_only=True)
-class ClientDayStream(StreamJob):
+class ClientDayStream(ActivityStream):
     """Each client and day of the lake exactly once, in one folder per day. Rows without a real day are set aside."""
 
-    population: Population = ALL_SAMPLES
+    @cached_property
+    def quarantine(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.path("quarantine"), lambda rows: rows.drop(BATCH))
 
     def rows(self) -> DataFrame:
-        return self.source.restrict(self.source.raw_stream(self.spark), self.population)
+        return self.source.restrict(self.source.raw_stream(self.spark, list(self.population.where)), self.population)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(parse_compact_day(LAKE_DAY).isNull())
-        rejected.write.parquet(self.path("quarantine", f"batch_id={batch_id}"), mode="overwrite")
-        with cached(pack_days(self.source.extract(batch, None, self.population), CLIENT)) as packed:
-            self._table().append_missing(unpack_days(packed).select(*CLIENT, DAY), (*CLIENT, DAY))
+        self.quarantine.add(rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        distinct = unpack_days(pack_days(self.source.extract(batch, None, self.population), CLIENT))
+        with cached(distinct.select(*CLIENT, DAY)) as client_days:
+            self._table().append_missing(client_days, (*CLIENT, DAY))
 
     def read(self) -> DataFrame:
         return self._table().read()
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("quarantine"))
+        return self.quarantine.read()
 
     def _table(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path("table"), f"client_id string, sample_id string, {DAY} date", DAY)
 
 
-@dataclass(kw_only=True)
-class DailyActiveStream(StreamJob):
+class DailyActiveStream(ActivityStream):
     """Rows and exact distinct clients per day and country. A late row corrects the day that it belongs to.
 
-    Each batch notes in its own folder of the ledger, as day bits, the client days that no earlier batch had.
-    Those are what it adds to the counts, and a replayed batch finds the same ones.
+    Each batch notes in the ledger, as day bits, the client days that no earlier batch had. Those are what it adds
+    to the counts, and a replayed batch finds the same ones.
     """
 
-    population: Population = ALL_SAMPLES
-
     _GROUP = (DAY, "country")
     _ENTRY = (*CLIENT, "country", "block")
-    _LEDGER = "client_id string, sample_id string, country string, word bigint, batch_id bigint, block date"
 
     @cached_property
-    def table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path("table"))
+    def table(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.path("table"), self._total)
+
+    @cached_property
+    def ledger(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.path("ledger"), self._all_days, "block")
 
     def rows(self) -> DataFrame:
-        activity = self.source.extract(self.source.raw_stream(self.spark), None, self.population, ["country"])
-        return with_text_samples(activity)
+        return with_text_samples(self.source.read_stream(self.spark, None, self.population, ["country"]))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = PartitionedTable(batch.sparkSession, self.path("ledger"), self._LEDGER, "block")
         with cached(pack_days(batch, (*CLIENT, "country"))) as seen:
-            earlier = ledger.read_partitions_of(seen).where(f"batch_id < {batch_id}")
+            earlier = _entries_for(self.ledger, seen, self._ENTRY, "block").withColumnRenamed("word", "earlier")
             both = seen.unionByName(earlier, allowMissingColumns=True)
-            unseen = "bit_or(word) - bit_or(if(batch_id IS NULL, 0L, word))"
-            entries = ledger.clustered(aggregate(both, self._ENTRY, word=unseen).where("word != 0"))
-            entries.write.parquet(self.path("ledger", f"batch_id={batch_id}"), mode="overwrite", partitionBy="block")
-        firsts = unpack_days(ledger.read().where(f"batch_id = {batch_id}"))
-        added = self._total(
-            batch.selectExpr(*self._GROUP, "1L AS n_rows", "0L AS n_clients"),
-            firsts.selectExpr(*self._GROUP, "0L AS n_rows", "1L AS n_clients"),
-        )
-        self.table.update(added, self._total, batch_id)
+            unseen = aggregate(both, self._ENTRY, word="bit_or(word) & ~coalesce(bit_or(earlier), 0L)")
+            self.ledger.add(unseen.where("word != 0"), batch_id)
+        rows = batch.selectExpr(*self._GROUP, "1L AS n_rows", "0L AS n_clients")
+        firsts = unpack_days(self.ledger.read_batch(batch_id)).selectExpr(*self._GROUP, "0L", "1L")
+        self.table.add(self._total(rows.union(firsts)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _total(self, some: DataFrame, others: DataFrame) -> DataFrame:
-        return aggregate(some.unionByName(others), self._GROUP, n_rows="sum(n_rows)", n_clients="sum(n_clients)")
+    def _total(self, counts: DataFrame) -> DataFrame:
+        return aggregate(counts, self._GROUP, n_rows="sum(n_rows)", n_clients="sum(n_clients)")
+
+    def _all_days(self, entries: DataFrame) -> DataFrame:
+        return aggregate(entries, self._ENTRY, word="bit_or(word)")
 
 
 class LatenessStream(StreamJob):
     """Per day of arrival: how many deliveries came, how late they were, and how many past days they touch."""
 
-    _LEDGER = f"delivery_id bigint, received_day date, {DAY} date, month date"
+    _GROUP = ("received_day", DAY)
 
     @cached_property
-    def table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path("table"))
+    def table(self) -> LayeredTable:
+        """The deliveries for each day that arrived on each day."""
+        return LayeredTable(self.spark, self.path("table"), self._total)
+
+    @cached_property
+    def ledger(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.path("ledger"), lambda rows: rows.drop(BATCH), "received_day")
 
     def rows(self) -> DataFrame:
         return self.source.raw_stream(self.spark).select(
-            "delivery_id",
-            F.expr("date(received_at) AS received_day"),
-            parse_compact_day(LAKE_DAY).alias(DAY),
-            F.expr("trunc(date(received_at), 'month') AS month"),
+            "delivery_id", parse_compact_day(LAKE_DAY).alias(DAY), F.expr("date(received_at) AS received_day")
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = PartitionedTable(batch.sparkSession, self.path("ledger"), self._LEDGER, "month")
         with cached(batch.distinct()) as deliveries:
-            ledger.append_missing(deliveries, ["delivery_id"])
-            self.table.upsert(delivery_lateness(ledger.read_partitions_of(deliveries)), ["received_day"], batch_id)
+            earlier = _entries_for(self.ledger, deliveries, ["delivery_id"], "received_day")
+            self.ledger.add(without_keys_of(deliveries, earlier, ["delivery_id"]), batch_id)
+        self.table.add(self._total(self.ledger.read_batch(batch_id).withColumn("n_deliveries", F.lit(1))), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return delivery_lateness(self.table.read())
+
+    def _total(self, counts: DataFrame) -> DataFrame:
+        return aggregate(counts, self._GROUP, n_deliveries="sum(n_deliveries)")
+
+
+def _entries_for(ledger: LayeredTable, batch: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
+    """What the ledger holds for the keys of a cached batch."""
+    if not ledger.exists():
+        return batch.limit(0)
+    return ledger.read(lambda entries: with_keys_of(entries.where(in_partitions_of(batch, partition)), batch, keys))

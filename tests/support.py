@@ -1,5 +1,6 @@
 """Helpers to build small tables and to compare results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stillhere.sources import files
 from stillhere.sources.activity import LakeSource
 
 PATTERNS = "recency int, frequency bigint, n int"
@@ -91,6 +93,15 @@ def physical_plan(frame) -> str:
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark, job_group: str) -> tuple[int, int]:
+    """The rows that the jobs of a group have written to files, and to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    return sum(stage.outputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 class Stop(Exception):
     """Stands for an application that is killed."""
 
@@ -107,6 +118,18 @@ def stopping(owner: type, method: str, after_call: bool = False):
     return patch.object(owner, method, stop)
 
 
+def stopping_at_rename(count: int):
+    """A context in which a job is cut off after it has renamed ``count`` folders."""
+    original, calls = files.rename, itertools.count()
+
+    def rename(*arguments):
+        if next(calls) == count:
+            raise Stop
+        original(*arguments)
+
+    return patch.object(files, "rename", rename)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Compare names, types and rows in any order, floats within a relative 1e-9."""
     columns = [(field.name, field.type) for field in expected.schema]

@@ -1,24 +1,30 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stillhere.errors import OtherSettings
+from stillhere.jobs.score import ScoreOptions, score_clients
 from stillhere.plans import streams_sql
 from stillhere.plans.dataset import ALL_DAYS, WINDOW
 from stillhere.session import small_frame
-from stillhere.sources.activity import LakeSource
+from stillhere.sources.activity import DeliverySource, LakeSource
+from stillhere.sources.population import Population
 from stillhere.streaming.clients import ScoreStream, SpellStream, SummaryStream, UnexpectedReturnStream
 from stillhere.streaming.ledgers import ClientDayStream, DailyActiveStream, LatenessStream
 from tests.support import (
+    DELIVERIES,
     assert_same_rows,
     assert_same_table,
     folder_names,
     june,
     lake_of,
     lake_row,
+    rows_moved,
     run_sql,
     stopping,
     write_rows,
@@ -81,6 +87,49 @@ def test_a_stream_does_not_resume_on_the_state_of_other_days(spark, tmp_path):
         replace(job, days=WINDOW.widened(before=-1, after=1)).catch_up()
 
 
+@pytest.mark.parametrize("job", [job for job in STREAMS if job is not LatenessStream], ids=lambda job: job.__name__)
+def test_a_stream_does_not_resume_on_the_state_of_another_population(spark, awkward, tmp_path, job):
+    table, _, options = STREAMS[job]
+    (tmp_path / "inbox").mkdir()
+    source = replace(getattr(awkward, table), location=str(tmp_path / "inbox"))
+    begun = job(spark, source, str(tmp_path / "job"), population=Population(sample_ids=1), **options(awkward))
+    begun.start().awaitTermination()
+    with pytest.raises(OtherSettings, match="population"):
+        replace(begun, population=Population()).start()
+
+
+def test_a_restart_under_new_parameters_equals_a_fresh_run(spark, awkward, tmp_path):
+    lake, new_params = LakeSource(str(tmp_path / "inbox")), awkward.params(june(1))
+    job = ScoreStream(spark, lake, str(tmp_path / "job"), days=WINDOW, params=awkward.params())
+    write_rows(tmp_path / "inbox" / "first.parquet", [lake_row("a", june(1))])
+    job.catch_up()
+    write_rows(tmp_path / "inbox" / "second.parquet", [lake_row("b", june(1))])
+    for params in (new_params, awkward.params()):
+        afresh = score_clients(spark, june(30), lake, params, ScoreOptions(dims=()))
+        assert_same_rows(replace(job, params=params).catch_up(), afresh)
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_small_batch_after_a_large_one_writes_and_shuffles_only_a_few_rows(spark, awkward, tmp_path, job):
+    def deliver(name: str, numbers: range, day: int) -> None:
+        arrival = datetime(2024, 7, 1)
+        rows = [{"delivery_id": n * 100 + day, "received_at": arrival, **lake_row(str(n), june(day))} for n in numbers]
+        write_rows(tmp_path / "inbox" / f"{name}.parquet", rows, DELIVERIES)
+
+    options = STREAMS[job][2](awkward)
+    if job is UnexpectedReturnStream:
+        scores = spark.range(5000).selectExpr("string(id) AS client_id", "'1' AS sample_id", "0D AS prob_mau")
+        options = {"days": WINDOW, "scores": scores}
+    stream = job(spark, DeliverySource(str(tmp_path / "inbox")), str(tmp_path / "job"), **options)
+    deliver("large", range(1, 5000), 2)
+    stream.catch_up()
+    deliver("small", range(1), 2)
+    query = stream.start()
+    query.awaitTermination()
+    written, shuffled = rows_moved(spark, str(query.runId))
+    assert 1 <= written <= 2 and shuffled < 30
+
+
 @pytest.mark.parametrize("prob_mau", [0.05, 0.1])
 def test_alerts_keep_the_first_scores_and_the_earliest_return(spark, tmp_path, prob_mau):
     lake, days = LakeSource(str(tmp_path / "inbox")), WINDOW.following(28)
