@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stillhere.functions.daybits import WORD_DAYS, DayBits
 from stillhere.functions.days import calendar, parse_bucket
-from stillhere.functions.keys import fingerprint
 from stillhere.functions.terms import literal, quoted
 from stillhere.operators.history import patterns_per_window, unpack_days
 from stillhere.operators.reports import aggregate, with_blank_rows
@@ -42,15 +41,11 @@ def partition_health(activity: DataFrame, days: DayRange) -> DataFrame:
 def repeated_day_audit(activity: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The clients that have more rows than days, and whether counting rows would give an impossible pattern.
 
-    Rows of a day conflict if they differ in ``dims``. They are compared by 64-bit fingerprint, so the text is
-    not shuffled and a day with millions of variants still has a fixed-size state.
+    Rows of a day conflict if they differ in ``dims``. Equal rows are counted together first, so a day's variants are
+    spread over tasks and then merely counted.
     """
-    client_days = aggregate(
-        activity.withColumn("variant", fingerprint(dims)),
-        [*CLIENT, DAY],
-        rows="count(*)",
-        conflicting="min(variant) != max(variant)",
-    )
+    variants = aggregate(activity, [*CLIENT, DAY, *dims], rows="count(*)")
+    client_days = aggregate(variants, [*CLIENT, DAY], rows="sum(rows)", conflicting="count(*) > 1")
     clients = aggregate(
         client_days,
         CLIENT,
@@ -64,16 +59,14 @@ def repeated_day_audit(activity: DataFrame, dims: Sequence[str] = DIMENSIONS) ->
 
 
 def dimension_stability(activity: DataFrame, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Per dimension, how many clients report no value, one value or several. Values compare by 64-bit hash."""
-    hashed = activity.selectExpr(
-        *CLIENT, *(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, dims))
-    )
+    """Per dimension, how many clients report no value, one value or several."""
+    variants = activity.select(*CLIENT, *map(quoted, dims)).distinct()
     changes = {f"changes_{index}": f"min({name}) != max({name})" for index, name in enumerate(map(quoted, dims))}
     verdicts = (
         F.struct(F.lit(name).alias("dimension"), F.expr("true AS seen"), F.expr(f"{column} AS changes"))
         for name, column in zip(dims, changes)
     )
-    rows = aggregate(hashed, CLIENT, **changes).select(F.inline(F.array(*verdicts)))
+    rows = aggregate(variants, CLIENT, **changes).select(F.inline(F.array(*verdicts)))
     return aggregate(
         with_blank_rows(rows, "dimension", dims),
         ["dimension"],
@@ -125,15 +118,15 @@ def _days_in_each(one: DataFrame, other: DataFrame, days: DayRange) -> tuple[Dat
     return DataFrame.union(*tagged).groupBy(*CLIENT).agg(*sets), in_one, in_other
 
 
-def delivery_lateness(deliveries: DataFrame) -> DataFrame:
-    """Per ``received_day`` of distinct deliveries: how many, how late, and how many days they are for."""
+def delivery_lateness(counts: DataFrame) -> DataFrame:
+    """From ``n_deliveries`` by ``received_day`` and day: how many arrived, how late, and how many days they are for."""
     lag = f"datediff(received_day, {DAY})"
     return aggregate(
-        deliveries,
+        counts,
         ["received_day"],
-        n_deliveries="count(*)",
-        n_bad_day=f"count_if({DAY} IS NULL)",
-        n_over_week=f"count_if({lag} > 7)",
+        n_deliveries="sum(n_deliveries)",
+        n_bad_day=f"sum(if({DAY} IS NULL, n_deliveries, 0))",
+        n_over_week=f"sum(if({lag} > 7, n_deliveries, 0))",
         max_lag_days=f"max({lag})",
         days_touched=f"count(DISTINCT {DAY})",
     )
