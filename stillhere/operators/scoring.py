@@ -1,13 +1,14 @@
-"""Scores for client summaries, without a shuffle and without Python.
+"""Scores for client summaries, without Python.
 
 A client was certainly still there on its last active day, in the state (frequency, recency). Since then it has
 either idled on to the state (frequency, n) or left on the way. Everything that takes a sum over days belongs
 to one of those two states, and 120 days have only 7,260 states. So the sums are done once per state, and each
-client costs one lookup in a broadcast table and a few multiplications.
+client costs a lookup and a few multiplications, whatever the window and the number of models.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions import model
+from stillhere.functions.keys import same_key
 from stillhere.functions.model import Recurrence
 from stillhere.functions.terms import quoted
 from stillhere.operators.patterns import all_patterns
-from stillhere.params import ModelParams
+from stillhere.params import PARAM_NAMES, ModelParams
 from stillhere.periods import MODEL_DAYS, MONTH_DAYS
 from stillhere.schemas import CLIENT, PATTERN
+from stillhere.session import durable_table
 
 HORIZONS = (7, 14, 21, 28)
 PROBABILITIES = ("prob_active", "prob_mau", "prob_daily_usage", "prob_daily_leave")
 
-# The published scores of 120 days take 0.6 MB. Beyond the limit each client does its own sums.
+# The published scores of 120 days take 0.6 MB. Where all possible states would pass the limit, the table holds
+# those that occur, and Spark chooses how to join it.
 MAX_TABLE_BYTES = 16 * 2**20
 _TABLE_TASKS = 6
 
@@ -38,7 +42,15 @@ class ParamsBy:
     choices: Mapping[Hashable, ModelParams]
 
 
-Params = ModelParams | ParamsBy
+@dataclass(frozen=True)
+class ParamsTable:
+    """``ParamsBy`` for any number of models: ``frame`` has the parameters for each value of ``column``, null too."""
+
+    column: str
+    frame: DataFrame
+
+
+Params = ModelParams | ParamsBy | ParamsTable
 
 
 def expected_days_column(horizon: int) -> str:
@@ -123,9 +135,8 @@ def posterior(summary: DataFrame, params: Params, window_days: int = MODEL_DAYS,
     }
     terms = {"usage": model.USAGE_RATE, "leave": model.LEAVE_RATE}
     terms |= {f"ahead_{name}": term for name, term in forecasts.items()}
-    n_models = len(params.choices) if isinstance(params, ParamsBy) else 1
-    table_bytes = 8 * (len(recurrences) + len(terms)) * n_models * window_days * (window_days + 1) // 2
-    with_states = _look_up_states if table_bytes <= MAX_TABLE_BYTES else _compute_states
+    table_bytes = 8 * (len(recurrences) + len(terms)) * _most_models(params) * window_days * (window_days + 1) / 2
+    with_states = _join_all_states if table_bytes <= MAX_TABLE_BYTES else _join_occurring_states
     rows = with_states(summary, params, window_days, recurrences, terms)
 
     # Chances are relative to that of reaching the last active day. Exits after the window's end are in both
@@ -154,7 +165,7 @@ def _with_scores(
     return scored, ["prob_active", *expected, "prob_daily_usage", "prob_daily_leave", "prob_mau"]
 
 
-def _look_up_states(
+def _join_all_states(
     summary: DataFrame, params: Params, window_days: int, recurrences: dict[str, Recurrence], terms: dict[str, str]
 ) -> DataFrame:
     """Add each figure twice: as ``_last_<name>`` for the last active day, and as ``_now_<name>`` for the window's end.
@@ -171,34 +182,50 @@ def _look_up_states(
         *(f"transform(sequence(int(frequency), max_age), age -> {term}) AS _{name}" for name, term in terms.items()),
     )
     rows = summary.join(F.broadcast(table), _lookup_keys(params), "left")
-    return _pick_states(rows, [*recurrences, *terms], last="int(recency - frequency)", now="int(n - frequency)")
+    positions = {"last": "int(recency - frequency)", "now": "int(n - frequency)"}
+    names = [*recurrences, *terms]
+    picked = (f"get(_{name}, {position}) AS _{when}_{name}" for name in names for when, position in positions.items())
+    return rows.selectExpr("*", *picked)
 
 
-def _compute_states(
+def _join_occurring_states(
     summary: DataFrame, params: Params, window_days: int, recurrences: dict[str, Recurrence], terms: dict[str, str]
 ) -> DataFrame:
-    """``_look_up_states`` without a table: each row does the sums for its own two ages."""
+    """``_join_all_states`` from a saved table of the distinct states in ``summary``, which is therefore read twice."""
     terms = {name: recurrence.at_age for name, recurrence in recurrences.items()} | terms
-    ages = f"if(frequency <= recency AND n < {window_days}, array(recency, n), NULL) AS ages"
-    packed = summary.selectExpr(*_lookup_keys(params), ages, "n AS max_age", "struct(*) AS row")
-    rows = _with_params(packed, params).selectExpr(
-        "row.*", *(f"transform(ages, age -> {term}) AS _{name}" for name, term in terms.items())
-    )
-    return _pick_states(rows, list(terms), last="0", now="1")
-
-
-def _pick_states(rows: DataFrame, names: Sequence[str], **positions: str) -> DataFrame:
-    picked = (f"get(_{name}, {position}) AS _{when}_{name}" for name in names for when, position in positions.items())
-    return rows.selectExpr("*", *picked)
+    keys = _lookup_keys(params)
+    rows = summary.withColumn("_valid", F.expr(f"frequency <= recency AND recency <= n AND n < {window_days}"))
+    states = rows.where("_valid").selectExpr(*map(quoted, keys), "explode(array(recency, n)) AS age").distinct()
+    states = durable_table(states, "states")
+    (max_age,) = states.selectExpr("coalesce(max(age), 0)").first()
+    # The states are few but costly, so they are spread over all cores.
+    tasks = summary.sparkSession.sparkContext.defaultParallelism
+    states = states.repartition(tasks).withColumn("max_age", F.lit(max_age))
+    figures = (f"{term} AS _{name}" for name, term in terms.items())
+    table = durable_table(_with_params(states, params).selectExpr(*map(quoted, keys), "age", *figures), "state-sums")
+    for when, age in (("last", "recency"), ("now", "n")):
+        matches = same_key("client", "state", keys) & F.expr(f"client._valid AND client.{age} = state.age")
+        joined = rows.alias("client").join(table.alias("state"), matches, "left")
+        rows = joined.selectExpr("client.*", *(f"state._{name} AS _{when}_{name}" for name in terms))
+    return rows
+
+
+def _most_models(params: Params) -> float:
+    if isinstance(params, ParamsTable):
+        return math.inf
+    return len(params.choices) if isinstance(params, ParamsBy) else 1
 
 
 def _lookup_keys(params: Params) -> list[str]:
-    return ["frequency", params.column] if isinstance(params, ParamsBy) else ["frequency"]
+    return ["frequency"] if isinstance(params, ModelParams) else ["frequency", params.column]
 
 
 def _with_params(rows: DataFrame, params: Params) -> DataFrame:
     if isinstance(params, ModelParams):
         return rows.selectExpr("*", *model.param_terms(params))
+    if isinstance(params, ParamsTable):
+        joined = rows.alias("state").join(params.frame.alias("fit"), same_key("state", "fit", [params.column]))
+        return joined.select("state.*", *PARAM_NAMES)
     models = (F.expr(f"struct({', '.join(model.param_terms(choice))})") for choice in params.choices.values())
     chosen = F.map_from_arrays(F.lit(list(params.choices)), F.array(*models))[F.col(params.column)]
     # As plain columns, Spark would repeat the choice in every step of every sum. A generator makes it once.

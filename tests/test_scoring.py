@@ -24,7 +24,7 @@ MODELS = {
 }
 CASES = [(0, 0, 0), (0, 0, 1), (1, 1, 1), (0, 0, 119), (3, 2, 10), (100, 50, 119), (60, 60, 119), (119, 119, 119)]
 
-# The first length is scored through the broadcast table; the second is too long for it.
+# The first length has a table of all its states; the second is too long for that, and lists those that occur.
 WINDOW_LENGTHS = [120, 5000]
 
 
