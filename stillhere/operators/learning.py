@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillhere.errors import TooFewClients
+from stillhere.errors import NoConvergence, TooFewClients
 from stillhere.functions.daybits import DayBits
 from stillhere.functions.terms import quoted
 from stillhere.operators.evaluation import Trial
@@ -21,9 +21,10 @@ from stillhere.operators.history import History, with_pattern
 from stillhere.operators.reports import aggregate
 from stillhere.periods import MONTH_DAYS, DayRange, add_days
 from stillhere.session import durable, durable_table
+from stillhere.sources.scratch import Scratch
 
 _RECENT_SPANS = (3, 7, 14, 28, 56)
-_FEATURE_SLOTS = 4096
+_LEVEL_SLOTS = 4096
 _PATTERN_FEATURES = {
     "log_silence": "log1p(n - recency)",
     "root_silence": "sqrt(n - recency)",
@@ -38,8 +39,8 @@ _PATTERN_FEATURES = {
 # Keeps the logistic regression as stable as if each weight had this many neutral clients behind it.
 _PRIOR_CLIENTS = 20
 
-# Each step is a pass over all clients, and the predictions settle long before the correlated weights do.
-_TRAINING_STEPS = 20
+# Spark ML needs a number of steps; with this one, only its tolerance ends a search.
+_UNTIL_CONVERGED = 2**31 - 1
 _CLUSTERING_ATTEMPTS = 10
 
 
@@ -59,32 +60,34 @@ def predict_returns(history: History, window: DayRange, horizon: int = MONTH_DAY
     A logistic regression learns from the equally long window that ends ``horizon`` days earlier, the latest
     one whose outcomes are known by the end of ``window``. Later days have no influence.
     """
-    history = history.durable()
     past = DayRange.ending(add_days(window.last, -horizon), len(window))
-    trial = Trial.of(history, past)
-    labelled = trial.clients.withColumn("label", (trial.actual_days(horizon) > 0).cast("double"))
-    examples = durable(_with_features(labelled, history.bits, past, history.dims).select("features", "label"))
-    n_examples = examples.count()
-    if not n_examples:
-        raise TooFewClients(f"there are no clients to learn from in {past}")
-    classifier = LogisticRegression(regParam=_PRIOR_CLIENTS / n_examples, maxIter=_TRAINING_STEPS).fit(examples)
-
-    seen = history.bits.within(window)
-    clients = with_pattern(history.clients(window).where(seen.any()), seen)
-    predicted = classifier.transform(_with_features(clients, history.bits, window, history.dims))
-    return predicted.select(*map(quoted, history.keys), vector_to_array(F.col("probability"))[1].alias("prob_return"))
+    with Scratch(history.frame.sparkSession, "return-chances") as scratch:
+        history = history.saved(scratch)
+        trial = Trial.of(history, past)
+        labelled = trial.clients.withColumn("label", (trial.actual_days(horizon) > 0).cast("double"))
+        examples = scratch.save(_with_features(labelled, history.bits, past, history.dims).select("features", "label"))
+        if not (n_examples := examples.count()):
+            raise TooFewClients(f"there are no clients to learn from in {past}")
+        regression = LogisticRegression(regParam=_PRIOR_CLIENTS / n_examples, tol=1e-6, maxIter=_UNTIL_CONVERGED)
+
+        seen = history.bits.within(window)
+        clients = with_pattern(history.clients(window).where(seen.any()), seen)
+        predicted = regression.fit(examples).transform(_with_features(clients, history.bits, window, history.dims))
+        chance = vector_to_array(F.col("probability"))[1]
+        return scratch.result(predicted.select(*map(quoted, history.keys), chance.alias("prob_return")))
 
 
 def _with_features(clients: DataFrame, bits: DayBits, window: DayRange, dims: Sequence[str]) -> DataFrame:
-    """Measures of the activity in ``window`` and the dimensions, hashed into a fixed number of slots."""
+    """Measures of the activity in ``window``, and after them the dimensions, hashed into slots of their own."""
     measures = {name: F.expr(term) for name, term in _PATTERN_FEATURES.items()}
     for days in _RECENT_SPANS:
         recent = bits.within(DayRange.ending(window.last, min(days, len(window))))
         measures[f"log_days_in_last_{days}"] = F.log1p(recent.count())
-    hasher = FeatureHasher(
-        inputCols=[*measures, *dims], categoricalCols=list(dims), outputCol="features", numFeatures=_FEATURE_SLOTS
-    )
-    return hasher.transform(clients.withColumns(measures))
+    rows, inputs = clients.withColumns(measures), list(measures)
+    if dims:
+        hasher = FeatureHasher(inputCols=[*dims], categoricalCols=[*dims], outputCol="levels", numFeatures=_LEVEL_SLOTS)
+        rows, inputs = hasher.transform(rows), [*inputs, "levels"]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).withMetadata("features", {})
 
 
 def usage_segments(
@@ -113,7 +116,8 @@ def usage_segments(
 def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     """A random start can leave a centre without points; then another start is tried."""
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        clustering = KMeans(k=segments, weightCol="weight", seed=seed + attempt, tol=1e-3, maxIter=200).fit(points)
+        search = KMeans(k=segments, weightCol="weight", seed=seed + attempt, tol=1e-3, maxIter=_UNTIL_CONVERGED)
+        clustering = search.fit(points)
         if sum(size > 0 for size in clustering.summary.clusterSizes) == segments:
-            break
-    return [centre.tolist() for centre in clustering.clusterCenters()]
+            return [centre.tolist() for centre in clustering.clusterCenters()]
+    raise NoConvergence(f"each of {_CLUSTERING_ATTEMPTS} clusterings left one of the {segments} segments empty")
