@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions.days import parse_bucket, parse_compact_day
-from stillhere.functions.keys import same_key
-from stillhere.operators.history import pack_days, unpack_days
+from stillhere.operators.history import unpack_days, with_day_bit
 from stillhere.operators.reports import aggregate
 from stillhere.schemas import CLIENT, DAY, DIMENSIONS, LAKE_DAY, WAREHOUSE_SCHEMA
-from stillhere.session import durable, run_concurrently
+from stillhere.session import run_concurrently
 from stillhere.sources import files
+from stillhere.sources.scratch import Scratch
 from stillhere.sources.tables import PartitionedTable
 
 _REPORT_KEY = (DAY, "status")
+_DESCRIBED = (*CLIENT, "app_name", "channel", *DIMENSIONS)
 
 
 def with_load_status(raw: DataFrame) -> DataFrame:
@@ -37,23 +38,23 @@ def load_days(raw: DataFrame, table_path: str, quarantine_path: str, load_name:
     spark, quarantine = raw.sparkSession, files.child(quarantine_path, f"load={load_name}")
     table = PartitionedTable(spark, table_path, WAREHOUSE_SCHEMA, DAY)
     checked = with_load_status(raw)
-    steps = [
-        lambda: durable(aggregate(checked, _REPORT_KEY, n_rows="count(*)")),
-        lambda: table.replace_partitions(_distinct_typed_rows(checked.where("status = 'accepted'"))),
-        lambda: checked.where("status != 'accepted'").drop(DAY).write.parquet(quarantine, mode="overwrite"),
-    ]
-    arrived, *_ = run_concurrently(spark, lambda step: step(), steps)
-
-    # Distinct rows are counted from what was written, which spares shuffling the whole load a second time.
-    loaded = table.read_partitions_of(arrived).selectExpr(DAY, "'accepted' AS status")
-    set_aside = with_load_status(spark.read.schema(raw.schema).parquet(quarantine).distinct()).select(*_REPORT_KEY)
-    written = aggregate(loaded.union(set_aside), _REPORT_KEY, n_distinct_rows="count(*)")
-    report = arrived.alias("arrived").join(written.alias("written"), same_key("arrived", "written", _REPORT_KEY))
-    return durable(report.select("arrived.*", "n_distinct_rows"))
-
-
-def _distinct_typed_rows(accepted: DataFrame) -> DataFrame:
-    """Most of a client's rows differ only in their day, so repeats are removed with the days packed into bits."""
-    described = (*CLIENT, "app_name", "channel", *DIMENSIONS)
-    typed = accepted.withColumn("sample_id", F.col("sample_id").cast("bigint"))
-    return unpack_days(pack_days(typed, described)).select(*described, DAY)
+    rejected = checked.where("status != 'accepted'").drop(DAY)
+    with Scratch(spark, "load-report") as scratch:
+        steps = [lambda: scratch.save(_reduced(checked)), lambda: rejected.write.parquet(quarantine, mode="overwrite")]
+        reduced, _ = run_concurrently(spark, lambda step: step(), steps)
+        accepted = unpack_days(reduced.where("NOT is_total AND status = 'accepted'").drop(DAY))
+        table.replace_partitions(accepted.select(*_DESCRIBED, DAY).withColumn("sample_id", F.expr("bigint(sample_id)")))
+
+        set_aside = with_load_status(spark.read.schema(raw.schema).parquet(quarantine).distinct())
+        distinct = accepted.select(*_REPORT_KEY).union(set_aside.select(*_REPORT_KEY))
+        both = reduced.where("is_total").select(*_REPORT_KEY, "n_rows").unionByName(distinct, allowMissingColumns=True)
+        report = aggregate(both, _REPORT_KEY, n_rows="sum(n_rows)", n_distinct_rows="count_if(n_rows IS NULL)")
+        return scratch.result(report)
+
+
+def _reduced(checked: DataFrame) -> DataFrame:
+    """From one pass, the distinct rows with their days packed into bits, and where ``is_total``, the rows per day."""
+    sets = [[*_DESCRIBED, "block", "status"], [*_REPORT_KEY]]
+    return with_day_bit(checked).groupingSets(sets, *_DESCRIBED, "block", *_REPORT_KEY).agg(
+        F.expr("bit_or(word) AS word"), F.expr("count(*) AS n_rows"), F.expr("grouping(block) = 1 AS is_total")
+    )

@@ -6,20 +6,24 @@ Requests are a control table. Each valid row stands for a whole Spark job, so th
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions.daybits import WORD_DAYS
 from stillhere.functions.days import parse_bucket, parse_iso_day, within
+from stillhere.functions.terms import literal
 from stillhere.jobs.fit import FitOptions
-from stillhere.jobs.score import ScoreOptions, score_clients
+from stillhere.jobs.score import ScoreOptions, ScoreRun, score_clients
+from stillhere.operators.history import pack_days, unpack_days
 from stillhere.operators.reports import aggregate
-from stillhere.periods import FIT_HOLDOUT_DAYS, MODEL_DAYS, DayRange, fit_window
-from stillhere.schemas import CLIENT, DIMENSIONS, N_BUCKETS
+from stillhere.periods import FIT_HOLDOUT_DAYS, MODEL_DAYS, DayRange, fit_window, scoring_window
+from stillhere.schemas import CLIENT, DAY, DIMENSIONS, N_BUCKETS
 from stillhere.session import run_concurrently, small_frame
 from stillhere.sources.activity import ActivitySource
-from stillhere.sources.population import Population
+from stillhere.sources.population import ALL_SAMPLES, Population
+from stillhere.sources.scratch import Scratch
 from stillhere.sources.stores import ParamStore, ProfileStore
 
 DEFAULT_SOURCE = "lake"
@@ -68,10 +72,7 @@ def preflight_fits(spark: SparkSession, requests: DataFrame, sources: Mapping[st
 def _count_clients(spark: SparkSession, source: ActivitySource, requests: Sequence[Row]) -> list[tuple[int, int]]:
     """The clients of up to 63 requests from one scan: each client gets a bit for each window that it is seen in."""
     windows = [fit_window(request.run_date, request.model_win) for request in requests]
-    restricted = all(request.sample_ids for request in requests)
-    buckets = [bucket for request in requests for bucket in request.sample_ids] if restricted else ()
-    activity = source.read(spark, DayRange.covering(windows), Population(sample_ids=buckets))
-
+    activity = _read_for(spark, source, requests, windows)
     bits, counts = [], []
     for position, (request, days) in enumerate(zip(requests, windows)):
         bits.append(f"if({within(days)}, {2 ** position}L, 0L)")
@@ -91,7 +92,8 @@ def run_score_requests(
 ) -> DataFrame:
     """Run each valid 'score' request, and report every request's status, clients and expected remaining clients.
 
-    Where requests share a date, only the latest is published, since it would replace the others anyway.
+    Each source is scanned once. Where requests share a date, only the latest is published, since it would replace
+    the others anyway.
     """
     checked = sorted(check_requests(requests, "score", sources, ()).collect(), key=lambda row: row.request_id)
     in_force = params.in_force_on((row.run_date for row in checked if row.fault is None), required=False)
@@ -100,16 +102,53 @@ def run_score_requests(
 
     def run(request: Row) -> tuple:
         dated, publishes = in_force[request.run_date], publisher[request.run_date] == request.request_id
-        population = Population(sample_ids=request.sample_ids)
+        population, source = Population(sample_ids=request.sample_ids), extracts[request.source_name]
         options = ScoreOptions(request.model_win, population, DIMENSIONS if publishes else ())
-        scored = score_clients(spark, request.run_date, sources[request.source_name], dated.params, options)
         if publishes:
-            store.publish(request.run_date, scored)
+            ScoreRun(request.run_date, dated.params, options).publish(source, store)
             scored = store.read(request.run_date)
+        else:
+            scored = score_clients(spark, request.run_date, source, dated.params, options)
         totals = scored.selectExpr("count(*)", "coalesce(sum(prob_active), 0D)").first()
         return (request.request_id, "done", dated.valid_from, *totals)
 
-    done = {row[0]: row for row in run_concurrently(spark, run, runnable)}
+    def extract(name: str) -> _PackedExtract:
+        asking = [request for request in runnable if request.source_name == name]
+        windows = [scoring_window(request.run_date, request.model_win) for request in asking]
+        activity = _read_for(spark, sources[name], asking, windows, DIMENSIONS)
+        return _PackedExtract(scratch.save(pack_days(activity, (*CLIENT, *DIMENSIONS))))
+
+    names = sorted({request.source_name for request in runnable})
+    with Scratch(spark, "requests") as scratch:
+        extracts = dict(zip(names, run_concurrently(spark, extract, names)))
+        done = {row[0]: row for row in run_concurrently(spark, run, runnable)}
     rows = [done.get(row.request_id, (row.request_id, row.fault or "no_params", None, None, None)) for row in checked]
     schema = "request_id bigint, status string, params_date date, n_clients bigint, expected_alive double"
     return small_frame(spark, rows, schema)
+
+
+def _read_for(
+    spark: SparkSession,
+    source: ActivitySource,
+    requests: Sequence[Row],
+    windows: Sequence[DayRange],
+    dims: Sequence[str] = (),
+) -> DataFrame:
+    """One read that covers the windows and the buckets of all ``requests``."""
+    restricted = all(request.sample_ids for request in requests)
+    buckets = [bucket for request in requests for bucket in request.sample_ids] if restricted else ()
+    return source.read(spark, DayRange.covering(windows), Population(sample_ids=buckets), dims)
+
+
+@dataclass(frozen=True)
+class _PackedExtract:
+    """A source's rows with their days packed into bits, from which each request takes its window and its buckets."""
+
+    blocks: DataFrame
+
+    def read(
+        self, spark: SparkSession, days: DayRange, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
+    ) -> DataFrame:
+        overlaps = F.expr(f"block <= {literal(days.last)} AND date_add(block, {WORD_DAYS}) > {literal(days.first)}")
+        in_buckets = Population.of({"sample_id": population.sample_ids}).admits(self.blocks)
+        return unpack_days(self.blocks.where(overlaps & in_buckets)).where(within(days)).select(*CLIENT, DAY, *dims)

@@ -70,10 +70,12 @@ class Trial:
 def _with_outcome(clients: DataFrame, bits: DayBits, days: DayRange) -> tuple[DataFrame, DayBits]:
     """Add the ``days`` on which a client's id was seen under any sample id. A null id is never seen again.
 
-    Activity is already reduced here: even the busiest id has only one row per sample id.
+    Activity is already reduced here: even the busiest id has only one row per sample id. Rows without an id, which
+    pool nothing, are spread over the tasks.
     """
     outcome = DayBits.named(days, "later")
-    pooled = DayBits(days, tuple(f"bit_or({word}) OVER (PARTITION BY client_id)" for word in bits.within(days).words))
+    same_id = "PARTITION BY client_id, if(client_id IS NULL, sample_id, NULL)"
+    pooled = DayBits(days, tuple(f"bit_or({word}) OVER ({same_id})" for word in bits.within(days).words))
     return clients.select("*", *outcome.assigned(pooled.only_if("client_id IS NOT NULL"))), outcome
 
 

@@ -1,14 +1,19 @@
 """Properties of the Spark plans and of the session that decide whether the jobs hold up on a cluster."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from stillhere.jobs.requests import run_score_requests
+from stillhere.operators.evaluation import Trial
+from stillhere.operators.history import History
 from stillhere.operators.scoring import ParamsBy, score
 from stillhere.plans import accuracy, audience, quality, summaries
+from stillhere.plans.dataset import WINDOW
 from stillhere.schemas import DIMENSIONS
 from stillhere.session import shared_folder
 from stillhere.sources.stores import ProfileStore
@@ -32,18 +37,48 @@ def test_clients_outside_a_sample_are_dropped_before_the_shuffle(spark, awkward_
     assert plan.index("xxhash64") > plan.index("partial_bit_or")
 
 
-@pytest.mark.parametrize(("window_days", "broadcasts"), [(120, 1), (616, 1), (617, 0)])
-def test_scoring_needs_no_shuffle_no_python_and_only_a_bounded_broadcast(awkward, window_days, broadcasts):
+@pytest.mark.parametrize("window_days", [120, 616, 617, 5000])
+def test_scoring_is_a_lookup_without_a_shuffle_python_or_sums_per_client(awkward, window_days):
     summary = awkward.summary(DIMENSIONS)
     plan = physical_plan(score(summary, awkward.params(), window_days))
     assert shuffles(plan) == shuffles(physical_plan(summary))
-    assert plan.count("BroadcastExchange") == broadcasts and "Python" not in plan
+    assert "aggregate(" not in plan.partition("BroadcastExchange")[0] and "Python" not in plan
+
+
+@pytest.mark.parametrize(("window_days", "broadcasts"), [(120, 1), (616, 1), (617, 0)])
+def test_scoring_forces_only_a_bounded_broadcast(spark, awkward, window_days, broadcasts):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(score(awkward.summary(), awkward.params(), window_days))
+    assert plan.count("BroadcastExchange") == broadcasts
 
 
 @pytest.mark.parametrize("window_days", [120, 5000])
-def test_a_row_looks_its_parameters_up_once(awkward, window_days):
+def test_parameters_are_looked_up_once_and_not_for_each_client(awkward, window_days):
     params = ParamsBy("country", {"GB": awkward.params(), "US": awkward.params(june(1))})
-    assert physical_plan(score(awkward.summary(["country"]), params, window_days)).count("map(keys") == 1
+    plan = physical_plan(score(awkward.summary(["country"]), params, window_days))
+    assert plan.count("map(keys") <= 1 and "map(keys" not in plan.partition("BroadcastExchange")[0]
+
+
+def test_several_populations_share_the_scans_of_one(spark, awkward_dir):
+    frames = summaries.rfn_custom_populations(spark, awkward_dir), summaries.rfn_holdout(spark, awkward_dir)
+    plans = map(physical_plan, frames)
+    assert [plan.count("FileScan") for plan in plans] == [2, 2]
+
+
+def test_requested_runs_read_each_source_once(spark, awkward, tmp_path):
+    sources = {name: Mock(wraps=source) for name, source in awkward.sources.items()}
+    run_score_requests(spark, awkward.requests(), sources, awkward.param_store, ProfileStore(spark, str(tmp_path)))
+    assert [source.read.call_count for source in sources.values()] == [1, 1]
+
+
+def test_clients_without_an_id_are_not_gathered_in_one_task(spark):
+    activity = spark.range(1000).selectExpr(
+        "string(NULL) AS client_id", "string(id) AS sample_id", "DATE'2024-06-30' AS submission_date"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        clients = Trial.of(History.of(activity, WINDOW.widened(after=7)), WINDOW).clients
+        tasks = Counter(row.task for row in clients.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert max(tasks.values()) < 300
 
 
 @pytest.mark.parametrize(
