@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.operators.rfn import holdout_counts, summarise, with_holdout
-from stillhere.periods import TimeWindow
+from stillhere.periods import DayRange, TimeWindow
+from stillhere.schemas import CLIENT, DAY
 from stillhere.sources.activity import ActivitySource
 from stillhere.sources.population import ALL_SAMPLES, Population
 
@@ -38,6 +39,24 @@ def client_summary(
     return with_holdout(summary, holdout_counts(source.read(spark, days, population), days, count_rows=historical))
 
 
+def population_summaries(
+    spark: SparkSession, source: ActivitySource, window: TimeWindow, populations: Mapping[str, Population]
+) -> DataFrame:
+    """``client_summary`` with its holdout for each named ``population``. They may overlap, and share their scans."""
+    columns = sorted({name for population in populations.values() for name in population.allowed} - {*CLIENT, DAY})
+    names, common = F.lit(list(populations)), Population.covering(populations.values())
+
+    def labelled(days: DayRange) -> DataFrame:
+        rows = source.read(spark, days, common, columns)
+        tests = F.array(*(population.admits(rows) for population in populations.values()))
+        admitted = rows.select(*CLIENT, DAY, F.posexplode(tests).alias("population", "admitted"))
+        return admitted.where("admitted")
+
+    summary = summarise(labelled(window.model), window.model, keys=("population", *CLIENT))
+    counts = holdout_counts(labelled(window.holdout), window.holdout, by=["population"])
+    return with_holdout(summary, counts).withColumn("population", names[F.col("population")])
+
+
 def summary_to_pandas(summary: DataFrame, max_rows: int = 1_000_000) -> pd.DataFrame:
     """A summary of a few buckets as a pandas frame with datetime days. A larger one is refused, never cut."""
     table = summary.limit(max_rows + 1).toArrow()

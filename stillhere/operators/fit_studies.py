@@ -40,10 +40,17 @@ def fit_by_segment(
     summary: DataFrame, segment: str, min_users: int = MIN_SEGMENT_USERS, spec: FitSpec = FitSpec()
 ) -> DataFrame:
     """Parameters per value of ``segment``. Values without more than ``min_users`` clients get the overall fit."""
+    return fit_shared_and_segments(summary, segment, min_users, spec)[1]
+
+
+def fit_shared_and_segments(
+    summary: DataFrame, segment: str, min_users: int, spec: FitSpec
+) -> tuple[ModelParams, DataFrame]:
+    """The overall fit, and the result of ``fit_by_segment``."""
     patterns = durable(pattern_counts(summary, segment))
     overall = PatternTable(aggregate(patterns, PATTERN, n_custs="sum(n_custs)")).fit(spec).params
     fits = fit_groups(patterns, segment, replace(spec, start=overall, min_users=min_users))
-    return fits.select(
+    return overall, fits.select(
         quoted(segment),
         "n_users",
         (F.col("n_users") > min_users).alias("own_fit"),

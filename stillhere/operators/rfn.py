@@ -47,15 +47,15 @@ def summarise(
 
 
 def holdout_counts(
-    activity: DataFrame, holdout: DayRange, key: str = "client_id", count_rows: bool = False
+    activity: DataFrame, holdout: DayRange, key: str = "client_id", count_rows: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n_holdout``, the active days in ``holdout``, for each id seen there, whatever its sample bucket."""
+    """``n_holdout``, the active days in ``holdout``, for each value of ``by`` and id, whatever its sample bucket."""
     known = activity.where(f"{quoted(key)} IS NOT NULL")
-    ids = summarise(known, holdout, keys=[key], count_rows=count_rows)
-    return ids.selectExpr(quoted(key), "frequency + 1 AS n_holdout")
+    ids = summarise(known, holdout, keys=[*by, key], count_rows=count_rows)
+    return ids.selectExpr(*map(quoted, (*by, key)), "frequency + 1 AS n_holdout")
 
 
-def with_holdout(summary: DataFrame, counts: DataFrame, key: str = "client_id") -> DataFrame:
+def with_holdout(summary: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``holdout_counts`` to a summary. Clients that did not return, and those without an id, get 0."""
-    joined = summary.join(counts, key, "left")
+    joined = summary.join(counts, counts.columns[:-1], "left")
     return joined.selectExpr(*map(quoted, summary.columns), "coalesce(n_holdout, 0L) AS n_holdout")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stillhere.operators import diagnostics, evaluation, forecasts
 from stillhere.operators.audience import daily_clients
 from stillhere.operators.learning import recalibrate
+from stillhere.operators.ranges import active_day_ranges
 from stillhere.operators.scoring import HORIZONS
 from stillhere.params import DEFAULT_START
 from stillhere.periods import MONTH_DAYS, DayRange, add_days, scoring_window
@@ -36,6 +37,12 @@ def segment_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_segment(data.trial(FORTNIGHT, dims), data.params(), dims, FORTNIGHT).drop("rmse")
 
 
+def active_days_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90 percent range for each client's active days in the next 28, and whether its activity fell outside it."""
+    data = Dataset(spark, data_dir)
+    return active_day_ranges(data.trial(MONTH_DAYS), data.params())
+
+
 def mau_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether clients with a given chance of returning within 28 days do return that often."""
     data = Dataset(spark, data_dir)

@@ -170,3 +170,20 @@ SELECT day AS submission_date, n_clients, submission_date_s3 AS params_date,
     (day - submission_date_s3)::INT AS age_days, alpha, beta, gamma, delta
 FROM (SELECT day, count(DISTINCT (client_id, sample_id)) AS n_clients FROM {LAKE} GROUP BY 1)
 ASOF LEFT JOIN model_params ON day >= submission_date_s3"""
+
+# A client has k active days if it had left, leaves after s of the 28 days, or stays for all of them.
+_CHOOSE = "exp(lgamma({0} + 1) - lgamma(k + 1) - lgamma({0} - k + 1))"
+_LEAVING = total("k", "28", f"{_CHOOSE.format('s')} * {moment('frequency + k', 'n + s - frequency - k', '1', 'n + s')}")
+_STAYING = f"{_CHOOSE.format(28)} * {moment('frequency + k', 'n + 28 - frequency - k', '0', 'n + 28')}"
+
+ACTIVE_DAYS_RANGES = f"""
+WITH chances AS (
+    SELECT client_id, sample_id, k, {actual_days(28)} AS n_holdout,
+        if(k = 0, 1 - prob_active, 0) + ({_LEAVING} + {_STAYING}) / likelihood AS chance
+    FROM {with_later_days(SCORED)}, range(29) d(k)),
+running AS (SELECT *, sum(chance) OVER (PARTITION BY client_id, sample_id ORDER BY k) AS at_most FROM chances)
+SELECT client_id, sample_id, min(k) FILTER (at_most >= 0.05)::INT AS days_low,
+    min(k) FILTER (at_most >= 0.5)::INT AS days_median, min(k) FILTER (at_most >= 0.95)::INT AS days_high,
+    sum(chance) FILTER (at_most >= 0.05 AND at_most - chance < 0.95) AS prob_within, n_holdout,
+    CASE WHEN n_holdout < days_low THEN 'below' WHEN n_holdout > days_high THEN 'above' ELSE 'within' END AS outcome
+FROM running GROUP BY client_id, sample_id, n_holdout"""

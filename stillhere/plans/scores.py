@@ -7,8 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stillhere.functions.model import param_terms
+from stillhere.jobs.gate import PublishGate, score_through_gate
 from stillhere.jobs.requests import run_score_requests
-from stillhere.jobs.score import ScoreOptions, backfill_scores, fit_then_score, publish_pattern_scores, run_score
+from stillhere.jobs.score import (
+    ScoreOptions,
+    backfill_scores,
+    fit_then_score,
+    publish_pattern_scores,
+    run_score,
+    score_around_outages,
+)
 from stillhere.operators import learning, lifetime, scoring
 from stillhere.operators.rfn import summarise
 from stillhere.params import ModelParams
@@ -55,6 +63,20 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_all().select(RUN_DATE, *CLIENT, "recency", "frequency", "num_opportunities", *MONTHLY_SCORES)
 
 
+def profiles_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score four Sundays in turn, and hold back any whose scores shift too far from the last that was published."""
+    data, gate = Dataset(spark, data_dir), PublishGate(new_profile_store(spark), new_profile_store(spark))
+    sundays = [date(2024, 3, day) for day in (10, 17, 24, 31)]
+    return score_through_gate(spark, sundays, data.lake, data.param_store, gate)
+
+
+def outage_corrected_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score 17 April, most of whose data was lost, taking silence on the days of outages as unknown."""
+    data = Dataset(spark, data_dir)
+    _, scored = score_around_outages(spark, date(2024, 4, 17), data.lake, data.param_store)
+    return scored
+
+
 def fit_then_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and publish a date's parameters, then score all clients with the published row."""
     source, params = Dataset(spark, data_dir).lake, new_param_store(spark)

@@ -4,11 +4,13 @@ from stillhere.plans.common_sql import (
     BOTH_SOURCES,
     DIMS,
     IN_REQUESTED_BUCKETS,
+    LAKE,
     SCORED,
     WAREHOUSE,
     checked_requests,
     clients,
     clients_of_runs,
+    days,
     expected_days,
     moment,
     params_on,
@@ -40,6 +42,58 @@ SELECT run_date AS submission_date_s3, client_id, sample_id, recency, frequency,
     prob_active, e_total_days_in_next_28_days, prob_mau
 FROM {scored(_LAST_WEEK)}"""
 
+_SUNDAYS = clients_of_runs(*(f"2024-03-{day}" for day in (10, 17, 24, 31)))
+
+PROFILES_PUBLISH_GATE = f"""
+WITH RECURSIVE runs AS (
+    SELECT run_date, count(*) AS n_clients, list(least(floor(10 * prob_mau), 9)) AS bins
+    FROM {scored(_SUNDAYS)} GROUP BY 1),
+shares AS (
+    SELECT run_date, n_clients, bin, len(list_filter(bins, lambda own: own = bin)) / n_clients AS share
+    FROM runs, range(10) b(bin)),
+shifts AS (
+    SELECT a.run_date, a.n_clients, b.run_date AS baseline_date, sum(abs(a.share - b.share)) / 2 AS shift
+    FROM shares a JOIN shares b USING (bin) GROUP BY ALL),
+audits AS (
+    SELECT run_date, n_clients, NULL::DATE AS baseline_date, NULL::DOUBLE AS shift, true AS published
+    FROM runs WHERE run_date = DATE '2024-03-10'
+    UNION ALL
+    SELECT s.*, s.shift <= 0.1 FROM audits a
+    JOIN shifts s ON s.run_date = a.run_date + 7 AND s.baseline_date = if(a.published, a.run_date, a.baseline_date))
+FROM audits"""
+
+
+def _observed_moment(times_p: int, left: int, stayed: str, observed_until: str) -> str:
+    idle = f"{observed_until} - len(list_filter(unobserved, lambda age: age <= {observed_until})) - frequency"
+    return moment(f"frequency + {times_p}", idle, str(left), stayed)
+
+
+def _observed_likelihood(times_p: int) -> str:
+    gone = total("recency", "n", _observed_moment(times_p, 1, "s", "s"))
+    return f"({_observed_moment(times_p, 0, 'n', 'n')} + {gone})"
+
+
+OUTAGE_CORRECTED_SCORES = f"""
+WITH visits AS (SELECT DISTINCT client_id, sample_id, day FROM {LAKE}),
+daily AS (
+    SELECT submission_date, count(day) AS active
+    FROM {days("2023-12-13", "2024-04-17")} LEFT JOIN visits ON day = submission_date GROUP BY 1),
+outages AS (
+    SELECT list(a.submission_date) AS lost FROM daily a JOIN daily b ON b.submission_date = a.submission_date - 7
+    WHERE a.active = 0 OR a.active < b.active / 2),
+seen AS (
+    SELECT client_id, sample_id, list(day) AS own, min(day) AS min_day, max(day) - min(day) AS recency,
+        count(*) - 1 AS frequency, DATE '2024-04-17' - min(day) AS n
+    FROM visits WHERE day BETWEEN DATE '2023-12-20' AND DATE '2024-04-17' GROUP BY 1, 2),
+gaps AS (
+    SELECT *, [day - min_day FOR day IN lost IF day > min_day AND NOT list_contains(own, day)] AS unobserved
+    FROM seen, outages, {params_on("2024-04-17")})
+SELECT client_id, sample_id, len(unobserved)::INT AS unobserved_days,
+    {_observed_moment(0, 0, "n", "n")} / likelihood AS prob_active,
+    {_observed_likelihood(1)} / likelihood AS prob_daily_usage,
+    {total("n", "n + 28", _observed_moment(1, 0, "s + 1", "s"))} / likelihood AS prob_mau
+FROM (SELECT *, {_observed_likelihood(0)} AS likelihood FROM gaps)"""
+
 SCORE_REQUESTS_RUN = f"""
 WITH requests AS (
     SELECT *, coalesce(fault, if(newest IS NULL, 'no_params', 'done')) AS status

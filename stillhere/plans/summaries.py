@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillhere.jobs.summary import client_summary
+from stillhere.jobs.summary import client_summary, population_summaries
 from stillhere.operators import patterns, rfn
 from stillhere.periods import TimeWindow
 from stillhere.plans.dataset import STUDY, WINDOW, Dataset
@@ -50,6 +50,16 @@ def rfn_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_summary(spark, Dataset(spark, data_dir).lake, STUDY, Population(countries=["GB"]))
 
 
+def rfn_custom_populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries with their holdout for three overlapping populations, stated as the values that columns may hold."""
+    populations = {
+        "desktop_slice": Population(where={"os": ["Quince", "Floe"], "locale": ["en-US", "de", None]}),
+        "other_apps": Population.of({"app_name": ["Mobile", "Mailer"]}),
+        "everything": Population.of({}),
+    }
+    return population_summaries(spark, Dataset(spark, data_dir).lake, STUDY, populations)
+
+
 def rfn_source_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries of a window in which the warehouse took over from the lake, on 1 May."""
     data = Dataset(spark, data_dir)
@@ -62,7 +72,7 @@ def events_rfn_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     window = TimeWindow(date(2024, 1, 24), model_days=23, holdout_days=7)
     before, after = (event_activity(events, "user_id", "ts", days) for days in (window.model, window.holdout))
     summary = rfn.summarise(before, window.model, keys=["user_id"])
-    return rfn.with_holdout(summary, rfn.holdout_counts(after, window.holdout, "user_id"), "user_id")
+    return rfn.with_holdout(summary, rfn.holdout_counts(after, window.holdout, "user_id"))
 
 
 def pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from stillhere.plans.common_sql import (
     BOTH_SOURCES,
     DIMS,
     LAKE,
+    MODELLED,
+    REAL_DAY,
     SUMMARY,
     actual_days,
     clients,
@@ -37,6 +39,19 @@ RFN_SAMPLE_BUCKETS = f"SELECT client_id, sample_id, {SUMMARY} FROM {clients(_TWO
 
 RFN_COUNTRIES = f"SELECT client_id, sample_id, {SUMMARY} FROM {clients(_FROM_BRITAIN, length=90)}"
 
+_POPULATIONS = {
+    "desktop_slice": f"{MODELLED} AND os IN ('Quince', 'Floe') AND (locale IN ('en-US', 'de') OR locale IS NULL)",
+    "other_apps": "app_name IN ('Mobile', 'Mailer')",
+    "everything": "true",
+}
+
+RFN_CUSTOM_POPULATIONS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS population, client_id, sample_id, {SUMMARY}, {actual_days(14)} AS n_holdout
+    FROM {with_later_days(clients(rows, length=90), rows)}"""
+    for name, condition in _POPULATIONS.items()
+    for rows in [f"(SELECT *, {REAL_DAY} AS day FROM clients_daily WHERE {condition} AND day IS NOT NULL)"]
+)
+
 RFN_SOURCE_CUTOVER = f"SELECT client_id, sample_id, {SUMMARY} FROM {clients(_SWITCHED)}"
 
 EVENTS_RFN_HOLDOUT = f"""

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillhere.jobs.dimensions import DimensionHistory
 from stillhere.jobs.late import DELIVERY_ORDER, ClientDayTable, rescore_late_clients
 from stillhere.jobs.load import load_days
 from stillhere.jobs.rolling import CurrentProfiles, RollingHistory
-from stillhere.jobs.score import ScoreOptions, score_clients, score_dates
-from stillhere.periods import add_days
+from stillhere.jobs.score import ScoreOptions, ScoreRun, score_dates
+from stillhere.periods import DayRange, add_days
 from stillhere.plans.dataset import SCORE_DATE, STUDY, Dataset, new_profile_store
 from stillhere.schemas import DAY, DIMENSIONS
 from stillhere.session import new_run_folder
@@ -40,8 +41,8 @@ def late_rows_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a day's profiles, then correct those of the clients whose history late rows have changed."""
     data, store = Dataset(spark, data_dir), new_profile_store(spark)
-    store.publish(SCORE_DATE, score_clients(spark, SCORE_DATE, data.lake, data.params()))
-    return rescore_late_clients(spark, SCORE_DATE, data.lake, data.deliveries, data.param_store, store)
+    ScoreRun(SCORE_DATE, data.params()).publish(data.lake, store)
+    return rescore_late_clients(spark, SCORE_DATE, data.deliveries, store)
 
 
 def rfn_daily_roll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,15 @@ def current_profiles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current profile per client through three scoring runs, of which the oldest arrives last."""
     data, current = Dataset(spark, data_dir), CurrentProfiles(spark, new_run_folder(spark, "current-profiles"))
     arrivals = [date(2024, 6, 2), date(2024, 6, 30), date(2024, 5, 5)]
-    runs = score_dates(spark, arrivals, data.lake, data.param_store, ScoreOptions(dims=(), horizons=()))
-    for run_date, profiles in runs.items():
-        current.apply(run_date, profiles)
+    with score_dates(spark, arrivals, data.lake, data.param_store, ScoreOptions(dims=(), horizons=())) as runs:
+        for run, profiles in runs:
+            current.apply(run.run_date, profiles)
     return current.read()
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each client's dimensions as dated versions up to the end of June, then extend them by the later days."""
+    data, history = Dataset(spark, data_dir), DimensionHistory(spark, new_run_folder(spark, "dimension-history"))
+    for days in (DayRange(date.min, SCORE_DATE), DayRange(add_days(SCORE_DATE, 1), date.max)):
+        history.extend(data.activity(days, DIMENSIONS))
+    return history.read()

@@ -50,3 +50,17 @@ CURRENT_PROFILES_UPSERT = f"""
 SELECT client_id, sample_id, min(run_date) AS first_scored, max(run_date) AS last_scored,
     arg_max(prob_active, run_date) AS prob_active, arg_max(prob_mau, run_date) AS prob_mau
 FROM {scored(clients_of_runs("2024-05-05", "2024-06-02", "2024-06-30"))} GROUP BY 1, 2"""
+
+DIMENSION_HISTORY = f"""
+WITH states AS (
+    SELECT client_id, sample_id, day, {DIMS}, [{DIMS}] AS state FROM {LAKE}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY client_id, sample_id, day ORDER BY {DIMS.replace(",", " NULLS FIRST,")} NULLS FIRST)),
+steps AS (
+    SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY client_id, sample_id ORDER BY day) AS changed
+    FROM states),
+numbered AS (
+    SELECT *, count_if(changed) OVER (PARTITION BY client_id, sample_id ORDER BY day)::INT AS version FROM steps)
+SELECT client_id, sample_id, version, {DIMS}, min(day) AS valid_from, max(day) AS last_seen,
+    lead(min(day)) OVER (PARTITION BY client_id, sample_id ORDER BY version) AS valid_to, count(*) AS active_days
+FROM numbered GROUP BY client_id, sample_id, version, {DIMS}"""

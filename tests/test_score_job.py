@@ -7,20 +7,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stillhere.errors import MissingParameters
+from stillhere.errors import MissingParameters, TooFewClients
+from stillhere.jobs.gate import PublishGate
 from stillhere.jobs.requests import run_score_requests
 from stillhere.jobs.score import (
     ScoreOptions,
+    ScoreRun,
     backfill_scores,
     fit_then_score,
     publish_pattern_scores,
     run_score,
+    score_around_outages,
     score_clients,
 )
+from stillhere.params import DEFAULT_START
 from stillhere.plans.fits import ALL_CLIENTS
+from stillhere.session import small_frame
 from stillhere.sources.population import Population
 from stillhere.sources.stores import DatedStore, ParamStore, ProfileStore
-from tests.support import Stop, assert_same_rows, data_files, folder_names, june, stopping
+from tests.brute_force import ExactClient
+from tests.support import Stop, assert_same_rows, data_files, folder_names, june, lake_of, lake_row, stopping
 
 
 @pytest.fixture
@@ -59,6 +65,48 @@ def test_a_rerun_leaves_no_stale_bucket_and_spares_other_dates(spark, awkward, s
     assert data_files(store.folder(june(1))) == untouched
 
 
+def test_a_rerun_that_fails_leaves_the_published_date_as_it_was(spark, awkward, store):
+    published = run_score(spark, june(1), awkward.lake, awkward.param_store, store)
+    before = data_files(store.folder(june(1)))
+    with pytest.raises(Exception, match="lost task"):
+        store.publish(june(1), published.withColumn("frequency", F.raise_error("lost task").cast("bigint")))
+    assert before and data_files(store.path) == before and store.is_finished(june(1))
+
+
+def test_the_gate_holds_a_stray_run_and_lets_the_next_one_through(spark, store, tmp_path):
+    def submit(day: int, *chances: float):
+        rows = [(str(number), "1", chance) for number, chance in enumerate(chances)]
+        profiles = small_frame(spark, rows, "client_id string, sample_id string, prob_mau double")
+        return gate.submit(ScoreRun(june(day), DEFAULT_START), profiles)[1:]
+
+    gate = PublishGate(store, ProfileStore(spark, str(tmp_path / "held")), max_shift=0.25)
+    assert submit(1, 0.0, 0.09, 0.95, 1.0) == (4, None, None, True)
+    assert submit(2, 0.5, 1.0) == (2, june(1), 0.5, False)
+    assert submit(3, 0.0, 0.1, 0.9, 0.9) == (4, june(1), 0.25, True)
+    published = data_files(store.path)
+    assert submit(3, 0.5) == (1, june(1), 1.0, False)
+    with pytest.raises(TooFewClients):
+        submit(4)
+
+    assert store.dates() == [june(1), june(3)] and data_files(store.path) == published
+    assert gate.quarantine.read(june(2)).count() == 2 and gate.held_shift(june(2)) == 0.5
+
+
+def test_silence_during_an_outage_is_no_evidence_of_leaving(spark, awkward, tmp_path):
+    rows = [lake_row(client, june(day)) for client in "abc" for day in range(1, 29)] + [lake_row("a", june(29))]
+    lake, params = lake_of(tmp_path, rows), awkward.params()
+    outages, scored = score_around_outages(spark, june(30), lake, awkward.param_store, ScoreOptions(model_days=10))
+    assert outages == [june(29), june(30)]
+    seen_longer, unseen = ExactClient(params, 8, 8, 8), ExactClient(params, 7, 7, 7)
+    assert_same_rows(
+        scored.drop("sample_id", "prob_mau"),
+        [
+            ("a", 1, seen_longer.prob_alive(1), seen_longer.mean_usage()),
+            *((client, 2, unseen.prob_alive(2), unseen.mean_usage()) for client in "bc"),
+        ],
+    )
+
+
 def test_a_restarted_backfill_redoes_only_unfinished_dates(spark, awkward, store):
     finished, half_written, missing = dates = [june(19), june(20), june(21)]
     backfill_scores(spark, [finished, half_written], awkward.lake, awkward.param_store, store)

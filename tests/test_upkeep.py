@@ -1,21 +1,27 @@
 """Stored tables that are loaded, merged and rolled forward, also twice, out of order and after a stop."""
 
-import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stillhere.errors import OtherSettings
+from stillhere.functions.keys import without_keys_of
+from stillhere.jobs.dimensions import DimensionHistory
 from stillhere.jobs.late import DELIVERY_ORDER, ClientDayTable, rescore_late_clients
 from stillhere.jobs.load import load_days
 from stillhere.jobs.rolling import CurrentProfiles, RollingHistory
-from stillhere.jobs.score import run_score
+from stillhere.jobs.score import ScoreOptions, run_score, score_clients
 from stillhere.operators.rfn import summarise
-from stillhere.periods import scoring_window
-from stillhere.plans.upkeep_sql import LATE_ROWS_MERGE
+from stillhere.periods import DayRange, scoring_window
+from stillhere.plans.upkeep import late_rows_rescore
+from stillhere.plans.upkeep_sql import LATE_ROWS_MERGE, LATE_ROWS_RESCORE
 from stillhere.schemas import DIMENSIONS
 from stillhere.session import small_frame
+from stillhere.sources.population import Population
 from stillhere.sources.stores import ProfileStore
 from stillhere.sources.tables import PartitionedTable, SnapshotTable
 from tests.support import (
@@ -26,8 +32,9 @@ from tests.support import (
     june,
     lake_of,
     lake_row,
+    settings,
     sql_rows,
-    stopping,
+    stopping_at_rename,
     write_rows,
 )
 
@@ -70,23 +77,42 @@ def client_days(spark, awkward, tmp_path):
 
 
 def test_deliveries_can_be_merged_in_any_batches_and_again(awkward_dir, client_days, deliveries, tmp_path):
-    never_delivered = tmp_path / "days" / "submission_date=2019-01-01"
-    untouched = data_files(never_delivered)
+    loaded = data_files(tmp_path / "days")
     for share in (0, 1, 0):
         client_days.merge(deliveries.where(F.pmod("delivery_id", F.lit(2)) == share))
     client_days.merge(deliveries.limit(0))
     assert_same_rows(client_days.read().drop("received_at"), sql_rows(awkward_dir, LATE_ROWS_MERGE))
+
+    stored = data_files(tmp_path / "days")
+    assert loaded and loaded.items() <= stored.items()
+    assert sum(pq.read_metadata(path).num_rows for path in stored.keys() - loaded.keys()) <= deliveries.count()
+
+
+def test_compacted_deliveries_are_in_the_day_folders_and_still_beat_older_ones(
+    spark, awkward_dir, client_days, deliveries, tmp_path
+):
+    never_delivered = tmp_path / "days" / "submission_date=2019-01-01"
+    untouched, expected = data_files(never_delivered), sql_rows(awkward_dir, LATE_ROWS_MERGE)
+    client_days.merge(deliveries)
+    client_days.compact()
+    client_days.merge(deliveries.where("delivery_id < 0"))
+
+    merged = client_days.read().drop("received_at")
+    assert_same_rows(merged, expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "days")).select(merged.columns), expected)
     assert untouched and data_files(never_delivered) == untouched
 
 
-def test_a_merge_that_stops_while_swapping_folders_loses_nothing(awkward_dir, client_days, deliveries, tmp_path):
-    with stopping(PartitionedTable, "_apply"), pytest.raises(Stop):
-        client_days.merge(deliveries)
-    busiest_day = deliveries.groupBy("submission_date").count().orderBy(F.desc("count")).first()[0]
-    shutil.rmtree(tmp_path / "days" / f"submission_date={busiest_day}")
+def test_a_merge_that_stops_while_swapping_folders_loses_nothing(awkward_dir, client_days, deliveries):
+    expected = sql_rows(awkward_dir, LATE_ROWS_MERGE)
+    client_days.merge(deliveries)
+    with stopping_at_rename(4), pytest.raises(Stop):
+        client_days.compact()
+    assert_same_rows(client_days.read().drop("received_at"), expected)
 
     client_days.merge(deliveries)
-    assert_same_rows(client_days.read().drop("received_at"), sql_rows(awkward_dir, LATE_ROWS_MERGE))
+    client_days.compact()
+    assert_same_rows(client_days.read().drop("received_at"), expected)
 
 
 def test_late_rows_correct_only_the_profiles_that_they_change(spark, awkward, tmp_path):
@@ -98,25 +124,67 @@ def test_late_rows_correct_only_the_profiles_that_they_change(spark, awkward, tm
     store, afresh = (ProfileStore(spark, str(tmp_path / name)) for name in ("store", "afresh"))
     run_score(spark, june(30), lake, awkward.param_store, store)
     expected = run_score(spark, june(30), lake_of(tmp_path / "all", known + gained), awkward.param_store, afresh)
-    untouched = data_files(f"{store.folder(june(30))}/sample_id=2")
+    published, untouched = data_files(store.path), data_files(f"{store.folder(june(30))}/sample_id=2")
+    Path(lake.location).unlink()
 
-    for _ in range(2):
-        changes = rescore_late_clients(spark, june(30), lake, late, awkward.param_store, store)
-        assert_same_rows(
-            [row[:4] for row in changes.collect()], [("gains", "", 0, 1), (None, None, 0, 1), ("new", "1", None, 0)]
-        )
+    for changed in ([("gains", "", 0, 1), (None, None, 0, 1), ("new", "1", None, 0)], []):
+        changes = rescore_late_clients(spark, june(30), late, store)
+        assert_same_rows([row[:4] for row in changes.collect()], changed)
         assert_same_rows(store.read(june(30)), expected)
+    assert published.items() <= data_files(store.path).items()
+    assert_same_rows(store.read_all(), afresh.read_all())
+
+    store.compact(june(30))
+    assert_same_rows(*(spark.read.parquet(each.path).drop("history") for each in (store, afresh)))
     assert untouched and data_files(f"{store.folder(june(30))}/sample_id=2") == untouched
 
 
-def test_too_many_late_clients_to_broadcast_give_the_same_corrections(spark, awkward, tmp_path, monkeypatch):
-    store = ProfileStore(spark, str(tmp_path))
-    run_score(spark, june(30), awkward.lake, awkward.param_store, store)
-    arguments = (spark, june(30), awkward.lake, awkward.deliveries, awkward.param_store, store)
-    expected, corrected = rescore_late_clients(*arguments).collect(), store.read(june(30)).collect()
-    monkeypatch.setattr("stillhere.sources.keyset.MAX_BROADCAST_BYTES", 0)
-    assert_same_rows(rescore_late_clients(*arguments), expected)
-    assert_same_rows(store.read(june(30)), corrected)
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)], ids=str)
+def test_late_rows_in_any_batches_give_the_profiles_of_a_fresh_run(spark, awkward, tmp_path, order):
+    known = [lake_row("a", june(10))]
+    batches = [
+        [lake_row("a", june(day)) for day in (11, 12, 13)] + [lake_row("new", june(2), os="Z")],
+        [lake_row("a", june(9), os="Z"), lake_row("new", june(2), os=None), lake_row("other bucket", june(2), "2")],
+        [lake_row("a", june(9), os="Y"), lake_row("new", june(3))],
+    ]
+    options = ScoreOptions(70, Population(sample_ids=1), ["os"], [3])
+    store = ProfileStore(spark, str(tmp_path / "store"))
+    run_score(spark, june(30), lake_of(tmp_path / "known", known), awkward.param_store, store, options)
+    for number in order:
+        rescore_late_clients(spark, june(30), lake_of(tmp_path / str(number), batches[number]), store)
+    everything = lake_of(tmp_path / "all", sum(batches, known))
+    assert_same_rows(store.read(june(30)), score_clients(spark, june(30), everything, awkward.params(), options))
+
+
+def test_too_many_late_clients_to_broadcast_give_the_same_corrections(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(late_rows_rescore(spark, awkward_dir), sql_rows(awkward_dir, LATE_ROWS_RESCORE))
+
+
+def test_rolled_state_is_not_reused_for_another_population(spark, tmp_path):
+    lake = lake_of(tmp_path, [lake_row("a", june(1)), lake_row("b", june(1), "2")])
+    rolling = RollingHistory(spark, str(tmp_path / "state"), lake, population=Population(sample_ids=1))
+    rolling.advance_to(june(1))
+    with pytest.raises(OtherSettings, match="population"):
+        replace(rolling, population=Population()).advance_to(june(2))
+
+
+def test_dimension_versions_are_extended_once_however_often_that_is_asked(spark, tmp_path):
+    systems = {1: "A", 2: "A", 9: "A", 10: None, 11: None, 20: "A"}
+    rows = [lake_row("a", june(day), os=name) for day, name in systems.items()] + [lake_row("a", june(2), os="B")]
+    lake = lake_of(tmp_path, [*rows, lake_row(None, june(1), None, os="C")])
+    history = DimensionHistory(spark, str(tmp_path / "history"), ["os"])
+    for first, last in ((1, 2), (3, 10), (3, 10), (10, 30), (1, 2)):
+        history.extend(lake.read(spark, DayRange(june(first), june(last)), dims=["os"]))
+    assert_same_rows(
+        history.read(),
+        [
+            ("a", "1", 1, "A", june(1), june(9), june(10), 3),
+            ("a", "1", 2, None, june(10), june(11), june(20), 2),
+            ("a", "1", 3, "A", june(20), june(20), None, 1),
+            (None, None, 1, "C", june(1), june(1), None, 1),
+        ],
+    )
 
 
 def test_rolling_forward_needs_only_the_stored_state_and_the_new_days(spark, tmp_path):
@@ -134,7 +202,8 @@ def test_rolling_forward_needs_only_the_stored_state_and_the_new_days(spark, tmp
     afresh = summarise(lake_of(tmp_path / "all", old + new).read(spark, window), window)
     assert_same_rows(rolling.advance_to(june(67)).summary(), afresh)
     assert rolling.read(june(67)).frame.count() == 2
-    assert len(folder_names(days)) == 4 and data_files(days / f"submission_date_s3={june(65)}") == untouched
+    assert len([*days.glob("submission_date_s3=*")]) == 4
+    assert data_files(days / f"submission_date_s3={june(65)}") == untouched
 
 
 @pytest.mark.parametrize("order", [(1, 2, 3), (3, 1, 2, 1, 3)], ids=str)
@@ -168,10 +237,13 @@ def test_a_snapshot_table_hides_unfinished_versions_and_prunes_only_its_own(spar
     def rows(value: date):
         return small_frame(spark, [(None, value), (str(value), value)], "key string, value date")
 
-    SnapshotTable(spark, str(tmp_path)).upsert(rows(june(1)), ["key"])
+    def upsert(stored, changes):
+        return without_keys_of(stored, changes, ["key"]).union(changes)
+
+    SnapshotTable(spark, str(tmp_path)).update(rows(june(1)), upsert)
     table = SnapshotTable(spark, str(tmp_path))
     for day in (2, 3, 4):
-        table.upsert(rows(june(day)), ["key"])
+        table.update(rows(june(day)), upsert)
     assert folder_names(tmp_path) == ["version=0", "version=2", "version=3"]
 
     (tmp_path / "version=3" / "_SUCCESS").unlink()
