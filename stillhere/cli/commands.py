@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
+import csv
+import sys
 from argparse import Namespace
 from collections.abc import Callable
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stillhere.cli import options
 from stillhere.cli.options import Options, optional, required
+from stillhere.jobs.dimensions import DimensionHistory
 from stillhere.jobs.fit import backfill_fits, promote_if_better, run_fit
+from stillhere.jobs.gate import PublishGate, score_through_gate
 from stillhere.jobs.late import DELIVERY_ORDER, ClientDayTable, rescore_late_clients
 from stillhere.jobs.load import load_days
 from stillhere.jobs.requests import preflight_fits, run_score_requests
 from stillhere.jobs.rolling import CurrentProfiles, RollingHistory
-from stillhere.jobs.score import backfill_scores, fit_then_score, run_score
+from stillhere.jobs.score import ScoreOptions, backfill_scores, fit_then_score, run_score, score_around_outages
 from stillhere.jobs.summary import client_summary
-from stillhere.periods import MONTH_DAYS, DayRange, add_days, scoring_window
+from stillhere.operators.evaluation import Trial
+from stillhere.operators.history import History
+from stillhere.operators.segment_models import SegmentTrial
+from stillhere.periods import MONTH_DAYS, DayRange, TimeWindow, add_days, scoring_window
 from stillhere.plans.catalog import all_plans
 from stillhere.schemas import DIMENSIONS, REQUEST_SCHEMA
+from stillhere.sources import files
 from stillhere.sources.activity import ActivitySource, DeliverySource, LakeSource, WarehouseSource
 from stillhere.sources.stores import ParamStore, ProfileStore
 from stillhere.streaming.base import StreamJob
 from stillhere.streaming.clients import ScoreStream, SpellStream, SummaryStream, UnexpectedReturnStream
 from stillhere.streaming.ledgers import ClientDayStream, DailyActiveStream, LatenessStream
 
-REPORT_ROWS = 100
-
 Work = Callable[[SparkSession], object]
 Prepare = Callable[[Namespace], Work]
 
@@ -72,23 +79,23 @@ def _fit_and_score(args: Namespace) -> Work:
     return lambda spark: fit_then_score(spark, args.run_date, source, *_stores(spark, args), *chosen)
 
 
-@command("promote", options.RUN_DATE, options.SOURCE, options.FIT)
+@command("promote", options.RUN_DATE, options.SOURCE, options.FIT, options.REPORT)
 def _promote(args: Namespace) -> Work:
     """Fit, and publish only if that predicts the week from the run date better than the stored parameters."""
     source, chosen = options.source(args), options.for_fit(args)
 
     def work(spark: SparkSession) -> None:
         store = ParamStore(spark, args.params)
-        _show(promote_if_better(spark, args.run_date, source, store, store, chosen))
+        _report(args, promote_if_better(spark, args.run_date, source, store, store, chosen))
 
     return work
 
 
-@command("backfill-fits", options.RUN_DATES, options.SOURCE, options.FIT)
+@command("backfill-fits", options.RUN_DATES, options.SOURCE, options.FIT, options.REPORT)
 def _backfill_fits(args: Namespace) -> Work:
     """Fit those of the run dates that have no parameters yet."""
     source, chosen, dates = options.source(args), options.for_fit(args), options.run_dates(args)
-    return lambda spark: _show(backfill_fits(spark, dates, source, ParamStore(spark, args.params), chosen))
+    return lambda spark: _report(args, backfill_fits(spark, dates, source, ParamStore(spark, args.params), chosen))
 
 
 @command("backfill-scores", options.RUN_DATES, options.SOURCE, options.SCORE)
@@ -98,16 +105,73 @@ def _backfill_scores(args: Namespace) -> Work:
     return lambda spark: backfill_scores(spark, dates, source, *_stores(spark, args), chosen)
 
 
-@command("check-fit-requests", options.REQUESTS)
+@command(
+    "score-gated",
+    options.RUN_DATES,
+    options.SOURCE,
+    options.SCORE,
+    options.REPORT,
+    required("--quarantine", "the store for held runs, on the profiles' file system"),
+    optional("--max-shift", "hold a run that moves more of the clients", type=float, default=PublishGate.max_shift),
+)
+def _score_gated(args: Namespace) -> Work:
+    """Score the run dates in order, and publish those whose scores stay close to the last published ones."""
+    source, chosen, dates = options.source(args), options.for_scores(args), options.run_dates(args)
+
+    def work(spark: SparkSession) -> None:
+        params, store = _stores(spark, args)
+        gate = PublishGate(store, ProfileStore(spark, args.quarantine), args.max_shift)
+        _report(args, score_through_gate(spark, dates, source, params, gate, chosen))
+
+    return work
+
+
+@command("score-outages", options.RUN_DATE, options.SOURCE, options.PARAMS, options.WINDOW_LENGTH, options.OUTPUT)
+def _score_outages(args: Namespace) -> Work:
+    """Print the days on which data was lost, and write scores that take silence on those days as unknown."""
+    source, chosen = options.source(args), ScoreOptions(args.model_days, options.population(args))
+
+    def work(spark: SparkSession) -> None:
+        outages, scored = score_around_outages(spark, args.run_date, source, ParamStore(spark, args.params), chosen)
+        scored.write.parquet(args.output)
+        print(*outages, sep="\n")
+
+    return work
+
+
+@command(
+    "compare-segments",
+    options.RUN_DATE,
+    options.SOURCE,
+    options.WINDOW_LENGTH,
+    options.OUTPUT,
+    optional("--segment", "the column whose values get a fit each", default="country"),
+    optional("--holdout-days", "the days after the run date to judge by", type=int, default=TimeWindow.holdout_days),
+)
+def _compare_segments(args: Namespace) -> Work:
+    """Score under each segment's own fit and under the shared one, and write the fits, the errors and the clients."""
+    source, population, dims = options.source(args), options.population(args), [args.segment]
+    window = TimeWindow(add_days(args.run_date, 1), args.model_days, args.holdout_days)
+
+    def work(spark: SparkSession) -> None:
+        history = History.of(source.read(spark, window.span, population, dims), window.span, dims)
+        trial = SegmentTrial.of(Trial.of(history, window.model), args.segment, window.holdout_days)
+        trial.write_reports(args.output)
+        trial.clients().write.parquet(files.child(args.output, "clients"))
+
+    return work
+
+
+@command("check-fit-requests", options.REQUESTS, options.REPORT)
 def _check_fit_requests(args: Namespace) -> Work:
     """Say of each requested fit whether it is valid and has enough clients."""
-    return lambda spark: _show(preflight_fits(spark, *_requests(spark, args)))
+    return lambda spark: _report(args, preflight_fits(spark, *_requests(spark, args)))
 
 
-@command("run-score-requests", options.REQUESTS, options.PARAMS, options.PROFILES)
+@command("run-score-requests", options.REQUESTS, options.PARAMS, options.PROFILES, options.REPORT)
 def _run_score_requests(args: Namespace) -> Work:
     """Run each valid scoring request and report on all of them."""
-    return lambda spark: _show(run_score_requests(spark, *_requests(spark, args), *_stores(spark, args)))
+    return lambda spark: _report(args, run_score_requests(spark, *_requests(spark, args), *_stores(spark, args)))
 
 
 @command("summary", options.SOURCE, options.SUMMARY)
@@ -125,6 +189,19 @@ def _roll(args: Namespace) -> Work:
     return lambda spark: RollingHistory(spark, args.state, source, len(window), population).advance_to(window.last)
 
 
+@command(
+    "track-dimensions",
+    options.SOURCE,
+    required("--days", "the new days, like 2024-07-01..2024-07-07", type=DayRange.parse),
+    required("--table", "the folder of the history"),
+)
+def _track_dimensions(args: Namespace) -> Work:
+    """Extend the dated versions of each client's dimensions by some later days."""
+    source, population = options.source(args), options.population(args)
+    new_rows = partial(source.read, days=args.days, population=population, dims=DIMENSIONS)
+    return lambda spark: DimensionHistory(spark, args.table).extend(new_rows(spark))
+
+
 @command("update-current", options.RUN_DATE, options.PROFILES, required("--table", "the folder of current profiles"))
 def _update_current(args: Namespace) -> Work:
     """Upsert a published run date into the table of one current profile per client."""
@@ -141,11 +218,12 @@ def _update_current(args: Namespace) -> Work:
     required("--table", "the folder of the typed table"),
     required("--quarantine", "the folder for rejected rows"),
     required("--name", "this load's name in the quarantine"),
+    options.REPORT,
 )
 def _load(args: Namespace) -> Work:
     """Validate raw lake rows and load them into a typed table with one folder per day."""
     lake = options.table(args)
-    return lambda spark: _show(load_days(lake.raw(spark), args.table, args.quarantine, args.name))
+    return lambda spark: _report(args, load_days(lake.raw(spark), args.table, args.quarantine, args.name))
 
 
 @command(
@@ -154,6 +232,7 @@ def _load(args: Namespace) -> Work:
     options.POPULATION,
     required("--table", "the folder of the table of client days"),
     optional("--base", "Parquet lake rows to load first, replacing their days"),
+    options.COMPACT,
 )
 def _merge_late(args: Namespace) -> Work:
     """Upsert late and corrected rows into the table of one row per client and day."""
@@ -164,15 +243,23 @@ def _merge_late(args: Namespace) -> Work:
         if args.base:
             table.load(LakeSource(args.base).read(spark, None, population, DIMENSIONS))
         table.merge(DeliverySource(args.deliveries).read(spark, None, population, (*DELIVERY_ORDER, *DIMENSIONS)))
+        if args.compact:
+            table.compact()
 
     return work
 
 
-@command("rescore-late", options.RUN_DATE, options.TABLE, options.POPULATION, options.DELIVERIES, options.SCORE)
+@command("rescore-late", options.RUN_DATE, options.DELIVERIES, options.PROFILES, options.COMPACT, options.REPORT)
 def _rescore_late(args: Namespace) -> Work:
-    """Correct a run date that was scored from the lake for the clients that late deliveries have changed."""
-    sources, chosen = (options.table(args), DeliverySource(args.deliveries)), options.for_scores(args)
-    return lambda spark: rescore_late_clients(spark, args.run_date, *sources, *_stores(spark, args), chosen)
+    """Correct a published date for the clients that late deliveries have changed, and report on those."""
+
+    def work(spark: SparkSession) -> None:
+        store = ProfileStore(spark, args.profiles, args.write_tasks)
+        _report(args, rescore_late_clients(spark, args.run_date, DeliverySource(args.deliveries), store))
+        if args.compact:
+            store.compact(args.run_date)
+
+    return work
 
 
 _ACTIVITY_STREAM = {**options.STREAM, **options.LAYOUT, **options.TABLE, **options.POPULATION}
@@ -227,18 +314,16 @@ def _stream_lateness(args: Namespace) -> Work:
     "plan",
     {"name": {"choices": sorted(all_plans()), "metavar": "NAME", "help": "one of: %(choices)s"}},
     required("--data-dir", "the folder that holds each table as <name>.parquet"),
-    optional("--output", "a new Parquet folder; without it the first rows are printed"),
+    options.REPORT,
 )
 def _plan(args: Namespace) -> Work:
     """Run a ready-made plan over a folder of tables, and print or save its result."""
     plan = all_plans()[args.name]
-    if args.output:
-        return lambda spark: plan(spark, args.data_dir).write.parquet(args.output)
-    return lambda spark: _show(plan(spark, args.data_dir))
+    return lambda spark: _report(args, plan(spark, args.data_dir))
 
 
 def _stores(spark: SparkSession, args: Namespace) -> tuple[ParamStore, ProfileStore]:
-    return ParamStore(spark, args.params), ProfileStore(spark, args.profiles)
+    return ParamStore(spark, args.params), ProfileStore(spark, args.profiles, args.write_tasks)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> tuple[DataFrame, dict[str, ActivitySource]]:
@@ -255,5 +340,9 @@ def _follow(args: Namespace, job: Callable[[SparkSession], StreamJob]) -> Work:
     return lambda spark: job(spark).start(args.interval).awaitTermination()
 
 
-def _show(report: DataFrame) -> None:
-    report.show(REPORT_ROWS, truncate=40)
+def _report(args: Namespace, report: DataFrame) -> None:
+    """Save a report, or print all of it as CSV, fetching one partition at a time."""
+    if args.output:
+        report.write.parquet(args.output)
+    else:
+        csv.writer(sys.stdout, lineterminator="\n").writerows(chain([report.columns], report.toLocalIterator()))

@@ -30,8 +30,14 @@ RUN_DATE = required("--run-date", "as yyyy-MM-dd", type=date.fromisoformat)
 RUN_DATES = required("--run-dates", "dates, or ranges like 2024-06-24..2024-06-30", type=DayRange.parse, nargs="+")
 WINDOW_LENGTH = optional("--model-days", "the length of the model window", type=int, default=MODEL_DAYS)
 PARAMS = required("--params", "the folder of the parameter store")
-PROFILES = required("--profiles", "the folder of the profile store")
+PROFILES = {
+    **required("--profiles", "the folder of the profile store"),
+    **optional("--write-tasks", "the tasks that write a date; without it, one per shuffle partition", type=int),
+}
 DELIVERIES = required("--deliveries", "the Parquet table of late rows")
+OUTPUT = required("--output", "a new Parquet folder")
+REPORT = optional("--output", "a new Parquet folder for the report; without it, the whole report is printed")
+COMPACT = optional("--compact", "then move all changes into the folders, for plain readers", action="store_true")
 
 TABLE = {
     **required("--location", "the activity's path, or its table name if the format is 'table'"),
@@ -44,8 +50,16 @@ POPULATION = {
     **optional("--channel", "the channel to model", default=Population.channel),
     **optional("--sample-ids", "buckets in 0..99, or none for all; if left out, a fit reads bucket 42", nargs="*"),
     **optional("--countries", "keep only rows from these countries", nargs="*"),
+    **optional("--where", "a column and the values that it may hold", nargs="+", action="append", default=[]),
+    **optional("--where-null", "columns that must be null, or hold a value given with --where", nargs="*", default=[]),
+}
+SOURCE = {
+    **LAYOUT,
+    **TABLE,
+    **optional("--staging-dir", "where the warehouse's extract is staged"),
+    **optional("--reuse-staged", "read a matching extract that has not expired, if there is one", action="store_true"),
+    **POPULATION,
 }
-SOURCE = {**LAYOUT, **TABLE, **optional("--staging-dir", "where the warehouse's extract is staged"), **POPULATION}
 
 FIT = {
     **PARAMS,
@@ -71,7 +85,7 @@ SUMMARY = {
     **optional("--holdout", "add each client's active days in the holdout", action="store_true"),
     **optional("--historical", "count rows instead of days and skip the holdout's last day", action="store_true"),
     **optional("--dims", "columns to copy from each client's first day", nargs="*", default=()),
-    **required("--output", "a new Parquet folder"),
+    **OUTPUT,
 }
 REQUESTS = {
     **required("--requests", "the Parquet table of requested runs"),
@@ -85,7 +99,8 @@ STREAM = {
 
 
 def source(args: Namespace) -> ActivitySource:
-    return open_source(args.source, args.location, args.staging_dir, args.format, dict(args.reader_option))
+    options = dict(args.reader_option)
+    return open_source(args.source, args.location, args.staging_dir, args.format, options, args.reuse_staged)
 
 
 def table(args: Namespace, layout: str = "lake") -> TableSource:
@@ -94,7 +109,12 @@ def table(args: Namespace, layout: str = "lake") -> TableSource:
 
 def population(args: Namespace, default: Population = ALL_SAMPLES) -> Population:
     sample_ids = default.sample_ids if args.sample_ids is None else args.sample_ids
-    return Population(args.app_name, args.channel, sample_ids, args.countries)
+    where = {column: [None] for column in args.where_null}
+    for column, *values in args.where:
+        if not values:
+            raise ValueError(f"--where {column} needs at least one value")
+        where.setdefault(column, []).extend(values)
+    return Population(args.app_name, args.channel, sample_ids, args.countries, where)
 
 
 def for_fit(args: Namespace) -> FitOptions:

@@ -7,9 +7,13 @@ import pytest
 
 from stillhere.cli import main
 from stillhere.jobs.score import ScoreOptions, score_clients
+from stillhere.jobs.summary import client_summary
+from stillhere.operators.patterns import pattern_counts
+from stillhere.periods import TimeWindow
 from stillhere.plans.summaries import rfn_holdout
 from stillhere.sources.population import Population
 from stillhere.sources.stores import ParamStore, ProfileStore
+from tests.brute_force import assert_minimum
 from tests.support import assert_same_rows, folder_names, june, lake_of, lake_row, write_rows
 
 EVERYONE = "--sample-ids --sample-fraction 1 --min-users 1"
@@ -58,9 +62,37 @@ def test_commands_publish_their_dates(run, tmp_path, line, folder, dates):
 
 def test_late_rows_add_their_new_clients(spark, run, tmp_path):
     late = lake_of(tmp_path, [lake_row("newcomer", june(9), "55")])
-    options = "--run-date 2024-06-30 {lake} {given_params} {profiles} --sample-ids 55"
-    assert run("score " + options) == run(f"rescore-late --deliveries {late.location} " + options) == 0
+    assert run("score --run-date 2024-06-30 {lake} {given_params} {profiles} --sample-ids 55") == 0
+    assert run(f"rescore-late --run-date 2024-06-30 --deliveries {late.location} {{profiles}} --compact") == 0
     assert_same_rows(ProfileStore(spark, str(tmp_path / "profiles")).read_all().select("client_id"), [("newcomer",)])
+    assert pq.read_table(tmp_path / "profiles")["client_id"].to_pylist() == ["newcomer"]
+
+
+def test_fit_and_score_take_a_restriction_on_any_columns(spark, awkward, run, tmp_path):
+    chosen = "--run-date 2024-06-30 {lake} {params} --where os Linux Darwin --where locale de --where-null locale"
+    assert run(f"fit {chosen} {EVERYONE}") == run(f"score {chosen} {{profiles}} --write-tasks 2") == 0
+
+    population = Population(where={"os": ["Linux", "Darwin"], "locale": ["de", None]})
+    (fitted,) = ParamStore(spark, str(tmp_path / "params")).newest()
+    summary = client_summary(spark, awkward.lake, TimeWindow(june(30), 120), population)
+    assert_minimum(fitted.params, pattern_counts(summary).collect())
+    expected = score_clients(spark, june(30), awkward.lake, fitted.params, ScoreOptions(population=population))
+    assert_same_rows(ProfileStore(spark, str(tmp_path / "profiles")).read(june(30)), expected)
+
+
+def test_a_retry_scores_from_the_staged_extract_without_the_warehouse(run, tmp_path):
+    line = "score --run-date 2024-06-30 {staging} {given_params} {profiles} --sample-ids 7 "
+    assert run(line + "{warehouse}") == 0
+    first = pq.read_table(tmp_path / "profiles").sort_by("client_id")
+    assert run(line + f"--source warehouse --location {tmp_path}/nowhere --reuse-staged") == 0
+    assert pq.read_table(tmp_path / "profiles").sort_by("client_id") == first
+
+
+def test_a_long_report_is_printed_or_saved_whole(run, tmp_path, capsys):
+    lake = lake_of(tmp_path, [lake_row("", june(day)) for day in range(150)])
+    line = f"load --location {lake.location} {{table}} --quarantine {tmp_path}/quarantine --name first"
+    assert run(line) == run(line + " {output}") == 0
+    assert capsys.readouterr().out.count("bad_client_id") == pq.read_table(tmp_path / "output").num_rows == 150
 
 
 def test_a_summary_can_be_dated_from_today(spark, awkward_dir, run, tmp_path):
@@ -90,6 +122,14 @@ def two_visits(tmp_path):
         ("load --location LAKE {table} --quarantine HERE/quarantine --name first", "table", 2),
         ("merge-late --base LAKE {deliveries} {table} --countries IN", "table", 2),
         ("roll --location LAKE --run-date 2024-06-30 --state HERE/state", "state", 1),
+        ("track-dimensions --location LAKE {table} --days 2024-01-01..2024-12-31", "table", 1),
+        ("score-outages --location LAKE --run-date 2024-06-30 {given_params} {output}", "output", 1),
+        ("compare-segments --location LAKE --run-date 2024-06-30 {output}", "output/segments", 1),
+        (
+            "score-gated --location LAKE --run-dates 2024-06-30 {given_params} {profiles} --quarantine HERE/held",
+            "profiles",
+            1,
+        ),
         ("stream-summaries --location LAKE {folder} --run-date 2024-07-05", "folder/table", 1),
         ("stream-scores --location LAKE {folder} --run-date 2024-07-05 {given_params}", "folder/table", 1),
         ("stream-spells --location LAKE {folder} --days 2024-01-01..2024-08-04", "folder/table", 1),
