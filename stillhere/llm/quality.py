@@ -21,11 +21,11 @@ REPEAT_WINDOW = 3
 # Longer texts compress better. The bands are wide enough for scripts of two and three bytes a letter.
 PROSE_BANDS = (
     (64, 0.45, 1.50),
-    (256, 0.34, 1.05),
-    (1024, 0.26, 0.75),
-    (4096, 0.20, 0.70),
-    (65536, 0.14, 0.64),
-    (1048576, 0.10, 0.60),
+    (256, 0.34, 0.92),
+    (1024, 0.26, 0.70),
+    (4096, 0.20, 0.61),
+    (65536, 0.14, 0.57),
+    (1048576, 0.10, 0.55),
 )
 
 _RESULT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
