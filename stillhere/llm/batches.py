@@ -48,7 +48,7 @@ def with_computed(frame: DataFrame, argument: Column, compute: Callable[[pa.Arra
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Marked as non-deterministic only so that a later filter on a result does not evaluate the function again.
-    function = F.arrow_udf(compute_batch, struct, F.ArrowUDFType.SCALAR).asNondeterministic()
+    function = F.arrow_udf(compute_batch, struct).asNondeterministic()
     packed = private_name()
     return _unpacked(frame.withColumn(packed, function(argument)), packed, struct.names)
 
