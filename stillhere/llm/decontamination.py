@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillhere.llm.arrays import bounds_of, gram_hashes, owners, ranges, run_bounds
+from stillhere.llm.arrays import gram_hashes, owners, ranges, run_bounds
 from stillhere.llm.batches import (
     Columns,
     map_slices,
@@ -47,7 +47,7 @@ class LeakRules:
 
     Whatever the item's length, it needs the score of ``min_words`` verbatim words, or of all its words if it has
     fewer, and that of ``enough_words`` will do. Its seeds are its n-grams of ``seed_words`` whose words have a joint
-    frequency under ``max_seed_chance``, and in any case the rarer half.
+    frequency under ``max_seed_chance`` and which no other item has, and in any case the rarer half.
     """
 
     seed_words: int = 3
@@ -121,13 +121,16 @@ class _SeedIndex:
     def __init__(self, item_ids: list, items: _Terms, frequencies: np.ndarray, rules: LeakRules) -> None:
         self._item_ids, self._words, self._bounds, self._rules = item_ids, items.hashes, items.bounds, rules
         starts, hashes = items.grams(rules.seed_words)
-        chances = pd.Series(np.prod([frequencies[starts + offset] for offset in range(rules.seed_words)], axis=0))
-        medians = chances.groupby(owners(items.bounds)[starts]).transform("median")
-        rare = np.flatnonzero(chances <= medians.clip(lower=rules.max_seed_chance))
-        rare = rare[np.argsort(hashes[rare])]
-        self._places = starts[rare]
-        self._postings = run_bounds(hashes[rare])
-        self._seeds = pd.Index(hashes[rare][self._postings[:-1]])
+        grams = pd.DataFrame({"hash": hashes, "item": owners(items.bounds)[starts], "place": starts})
+        grams["chance"] = np.prod([frequencies[starts + offset] for offset in range(rules.seed_words)], axis=0)
+        # One place in an item is enough to align it by. Wording that items share is as common as it is among them.
+        grams = grams.drop_duplicates(["hash", "item"])
+        chances = grams["chance"].clip(lower=(grams.groupby("hash")["item"].transform("size") - 1) / len(grams))
+        limits = chances.groupby(grams["item"]).transform("median").clip(lower=rules.max_seed_chance)
+        seeds = grams[chances <= limits].sort_values("hash")
+        self._places = seeds["place"].to_numpy()
+        self._postings = run_bounds(seeds["hash"].to_numpy())
+        self._seeds = pd.Index(seeds["hash"].unique())
 
     def search(self, batch: pa.RecordBatch) -> Columns:
         texts = _Terms(batch["text"])
