@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stillhere.llm.arrays import as_objects, bounds_of, changes, flat_bytes, owners, ranges, row_sums
+from stillhere.llm.arrays import as_objects, bounds_of, changes, flat_bytes, ranges, row_sums
 from stillhere.llm.words import Words
 
 LONGEST_WORD = 24

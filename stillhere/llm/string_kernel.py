@@ -106,14 +106,14 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, costs: np.ndarray) -> np
     return _minimise(squared_hinge, features, positive, costs)
 
 
-def fit_logistic(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
+def fit_logistic(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
     """The weights, and last the bias, of a logistic regression with a ridge penalty."""
 
     def log_loss(margins: np.ndarray) -> tuple[np.ndarray, ...]:
         wrong = logistic(-margins)
         return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
 
-    return _minimise(log_loss, features, positive, np.ones(len(positive)))
+    return _minimise(log_loss, features, positive, np.full(len(positive), cost))
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -128,7 +128,8 @@ def _minimise(loss, features: np.ndarray, positive: np.ndarray, costs: np.ndarra
     ridge = np.append(np.ones(features.shape[1]), 1e-3)
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        values, slopes, curvatures = (costs * part for part in loss((signed @ weights.astype(np.float32)).astype(float)))
+        margins = (signed @ weights.astype(np.float32)).astype(float)
+        values, slopes, curvatures = (costs * part for part in loss(margins))
         return ridge @ weights**2 / 2 + values.sum(), slopes, curvatures
 
     weights = np.zeros(len(ridge))

@@ -6,7 +6,6 @@ for a sentence is a sum of one number per word, and a worker computes that numbe
 
 from __future__ import annotations
 
-import random
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,8 +24,13 @@ from stillhere.llm.string_kernel import Landmarks, SubsequenceKernel, fit_logist
 from stillhere.sources.scratch import Scratch
 
 _CACHED_WORDS = 2**19
-_SENTENCES_PER_DOCUMENT = 2
 _SUSPECTS_PER_LANDMARK = 32
+_STEM_CHARS = 5
+_TELLING_ODDS = 1.0
+_CALIBRATION_COST = 10.0
+
+# A document's second sentence is used if it is rated at least this share of its first.
+_SENTENCES_PER_DOCUMENT, _RUNNER_UP = 2, 0.25
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,14 @@ class Training:
     """``max_documents`` bounds the sample: at most so many toxic and so many clean rows, drawn by a hash of their ids.
 
     Each gives at most two sentences. ``cost`` weighs the machine's errors on these, and ``disguise_cost`` those on
-    copies of the toxic ones with a character slipped into each word.
+    the telling word of each toxic one with a character slipped into it.
     """
 
     max_documents: int = 15_000
     n_landmarks: int = 512
     kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 2.0
-    disguise_cost: float = 0.2
+    cost: float = 0.5
+    disguise_cost: float = 1.0
 
 
 class ToxicityModel:
@@ -52,14 +56,16 @@ class ToxicityModel:
         self._word_margins = _WordScores(landmarks, lambda kernel: kernel @ weights)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text, its highest margin and the logarithm of how densely it has sentences above the clean ones."""
+        """For each text, its highest margin, and how densely it has suspect sentences on a logarithmic scale."""
         sentences = Sentences(texts)
         margins = sentences.fold(np.add, self._word_margins(sentences.vocabulary)) + self.bias
         text_of_sentence = owners(sentences.bounds)
-        highest = np.full(len(texts), self.bias)
-        np.maximum.at(highest, text_of_sentence, margins)
+        highest = np.full(len(texts), -1.0)
+        # The machine is indifferent to how far beyond its margin a sentence lies.
+        np.maximum.at(highest, text_of_sentence, np.minimum(margins, 1))
         excess = np.bincount(text_of_sentence, np.maximum(margins + 0.5, 0), len(texts))
-        return np.column_stack([highest, np.log1p(1000 * excess / np.maximum(sentences.n_words, 1))])
+        density = np.log1p(1000 * excess / np.maximum(sentences.n_words, 1)) / np.log1p(1000)
+        return np.column_stack([highest, density])
 
     def chances(self, texts: pa.Array) -> np.ndarray:
         return logistic(self.evidence(texts) @ self.calibration[:-1] + self.calibration[-1])
@@ -86,7 +92,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         clean, lookalikes = _clean_sentences(sample, insults)
         others = _most_common(lookalikes, training.n_landmarks - len(insults.words))
         landmarks = Landmarks(sorted({*insults.words, *others}), training.kernel)
-        weights, bias = _fit_machine(landmarks, toxic, clean, training)
+        weights, bias = _fit_machine(landmarks, _examples(toxic, telling, clean, training))
         uncalibrated = ToxicityModel(landmarks, weights, bias, np.zeros(3))
         return ToxicityModel(landmarks, weights, bias, _calibrate(sample, uncalibrated))
 
@@ -128,12 +134,19 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _toxic_sentences(sample: DataFrame, training: Training) -> tuple[list[str], list[str]]:
-    """The sentences that explain why their documents are toxic, and the most telling word of each."""
-    counts = map_slices(sample, _count_documents, "word string, n_toxic long, n_clean long").groupBy("word")
-    odds = counts.agg(F.expr("sum(n_toxic) / (sum(n_clean) + 2) AS odds")).where("odds > 0 AND word != ''")
-    suspects = odds.orderBy(F.desc("odds"), "word").limit(_SUSPECTS_PER_LANDMARK * training.n_landmarks)
-    known = dict(suspects.collect())
-    return _top_sentences(sample.where("toxic"), lambda words: np.array([known.get(word, 0.0) for word in words]), 2.0)
+    """The sentences that explain why their documents are toxic, and the most telling word of each.
+
+    A word tells by the odds that a document with it, or with its stem, is toxic.
+    """
+    counts = map_slices(sample, _count_documents, "term string, n_toxic long, n_clean long").groupBy("term")
+    odds = counts.agg(F.expr("sum(n_toxic) / (sum(n_clean) + 2) AS odds")).where("odds > 0 AND term NOT IN ('', '-')")
+    known = dict(odds.orderBy(F.desc("odds"), "term").limit(_SUSPECTS_PER_LANDMARK * training.n_landmarks).collect())
+
+    def rate(words: list[str]) -> np.ndarray:
+        return np.array([known.get(word, 0.0) + known.get(_stem(word), 0.0) / 2 for word in words])
+
+    # A document that no word explains is left out, since any of its rare words would be learned as an insult.
+    return _top_sentences(sample.where("toxic"), rate, min(_TELLING_ODDS, max(known.values(), default=1)))
 
 
 def _clean_sentences(sample: DataFrame, insults: Landmarks) -> tuple[list[str], list[str]]:
@@ -141,18 +154,24 @@ def _clean_sentences(sample: DataFrame, insults: Landmarks) -> tuple[list[str],
     return _top_sentences(sample.where("NOT toxic"), _WordScores(insults, lambda kernel: kernel.sum(axis=1)), 0.0)
 
 
+def _stem(word: str) -> str:
+    return f"{word[:_STEM_CHARS]}-"
+
+
 def _count_documents(batch: pa.RecordBatch) -> Columns:
+    """The toxic and the clean documents that hold each word, and each stem."""
     sentences = Sentences(batch["text"])
-    size = len(sentences.vocabulary)
-    rows, words = np.divmod(pd.unique(owners(sentences.word_bounds[sentences.bounds]) * size + sentences.ids), size)
+    stem_of, stems = pd.factorize(np.array([*map(_stem, sentences.vocabulary)], object))
+    terms = [*sentences.vocabulary, *stems]
+    held = np.array([sentences.ids, len(sentences.vocabulary) + stem_of[sentences.ids]])
+    pairs = pd.unique((owners(sentences.word_bounds[sentences.bounds]) * len(terms) + held).ravel())
+    rows, held = np.divmod(pairs, len(terms))
     toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-    return sentences.vocabulary, np.bincount(words[toxic], None, size), np.bincount(words[~toxic], None, size)
+    return terms, np.bincount(held[toxic], minlength=len(terms)), np.bincount(held[~toxic], minlength=len(terms))
 
 
-def _top_sentences(
-    texts: DataFrame, rate: Callable[[list[str]], np.ndarray], least_for_more: float
-) -> tuple[list[str], list[str]]:
-    """Of each text the sentence with the best-rated word, and further ones whose best reaches ``least_for_more``."""
+def _top_sentences(texts: DataFrame, rate: Callable[[list[str]], np.ndarray], least: float) -> tuple[list, list]:
+    """Of each text the sentences with the best-rated words, if these reach ``least``, and those words."""
     broadcast = shared(texts.sparkSession, rate)
 
     def pick(batch: pa.RecordBatch) -> Columns:
@@ -162,11 +181,10 @@ def _top_sentences(
         picked = []
         for first, last in pairwise(sentences.bounds.tolist()):
             ranked = first + np.argsort(-best[first:last], kind="stable")[:_SENTENCES_PER_DOCUMENT]
-            for rank, sentence in enumerate(ranked):
-                if rank == 0 or best[sentence] >= least_for_more:
-                    words = sentences.words_of(sentence)
-                    own = ratings[sentences.ids[sentences.word_bounds[sentence] :][: len(words)]]
-                    picked.append((" ".join(words), words[own.argmax()]))
+            for sentence in ranked[best[ranked] >= max(least, _RUNNER_UP * best[first:last].max(initial=0))]:
+                words = sentences.words_of(sentence)
+                own = ratings[sentences.ids[sentences.word_bounds[sentence] :][: len(words)]]
+                picked.append((" ".join(words), words[own.argmax()]))
         return transposed(picked, 2)
 
     rows = map_slices(texts, pick, "sentence string, word string").collect()
@@ -178,12 +196,21 @@ def _most_common(words: list[str], count: int) -> list[str]:
     return [word for word, _ in Counter(sorted(words)).most_common(count)]
 
 
-def _fit_machine(
-    landmarks: Landmarks, toxic: list[str], clean: list[str], training: Training
-) -> tuple[np.ndarray, float]:
+def _examples(toxic: list[str], telling: list[str], clean: list[str], training: Training) -> list[tuple]:
+    """Sentences with their labels and costs."""
+    examples = [(sentence, True, training.cost) for sentence in toxic]
+    examples += [(sentence, False, training.cost) for sentence in clean]
+    # No plain word has a star, so it stands for any inserted character.
+    for word, count in Counter(sorted(telling)).most_common(training.n_landmarks):
+        cost = training.disguise_cost * count / len(word)
+        examples += [(f"{word[:place]}*{word[place:]}", True, cost) for place in range(1, len(word))]
+    # The clean sentences are the hardest ones. An empty one stands for all the others, which resemble no landmark.
+    return [*examples, ("", False, training.cost * len(clean))]
+
+
+def _fit_machine(landmarks: Landmarks, examples: list[tuple]) -> tuple[np.ndarray, float]:
     """The machine's weight for each landmark, and its bias."""
-    sentences = [*toxic, *map(_disguised, toxic), *clean]
-    sizes = [len(toxic), len(toxic), len(clean)]
+    sentences, is_toxic, costs = transposed(examples, 3)
     whitening = landmarks.whitening()
     features = np.empty((len(sentences), whitening.shape[1]), np.float32)
     for rows in np.array_split(np.arange(len(sentences)), len(sentences) // 1024 + 1):
@@ -192,22 +219,14 @@ def _fit_machine(
         kernel = landmarks.matrix(vocabulary.tolist())
         bounds = bounds_of(np.array([len(sentence) for sentence in words]))
         features[rows] = np.array([kernel[ids[start:end]].sum(axis=0) for start, end in pairwise(bounds)]) @ whitening
-    costs = np.repeat([training.cost, training.disguise_cost, training.cost], sizes)
-    *weights, bias = fit_svm(features, np.repeat([True, True, False], sizes), costs)
+    *weights, bias = fit_svm(features, np.array(is_toxic), np.array(costs))
     return (whitening @ weights).astype(np.float32), float(bias)
 
 
-def _disguised(sentence: str) -> str:
-    """The sentence with a character slipped into each word. No plain word has this one, so it stands for any."""
-    draw = random.Random(sentence)
-    places = ((word, draw.randint(1, max(len(word) - 1, 1))) for word in sentence.split(" "))
-    return " ".join(f"{word[:place]}*{word[place:]}" for word, place in places)
-
-
 def _calibrate(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
     broadcast = shared(sample.sparkSession, model)
     schema = "highest double, density double"
     evidence = with_computed(sample, F.col("text"), lambda texts: list(broadcast.value.evidence(texts).T), schema)
     rows = np.array(sorted(evidence.select("toxic", "highest", "density").collect()))
     broadcast.unpersist()
-    return fit_logistic(rows[:, 1:], rows[:, 0] > 0)
+    return fit_logistic(rows[:, 1:], rows[:, 0] > 0, _CALIBRATION_COST)
