@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stillhere.functions.keys import drawn
 from stillhere.operators.evaluation import Trial, errors_by_model
-from stillhere.operators.fitting import Fit, FitSpec, PatternTable, fit_groups
+from stillhere.operators.fitting import Fit, FitSpec, PatternTable, fit_each
 from stillhere.operators.history import History, patterns_per_window
 from stillhere.operators.patterns import pattern_counts, sample_clients, subset_counts
 from stillhere.operators.rfn import summarise
@@ -111,7 +111,7 @@ def backfill_fits(
     n_users = dict(patterns.groupBy(RUN_DATE).sum("n_custs").collect())
 
     finished = [run_date for run_date in windows if store.is_finished(run_date)]
-    fits = fit_groups(patterns.where(~F.col(RUN_DATE).isin(finished)), RUN_DATE, options.spec())
+    fits = fit_each(patterns.where(~F.col(RUN_DATE).isin(finished)), RUN_DATE, options.spec())
     fitted = {row[RUN_DATE]: ModelParams.from_row(row) for row in fits.where("alpha IS NOT NULL").collect()}
     run_concurrently(spark, lambda run_date: store.publish(run_date, fitted[run_date]), fitted)
 

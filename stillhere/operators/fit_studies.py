@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stillhere.functions.days import parse_bucket
 from stillhere.functions.likelihood import log_likelihood
 from stillhere.functions.terms import quoted
-from stillhere.operators.fitting import FitSpec, Measure, PatternTable, fit_groups
+from stillhere.operators.fitting import FitSpec, Measure, PatternTable, fit_each, fit_groups
 from stillhere.operators.patterns import pattern_counts, subset_counts
 from stillhere.operators.reports import aggregate, with_blank_rows
 from stillhere.params import DEFAULT_PENALIZER, PARAM_NAMES, ModelParams
@@ -49,7 +49,7 @@ def fit_shared_and_segments(
     """The overall fit, and the result of ``fit_by_segment``."""
     patterns = durable(pattern_counts(summary, segment))
     overall = PatternTable(aggregate(patterns, PATTERN, n_custs="sum(n_custs)")).fit(spec).params
-    fits = fit_groups(patterns, segment, replace(spec, start=overall, min_users=min_users))
+    fits = fit_each(patterns, segment, replace(spec, start=overall, min_users=min_users))
     return overall, fits.select(
         quoted(segment),
         "n_users",

@@ -7,19 +7,22 @@ runs many fits side by side, each in a task. Both search over the parameters' lo
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+import operator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stillhere.errors import TooFewClients
 from stillhere.functions.likelihood import log_likelihood_derivatives
 from stillhere.functions.newton import Derivatives, minimise
 from stillhere.functions.terms import quoted
 from stillhere.params import DEFAULT_PENALIZER, DEFAULT_START, PARAM_NAMES, ModelParams
-from stillhere.session import durable
+from stillhere.session import durable, run_concurrently, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -114,6 +117,23 @@ def fit_groups(patterns: DataFrame, by: str, spec: FitSpec = FitSpec(), /, **mea
     return spread.groupBy(quoted(by)).applyInPandas(fit_group, schema)
 
 
+def fit_each(patterns: DataFrame, by: str, spec: FitSpec = FitSpec(), task_patterns: int = _BATCH_ROWS) -> DataFrame:
+    """``fit_groups`` for windows of any length, whose patterns grow with its cube.
+
+    A group with more than ``task_patterns`` is spread over the cluster like a single fit. ``patterns`` should be saved.
+    """
+    key, spark = F.col(quoted(by)), patterns.sparkSession
+    large = [value for value, _ in patterns.groupBy(key).count().where(F.col("count") > task_patterns).collect()]
+    is_large = reduce(operator.or_, map(key.eqNullSafe, large), F.lit(False))
+
+    def fit_large(value: Hashable) -> tuple:
+        table = PatternTable(patterns.where(key.eqNullSafe(value)))
+        return value, table.n_users, *(table.fit(spec).params if table.n_users > spec.min_users else [None] * 4)
+
+    fits = fit_groups(patterns.where(~is_large), by, spec)
+    return fits.union(small_frame(spark, run_concurrently(spark, fit_large, large), fits.schema.toDDL()))
+
+
 def fit_in_task(patterns: pd.DataFrame, spec: FitSpec) -> np.ndarray:
     """The best alpha, beta, gamma and delta for the pattern counts that a task holds."""
     n_users = patterns["n_custs"].sum()

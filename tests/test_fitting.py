@@ -14,7 +14,7 @@ from stillhere.functions.newton import Derivatives, minimise
 from stillhere.operators import fit_studies
 from stillhere.operators.bootstrap import resampled_shares, return_share_interval
 from stillhere.operators.effects import fit_dimension_effects
-from stillhere.operators.fitting import FitSpec, PatternTable, fit_groups, fit_in_task
+from stillhere.operators.fitting import FitSpec, PatternTable, fit_each, fit_groups, fit_in_task
 from stillhere.operators.patterns import pattern_counts
 from stillhere.params import ModelParams
 from stillhere.schemas import PATTERN
@@ -102,6 +102,13 @@ def test_groups_are_fitted_apart_whatever_the_type_of_their_key(spark):
         assert_minimum(ModelParams.from_row(row), counted(groups[row.key]))
 
 
+def test_groups_too_large_for_a_task_get_the_same_fit(spark):
+    groups = {None: simulate(200, 1), "few clients": simulate(30, 2), "few patterns": simulate(5, 3) * 20}
+    rows = [(key, *pattern) for key, clients in groups.items() for pattern in clients]
+    patterns, spec = pattern_counts(small_frame(spark, rows, f"key string, {PATTERNS}"), "key"), FitSpec(min_users=30)
+    assert_same_rows(fit_each(patterns, "key", spec, task_patterns=10), fit_groups(patterns, "key", spec), 1e-7)
+
+
 def test_small_segments_fall_back_on_the_overall_fit(spark):
     segments = {None: simulate(31, 1), "NA": simulate(400, 2, (3, 1, 0.2, 1)), "": simulate(30, 3), "x": simulate(1)}
     rows = [(name, *pattern) for name, clients in segments.items() for pattern in clients]
