@@ -46,10 +46,15 @@ class Scratch:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a write as it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Have Spark free the shuffle files of a write as it ends, and not at some later garbage collection.
+
+    Of writes that overlap, only the one that has turned the setting on turns it off again.
+    """
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) != "true"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
