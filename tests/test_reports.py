@@ -13,7 +13,7 @@ from stillhere.schemas import DIMENSIONS
 from tests.brute_force import ExactClient
 from tests.support import DELIVERIES, WAREHOUSE, assert_same_rows, june, lake_of, lake_row, warehouse_row, write_rows
 
-OLD, NEW = (1.0, 1.0, 0.5, 4.0), (0.75, 1.25, 0.25, 1.5)
+OLD, NEW = (1.0, 1.0, 0.5, 3.0), (0.75, 1.25, 0.25, 1.5)
 
 # Each client's bucket, country and days of June; 31 is the first of July.
 VISITS = {
