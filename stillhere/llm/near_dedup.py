@@ -7,25 +7,18 @@ of bounded size, and only across groups. Every such pair is decided in the end,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillhere.llm.arrays import ranges, run_bounds
-from stillhere.llm.batches import (
-    Columns,
-    map_slices,
-    map_tasks,
-    private_name,
-    text_of,
-    whole_groups,
-    with_joined,
-)
+from stillhere.llm.batches import Columns, map_slices, map_tasks, private_name, text_of, whole_groups, with_joined
 from stillhere.llm.components import connected_components
 from stillhere.llm.copies import number_texts, text_digest, with_text
 from stillhere.llm.odd_sketch import PROFILE, Similarity
@@ -33,6 +26,7 @@ from stillhere.sources.scratch import Scratch
 
 _FIRST_QUOTA, _QUOTA_GROWTH = 4, 32
 _ROWS_PER_STEP = 32
+_COMPARED = ("n_shingles", "sketch", "parity")
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = 512) -> DataFrame:
@@ -89,34 +83,42 @@ def _link(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_siz
     pivots = entries.groupBy("bucket").agg(F.min("text_id").alias("pivot"), F.count("*").alias("size"))
     members = scratch.save(entries.join(pivots.where("size > 1"), "bucket"))
     suspects = profiles.join(members.select("text_id").distinct(), "text_id", "semi")
-    suspects = scratch.save(with_text(suspects, docs).select("text_id", "bands", "sketch", "text"))
+    suspects = scratch.save(with_text(suspects, docs).select("text_id", *_COMPARED, "bands", "text"))
 
     pairs = members.where("text_id != pivot").selectExpr("text_id AS a", "pivot AS b").distinct()
-    odd_bits = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)")
-    pairs = _with_both(pairs, suspects, "sketch").where(odd_bits <= similarity.max_odd_bits)
+    pairs = _with_both(pairs, suspects, *_COMPARED).where(
+        (_odd_bits("sketch") <= similarity.max_odd_bits)
+        & similarity.may_differ_by(_odd_bits("parity"), F.expr("n_shingles_a + n_shingles_b"))
+    )
     roots = connected_components(scratch.save(_confirmed(pairs, suspects, similarity)), scratch)
 
     # Each text tries its nearest few first, since any link that holds spares it the rest of that group.
-    quota, finished = _FIRST_QUOTA, False
-    while not finished:
+    quota = _FIRST_QUOTA
+    while True:
         members = scratch.save(_unsettled(members.select("bucket", "text_id"), roots))
         tiles = _tiles(members.join(suspects.drop("text"), "text_id"), tile_size)
-        search = partial(_search_tiles, max_odd_bits=similarity.max_odd_bits, quota=quota)
+        search = partial(_search_tiles, similarity=similarity, quota=quota)
         pairs = scratch.save(map_tasks(tiles, search, "a long, b long, has_more boolean"))
-        links = scratch.save(_confirmed(pairs, suspects, similarity))
-        if links.count():
-            roots = connected_components(links.union(roots), scratch)
-        quota, finished = quota * _QUOTA_GROWTH, not pairs.where("has_more").count()
-    return roots
+        n_pairs, has_more = pairs.agg(F.count("*"), F.bool_or("has_more")).first()
+        if n_pairs and (links := scratch.save(_confirmed(pairs, suspects, similarity))).count():
+            roots, quota = connected_components(links.union(roots), scratch), quota * _QUOTA_GROWTH
+        else:
+            quota = math.inf
+        if not has_more:
+            return roots
 
 
-def _with_both(pairs: DataFrame, suspects: DataFrame, column: str) -> DataFrame:
+def _with_both(pairs: DataFrame, suspects: DataFrame, *columns: str) -> DataFrame:
     pairs = pairs.select("a", "b")
     for end in ("a", "b"):
-        pairs = pairs.join(suspects.selectExpr(f"text_id AS {end}", f"{column} AS {column}_{end}"), end)
+        pairs = pairs.join(suspects.selectExpr(f"text_id AS {end}", *(f"{name} AS {name}_{end}" for name in columns)), end)
     return pairs
 
 
+def _odd_bits(bitmap: str) -> Column:
+    return F.expr(f"aggregate(zip_with({bitmap}_a, {bitmap}_b, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)")
+
+
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     def confirm(batch: pa.RecordBatch) -> Columns:
         return batch.select(["a", "b"]).filter(similarity.are_linked(batch["text_a"], batch["text_b"])).columns
@@ -143,35 +145,53 @@ def _tiles(members: DataFrame, size: int) -> DataFrame:
     as_row = f"transform(sequence(0, {n_columns} - 1), j -> (xxhash64(bucket, {row}, j) AS tile, true AS is_row))"
     as_column = f"transform(sequence(0, {n_rows} - 1), i -> (xxhash64(bucket, i, {column}) AS tile, false AS is_row))"
     places = f"inline(if(outsider, concat({as_row}, {as_column}), {as_column}))"
-    tiles = members.selectExpr(places, "bucket", "text_id", "root", "outsider", "bands", "sketch")
+    tiles = members.selectExpr(places, "bucket", "text_id", "root", "outsider", *_COMPARED, "bands")
     return tiles.repartition("tile").sortWithinPartitions("tile", "text_id")
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], max_odd_bits: int, quota: int) -> Iterator[Columns]:
+def _search_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity, quota: float) -> Iterator[Columns]:
     """Give each row of a tile its ``quota`` nearest columns of other groups, and say whether more are near enough."""
     for batch in whole_groups(batches, "tile"):
-        tile, is_row, bucket, ids, root, outsider = (np.asarray(column) for column in batch.columns[:6])
-        bands, sketch = (column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns[6:])
-        found = []
-        for rows, columns in _blocks(tile, is_row):
-            odd_bits = np.bitwise_count((sketch[rows, None] ^ sketch[columns]).view(np.uint64)).sum(axis=2)
-            # Two outsiders meet twice, and two texts in every band they share. One of these meetings counts.
-            counts = (root[rows, None] > root[columns]) | ~outsider[columns]
-            i, j = np.nonzero(counts & (odd_bits <= max_odd_bits))
-            if len(i):
-                a, b = rows[i], columns[j]
-                here = np.flatnonzero(bands[a, (bands[a] == bands[b]).argmax(axis=1)] == bucket[a])
-                here = here[np.lexsort((odd_bits[i, j][here], a[here]))]
-                n_near = np.diff(run_bounds(a[here]))
-                nearest = ranges(np.zeros_like(n_near), n_near) < quota
-                found.append((ids[a[here[nearest]]], ids[b[here[nearest]]], np.repeat(n_near > quota, n_near)[nearest]))
-        if found:
+        if found := list(_Tiles(batch, similarity).nearest(quota)):
             yield [np.concatenate(parts) for parts in zip(*found, strict=True)]
 
 
-def _blocks(tile: np.ndarray, is_row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few rows of a tile at a time, with all its columns."""
-    for first, last in pairwise(run_bounds(tile).tolist()):
-        rows, columns = first + np.flatnonzero(is_row[first:last]), first + np.flatnonzero(~is_row[first:last])
-        for start in range(0, len(rows), _ROWS_PER_STEP):
-            yield rows[start : start + _ROWS_PER_STEP], columns
+class _Tiles:
+    """Some whole tiles as arrays."""
+
+    def __init__(self, batch: pa.RecordBatch, similarity: Similarity) -> None:
+        self._similarity, self._max_odd_bits = similarity, similarity.max_odd_bits
+        self._tile, self._is_row, self._bucket, self._ids, self._root, self._outsider, self._size = (
+            np.asarray(column) for column in batch.columns[:7]
+        )
+        self._sketch, self._parity, self._bands = (
+            column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns[7:]
+        )
+
+    def nearest(self, quota: float) -> Iterator[Columns]:
+        for first, last in pairwise(run_bounds(self._tile).tolist()):
+            is_row = self._is_row[first:last]
+            rows, columns = first + np.flatnonzero(is_row), first + np.flatnonzero(~is_row)
+            for start in range(0, len(rows), _ROWS_PER_STEP):
+                a, b = self._candidates(rows[start : start + _ROWS_PER_STEP], columns)
+                if len(a):
+                    n_near = np.diff(run_bounds(a))
+                    taken = ranges(np.zeros_like(n_near), n_near) < quota
+                    yield self._ids[a[taken]], self._ids[b[taken]], np.repeat(n_near > quota, n_near)[taken]
+
+    def _candidates(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that may be linked, by row and then by distance."""
+        odd_bits = _count_bits(self._sketch[rows, None] ^ self._sketch[columns])
+        # Two outsiders meet twice, and two texts in every band that they share. One of these meetings counts.
+        counts = (self._root[rows, None] > self._root[columns]) | ~self._outsider[columns]
+        i, j = np.nonzero(counts & (odd_bits <= self._max_odd_bits))
+        order = np.lexsort((odd_bits[i, j], i))
+        a, b = rows[i[order]], columns[j[order]]
+        close = self._similarity.may_differ_by(_count_bits(self._parity[a] ^ self._parity[b]), self._size[a] + self._size[b])
+        a, b = a[close], b[close]
+        meet_here = self._bands[a, (self._bands[a] == self._bands[b]).argmax(axis=1)] == self._bucket[a]
+        return a[meet_here], b[meet_here]
+
+
+def _count_bits(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps.view(np.uint64)).sum(axis=-1, dtype=np.int64)

@@ -3,6 +3,10 @@
 Each sample flips one bit of the sketch. Samples that two texts share cancel in the XOR of their sketches, so its
 population count measures just the few in which they differ (Mitzenmacher, Pagh and Pham, *Efficient Estimation for
 High Similarities using Odd Sketches*, 2014).
+
+An estimate must leave a margin, within which a large group just under the threshold would have all its pairs checked.
+So the shingles themselves are folded into a second bitmap, the *parity*. Two parities differ in no more bits than the
+sets do in shingles, which rules such pairs out for certain unless their texts are long.
 """
 
 from __future__ import annotations
@@ -15,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stillhere.llm.arrays import as_lists, bounds_of, mixed, row_sums
+from stillhere.llm.arrays import as_lists, bounds_of, mixed, owners, row_sums
 from stillhere.llm.batches import Columns
 from stillhere.llm.words import Shingles, Words
 
-PROFILE = "n_shingles long, bands array<long>, sketch array<long>"
+PROFILE = "n_shingles long, bands array<long>, sketch array<long>, parity array<long>"
 
 _SHINGLES_PER_STEP = 2**16
 
@@ -67,20 +71,22 @@ class Similarity:
         return max(1 + self.sketch_bits * math.log(even) / (4 * self.n_samples), 0.0) if even > 0 else 0.0
 
     def profile(self, texts: pa.Array) -> Columns:
-        """The columns of ``PROFILE``. A text without words has no bands and no sketch."""
+        """The columns of ``PROFILE``. A text without words has empty lists."""
         shingles = self._shingles(texts)
         is_first = ~shingles.numbers().duplicated()
         sizes = row_sums(is_first, shingles.bounds)
-        samples = self._min_hashes(shingles.hashes()[is_first], bounds_of(sizes[sizes > 0]))
-        samples = mixed(mixed(samples | np.arange(self.n_samples, dtype=np.uint64) << 32))
+        hashes, bounds = shingles.hashes()[is_first], bounds_of(sizes[sizes > 0])
+        samples = mixed(mixed(self._min_hashes(hashes, bounds) | np.arange(self.n_samples, dtype=np.uint64) << 32))
 
         banded = samples[:, : self.n_bands * self.samples_per_band]
         bands = banded.reshape(len(samples), self.n_bands, self.samples_per_band).sum(axis=2)
-        sketches = np.zeros((len(samples), self.sketch_bits // 64), np.uint64)
-        bits = samples % self.sketch_bits + np.arange(len(samples), dtype=np.uint64)[:, None] * self.sketch_bits
-        np.bitwise_xor.at(sketches.ravel(), (bits.ravel() // 64).astype(np.int64), np.uint64(1) << bits.ravel() % 64)
-        filled = bounds_of(sizes > 0)
-        return sizes, *(as_lists(rows.ravel().view(np.int64), filled * rows.shape[1]) for rows in (bands, sketches))
+        sketches = self._folded(samples.ravel(), np.arange(len(bounds)) * self.n_samples)
+        tables, filled = (bands, sketches, self._folded(hashes, bounds)), bounds_of(sizes > 0)
+        return sizes, *(as_lists(rows.ravel().view(np.int64), filled * rows.shape[1]) for rows in tables)
+
+    def may_differ_by(self, n_shingles, both_sizes):
+        """Whether two sets whose sizes add up to ``both_sizes`` are linked if they differ in ``n_shingles``."""
+        return n_shingles * (100 + self.min_percent) <= both_sizes * (100 - self.min_percent)
 
     def are_linked(self, lefts: pa.Array, rights: pa.Array) -> np.ndarray:
         """Whether each pair of texts reaches the threshold, by their full sets of shingles and without hashing."""
@@ -94,6 +100,13 @@ class Similarity:
     def _shingles(self, texts: pa.Array) -> Shingles:
         return Shingles(Words(pc.ascii_lower(texts)), self.shingle_words)
 
+    def _folded(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each row of hashes, the bitmap in which each of them has flipped one bit."""
+        bitmaps = np.zeros((len(bounds) - 1, self.sketch_bits // 64), np.int64)
+        bits = (hashes >> 32).view(np.int64) % self.sketch_bits + owners(bounds) * self.sketch_bits
+        np.bitwise_xor.at(bitmaps.ravel(), bits >> 6, 1 << (bits & 63))
+        return bitmaps
+
     def _min_hashes(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row of samples for each non-empty set. Multiplying random numbers by an odd one permutes them."""
         values = hashes.astype(np.uint32)
