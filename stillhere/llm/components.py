@@ -1,8 +1,8 @@
 """Connected components of a table of links, in a logarithmic number of rounds and without gathering any component.
 
 Each round contracts the links within each task, and then runs the large-star and small-star steps of Kiveris et al.,
-*Connected Components in MapReduce and Beyond* (2014). Both steps are an aggregate and a join, so a node with very
-many links is combined on the map side and split by adaptive execution.
+*Connected Components in MapReduce and Beyond* (2014). Both steps are a saved aggregate and a join, so a node with
+very many links is combined on the map side and split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int
         links = scratch.save(map_tasks(tasks, partial(_contract_task, most=links_per_task), "node long, root long"))
         if _are_stars(links):
             return links
-        links = scratch.save(_small_star(scratch.save(_large_star(links))))
+        links = _small_star(_large_star(links, scratch), scratch)
 
 
 def _contract_task(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[Columns]:
@@ -65,13 +65,15 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("max(up) = 1 AND count(*) > 1 AS open")).where("open").count() == 0
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Move each link from its smaller end to the smallest neighbour of that end."""
-    lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+    lowest = scratch.save(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
+    moved = links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return scratch.save(moved.distinct())
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    lowest = scratch.save(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    moved = links.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    return scratch.save(moved.distinct())

@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.llm.arrays import ranges, run_bounds
@@ -30,16 +30,21 @@ _COMPARED = ("n_shingles", "sketch", "parity")
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = 512) -> DataFrame:
-    """``docs`` with ``n_shingles``, ``component_id``, the smallest id that links reach, and ``kept`` if that is its own.
+    """``docs`` with ``n_shingles``, ``component_id``, the smallest id that links reach, and ``kept`` if it is its own.
 
     Words lie between ASCII white space, with A to Z in lower case. A text's set is its distinct shingles, or all its
     words as one if it has too few. Null, empty and blank texts have none and are linked with nothing. A pair exactly
     on the threshold is linked. Each row goes by its own text, also if ids repeat. A row without an id is never kept,
     and its ``component_id`` is null unless it reaches a row with one. ``tile_size`` changes no result.
     """
-    groups = with_joined(docs, _groups_by_text(docs, similarity, tile_size), digest=text_digest())
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        profiles, roots = _group_texts(docs, similarity, tile_size, scratch)
+        rooted = roots.join(profiles.selectExpr("text_id AS root", "first_id AS root_id"), "root")
+        smallest = "if(n_shingles > 0, coalesce(root_id, first_id), NULL) AS component_id"
+        groups = scratch.result(profiles.join(rooted, "text_id", "left").selectExpr("digest", "n_shingles", smallest))
     component = F.coalesce("component_id", F.col("doc_id").cast("long"))
-    return groups.withColumns({"component_id": component, "kept": (component == F.col("doc_id")).eqNullSafe(True)})
+    results = {"component_id": component, "kept": (component == F.col("doc_id")).eqNullSafe(True)}
+    return with_joined(docs, groups, digest=text_digest()).withColumns(results)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = 512) -> DataFrame:
@@ -48,25 +53,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     It is the row with the smallest id; of repeated rows one stays, and so does one of a group in which none has an
     id. Each id with a text without words is a group of its own.
     """
-    digest, leads, first_id, rank = (private_name() for _ in range(4))
-    groups = _groups_by_text(docs, similarity, tile_size, with_leaders=True)
-    leaders = groups.where("leads OR n_shingles = 0").select("digest", "leads", "component_id")
-    rows = docs.withColumn(digest, text_digest()).join(leaders.toDF(digest, leads, first_id), digest)
-    candidates = rows.where(~F.col(leads) | F.col("doc_id").eqNullSafe(F.col(first_id)))
-    # Spark takes the first row of each group before the shuffle too, so a row that repeats very often does no harm.
-    group = Window.partitionBy(digest, F.when(~F.col(leads), F.col("doc_id"))).orderBy("doc_id")
-    return candidates.withColumn(rank, F.row_number().over(group)).where(f"{rank} = 1").drop(digest, leads, first_id, rank)
-
-
-def _groups_by_text(docs: DataFrame, similarity: Similarity, tile_size: int, with_leaders: bool = False) -> DataFrame:
-    """``n_shingles`` and ``component_id`` for each ``digest``; the latter is null for a text without words."""
+    key, leads = private_name(), private_name()
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        profiles = scratch.save(_profiles(docs, similarity).join(number_texts(docs, scratch), "digest"))
-        roots = _link(docs, profiles, similarity, tile_size, scratch).toDF("text_id", "root")
-        rooted = roots.join(profiles.selectExpr("text_id AS root", "first_id AS root_id"), "root")
-        columns = ["digest", "n_shingles", "if(n_shingles > 0, coalesce(root_id, first_id), NULL) AS component_id"]
-        leads = ["root IS NULL AND n_shingles > 0 AS leads"] * with_leaders
-        return scratch.result(profiles.join(rooted, "text_id", "left").selectExpr(*columns, *leads))
+        profiles, roots = _group_texts(docs, similarity, tile_size, scratch)
+        leaders = profiles.join(roots, "text_id", "anti").select(_row_key(F.col("digest"), "first_id"), F.lit(True))
+        leaders = scratch.result(leaders.toDF(key, leads))
+    rows = docs.withColumn(key, _row_key(text_digest(), "doc_id")).dropDuplicates([key])
+    return rows.join(leaders, key, "left").where(F.col(leads) | ~text_of().rlike(r"\S")).drop(key, leads)
+
+
+def _row_key(digest: Column, id_column: str) -> Column:
+    """Text and id as one key, under which copies spread over tasks and repeated rows fold before the shuffle."""
+    return F.concat(digest, text_of(id_column).cast("binary"))
+
+
+def _group_texts(
+    docs: DataFrame, similarity: Similarity, tile_size: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts with their profiles, and the ``root`` of each ``text_id`` that reaches a smaller one."""
+    profiles = scratch.save(_profiles(docs, similarity).join(number_texts(docs, scratch), "digest"))
+    return profiles, _link(docs, profiles, similarity, tile_size, scratch).toDF("text_id", "root")
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -81,7 +87,8 @@ def _link(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_siz
     """The components of the distinct texts, as ``connected_components`` gives them."""
     entries = profiles.select("text_id", F.explode("bands").alias("bucket"))
     pivots = entries.groupBy("bucket").agg(F.min("text_id").alias("pivot"), F.count("*").alias("size"))
-    members = scratch.save(entries.join(pivots.where("size > 1"), "bucket"))
+    # Spark splits the large keys of a join only if neither side is an aggregate on them, so those are saved first.
+    members = scratch.save(entries.join(scratch.save(pivots.where("size > 1")), "bucket"))
     suspects = profiles.join(members.select("text_id").distinct(), "text_id", "semi")
     suspects = scratch.save(with_text(suspects, docs).select("text_id", *_COMPARED, "bands", "text"))
 
@@ -95,7 +102,7 @@ def _link(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_siz
     # Each text tries its nearest few first, since any link that holds spares it the rest of that group.
     quota = _FIRST_QUOTA
     while True:
-        members = scratch.save(_unsettled(members.select("bucket", "text_id"), roots))
+        members = _unsettled(members.select("bucket", "text_id"), roots, scratch)
         tiles = _tiles(members.join(suspects.drop("text"), "text_id"), tile_size)
         search = partial(_search_tiles, similarity=similarity, quota=quota)
         pairs = scratch.save(map_tasks(tiles, search, "a long, b long, has_more boolean"))
@@ -111,7 +118,8 @@ def _link(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_siz
 def _with_both(pairs: DataFrame, suspects: DataFrame, *columns: str) -> DataFrame:
     pairs = pairs.select("a", "b")
     for end in ("a", "b"):
-        pairs = pairs.join(suspects.selectExpr(f"text_id AS {end}", *(f"{name} AS {name}_{end}" for name in columns)), end)
+        renamed = (f"{name} AS {name}_{end}" for name in columns)
+        pairs = pairs.join(suspects.selectExpr(f"text_id AS {end}", *renamed), end)
     return pairs
 
 
@@ -126,7 +134,7 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     return map_slices(_with_both(pairs, suspects, "text"), confirm, "a long, b long")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of the buckets that span several groups. Those beyond a bucket's largest group are outsiders."""
     grouped = members.join(roots.toDF("text_id", "root"), "text_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "text_id"))
@@ -135,7 +143,8 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
         F.expr("sum(count) AS n_members"),
         F.expr("sum(count) - max(count) AS n_outsiders"),
     )
-    return grouped.join(buckets.where("n_outsiders > 0"), "bucket").withColumn("outsider", F.expr("root != largest"))
+    unsettled = grouped.join(scratch.save(buckets.where("n_outsiders > 0")), "bucket")
+    return scratch.save(unsettled.withColumn("outsider", F.expr("root != largest")))
 
 
 def _tiles(members: DataFrame, size: int) -> DataFrame:
@@ -187,7 +196,8 @@ class _Tiles:
         i, j = np.nonzero(counts & (odd_bits <= self._max_odd_bits))
         order = np.lexsort((odd_bits[i, j], i))
         a, b = rows[i[order]], columns[j[order]]
-        close = self._similarity.may_differ_by(_count_bits(self._parity[a] ^ self._parity[b]), self._size[a] + self._size[b])
+        least_difference = _count_bits(self._parity[a] ^ self._parity[b])
+        close = self._similarity.may_differ_by(least_difference, self._size[a] + self._size[b])
         a, b = a[close], b[close]
         meet_here = self._bands[a, (self._bands[a] == self._bands[b]).argmax(axis=1)] == self._bucket[a]
         return a[meet_here], b[meet_here]
