@@ -40,7 +40,7 @@ def load_days(raw: DataFrame, table_path: str, quarantine_path: str, load_name:
     checked = with_load_status(raw)
     rejected = checked.where("status != 'accepted'").drop(DAY)
     with Scratch(spark, "load-report") as scratch:
-        steps = [lambda: scratch.save(_reduced(checked)), lambda: rejected.write.parquet(quarantine, mode="overwrite")]
+        steps = [lambda: scratch.save(_reduced(checked)), lambda: files.replace_folder(rejected, quarantine)]
         reduced, _ = run_concurrently(spark, lambda step: step(), steps)
         accepted = unpack_days(reduced.where("NOT is_total AND status = 'accepted'").drop(DAY))
         table.replace_partitions(accepted.select(*_DESCRIBED, DAY).withColumn("sample_id", F.expr("bigint(sample_id)")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -51,6 +51,16 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def replace_folder(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as Parquet beside ``folder``, and then put them in its place. What it held is set aside."""
+    spark, parent = rows.sparkSession, folder.rpartition("/")[0]
+    draft = hidden(parent, "draft")
+    rows.write.parquet(draft)
+    if exists(spark, folder):
+        rename(spark, folder, hidden(parent, "replaced"))
+    rename(spark, draft, folder)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It gets its name only once it is whole, so a stop cannot leave half of it."""
     system, target = _resolve(spark, path)

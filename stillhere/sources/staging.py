@@ -55,7 +55,7 @@ class StagedSource:
     ) -> DataFrame:
         """Stage the extract, record what it holds and when it expires, and return the staged rows."""
         extract, table = self.source.read(spark, days, population, dims), self.table(days)
-        extract.write.parquet(table, mode="overwrite")
+        files.replace_folder(extract, table)
         expiry = self.clock() + self.lifetime
         record = {**_contents(population, dims), "schema": extract.schema.toDDL(), "expires_at": expiry.isoformat()}
         files.write_text(spark, files.child(table, _RECORD_FILE), json.dumps(record))
@@ -82,7 +82,8 @@ class StagedSource:
 
     def expiries(self, spark: SparkSession) -> dict[str, datetime]:
         """When each staged table may be dropped. Dropping is left to whoever owns the staging folder."""
-        tables = (files.child(self.staging_dir, name) for name in files.list_names(spark, self.staging_dir))
+        names = files.list_names(spark, self.staging_dir, "activity_")
+        tables = (files.child(self.staging_dir, name) for name in names)
         records = {table: _record(spark, table) for table in tables}
         return {table: datetime.fromisoformat(record["expires_at"]) for table, record in records.items() if record}
 

@@ -154,7 +154,7 @@ class SnapshotTable:
         if previous is not None:
             stored = self.spark.read.schema(changes.schema).parquet(self._folder(previous))
             version, rows = previous + 1, merge(stored, changes)
-        rows.write.parquet(self._own.claim(self._folder(version)), mode="overwrite")
+        files.replace_folder(rows, self._own.claim(self._folder(version)))
         self._own.remove_all_but(self._folder(version), self._folder(previous))
 
     def _folder(self, version: int | None) -> str:

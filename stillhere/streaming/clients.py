@@ -127,7 +127,7 @@ class UnexpectedReturnStream(ClientStream):
 
     def prepare(self) -> None:
         if not files.is_finished(self.spark, self.path("written_off")):
-            self._written_off().write.parquet(self.path("written_off"), mode="overwrite")
+            files.replace_folder(self._written_off(), self.path("written_off"))
 
     def rows(self) -> DataFrame:
         return aggregate(self.activity().where("client_id IS NOT NULL"), ["client_id"], return_day=f"min({DAY})")
