@@ -106,14 +106,15 @@ def _anchors(coded: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFra
     def full_seeds(batch: pa.RecordBatch) -> Columns:
         return CodedTexts(batch).full_seeds(batch["shared"], *sampling, rules.min_words)
 
-    short = scratch.save(_shared(map_slices(coded, lambda batch: CodedTexts(batch).minimizers(*sampling), SEEDS)))
+    short = map_slices(coded, lambda batch: CodedTexts(batch).minimizers(*sampling), SEEDS)
+    short = scratch.save(_shared(short, scratch))
     positions = short.groupBy("text_id").agg(F.collect_list("position").alias("shared"))
-    full = _shared(scratch.save(map_slices(coded.join(positions, "text_id"), full_seeds, SEEDS)))
+    full = _shared(scratch.save(map_slices(coded.join(positions, "text_id"), full_seeds, SEEDS)), scratch)
     both = short.withColumn("length", F.lit(rules.seed_words)).union(full.withColumn("length", F.lit(rules.min_words)))
     return both.where("text_id != source")
 
 
-def _shared(seeds: DataFrame) -> DataFrame:
+def _shared(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     """The occurrences of the seeds that several texts have, each with the first ``source`` and ``source_position``."""
     # Text and position as one decimal, which unlike a struct can be aggregated in a hash table.
     place = f"CAST(text_id AS decimal(19)) * {2**31} + position"
@@ -122,7 +123,9 @@ def _shared(seeds: DataFrame) -> DataFrame:
         F.expr(f"min_by(position, {place}) AS source_position"),
         F.expr("max(text_id) AS last"),
     )
-    return seeds.join(firsts.where("last > source"), "seed").select("text_id", "position", "source", "source_position")
+    # Spark splits the large keys of a join only if neither side is an aggregate on them, so that is saved first.
+    firsts = scratch.save(firsts.where("last > source").drop("last"))
+    return seeds.join(firsts, "seed").select("text_id", "position", "source", "source_position")
 
 
 def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
@@ -139,9 +142,9 @@ def _merged_anchors(batch: pa.RecordBatch, min_words: int) -> np.ndarray:
 
     Anchors that add no word to those of full length are left out, which keeps the work on periodic text linear.
     """
-    text, start, source, source_start, length = np.array(batch.columns, np.int64)
+    text, start, source, source_start, length = columns = np.array(batch.columns, np.int64)
     order = np.lexsort((start, source_start - start, source, text))
-    text, start, source, source_start, length = (values[order] for values in (text, start, source, source_start, length))
+    text, start, source, source_start, length = columns[:, order]
     diagonals = changes(text, source, source_start - start).cumsum() << 32
     reach = np.maximum.accumulate(diagonals + start + length)
     firsts = np.flatnonzero(diagonals + start > np.append(-1, reach[:-1]))
