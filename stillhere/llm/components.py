@@ -19,18 +19,22 @@ from stillhere.llm.batches import Columns, map_tasks
 from stillhere.sources.scratch import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch, links_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(
+    links: DataFrame, most_links: int, scratch: Scratch, links_per_task: int = 1_000_000
+) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for each node that is not a root itself.
 
-    ``links`` has two columns of longs, and is read twice. Their order, repeats, loops and nulls make no difference.
+    ``links`` has two columns of longs and is read once. Their order, repeats, loops and nulls make no difference.
+    ``most_links``, a bound on their number, only sets how many tasks share the first contraction.
     """
     links = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = links.repartition(most_links // links_per_task + 1)
     while True:
-        tasks = links.coalesce(links.count() // links_per_task + 1)
-        links = scratch.save(map_tasks(tasks, partial(_contract_task, most=links_per_task), "node long, root long"))
+        links = scratch.save(map_tasks(links, partial(_contract_task, most=links_per_task), "node long, root long"))
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links, scratch), scratch)
+        links = links.coalesce(links.count() // links_per_task + 1)
 
 
 def _contract_task(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[Columns]:

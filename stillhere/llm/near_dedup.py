@@ -97,22 +97,21 @@ def _link(docs: DataFrame, profiles: DataFrame, similarity: Similarity, tile_siz
         (_odd_bits("sketch") <= similarity.max_odd_bits)
         & similarity.may_differ_by(_odd_bits("parity"), F.expr("n_shingles_a + n_shingles_b"))
     )
-    roots = connected_components(scratch.save(_confirmed(pairs, suspects, similarity)), scratch)
+    roots = connected_components(_confirmed(pairs, suspects, similarity), members.count(), scratch)
 
     # Each text tries its nearest few first, since any link that holds spares it the rest of that group.
-    quota = _FIRST_QUOTA
-    while True:
-        members = _unsettled(members.select("bucket", "text_id"), roots, scratch)
-        tiles = _tiles(members.join(suspects.drop("text"), "text_id"), tile_size)
+    quota, has_more = _FIRST_QUOTA, True
+    while has_more:
+        unsettled = _unsettled(members.select("bucket", "text_id"), roots, scratch)
+        tiles = _tiles(unsettled.join(suspects.drop("text"), "text_id"), tile_size)
         search = partial(_search_tiles, similarity=similarity, quota=quota)
         pairs = scratch.save(map_tasks(tiles, search, "a long, b long, has_more boolean"))
         n_pairs, has_more = pairs.agg(F.count("*"), F.bool_or("has_more")).first()
-        if n_pairs and (links := scratch.save(_confirmed(pairs, suspects, similarity))).count():
-            roots, quota = connected_components(links.union(roots), scratch), quota * _QUOTA_GROWTH
-        else:
-            quota = math.inf
-        if not has_more:
-            return roots
+        if n_pairs:
+            links, n_linked = _confirmed(pairs, suspects, similarity).union(roots), roots.count()
+            roots = connected_components(links, n_linked + n_pairs, scratch)
+            quota = quota * _QUOTA_GROWTH if roots.count() > n_linked else math.inf
+    return roots
 
 
 def _with_both(pairs: DataFrame, suspects: DataFrame, *columns: str) -> DataFrame:
@@ -144,7 +143,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFr
         F.expr("sum(count) - max(count) AS n_outsiders"),
     )
     unsettled = grouped.join(scratch.save(buckets.where("n_outsiders > 0")), "bucket")
-    return scratch.save(unsettled.withColumn("outsider", F.expr("root != largest")))
+    return unsettled.withColumn("outsider", F.expr("root != largest"))
 
 
 def _tiles(members: DataFrame, size: int) -> DataFrame:

@@ -74,7 +74,8 @@ def test_components_do_not_depend_on_the_size_of_tasks(spark, links_per_task):
     rng.shuffle(links)
     roots = smallest_reachable({node for link in links for node in link}, links)
     with Scratch(spark, "components") as scratch:
-        found = connected_components(small_frame(spark, [*links, (None, 1)], "a long, b long"), scratch, links_per_task)
+        table = small_frame(spark, [*links, (None, 1)], "a long, b long")
+        found = connected_components(table, len(links), scratch, links_per_task)
         assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
