@@ -42,13 +42,13 @@ def with_computed(frame: DataFrame, argument: Column, compute: Callable[[pa.Arra
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def compute_batch(values: pa.Array) -> pa.Array:
-        fields = values.flatten() if isinstance(values, pa.StructArray) else [values]
-        parts = [_batch(compute(values[rows]), arrow_schema) for rows in _slices(fields)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def compute_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for rows in _slices(values.flatten() if isinstance(values, pa.StructArray) else [values]):
+                yield _batch(compute(values[rows]), arrow_schema).to_struct_array()
 
     # Marked as non-deterministic only so that a later filter on a result does not evaluate the function again.
-    function = F.arrow_udf(compute_batch, struct).asNondeterministic()
+    function = F.arrow_udf(compute_task, struct).asNondeterministic()
     packed = private_name()
     return _unpacked(frame.withColumn(packed, function(argument)), packed, struct.names)
 
