@@ -12,6 +12,7 @@ from stillhere.operators.patterns import all_patterns, sample_clients
 from stillhere.operators.rfn import MAX_PACKED_DAYS, summarise
 from stillhere.periods import DayRange, TimeWindow
 from stillhere.session import small_frame
+from stillhere.sources.scratch import Scratch
 from tests.support import assert_same_rows, june, lake_of, lake_row
 
 ACTIVITY = "client_id string, sample_id string, submission_date date, `os name` string, country string"
@@ -101,10 +102,11 @@ def test_any_window_length_matches_brute_force(spark, length):
 def test_a_window_cut_from_a_history_equals_one_read_afresh(spark):
     days = DayRange.ending(june(30), 200)
     rows = random_activity(days)
-    history = History.of(small_frame(spark, rows, ACTIVITY), days, ["os name", "country"]).durable()
-    for skipped, length in [(0, 200), (1, 63), (62, 2), (63, 63), (70, 130), (199, 1)]:
-        window = DayRange.starting(days.first + timedelta(skipped), length)
-        assert_same_rows(history.summary(window), brute_force_summary(rows, window))
+    with Scratch(spark, "history") as scratch:
+        history = History.of(small_frame(spark, rows, ACTIVITY), days, ["os name", "country"]).saved(scratch)
+        for skipped, length in [(0, 200), (1, 63), (62, 2), (63, 63), (70, 130), (199, 1)]:
+            window = DayRange.starting(days.first + timedelta(skipped), length)
+            assert_same_rows(history.summary(window), brute_force_summary(rows, window))
     with pytest.raises(ValueError, match="does not cover"):
         history.summary(days.widened(after=1))
 
