@@ -15,7 +15,9 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 import zstandard
 
@@ -24,31 +26,51 @@ Span = tuple[int, int]
 # Percent escapes.
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 
-# Escapes of source code, JSON and HTML; full-width forms of ASCII; and characters without width.
+# Escapes of source code, JSON and HTML; full-width forms of ASCII and characters without width; and those two kinds as
+# the UTF-8 bytes in which a decoded layer holds them.
 _UNICODE_ESCAPE = re.compile(
     r"""[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}|\\[\\/"'nrt]"""
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos);"
     "|[！-～­​-‍⁠﻿]"
+    r"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 _FULL_WIDTH_OFFSET = 0xFEE0
 
+# ASCII text as UTF-16 of either byte order: characters with a zero byte between each two.
+_UTF16 = re.compile(r"[\t-\r -~](?:\x00[\t-\r -~]){7,}")
+
 # At least twelve bytes in either base64 alphabet, on one line or wrapped as in mail and key files.
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"{_DIGIT}{{16}}(?:{_DIGIT}{{44,60}}\r?\n(?:{_DIGIT}{{60,76}}\r?\n)*)?{_DIGIT}*={{0,2}}")
 
 # Without one of these, a text has no layers.
-ENCODED_PATTERNS = (_URL_ESCAPE.pattern, _UNICODE_ESCAPE.pattern, f"{_DIGIT}{{16}}")
+ENCODED_PATTERNS = (_URL_ESCAPE.pattern, _UNICODE_ESCAPE.pattern, _UTF16.pattern, f"{_DIGIT}{{16}}")
+
+
+def _read_members(new_decompressor: Callable, data: bytes, most: int) -> Iterator[bytes]:
+    while data and most > 0:
+        decompressor = new_decompressor()
+        yield (content := decompressor.decompress(data, most))
+        data, most = decompressor.unused_data, most - len(content)
+
+
+def _read_frames(data: bytes, most: int) -> Iterator[bytes]:
+    reader = zstandard.ZstdDecompressor().stream_reader(data)
+    while most > 0 and (content := reader.read(min(most, zstandard.DECOMPRESSION_RECOMMENDED_OUTPUT_SIZE))):
+        yield content
+        most -= len(content)
+
 
 # The first bytes of gzip and zlib, bzip2, xz and zstandard data, and how to read at most so many bytes of each.
 _COMPRESSIONS = (
     (
         (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"),
-        lambda data, most: zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, most),
+        partial(_read_members, lambda: zlib.decompressobj(zlib.MAX_WBITS | 32)),
     ),
-    (b"BZh", lambda data, most: bz2.BZ2Decompressor().decompress(data, most)),
-    (b"\xfd7zXZ\x00", lambda data, most: lzma.LZMADecompressor(memlimit=2**27).decompress(data, most)),
-    (b"\x28\xb5\x2f\xfd", lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most)),
+    (b"BZh", partial(_read_members, bz2.BZ2Decompressor)),
+    (b"\xfd7zXZ\x00", partial(_read_members, lambda: lzma.LZMADecompressor(memlimit=2**27))),
+    (b"\x28\xb5\x2f\xfd", _read_frames),
 )
 _CORRUPT = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError)
 
@@ -95,6 +117,7 @@ class Worklist:
             for decoded in (
                 _unescaped(layer, "url", _URL_ESCAPE, lambda escape: chr(int(escape[1:], 16))),
                 _unescaped(layer, "unicode", _UNICODE_ESCAPE, _plain_character),
+                _narrowed(layer),
                 _base64_decoded(layer),
                 _decompressed(layer, self._room + 1),
             ):
@@ -140,8 +163,9 @@ def _unescaped(layer: Layer, step: str, pattern: re.Pattern, plain: Callable[[st
 
 
 def _plain_character(escape: str) -> str:
-    if len(escape) == 1:
-        return chr(ord(escape) - _FULL_WIDTH_OFFSET) if escape >= "！" else ""
+    if not escape.isascii():
+        character = escape if len(escape) == 1 else escape.encode("latin-1").decode()
+        return chr(ord(character) - _FULL_WIDTH_OFFSET) if character >= "！" else ""
     if len(escape) == 2:
         return _CONTROL_ESCAPES.get(escape[1], escape[1])
     if escape.startswith("&"):
@@ -149,6 +173,17 @@ def _plain_character(escape: str) -> str:
     return chr(min(int(escape[2:].strip("{}"), 16), 0x10FFFF))
 
 
+def _narrowed(layer: Layer) -> Iterator[Layer]:
+    """Every run of UTF-16 text, without its zero bytes."""
+    if "\0" in layer.text:
+        for match in _UTF16.finditer(layer.text):
+            yield layer.child(match[0][::2], "unicode", partial(_utf16_span, match.start()))
+
+
+def _utf16_span(offset: int, start: int, end: int) -> Span:
+    return offset + 2 * start, offset + 2 * end - 1
+
+
 def _base64_decoded(layer: Layer) -> Iterator[Layer]:
     """Every run of base64 digits. Paths and names share that alphabet, so a long run is read at all four shifts."""
     for match in _BASE64.finditer(layer.text):
@@ -168,12 +203,15 @@ def _base64_spans(places: range | list[int]) -> Callable[[int, int], Span]:
 
 
 def _decompressed(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """The content of a layer that is compressed data. All of it maps to the whole layer."""
+    """The content of a layer that is compressed data, through all members up to the first damaged one.
+
+    All of it maps to the whole layer.
+    """
     head = layer.text[:6].encode("latin-1", "replace")
     for magic, read in _COMPRESSIONS:
         if head.startswith(magic):
-            try:
-                content = read(layer.text.encode("latin-1", "replace"), max_bytes)
-            except _CORRUPT:
-                return
+            content = bytearray()
+            with suppress(*_CORRUPT):
+                for piece in read(layer.text.encode("latin-1", "replace"), max_bytes):
+                    content += piece
             yield layer.child(content.decode("latin-1"), "compressed", lambda *_: (0, len(layer.text)))

@@ -87,6 +87,26 @@ def test_secrets_are_found_in_the_forms_that_tools_write(spark):
     assert [{secret.kind for secret in secrets} for secrets, _ in scanned(spark, texts)] == [{"assign"}] * len(texts)
 
 
+def test_unicode_disguises_are_undone_beneath_layers_of_bytes(spark):
+    disguised = SECRET.replace("ss", "s\u200bs").replace("Up", "U\u00adp").replace("=", "\uff1d")
+    hidden = {
+        quote(disguised): ["url", "unicode"],
+        b64(disguised).rstrip("="): ["base64", "unicode"],
+        b64(zlib.compress(SECRET.encode("utf-16-le"))).rstrip("="): ["base64", "compressed", "unicode"],
+        b64(zlib.compress(SECRET.encode("utf-16-be"))).rstrip("="): ["base64", "compressed", "unicode"],
+        "\0".join(SECRET): ["unicode"],
+    }
+    expected = [([("assign", 2, 2 + len(text), steps)], True) for text, steps in hidden.items()]
+    assert scanned(spark, [f"é {text} after" for text in hidden]) == expected
+
+
+def test_every_member_of_an_archive_is_read_whatever_follows_it(spark):
+    first, second = (prose(1, 80) + " " + SECRET[:5]).encode(), (SECRET[5:] + " " + prose(2, 80)).encode()
+    packers = (gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress)
+    texts = [b64(pack(first) + pack(second) + rest).rstrip("=") for pack in packers for rest in (b"", b"trailing junk")]
+    assert scanned(spark, texts) == [([("assign", 0, len(text), ["base64", "compressed"])], True) for text in texts]
+
+
 def test_a_plain_secret_is_reported_once_and_junk_not_at_all(spark):
     corrupt = [b64(magic + b"not what it claims") for magic in (b"\x1f\x8b", b"BZh", b"\xfd7zXZ\x00", b"(\xb5/\xfd")]
     junk = [*corrupt, "\\ud800 \\Uffffffff &#0; &#1; &#9999999; %ff %", "​", b64(random.Random(0).randbytes(9999))]
