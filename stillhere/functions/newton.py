@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Generator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +26,34 @@ class Derivatives(NamedTuple):
 
 def minimise(objective: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> tuple[np.ndarray, Derivatives]:
     """The minimum that is reached from ``start``, and the objective as last measured, right beside it."""
-    point, here, radius = start, objective(start), 1.0
+    return minimise_together(lambda points: {0: objective(points[0])}, {0: start})[0]
+
+
+def minimise_together(
+    objectives: Callable[[Mapping[int, np.ndarray]], Mapping[int, Derivatives]], starts: Mapping[int, np.ndarray]
+) -> dict[int, tuple[np.ndarray, Derivatives]]:
+    """``minimise`` for numbered searches in step. One call of ``objectives`` measures all that have not yet ended."""
+    searches = {number: _search(start) for number, start in starts.items()}
+    points, minima = {number: next(search) for number, search in searches.items()}, {}
+    while points:
+        for number, measured in objectives(points).items():
+            try:
+                points[number] = searches[number].send(measured)
+            except StopIteration as ended:
+                minima[number] = ended.value
+                del points[number]
+    return minima
+
+
+def _search(start: np.ndarray) -> Generator[np.ndarray, Derivatives, tuple[np.ndarray, Derivatives]]:
+    """Yields each point that it wants measured, and is sent the objective there."""
+    point, here, radius = start, (yield start), 1.0
     for _ in range(MAX_STEPS):
         step = newton_step(here, radius)
         gain = -float(here.gradient @ step) / 2
         if gain < _TOLERANCE:
             return point + step, here._replace(value=float(here.value) - gain)
-        trial = objective(point + step)
+        trial = yield point + step
         if trial.value <= here.value and np.isfinite(trial.hessian).all():
             point, here, radius = point + step, trial, min(2 * radius, _MAX_RADIUS)
         else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillhere.functions import likelihood, model
-from stillhere.operators.fitting import FitSpec, PatternTable, fit_in_task
+from stillhere.operators.fitting import FitSpec, Mean, PatternTable, fit_together
 from stillhere.operators.patterns import pattern_counts
 from stillhere.operators.scoring import posterior
 from stillhere.periods import MODEL_DAYS, MONTH_DAYS
 from stillhere.schemas import PATTERN
+from stillhere.session import small_frame
+
+_RESAMPLES_PER_DRAW = 50
 
 
 def return_share_interval(
@@ -42,21 +46,33 @@ def return_share_interval(
 def resampled_shares(patterns: DataFrame, horizon: int, resamples: int, seed: int, spec: FitSpec) -> DataFrame:
     """The returning ``share`` of each ``resample`` of the clients, under parameters that are fitted to it.
 
-    Drawing clients with replacement is a multinomial draw over their pattern counts, so no client row is
-    touched and a task's input is bounded by the window. A draw depends on the seed and its own number alone,
-    which gives the same result on any cluster and after any retry.
+    ``patterns`` should be saved. The result is the same on any cluster and after any retry.
+    """
+    returning = Mean(partial(likelihood.return_chance, days=horizon))
+    fits = fit_together(resampled_patterns(patterns, resamples, seed), [spec] * resamples, returning)
+    return small_frame(patterns.sparkSession, enumerate(share for *_, share in fits), "resample int, share double")
+
+
+def resampled_patterns(patterns: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The pattern counts of equally large resamples of the clients, numbered by ``fit``.
+
+    Drawing clients with replacement is a multinomial draw over their pattern counts, so no client row is touched. It
+    is made in two steps, first among the frequencies and then within each, so that no task needs all patterns.
     """
-    tasks = min(resamples, patterns.sparkSession.sparkContext.defaultParallelism)
+    frequencies, clients = np.array(sorted(patterns.groupBy("frequency").sum("n_custs").collect())).T
+    among = np.random.default_rng(seed).multinomial(clients.sum(), clients / clients.sum(), resamples)
+    sizes = dict(zip(frequencies.tolist(), among.T, strict=True))
 
-    def refit(key: tuple[int], counts: pd.DataFrame) -> pd.DataFrame:
+    def draw(key: tuple[int, int], counts: pd.DataFrame) -> pd.DataFrame:
+        frequency, first = map(int, key)
         counts = counts.sort_values(list(PATTERN))
-        n_users = counts["n_custs"].sum()
-        shares = []
-        for resample in range(key[0], resamples, tasks):
-            drawn = np.random.default_rng([seed, resample]).multinomial(n_users, counts["n_custs"] / n_users)
-            params = fit_in_task(counts.assign(n_custs=drawn), spec)
-            shares.append((resample, drawn @ likelihood.return_chance(params, counts, horizon) / n_users))
-        return pd.DataFrame(shares)
-
-    copies = patterns.selectExpr(*PATTERN, "n_custs", f"explode(sequence(0, {tasks - 1})) AS task")
-    return copies.repartitionById(tasks, "task").groupBy("task").applyInPandas(refit, "resample int, share double")
+        rng = np.random.default_rng(np.random.SeedSequence(seed, spawn_key=(frequency, first)))
+        shares = counts["n_custs"].to_numpy() / counts["n_custs"].sum()
+        drawn = rng.multinomial(sizes[frequency][first : first + _RESAMPLES_PER_DRAW], shares)
+        resample, row = drawn.nonzero()
+        return counts.iloc[row].assign(n_custs=drawn[resample, row], fit=first + resample)
+
+    firsts = f"explode(sequence(0, {resamples - 1}, {_RESAMPLES_PER_DRAW})) AS fit"
+    copies = patterns.selectExpr(*PATTERN, "n_custs", firsts)
+    spread = copies.repartition(patterns.sparkSession.sparkContext.defaultParallelism, "frequency", "fit")
+    return spread.groupBy("frequency", "fit").applyInPandas(draw, copies.schema)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from stillhere.functions.days import parse_bucket
 from stillhere.functions.likelihood import log_likelihood
 from stillhere.functions.terms import quoted
-from stillhere.operators.fitting import FitSpec, Measure, PatternTable, fit_each, fit_groups
+from stillhere.operators.fitting import FitSpec, Mean, PatternTable, fit_each, fit_together
 from stillhere.operators.patterns import pattern_counts, subset_counts
-from stillhere.operators.reports import aggregate, with_blank_rows
-from stillhere.params import DEFAULT_PENALIZER, PARAM_NAMES, ModelParams
+from stillhere.operators.reports import aggregate
+from stillhere.params import DEFAULT_PENALIZER, PARAM_COLUMNS, PARAM_NAMES, ModelParams
 from stillhere.schemas import PATTERN
 from stillhere.session import durable, small_frame
 
@@ -65,10 +65,13 @@ def penalizer_search(summary: DataFrame, validates: Column, penalizers: Sequence
     """
     validates = F.coalesce(validates, F.lit(False))
     patterns = subset_counts(summary, n_custs=~validates, n_validating=validates)
-    candidates = patterns.withColumn("penalizer", F.explode(F.lit(sorted(set(map(float, penalizers))))))
-    fits = fit_groups(candidates, "penalizer", train_loss=_loss("n_custs"), validation_loss=_loss("n_validating"))
+    specs = [FitSpec(penalizer) for penalizer in sorted(set(map(float, penalizers)))]
+    candidates = patterns.withColumn("fit", F.explode(F.lit(list(range(len(specs))))))
+    fits = fit_together(candidates, specs, Mean(_loss), Mean(_loss, "n_validating"))
+    rows = [(spec.penalizer, *figures) for spec, (_, *figures) in zip(specs, fits, strict=True)]
+    schema = f"penalizer double, {PARAM_COLUMNS}, train_loss double, validation_loss double"
     best_first = Window.orderBy(F.asc_nulls_last("validation_loss"), F.desc("penalizer"))
-    return fits.drop("n_users").withColumn("chosen", F.row_number().over(best_first) == 1)
+    return small_frame(summary.sparkSession, rows, schema).withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
 def sample_size_curve(
@@ -77,14 +80,12 @@ def sample_size_curve(
     """Fit the first ``k`` sample buckets for each given ``k``, and measure each fit's objective on all clients."""
     sizes, bucket = sorted(set(bucket_counts)), parse_bucket()
     patterns = subset_counts(summary, n_all=F.lit(True), **{f"below_{size}": bucket < size for size in sizes})
-    by_size = ", ".join(f"{size}, below_{size}" for size in sizes)
-    samples = patterns.selectExpr(*PATTERN, "n_all", f"stack({len(sizes)}, {by_size}) AS (n_buckets, n_custs)")
-
-    def full_objective(params: np.ndarray, group: pd.DataFrame) -> float:
-        return _loss("n_all")(params, group) + ModelParams(*params).penalty(spec.penalizer)
-
-    every_size = with_blank_rows(samples, "n_buckets", sizes).fillna(0)
-    return fit_groups(every_size, "n_buckets", replace(spec, min_users=min_users), full_objective=full_objective)
+    by_size = ", ".join(f"below_{size}" for size in sizes)
+    samples = patterns.selectExpr(*PATTERN, "n_all", f"posexplode(array({by_size})) AS (fit, n_custs)")
+    full_objective = Mean(lambda params, rows: _loss(params, rows) + spec.penalizer * params @ params, "n_all")
+    fits = fit_together(samples, [replace(spec, min_users=min_users)] * len(sizes), full_objective)
+    schema = f"n_buckets int, n_users bigint, {PARAM_COLUMNS}, full_objective double"
+    return small_frame(summary.sparkSession, [(size, *fit) for size, fit in zip(sizes, fits, strict=True)], schema)
 
 
 def rank_params(
@@ -111,10 +112,5 @@ def rank_params(
     return measured.withColumn("fit_rank", F.row_number().over(Window.orderBy("objective", "params_date")))
 
 
-def _loss(weights: str) -> Measure:
-    """The mean negative log-likelihood of the clients that the column ``weights`` counts; null without any."""
-
-    def measure(params: np.ndarray, group: pd.DataFrame) -> float:
-        return -np.average(log_likelihood(params, group), weights=group[weights]) if group[weights].any() else np.nan
-
-    return measure
+def _loss(params: np.ndarray, patterns: pd.DataFrame) -> np.ndarray:
+    return -log_likelihood(params, patterns)

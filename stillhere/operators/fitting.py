@@ -1,16 +1,19 @@
 """Penalised maximum-likelihood fits over pattern counts, which never leave the executors.
 
-``PatternTable`` spreads one fit over the cluster, with a Spark job for each step of the search. ``fit_groups``
-runs many fits side by side, each in a task. Both search over the parameters' logarithms to keep them positive.
+``PatternTable`` spreads one fit over the cluster, with a Spark job for each step of the search, and ``fit_together``
+lets several fits share those jobs. ``fit_groups`` runs any number of small fits side by side, each in a task. All
+search over the parameters' logarithms to keep them positive.
 """
 
 from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,18 +22,22 @@ from pyspark.sql import functions as F
 
 from stillhere.errors import TooFewClients
 from stillhere.functions.likelihood import log_likelihood_derivatives
-from stillhere.functions.newton import Derivatives, minimise
+from stillhere.functions.newton import Derivatives, minimise, minimise_together
 from stillhere.functions.terms import quoted
-from stillhere.params import DEFAULT_PENALIZER, DEFAULT_START, PARAM_NAMES, ModelParams
-from stillhere.session import durable, run_concurrently, small_frame
+from stillhere.params import DEFAULT_PENALIZER, DEFAULT_START, PARAM_COLUMNS, ModelParams
+from stillhere.session import cached, durable, small_frame
 
 log = logging.getLogger(__name__)
 
 # A task works through its patterns in batches of this size, which bounds the memory for their derivatives.
 _BATCH_ROWS = 300_000
 
-# A figure that is computed from a group's fitted parameters and its rows.
-Measure = Callable[[np.ndarray, pd.DataFrame], float]
+
+class Mean(NamedTuple):
+    """A figure of each pattern under given parameters, averaged over the clients that the column ``weights`` counts."""
+
+    figure: Callable[[np.ndarray, pd.DataFrame], np.ndarray]
+    weights: str = "n_custs"
 
 
 @dataclass(frozen=True)
@@ -86,32 +93,57 @@ class PatternTable:
         """One pass without a shuffle, from which each task returns 21 numbers."""
 
         def task_total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = _over_clients(point, batches)
-            yield pd.DataFrame([(total.value, total.gradient, total.hessian.ravel())])
+            yield pd.DataFrame({"total": [_flattened(_over_clients(point, batches))]})
+
+        totals = [total for (total,) in self.frame.mapInPandas(task_total, "total array<double>").collect()]
+        return spec.objective(point, _unflattened(np.sum(totals, axis=0)), self.n_users)
+
+
+def fit_together(patterns: DataFrame, specs: Sequence[FitSpec], *means: Mean) -> list[tuple]:
+    """Fit each of ``specs`` to the patterns whose column ``fit`` holds its index, with one pass a step for all.
+
+    Returns for each its number of clients, the four parameters and the ``means`` under them. All but the first are
+    None if the clients are too few, and so is a mean over no clients. A task holds one batch of patterns at a time.
+    """
+    # Patterns of one fit and frequency share most of their work, so they are kept together.
+    tasks = patterns.sparkSession.sparkContext.defaultParallelism
+    with cached(patterns.repartition(tasks, "fit", "frequency").sortWithinPartitions("fit", "frequency")) as spread:
+        n_users = Counter(dict(spread.groupBy("fit").sum("n_custs").collect()))
+
+        def objectives(points: Mapping[int, np.ndarray]) -> dict[int, Derivatives]:
+            totals = _totals(spread, points, lambda point, rows: _flattened(_over_clients(point, [rows])))
+            return {fit: specs[fit].objective(points[fit], _unflattened(totals[fit]), n_users[fit]) for fit in points}
+
+        def weighted_sums(point: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
+            params = np.exp(point)
+            return np.ravel([(rows[weights] @ figure(params, rows), rows[weights].sum()) for figure, weights in means])
+
+        starts = {fit: spec.start.logs() for fit, spec in enumerate(specs) if n_users[fit] > spec.min_users}
+        best = {fit: point for fit, (point, _) in minimise_together(objectives, starts).items()}
+        sums = _totals(spread, best, weighted_sums) if means else dict.fromkeys(best, np.empty(0))
+
+    def results(fit: int) -> list:
+        if fit not in best:
+            return [None] * (4 + len(means))
+        averages = (total / clients if clients else None for total, clients in sums[fit].reshape(-1, 2))
+        return [*np.exp(best[fit]), *averages]
 
-        totals = self.frame.mapInPandas(task_total, "value double, gradient array<double>, hessian array<double>")
-        value, gradient, hessian = (np.sum(parts, axis=0) for parts in zip(*totals.collect()))
-        return spec.objective(point, Derivatives(value, gradient, hessian.reshape(4, 4)), self.n_users)
+    return [(n_users[fit], *results(fit)) for fit in range(len(specs))]
 
 
-def fit_groups(patterns: DataFrame, by: str, spec: FitSpec = FitSpec(), /, **measures: Measure) -> DataFrame:
-    """Per value of ``by``: its ``n_users``, and, if they are enough for a fit, the parameters and ``measures``.
+def fit_groups(patterns: DataFrame, by: str, spec: FitSpec = FitSpec()) -> DataFrame:
+    """Per value of ``by``: its ``n_users``, and, if they are enough for a fit, the parameters.
 
     A group's size is bounded by the window and not by its clients: a country with a third of the world's
-    clients still has at most 288,100 patterns in 120 days. A ``penalizer`` column overrides the spec's.
+    clients still has at most 288,100 patterns in 120 days.
     """
-    results = [*PARAM_NAMES, *measures]
 
     def fit_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        n_users, values = group["n_custs"].sum(), [None] * len(results)
-        if n_users > spec.min_users:
-            own_spec = replace(spec, penalizer=group["penalizer"].iloc[0]) if "penalizer" in group else spec
-            params = fit_in_task(group, own_spec)
-            values = [*params, *(measure(params, group) for measure in measures.values())]
-        return pd.DataFrame([(*key, n_users, *values)])
-
-    columns = [f"{quoted(by)} {patterns.schema[by].dataType.simpleString()}", "n_users bigint"]
-    schema = ", ".join(columns + [f"{name} double" for name in results])
+        n_users = group["n_custs"].sum()
+        params = fit_in_task(group, spec) if n_users > spec.min_users else [None] * 4
+        return pd.DataFrame([(*key, n_users, *params)])
+
+    schema = f"{quoted(by)} {patterns.schema[by].dataType.simpleString()}, n_users bigint, {PARAM_COLUMNS}"
     # The groups are small but costly, so their tasks must not be merged by size.
     spread = patterns.repartition(patterns.sparkSession.sparkContext.defaultParallelism, quoted(by))
     return spread.groupBy(quoted(by)).applyInPandas(fit_group, schema)
@@ -120,18 +152,18 @@ def fit_groups(patterns: DataFrame, by: str, spec: FitSpec = FitSpec(), /, **mea
 def fit_each(patterns: DataFrame, by: str, spec: FitSpec = FitSpec(), task_patterns: int = _BATCH_ROWS) -> DataFrame:
     """``fit_groups`` for windows of any length, whose patterns grow with its cube.
 
-    A group with more than ``task_patterns`` is spread over the cluster like a single fit. ``patterns`` should be saved.
+    The groups with more than ``task_patterns`` go through ``fit_together``. ``patterns`` should be saved.
     """
-    key, spark = F.col(quoted(by)), patterns.sparkSession
+    key = F.col(quoted(by))
     large = [value for value, _ in patterns.groupBy(key).count().where(F.col("count") > task_patterns).collect()]
     is_large = reduce(operator.or_, map(key.eqNullSafe, large), F.lit(False))
-
-    def fit_large(value: Hashable) -> tuple:
-        table = PatternTable(patterns.where(key.eqNullSafe(value)))
-        return value, table.n_users, *(table.fit(spec).params if table.n_users > spec.min_users else [None] * 4)
-
     fits = fit_groups(patterns.where(~is_large), by, spec)
-    return fits.union(small_frame(spark, run_concurrently(spark, fit_large, large), fits.schema.toDDL()))
+    if not large:
+        return fits
+    number = F.coalesce(*(F.when(key.eqNullSafe(value), fit) for fit, value in enumerate(large)))
+    found = fit_together(patterns.where(is_large).withColumn("fit", number), [spec] * len(large))
+    rows = [(value, *fit) for value, fit in zip(large, found, strict=True)]
+    return fits.union(small_frame(patterns.sparkSession, rows, fits.schema.toDDL()))
 
 
 def fit_in_task(patterns: pd.DataFrame, spec: FitSpec) -> np.ndarray:
@@ -143,6 +175,33 @@ def fit_in_task(patterns: pd.DataFrame, spec: FitSpec) -> np.ndarray:
     return np.exp(point)
 
 
+def _totals(
+    patterns: DataFrame, points: Mapping[int, np.ndarray], measure: Callable[[np.ndarray, pd.DataFrame], np.ndarray]
+) -> dict[int, np.ndarray]:
+    """For each fit of ``points``, the sum of ``measure`` at its point over its patterns. Nothing is shuffled."""
+
+    def task_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = defaultdict(float)
+        for batch in batches:
+            for fit, rows in batch[batch["fit"].isin(list(points))].groupby("fit"):
+                own[fit] += measure(points[fit], rows)
+        if own:
+            yield pd.DataFrame(own.items())
+
+    totals = defaultdict(float)
+    for fit, total in patterns.mapInPandas(task_totals, "fit int, total array<double>").collect():
+        totals[fit] += np.array(total)
+    return totals
+
+
+def _flattened(derivatives: Derivatives) -> np.ndarray:
+    return np.concatenate([np.ravel(part) for part in derivatives])
+
+
+def _unflattened(numbers: np.ndarray) -> Derivatives:
+    return Derivatives(numbers[0], numbers[1:5], numbers[5:].reshape(4, 4))
+
+
 def _over_clients(point: np.ndarray, batches: Iterable[pd.DataFrame]) -> Derivatives:
     """The log-likelihood at ``point`` with its derivatives, summed over the clients of some pattern counts."""
     value, gradient, hessian = 0.0, np.zeros(4), np.zeros((4, 4))

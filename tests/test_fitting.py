@@ -12,9 +12,9 @@ from stillhere.errors import NoConvergence, TooFewClients
 from stillhere.functions import likelihood
 from stillhere.functions.newton import Derivatives, minimise
 from stillhere.operators import fit_studies
-from stillhere.operators.bootstrap import resampled_shares, return_share_interval
+from stillhere.operators.bootstrap import resampled_patterns, resampled_shares, return_share_interval
 from stillhere.operators.effects import fit_dimension_effects
-from stillhere.operators.fitting import FitSpec, PatternTable, fit_each, fit_groups, fit_in_task
+from stillhere.operators.fitting import FitSpec, Mean, PatternTable, fit_each, fit_groups, fit_in_task, fit_together
 from stillhere.operators.patterns import pattern_counts
 from stillhere.params import ModelParams
 from stillhere.schemas import PATTERN
@@ -109,6 +109,19 @@ def test_groups_too_large_for_a_task_get_the_same_fit(spark):
     assert_same_rows(fit_each(patterns, "key", spec, task_patterns=10), fit_groups(patterns, "key", spec), 1e-7)
 
 
+def test_fits_that_share_their_passes_each_reach_their_own_minimum(spark):
+    groups = [simulate(300, 1), simulate(80, 2, (3, 1, 0.2, 1)), simulate(5, 3), []]
+    specs = [FitSpec(0.001), FitSpec(1, ModelParams(100, 100, 100, 100)), FitSpec(min_users=5), FitSpec()]
+    rows = [(fit, *pattern, 0) for fit, clients in enumerate(groups) for pattern in counted(clients)]
+    patterns = small_frame(spark, rows, f"fit int, {PATTERNS}, n_custs bigint, nobody bigint")
+    fits = fit_together(patterns, specs, Mean(likelihood.log_likelihood), Mean(likelihood.log_likelihood, "nobody"))
+    assert fits[2:] == [(5, *[None] * 6), (0, *[None] * 6)]
+    for (n_users, *params, mean, of_nobody), clients, spec in zip(fits[:2], groups, specs):
+        assert_minimum(ModelParams(*params), counted(clients), spec.penalizer)
+        assert (n_users, of_nobody) == (len(clients), None)
+        assert -mean == pytest.approx(objective(params, counted(clients), 0))
+
+
 def test_small_segments_fall_back_on_the_overall_fit(spark):
     segments = {None: simulate(31, 1), "NA": simulate(400, 2, (3, 1, 0.2, 1)), "": simulate(30, 3), "x": simulate(1)}
     rows = [(name, *pattern) for name, clients in segments.items() for pattern in clients]
@@ -174,6 +187,16 @@ def test_the_bootstrap_interval_matches_resampling_client_by_client(spark):
     assert [found.lower_bound, found.upper_bound] == pytest.approx([lower, upper], abs=(upper - lower) / 5)
 
 
+def test_resamples_are_equally_large_and_vary_as_draws_with_replacement_do(spark):
+    counts = {(0, 0, 9): 500, (3, 1, 9): 300, (5, 1, 9): 150, (9, 9, 9): 50}
+    patterns = small_frame(spark, [(*pattern, n) for pattern, n in counts.items()], f"{PATTERNS}, n_custs bigint")
+    drawn = resampled_patterns(patterns, 1020, seed=1).toPandas()
+    assert drawn.groupby("fit")["n_custs"].sum().to_dict() == dict.fromkeys(range(1020), 1000)
+    for pattern, sizes in drawn.groupby(list(PATTERN))["n_custs"]:
+        assert sizes.mean() == pytest.approx(counts[pattern], rel=0.02)
+        assert sizes.var() == pytest.approx(counts[pattern] * (1 - counts[pattern] / 1000), rel=0.2)
+
+
 def test_resamples_do_not_depend_on_the_order_of_the_patterns(spark):
     patterns = pattern_counts(small_frame(spark, simulate(100), PATTERNS))
     shuffled = patterns.orderBy(F.rand(1)).checkpoint()
