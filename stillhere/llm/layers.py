@@ -31,7 +31,7 @@ _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 _UNICODE_ESCAPE = re.compile(
     r"""[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}|\\[\\/"'nrt]"""
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos);"
-    "|[！-～­​-‍⁠﻿]"
+    "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
     r"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
@@ -165,7 +165,7 @@ def _unescaped(layer: Layer, step: str, pattern: re.Pattern, plain: Callable[[st
 def _plain_character(escape: str) -> str:
     if not escape.isascii():
         character = escape if len(escape) == 1 else escape.encode("latin-1").decode()
-        return chr(ord(character) - _FULL_WIDTH_OFFSET) if character >= "！" else ""
+        return chr(ord(character) - _FULL_WIDTH_OFFSET) if character >= "\uff01" else ""
     if len(escape) == 2:
         return _CONTROL_ESCAPES.get(escape[1], escape[1])
     if escape.startswith("&"):

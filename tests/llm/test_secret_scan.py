@@ -39,7 +39,7 @@ HIDDEN = {
     quote(quote(quote(SECRET))): ["url"] * 3,
     escaped(SECRET): ["unicode"],
     SECRET.replace("=", "&#x3D;").replace("p", "\\x70", 1): ["unicode"],
-    SECRET.replace("ss", "s​s").replace("=", "＝"): ["unicode"],
+    SECRET.replace("ss", "s\u200bs").replace("=", "\uff1d"): ["unicode"],
     b64(SECRET): ["base64"],
     **{
         b64(pack(SECRET.encode())).rstrip("="): ["base64", "compressed"]
@@ -109,7 +109,7 @@ def test_every_member_of_an_archive_is_read_whatever_follows_it(spark):
 
 def test_a_plain_secret_is_reported_once_and_junk_not_at_all(spark):
     corrupt = [b64(magic + b"not what it claims") for magic in (b"\x1f\x8b", b"BZh", b"\xfd7zXZ\x00", b"(\xb5/\xfd")]
-    junk = [*corrupt, "\\ud800 \\Uffffffff &#0; &#1; &#9999999; %ff %", "​", b64(random.Random(0).randbytes(9999))]
+    junk = [*corrupt, "\\ud800 \\Uffffffff &#0; &#1; &#9999999; %ff %", "\u200b", b64(random.Random(0).randbytes(9999))]
     assert scanned(spark, [f"%20 {SECRET}", *junk]) == [([("assign", 4, 25, [])], True)] + [([], True)] * len(junk)
 
 
