@@ -1,8 +1,8 @@
 """Find benchmark items in training documents, verbatim or edited: rare n-grams seed, Smith-Waterman scores.
 
 An n-gram counts as rare by the corpus frequencies of its words and not by its own count, so an item that has leaked
-into a million documents keeps its seeds. The benchmark is broadcast in blocks of bounded size, and each block is
-joined with every document on the map side.
+into a million documents keeps its seeds. The words are counted once, whatever the size of the benchmark. That is then
+broadcast in blocks of bounded size, and each block is joined with every document on the map side.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ from stillhere.sources.scratch import Scratch
 # What an aligned word adds to the score, and what a replaced, inserted or left-out word takes from it.
 MATCH, PENALTY = 2, 1
 
+# Words are counted by their hash in so many slots. Sharing one can only make a word seem commoner, on average by a
+# millionth of the corpus, whereas a word costs its n-grams their rarity from about a thousandth.
+_WORD_SLOTS = 2**20
+
 _HIT = "digest binary, item_id long, similarity double, score int, start int, end int"
 
 
@@ -175,7 +179,8 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> D
     spark = docs.sparkSession
     texts = docs.select(text_digest().alias("digest"), text_of().alias("text"))
     with Scratch(spark, "leaks") as scratch:
-        parts = [_search_block(texts, block, rules, scratch) for block in _blocks(benchmark, rules.block_chars)]
+        shares, blocks = _word_shares(texts), _blocks(benchmark, rules.block_chars)
+        parts = [_search_block(texts, block, shares, rules, scratch) for block in blocks]
         hits = reduce(DataFrame.union, parts, small_frame(spark, [], _HIT)).distinct()
         leaks = F.sort_array(F.collect_list(F.struct(*hits.columns[1:])))
         return scratch.result(hits.groupBy("digest").agg(leaks.alias("leaks")))
@@ -194,29 +199,27 @@ def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple]]:
         yield block
 
 
-def _search_block(texts: DataFrame, block: list[tuple], rules: LeakRules, scratch: Scratch) -> DataFrame:
+def _search_block(
+    texts: DataFrame, block: list[tuple], shares: np.ndarray, rules: LeakRules, scratch: Scratch
+) -> DataFrame:
     item_ids, item_texts = transposed(block, 2)
     items = _Terms(pa.array(item_texts, pa.large_string()))
-    index = shared(texts.sparkSession, _SeedIndex(item_ids, items, _frequencies(texts, items.hashes), rules))
+    index = shared(texts.sparkSession, _SeedIndex(item_ids, items, shares[items.hashes % _WORD_SLOTS], rules))
     hits = scratch.save(map_slices(texts, lambda batch: index.value.search(batch), _HIT))
     index.unpersist()
     return hits
 
 
-def _frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The share of all words of the corpus that each of ``words`` has. Only counts of these leave a task."""
-    numbers, vocabulary = pd.factorize(words)
-    known = shared(texts.sparkSession, pd.Index(vocabulary))
+def _word_shares(texts: DataFrame) -> np.ndarray:
+    """The share of all words of the corpus that falls into each slot. A task sends at most one count per slot."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # Unknown words have the index -1, and so add up in the last place.
-        counts = np.zeros(len(known.value) + 1, np.int64)
+        counts = np.zeros(_WORD_SLOTS, np.int64)
         for terms in (_Terms(batch["text"]) for batch in batches):
-            np.add.at(counts, known.value.get_indexer(terms.vocabulary), np.bincount(terms.words.ids))
+            np.add.at(counts, terms.vocabulary % _WORD_SLOTS, np.bincount(terms.words.ids))
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    sums = map_tasks(texts.select("text"), count, "word long, n long").groupBy("word").sum("n").toArrow()
-    known.unpersist()
-    counts = np.zeros(len(vocabulary) + 1)
+    sums = map_tasks(texts.select("text"), count, "slot int, n long").groupBy("slot").sum("n").toArrow()
+    counts = np.zeros(_WORD_SLOTS)
     counts[sums[0].to_numpy()] = sums[1].to_numpy()
-    return (counts[numbers] + 1) / (counts.sum() + 1)
+    return (counts + 1) / (counts.sum() + 1)

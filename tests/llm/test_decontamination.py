@@ -53,6 +53,21 @@ def test_seeding_finds_what_aligning_all_pairs_finds(spark, block_chars):
     assert_same_rows(decontaminate(docs, benchmark, rules), clean)
 
 
+def test_the_corpus_is_read_once_for_its_words_and_once_for_each_block(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = docs_of(spark, [hosting(0, ITEMS[1]), prose(1)])
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, ITEMS)))
+    leaks = find_leaks(docs.mapInArrow(counting, docs.schema), benchmark, LeakRules(block_chars=1))
+    assert n_read.value == 2 * (1 + len(ITEMS))
+    assert_same_rows(leaks.select("doc_id", "contaminated"), [(0, True), (1, False)])
+
+
 def test_case_and_punctuation_hide_nothing_and_odd_items_match_nothing(spark):
     restyled = "“" + "—".join(ITEMS[1]).upper() + "”"
     items = [(7, " ".join(ITEMS[1]))] * 2 + [(None, " ".join(ITEMS[2])), (1, None), (2, ""), (3, "one two")]
