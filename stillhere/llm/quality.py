@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stillhere.llm.arrays import as_objects, ranges, row_sums
 from stillhere.llm.batches import Columns, private_name, text_of, with_computed
+from stillhere.llm.copies import text_digest
 from stillhere.llm.words import Shingles, Words
 
 SYMBOLS = b"#*$%&|<>"
@@ -28,6 +30,9 @@ PROSE_BANDS = (
     (1048576, 0.10, 0.55),
 )
 
+# Lengths are classed by their power of two, and a Spark string has under 2 ** 31 bytes.
+_LENGTH_CLASSES = 31
+
 _RESULT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, reason string, ratio double, repetitive_share double, noisy_share double"""
 
@@ -79,6 +84,39 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
     return judged.where(kept).drop(kept)
 
 
+def fit_bands(
+    good_docs: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 4.0, min_texts: int = 20
+) -> QualityRules:
+    """``rules`` with bands that fit ``good_docs``, and so are much narrower than those for prose in general.
+
+    For each doubling of the length, the band lies ``deviations`` standard deviations either side of the ratios' trend.
+    Copies of a text count once, and null and empty texts not at all. A length with fewer than ``min_texts`` keeps its
+    band from ``rules``. The texts must cover every language that is to be kept.
+    """
+
+    def measure(texts: pa.Array) -> Columns:
+        return [_compress(as_objects(texts.cast(pa.large_binary())), rules)[:, 0]]
+
+    texts = good_docs.select(text_of().alias("text")).where("text != ''")
+    measured = with_computed(texts, F.col("text"), measure, "ratio double")
+    distinct = measured.select(text_digest(), F.log2(F.octet_length("text")).alias("size"), "ratio").distinct()
+    classes = distinct.groupBy(F.floor("size").alias("power")).agg(
+        F.expr("count(*) AS n_texts"),
+        F.expr("avg(size) AS size"),
+        F.expr("avg(ratio) AS ratio"),
+        F.expr("stddev(ratio) * sqrt(greatest(1 - coalesce(regr_r2(ratio, size), 0), 0)) AS spread"),
+    )
+    fitted = {row.power: row for row in classes.where(f"n_texts >= {min_texts} AND spread > 0").collect()}
+
+    def band(power: int) -> tuple[int, float, float]:
+        if row := fitted.get(power):
+            return round(2**row.size), row.ratio - deviations * row.spread, row.ratio + deviations * row.spread
+        length = int(2 ** (power + 0.5))
+        return length, *map(float, rules.limits(length))
+
+    return replace(rules, bands=tuple(map(band, range(_LENGTH_CLASSES))))
+
+
 def _judge(texts: pa.Array, rules: QualityRules) -> dict[str, Columns]:
     words = Words(texts)
     raws = as_objects(texts.cast(pa.large_binary()))

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from stillhere.llm import plans, plans_sql
-from stillhere.llm.quality import QualityRules, judge_quality, keep_good
+from stillhere.llm.quality import QualityRules, fit_bands, judge_quality, keep_good
 from tests.llm.brute_force import word_statistics
 from tests.llm.support import ODD_TEXTS, docs_of, prose, table_rows
 from tests.support import assert_same_rows, assert_same_table, run_sql
@@ -58,6 +58,20 @@ def test_limits_depend_on_the_length():
         QualityRules(bands=rules.bands[::-1])
 
 
+def test_fitted_bands_reject_more_held_out_junk_and_keep_the_good_documents(spark, small_dir):
+    docs = plans.read_table(spark, small_dir, "documents").join(plans.read_table(spark, small_dir, "labels"), "doc_id")
+    rules = fit_bands(docs.where("quality = 1 AND doc_id % 2 = 0"))
+    held_out = judge_quality(docs.where("quality = 0 OR doc_id % 2 = 1"), rules).where("NOT base_failed")
+    kept = dict(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.99 and kept[0] < 0.8
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", *[prose(1, 300)] * 100, prose(2, 300)]], ids=["none", "copies"])
+def test_too_few_distinct_texts_leave_the_bands_as_they_are(spark, texts):
+    for length, *limits in fit_bands(docs_of(spark, texts)).bands:
+        assert limits == pytest.approx(QualityRules().limits(length))
+
+
 def test_the_plan_matches_sql_and_keeps_the_good_documents(spark, small_dir):
     judged = plans.quality_verdicts(spark, small_dir).toArrow()
     assert_same_table(judged.select(["doc_id", *STATISTICS]), run_sql(small_dir, plans_sql.WORD_STATISTICS))
