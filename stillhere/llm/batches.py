@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Text is worked on in slices of about this size, so that the arrays derived from it stay small.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**19
 
 # One array or list for each column of a result.
 Columns = Sequence[Any]
@@ -43,6 +45,7 @@ def with_computed(frame: DataFrame, argument: Column, compute: Callable[[pa.Arra
     arrow_schema = to_arrow_schema(struct)
 
     def compute_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_freed_memory()
         for values in batches:
             for rows in _slices(values.flatten() if isinstance(values, pa.StructArray) else [values]):
                 yield _batch(compute(values[rows]), arrow_schema).to_struct_array()
@@ -79,6 +82,7 @@ def map_tasks(
     arrow_schema = to_arrow_schema(struct)
 
     def compute_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         slices = (batch[rows] for batch in batches for rows in _slices(batch.columns))
         for columns in compute(slices):
             yield _batch(columns, arrow_schema)
@@ -151,6 +155,13 @@ class _WithCode:
         return pickle.loads, (self._pickled,)
 
 
+def _release_freed_memory() -> None:
+    """Hand back what earlier tasks have freed. A worker serves all stages, and would keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _unpacked(frame: DataFrame, struct: str, names: Sequence[str]) -> DataFrame:
     return frame.withColumns({name: F.col(struct)[name] for name in names}).drop(struct)
 
