@@ -38,9 +38,9 @@ from stillhere.sources.scratch import Scratch
 # What an aligned word adds to the score, and what a replaced, inserted or left-out word takes from it.
 MATCH, PENALTY = 2, 1
 
-# Words are counted by their hash in so many slots. Sharing one can only make a word seem commoner, on average by a
-# millionth of the corpus, whereas a word costs its n-grams their rarity from about a thousandth.
-_WORD_SLOTS = 2**20
+# Words are counted by their hash in so many slots. Sharing one can only make a word seem commoner, on average by 15
+# millionths of the corpus. The rarer half of an item's n-grams are seeds in any case.
+_WORD_SLOTS = 2**16
 
 _HIT = "digest binary, item_id long, similarity double, score int, start int, end int"
 
