@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 
+# The loose end of a passage may have an edit for every so many words: as many as it has matches.
+_LOOSE_WORDS_PER_EDIT = 2
+
 
 class Anchor(NamedTuple):
     """``length`` equal words, from ``start`` in a text and from ``source_start`` in its source."""
@@ -91,12 +94,13 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> list[list[An
 
 
 def align_chain(
-    chain: Sequence[Anchor], text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit: float
+    chain: Sequence[Anchor], text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit: float, min_words: int
 ) -> Iterator[Alignment]:
     """The passages along a chain that have at most one edit for every ``words_per_edit`` words.
 
     An edit replaces, inserts or removes a word. The chain is cut at each gap that takes more than ``max_edits``, and
     then at its costliest gaps until each part is dense enough. The parts grow outwards for as long as that pays.
+    One that stays under ``min_words`` takes in loose ends too, if they bring it to that length and leave it dense.
     """
     chain = [a for a in chain if np.array_equal(text[a.start : a.end], source[a.source_start : a.source_end])]
     costs = [
@@ -112,15 +116,15 @@ def align_chain(
             cut = low + inner.index(max(inner)) + 1
             parts += [(low, cut), (cut, high)]
             continue
-        left = _extend(text[: first.start][::-1], source[: first.source_start][::-1], max_edits, words_per_edit)
-        right = _extend(text[last.end :], source[last.source_end :], max_edits, words_per_edit)
-        yield Alignment(
-            first.start - left[0],
-            last.end + right[0],
-            first.source_start - left[1],
-            last.source_end + right[1],
-            sum(inner) + left[2] + right[2],
-        )
+        core = Alignment(first.start, last.end, first.source_start, last.source_end, sum(inner))
+        lefts, rights = _ends(core, text, source, max_edits, words_per_edit)
+        part = _grown(core, lefts[-1], rights[-1])
+        if part.end - part.start < min_words:
+            ends = product(*_ends(part, text, source, max_edits, _LOOSE_WORDS_PER_EDIT))
+            longer = (_grown(part, left, right) for left, right in ends)
+            fitting = (a for a in longer if a.end - a.start >= max(min_words, a.edits * words_per_edit))
+            part = max(fitting, key=lambda a: a.end - a.start - a.edits * _LOOSE_WORDS_PER_EDIT, default=part)
+        yield part
 
 
 def edit_distance(text: list, source: list, most: int) -> float:
@@ -133,21 +137,40 @@ def edit_distance(text: list, source: list, most: int) -> float:
     return math.inf
 
 
-def _extend(text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit: float) -> tuple[int, int, int]:
-    """How many words of each text an alignment from their starts takes in, and its edits. Each hop pays for its own."""
+def _ends(part: Alignment, text: np.ndarray, source: np.ndarray, *limits: float) -> tuple[list, list]:
+    """The ways to extend an alignment to the left, and those to the right."""
+    lefts = _extend(text[: part.start][::-1], source[: part.source_start][::-1], *limits)
+    return [*lefts], [*_extend(text[part.end :], source[part.source_end :], *limits)]
+
+
+def _grown(part: Alignment, left: tuple[int, int, int], right: tuple[int, int, int]) -> Alignment:
+    return Alignment(
+        part.start - left[0],
+        part.end + right[0],
+        part.source_start - left[1],
+        part.source_end + right[1],
+        part.edits + left[2] + right[2],
+    )
+
+
+def _extend(text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit: float) -> Iterator[tuple]:
+    """Hop by hop, the words of each text that an alignment from their starts takes in, and its edits. Each hop pays."""
     reach = math.ceil((max_edits + 1) * words_per_edit)
+    # To pay, each edit needs a word in common, or two neighbouring ones if it needs more than one match.
+    pieces = pairwise if words_per_edit > 2 else iter
     taken = source_taken = total = 0
     while True:
+        yield taken, source_taken, total
         ahead, source_ahead = text[taken:][:reach].tolist(), source[source_taken:][:reach].tolist()
-        # Without two neighbouring words in common, no edit can pay.
-        tries = 1 if set(pairwise(ahead)).isdisjoint(pairwise(source_ahead)) else max_edits + 1
+        common = set(pieces(source_ahead))
+        tries = min(sum(piece in common for piece in pieces(ahead)), max_edits) + 1
         for edits, front in enumerate(islice(_wavefronts(ahead, source_ahead), tries)):
             shift = max(front, key=front.get)
             if front[shift] >= max(edits * words_per_edit, 1):
                 taken, source_taken, total = taken + front[shift], source_taken + front[shift] + shift, total + edits
                 break
         else:
-            return taken, source_taken, total
+            return
 
 
 def _wavefronts(text: list, source: list) -> Iterator[dict[int, int]]:

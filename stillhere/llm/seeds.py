@@ -1,18 +1,49 @@
-"""The k-mers of words that are joined between texts to find their common passages."""
+"""The k-mers of words that are joined between texts to find their common passages.
+
+There is a seed at every word, too many for a row each. So they travel in compressed packets: from a slice of texts to
+the bucket of their hash, and back if another text has them too. A slice sends each seed once, however often it has it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stillhere.llm.arrays import bounds_of, changes, flat_bytes, gram_hashes, owners, ranges
-from stillhere.llm.batches import Columns
+from stillhere.llm.arrays import (
+    GOLDEN,
+    as_objects,
+    bounds_of,
+    changes,
+    flat_bytes,
+    gram_hashes,
+    mixed,
+    ranges,
+    run_bounds,
+)
+from stillhere.llm.batches import Columns, map_tasks, whole_groups
+from stillhere.session import shuffle_partitions
+from stillhere.sources.scratch import Scratch
 
 SEEDS = "seed long, text_id long, position int"
+RUNS = "text_id long, position int, source long, source_position int, length int, n_holders long"
 
 # A text travels as four bytes a word.
 WORD_CODE = np.uint32
 
+# A table of numbers on its way to ``key``. It is about the slice ``origin``, and lists either seeds or their repeats.
+_PACKET = "key long, origin long, is_repeats boolean, table binary"
+_BUCKET_SEEDS = 2**18
+
+# The hashes are divided among so many passes, so that only a part of the seeds is on disk at a time.
+_PASSES = 2
+
 
 class CodedTexts:
     """A slice of rows with a ``text_id`` and the ``codes`` of its words."""
@@ -23,45 +54,142 @@ class CodedTexts:
         self._codes = data.view(WORD_CODE)
         self._bounds = bounds // self._codes.itemsize
 
-    def minimizers(self, length: int, window: int) -> Columns:
-        """The k-mer with the smallest hash in every ``window`` consecutive ones, as ``SEEDS``.
+    def seeds(self, length: int) -> Columns:
+        """Every k-mer of ``length`` words, as ``SEEDS``."""
+        return self._seeds(length, self._starts(length))
 
-        Equal stretches of text choose equal k-mers, wherever they lie.
-        """
-        hashes, chosen, _, _ = self._winnow(length, window)
-        return self._seeds(hashes, chosen)
-
-    def full_seeds(self, shared: pa.Array, length: int, window: int, full_length: int) -> Columns:
-        """Every k-mer of ``full_length`` words whose minimizers are all at the ``shared`` positions, as ``SEEDS``.
+    def full_seeds(self, positions: pa.Array, counts: pa.Array, length: int, full_length: int) -> Columns:
+        """Every k-mer of ``full_length`` words whose seeds of ``length`` are all shared, as ``SEEDS``.
 
-        No other stretch of that length can occur in a second text.
+        The shared ones are ``counts`` in a row from each of ``positions``. No other k-mer can occur in a second text.
         """
-        _, chosen, windows, owner = self._winnow(length, window)
-        places = shared.flatten().to_numpy() + np.repeat(self._bounds[:-1], shared.value_lengths().to_numpy())
+        firsts = positions.flatten().to_numpy() + np.repeat(self._bounds[:-1], positions.value_lengths().to_numpy())
         is_shared = np.zeros(len(self._codes), bool)
-        is_shared[windows] = np.isin(chosen, places)[owner]
-        n_shared, n_windows = bounds_of(is_shared), full_length - length - window + 2
+        is_shared[ranges(firsts, counts.flatten().to_numpy())] = True
+        n_shared, n_seeds = bounds_of(is_shared), full_length - length + 1
         starts = self._starts(full_length)
-        starts = starts[n_shared[starts + n_windows] - n_shared[starts] == n_windows]
-        return self._seeds(gram_hashes(self._codes, full_length), starts)
+        return self._seeds(full_length, starts[n_shared[starts + n_seeds] - n_shared[starts] == n_seeds])
 
     def _starts(self, length: int) -> np.ndarray:
         """The words at which ``length`` words of one text begin."""
         return ranges(self._bounds[:-1], np.maximum(np.diff(self._bounds) - length + 1, 0))
 
-    def _winnow(self, length: int, window: int) -> tuple[np.ndarray, ...]:
-        """All k-mers' hashes, the minimizers' places, the windows' places, and the minimizer of each window."""
-        hashes = gram_hashes(self._codes, length)
-        lowest, span = hashes, 1
-        while span < window:
-            step = min(span, window - span)
-            lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
-        windows = self._starts(length + window - 1)
-        is_new = changes(lowest[windows], owners(self._bounds)[windows])
-        firsts = windows[is_new]
-        chosen = firsts + hashes[firsts[:, None] + np.arange(window)].argmin(axis=1)
-        return hashes, chosen, windows, is_new.cumsum() - 1
-
-    def _seeds(self, hashes: np.ndarray, places: np.ndarray) -> Columns:
-        rows = np.searchsorted(self._bounds, places, "right") - 1
-        return hashes[places].view(np.int64), self._ids[rows], (places - self._bounds[rows]).astype(np.int32)
+    def _seeds(self, length: int, places: np.ndarray) -> Columns:
+        counts = np.diff(np.searchsorted(places, self._bounds))
+        positions = (places - np.repeat(self._bounds[:-1], counts)).astype(np.int32)
+        return gram_hashes(self._codes, length)[places].view(np.int64), np.repeat(self._ids, counts), positions
+
+
+def shared_runs(coded: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Every occurrence of the seeds of ``length`` words that several texts have, as ``RUNS``.
+
+    Seeds that follow each other wherever they occur make one run. A run is thus the same in all its ``n_holders``
+    texts, and its first occurrence, ``source`` and ``source_position``, serves as its name.
+    """
+    spark = coded.sparkSession
+    n_words = (coded.agg(F.sum(F.length("codes"))).first()[0] or 0) // np.dtype(WORD_CODE).itemsize
+    n_buckets = max(n_words // (_PASSES * _BUCKET_SEEDS), 2 * shuffle_partitions(spark))
+    with Scratch(spark, "seeds") as passes:
+        answers = []
+        for part in range(_PASSES):
+            packets = map_tasks(coded, partial(_send, length=length, part=part, n_buckets=n_buckets), _PACKET)
+            answers.append(passes.save(_deliver(packets, _answer, _PACKET)))
+        return scratch.save(_deliver(reduce(DataFrame.union, answers), partial(_runs, length=length), RUNS))
+
+
+def _send(batches: Iterator[pa.RecordBatch], length: int, part: int, n_buckets: int) -> Iterator[Columns]:
+    """A slice's first occurrence of each seed, with its holders and the marks of its repeats; and those repeats."""
+    for batch in batches:
+        columns = CodedTexts(batch.sort_by("text_id")).seeds(length)
+        chosen = np.flatnonzero(columns[0] % _PASSES == part)
+        if not len(chosen):
+            continue
+        chosen = chosen[columns[0][chosen].argsort(kind="stable")]
+        seeds, texts, positions = (column[chosen] for column in columns)
+        is_first = changes(seeds)
+        firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        n_holders = np.add.reduceat(changes(seeds, texts), firsts)
+        marks = np.zeros(len(seeds), np.uint32)
+        marks[repeats] = _marks(texts[repeats], positions[repeats])
+        marks = np.add.reduceat(marks, firsts, dtype=np.uint32)
+        origin, buckets = batch["text_id"][0].as_py(), (((seeds[firsts] >> 32) + 2**31) * n_buckets) >> 32
+        yield _packets(buckets, origin, False, [texts[firsts], positions[firsts], seeds[firsts], n_holders, marks])
+        # Repeats go round the buckets, under a key of their own.
+        heads = firsts[is_first.cumsum()[repeats] - 1]
+        columns = [texts[repeats], positions[repeats], texts[heads], positions[heads]]
+        yield _packets(np.full(len(repeats), ~origin), origin, True, columns)
+
+
+def _answer(packets: pa.RecordBatch) -> Iterator[Columns]:
+    """Tell each slice the first occurrence, the holders and the summed marks of those of its seeds that are shared."""
+    if packets["is_repeats"][0].as_py():
+        yield packets["origin"], *packets.columns[1:]
+        return
+    table, sizes = _opened(packets, 5)
+    order = table[2].argsort()
+    bounds = run_bounds(table[2, order])
+    order = order[np.repeat(np.add.reduceat(table[3, order], bounds[:-1]) > 1, np.diff(bounds))]
+    if not len(order):
+        return
+    order = order[np.lexsort((table[0, order], table[2, order]))]
+    texts, positions, seeds, n_holders, marks = table[:, order]
+    firsts = np.flatnonzero(changes(seeds))
+    marks = np.add.reduceat(marks + _marks(texts, positions), firsts).astype(np.uint32)
+    totals = np.array([texts[firsts], positions[firsts], np.add.reduceat(n_holders, firsts), marks])
+    answers = np.vstack([texts, positions, totals[:, changes(seeds).cumsum() - 1]])
+    back = order.argsort()
+    yield _packets(np.repeat(packets["origin"].to_numpy(), sizes)[order[back]], None, False, answers[:, back])
+
+
+def _runs(packets: pa.RecordBatch, length: int) -> Iterator[Columns]:
+    """Hand a slice's answers on to the repeats of their seeds, and make runs of them all."""
+    is_repeats = packets["is_repeats"].to_numpy(zero_copy_only=False)
+    if is_repeats.all():
+        return
+    (table, _), (repeats, _) = _opened(packets.filter(~is_repeats), 6), _opened(packets.filter(is_repeats), 4)
+    ids = np.union1d(table[0], repeats[2])
+    places, heads = ((ids.searchsorted(text) << 32) + position for text, position in (table[:2], repeats[2:]))
+    order = places.argsort()
+    found = order[places[order].searchsorted(heads, "right") - 1]
+    table = np.hstack([table, np.vstack([repeats[:2], table[2:, found]])[:, places[found] == heads]])
+    text, position, source, source_position, n_holders, marks = table[:, np.lexsort(table[1::-1])]
+    is_new = changes(text, source, source_position - position, position - np.arange(len(text)), n_holders)
+    is_new[1:] |= marks[1:] != marks[:-1].astype(np.uint32) * GOLDEN.astype(np.uint32)
+    firsts = np.flatnonzero(is_new)
+    lengths = np.diff(firsts, append=len(text)) + length - 1
+    yield text[firsts], position[firsts], source[firsts], source_position[firsts], lengths, n_holders[firsts]
+
+
+def _marks(texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A hash of each place that grows by a fixed factor with each word, and so does the sum over a set of places."""
+    return (mixed(texts.astype(np.uint64)).astype(np.uint32) | 1) * GOLDEN.astype(np.uint32) ** np.uint32(positions)
+
+
+def _deliver(packets: DataFrame, receive: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str) -> DataFrame:
+    """The rows that ``receive`` makes of the packets of each key."""
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in whole_groups(batches, "key"):
+            for first, last in pairwise(run_bounds(batch["key"].to_numpy()).tolist()):
+                yield from receive(batch[first:last])
+
+    return map_tasks(packets.repartition("key").sortWithinPartitions("key"), deliver, schema)
+
+
+def _packets(keys: np.ndarray, origin: int | None, is_repeats: bool, columns: Columns) -> Columns:
+    """One ``_PACKET`` for each run of equal keys. Bytes of equal weight lie together, where they compress well."""
+    bounds, compressor = run_bounds(keys), zstandard.ZstdCompressor(level=1)
+    rows = np.ascontiguousarray(np.transpose(columns), np.int64).view(np.uint8)
+    tables = [compressor.compress(rows[first:last].T.tobytes()) for first, last in pairwise(bounds.tolist())]
+    return keys[bounds[:-1]], [origin] * len(tables), [is_repeats] * len(tables), tables
+
+
+def _opened(packets: pa.RecordBatch, n_columns: int) -> tuple[np.ndarray, list[int]]:
+    """The columns of all packets together, and the number of rows from each."""
+    decompress, width = zstandard.ZstdDecompressor().decompress, 8 * n_columns
+    parts = [np.frombuffer(decompress(table), np.uint8).reshape(width, -1).T for table in as_objects(packets["table"])]
+    sizes = [len(part) for part in parts]
+    rows = np.empty((sum(sizes), width), np.uint8)
+    if parts:
+        np.concatenate(parts, out=rows)
+    return rows.view(np.int64).T, sizes

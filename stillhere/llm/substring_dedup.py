@@ -2,7 +2,7 @@
 
 1. Exact copies are folded, and each distinct text becomes a string of word codes.
 2. Seeds are joined with their first occurrence only, so a passage in n texts gives n matches and not n squared.
-   Short, sampled seeds find edited passages. Where all of those recur, seeds of full length follow at every word,
+   Short seeds, one at every word, find edited passages. Where all of those recur, seeds of full length follow,
    so that no exact repeat is lost to an earlier text which holds just a fragment of it.
 3. The matches between two texts are chained in order, with gap costs, through a Fenwick tree.
 4. Each chain is aligned against the two stretches of words around it.
@@ -34,7 +34,7 @@ from stillhere.llm.batches import (
 )
 from stillhere.llm.chaining import Anchor, align_chain, collinear_chains
 from stillhere.llm.copies import number_texts, text_digest, with_text
-from stillhere.llm.seeds import SEEDS, WORD_CODE, CodedTexts
+from stillhere.llm.seeds import SEEDS, WORD_CODE, CodedTexts, shared_runs
 from stillhere.llm.words import Words
 from stillhere.sources.scratch import Scratch
 
@@ -48,23 +48,22 @@ _RESULT = """text string, n_words long, n_removed_words long, has_repeat boolean
 class PassageRules:
     """A repeat has ``min_words`` or more, with edits for at most ``100 - min_percent`` percent of them.
 
-    No more than ``max_edits`` may lie between two seeds. Seeds have ``seed_words``, and one is chosen in every
-    ``window``. Skipping a word in either text costs a chain ``gap_cost``. A chain is aligned if it spans
-    ``min_chain_words``, and may then grow by ``margin`` words at each end.
+    No more than ``max_edits`` may lie between two seeds. Seeds have ``seed_words``, and one begins at every word.
+    Skipping a word in either text costs a chain ``gap_cost``. A chain is aligned if it spans ``min_chain_words``, and
+    may then grow by ``margin`` words at each end.
     """
 
     min_words: int = 50
     min_percent: int = 80
     max_edits: int = 10
     seed_words: int = 5
-    window: int = 10
     gap_cost: float = 0.05
     min_chain_words: int = 16
     margin: int = 96
 
     def __post_init__(self) -> None:
-        if not max(self.seed_words + self.window - 1, self.min_chain_words) <= self.min_words:
-            raise ValueError("a window of seeds and the shortest chain must both fit into min_words")
+        if not max(self.seed_words, self.min_chain_words) <= self.min_words:
+            raise ValueError("a seed and the shortest chain must both fit into min_words")
         if not 75 <= self.min_percent < 100:
             raise ValueError(f"min_percent must be from 75 to 99, got {self.min_percent}")
 
@@ -84,7 +83,9 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     with Scratch(docs.sparkSession, "passages") as scratch:
         texts = number_texts(docs, scratch)
         coded = scratch.save(map_slices(with_text(texts, docs), _encode, "text_id long, codes binary"))
-        chains = scratch.save(_chain(_anchors(coded, rules, scratch), rules))
+        runs = shared_runs(coded, rules.seed_words, scratch)
+        with Scratch(docs.sparkSession, "anchors") as seeds:
+            chains = scratch.save(_chain(_anchors(runs, coded, rules, seeds), rules))
         passages = scratch.save(_align(chains, coded, rules))
         findings = scratch.result(_findings(texts, passages))
     packed = private_name()
@@ -99,19 +100,17 @@ def _encode(batch: pa.RecordBatch) -> Columns:
     return batch["text_id"], as_binary(words.hashes().astype(WORD_CODE), words.bounds)
 
 
-def _anchors(coded: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """Each seed that an earlier text has too, with its ``length`` and its place in the earliest."""
-    sampling = rules.seed_words, rules.window
+def _anchors(runs: DataFrame, coded: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """Each run and full seed that an earlier text has too, with its ``length`` and its place in the earliest."""
 
     def full_seeds(batch: pa.RecordBatch) -> Columns:
-        return CodedTexts(batch).full_seeds(batch["shared"], *sampling, rules.min_words)
+        return CodedTexts(batch).full_seeds(batch["position"], batch["n_seeds"], rules.seed_words, rules.min_words)
 
-    short = map_slices(coded, lambda batch: CodedTexts(batch).minimizers(*sampling), SEEDS)
-    short = scratch.save(_shared(short, scratch))
-    positions = short.groupBy("text_id").agg(F.collect_list("position").alias("shared"))
-    full = _shared(scratch.save(map_slices(coded.join(positions, "text_id"), full_seeds, SEEDS)), scratch)
-    both = short.withColumn("length", F.lit(rules.seed_words)).union(full.withColumn("length", F.lit(rules.min_words)))
-    return both.where("text_id != source")
+    run = F.struct("position", (F.col("length") - rules.seed_words + 1).alias("n_seeds"))
+    shared = runs.groupBy("text_id").agg(F.collect_list(run).alias("runs"), F.sum("length").alias("n_words"))
+    shared = shared.where(F.col("n_words") >= rules.min_words).select("text_id", "runs.position", "runs.n_seeds")
+    full = _shared(scratch.save(map_slices(coded.join(shared, "text_id"), full_seeds, SEEDS)), scratch)
+    return runs.drop("n_holders").union(full.withColumn("length", F.lit(rules.min_words))).where("text_id != source")
 
 
 def _shared(seeds: DataFrame, scratch: Scratch) -> DataFrame:
@@ -191,11 +190,11 @@ def _align(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFram
         return rows.join(coded.toDF(key, "codes"), key).withColumn(f"{prefix}words", stretch).drop("codes")
 
     def align(batch: pa.RecordBatch) -> Columns:
-        found = []
+        found, words_per_edit = [], 100 / (100 - rules.min_percent)
         for text_id, source, anchors, low, source_low, *stretches in zip(*map(as_objects, batch.columns), strict=True):
             chain = [Anchor(*anchor) for anchor in (np.stack(anchors) - [low, source_low, 0]).tolist()]
             words = (np.frombuffer(stretch, WORD_CODE) for stretch in stretches)
-            for passage in align_chain(chain, *words, rules.max_edits, 100 / (100 - rules.min_percent)):
+            for passage in align_chain(chain, *words, rules.max_edits, words_per_edit, rules.min_words):
                 if passage.end - passage.start >= rules.min_words:
                     found.append((text_id, source, low + passage.start, low + passage.end, passage.edits))
         return transposed(found, 5)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -26,6 +26,15 @@ def removed_words(text: str, passages) -> set[int]:
     return {len(words(text[: passage.start])) + offset for passage in passages for offset in range(passage.n_words)}
 
 
+def replaced(passage: list[str], positions) -> list[str]:
+    """The passage with words that are made up for the test at ``positions``."""
+    return [f"new{position}" if position in positions else word for position, word in enumerate(passage)]
+
+
+def framed(passages: list[list[str]]) -> list[str]:
+    return [f"a{number} {' '.join(passage)} z{number}" for number, passage in enumerate(passages)]
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(SYMBOLS, SYMBOLS, st.integers(0, 14))
 def test_edit_distance_is_exact_up_to_its_limit(a, b, most):
@@ -86,6 +95,18 @@ def test_edited_passages_are_found_and_their_surroundings_stay(spark, every):
         assert found.identity == pytest.approx(1 - levenshtein(copy, passage) / len(copy), abs=0.02)
 
 
+def test_short_passages_are_found_at_one_edit_in_six_to_ten_words(spark):
+    cases = [*product((50, 55, 60, 80), range(6, 11), range(1, 6))]
+    passages = [prose_words(str(case), case[0]) for case in cases]
+    copies = [replaced(own, range(first, length - 1, every)) for own, (length, every, first) in zip(passages, cases)]
+    rows = cleaned(spark, framed(passages + copies))
+    sources = [[passage.source_id for passage in row.passages] for row in rows]
+    assert sources == [[]] * len(cases) + [[number] for number in range(len(cases))]
+    for row, (length, _, _) in zip(rows[len(cases) :], cases):
+        assert 50 <= row.n_removed_words <= length and row.passages[0].identity >= 0.8
+    assert all(row.has_repeat for row in rows)
+
+
 def test_a_hot_passage_and_a_very_long_copy_point_at_their_first_holder(spark):
     long = prose("long", 150_000)
     texts = [*(f"a{number} {prose('hot', 60)} z{number}" for number in range(300)), long, f"{long} more"]
