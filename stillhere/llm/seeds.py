@@ -32,7 +32,7 @@ from stillhere.session import shuffle_partitions
 from stillhere.sources.scratch import Scratch
 
 SEEDS = "seed long, text_id long, position int"
-RUNS = "text_id long, position int, source long, source_position int, length int, n_holders long"
+RUNS = "text_id long, position int, source long, source_position int, length int, n_holders long, is_echo boolean"
 
 # A text travels as four bytes a word.
 WORD_CODE = np.uint32
@@ -80,11 +80,12 @@ class CodedTexts:
         return gram_hashes(self._codes, length)[places].view(np.int64), np.repeat(self._ids, counts), positions
 
 
-def shared_runs(coded: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+def shared_runs(coded: DataFrame, length: int, context: int, scratch: Scratch) -> DataFrame:
     """Every occurrence of the seeds of ``length`` words that several texts have, as ``RUNS``.
 
     Seeds that follow each other wherever they occur make one run. A run is thus the same in all its ``n_holders``
-    texts, and its first occurrence, ``source`` and ``source_position``, serves as its name.
+    texts, and its first occurrence, ``source`` and ``source_position``, serves as its name. Without the runs marked
+    ``is_echo``, a text still has each of its sequences of ``context`` runs; of periodic text, little else is left.
     """
     spark = coded.sparkSession
     n_words = (coded.agg(F.sum(F.length("codes"))).first()[0] or 0) // np.dtype(WORD_CODE).itemsize
@@ -94,7 +95,8 @@ def shared_runs(coded: DataFrame, length: int, scratch: Scratch) -> DataFrame:
         for part in range(_PASSES):
             packets = map_tasks(coded, partial(_send, length=length, part=part, n_buckets=n_buckets), _PACKET)
             answers.append(passes.save(_deliver(packets, _answer, _PACKET)))
-        return scratch.save(_deliver(reduce(DataFrame.union, answers), partial(_runs, length=length), RUNS))
+        receive = partial(_runs, length=length, context=context)
+        return scratch.save(_deliver(reduce(DataFrame.union, answers), receive, RUNS))
 
 
 def _send(batches: Iterator[pa.RecordBatch], length: int, part: int, n_buckets: int) -> Iterator[Columns]:
@@ -141,7 +143,7 @@ def _answer(packets: pa.RecordBatch) -> Iterator[Columns]:
     yield _packets(np.repeat(packets["origin"].to_numpy(), sizes)[order[back]], None, False, answers[:, back])
 
 
-def _runs(packets: pa.RecordBatch, length: int) -> Iterator[Columns]:
+def _runs(packets: pa.RecordBatch, length: int, context: int) -> Iterator[Columns]:
     """Hand a slice's answers on to the repeats of their seeds, and make runs of them all."""
     is_repeats = packets["is_repeats"].to_numpy(zero_copy_only=False)
     if is_repeats.all():
@@ -157,7 +159,20 @@ def _runs(packets: pa.RecordBatch, length: int) -> Iterator[Columns]:
     is_new[1:] |= marks[1:] != marks[:-1].astype(np.uint32) * GOLDEN.astype(np.uint32)
     firsts = np.flatnonzero(is_new)
     lengths = np.diff(firsts, append=len(text)) + length - 1
-    yield text[firsts], position[firsts], source[firsts], source_position[firsts], lengths, n_holders[firsts]
+    places = text[firsts], position[firsts], source[firsts], source_position[firsts]
+    yield *places, lengths, n_holders[firsts], _echoes(*places, context)
+
+
+def _echoes(text: np.ndarray, position: np.ndarray, source: np.ndarray, place: np.ndarray, context: int) -> np.ndarray:
+    """True for the runs that lie only in such sequences of ``context`` runs as their text has had before."""
+    names = np.zeros(len(text), np.uint64)
+    for column in text, np.where(changes(text), 0, np.diff(position, prepend=0)), source, place:
+        names = mixed(names + column.astype(np.uint64))
+    # Padding makes the last sequences new, as the next text does for all others.
+    _, firsts = np.unique(gram_hashes(np.pad(names, (0, context - 1)), context), return_index=True)
+    needed_to = np.zeros(len(text), np.int64)
+    needed_to[firsts] = firsts + context
+    return np.maximum.accumulate(needed_to) <= np.arange(len(text))
 
 
 def _marks(texts: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Find and cut the passages that a document repeats from earlier ones, word for word or with edits.
 
 1. Exact copies are folded, and each distinct text becomes a string of word codes.
-2. Seeds are joined with their first occurrence only, so a passage in n texts gives n matches and not n squared.
+2. Seeds are joined with their first occurrence, so a passage in n texts gives n matches and not n squared.
    Short seeds, one at every word, find edited passages. Where all of those recur, seeds of full length follow,
    so that no exact repeat is lost to an earlier text which holds just a fragment of it.
 3. The matches between two texts are chained in order, with gap costs, through a Fenwick tree.
 4. Each chain is aligned against the two stretches of words around it.
+5. Stretches whose seeds recur but gave no passage are joined with the next holders of those seeds, more of them each
+   time, until they are aligned or the holders run out.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillhere.llm.arrays import as_binary, as_objects, changes, run_bounds
+from stillhere.llm.arrays import as_binary, as_objects, bounds_of, changes, run_bounds
 from stillhere.llm.batches import (
     Columns,
     map_slices,
@@ -35,6 +37,7 @@ from stillhere.llm.batches import (
 from stillhere.llm.chaining import Anchor, align_chain, collinear_chains
 from stillhere.llm.copies import number_texts, text_digest, with_text
 from stillhere.llm.seeds import SEEDS, WORD_CODE, CodedTexts, shared_runs
+from stillhere.llm.stretches import Stretches, ranked_holders
 from stillhere.llm.words import Words
 from stillhere.sources.scratch import Scratch
 
@@ -43,6 +46,9 @@ _PASSAGE = "text_id long, source long, start int, end int, edits int"
 _RESULT = """text string, n_words long, n_removed_words long, has_repeat boolean,
     passages array<struct<start: int, end: int, n_words: int, identity: double, source_id: long>>"""
 
+# How many holders of a seed an open stretch meets at first, and the factor by which that number then grows.
+_FIRST_HOLDERS, _MORE_HOLDERS = 4, 16
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -67,6 +73,11 @@ class PassageRules:
         if not 75 <= self.min_percent < 100:
             raise ValueError(f"min_percent must be from 75 to 99, got {self.min_percent}")
 
+    @property
+    def min_shared_words(self) -> int:
+        """The words that the shortest passage must match, less an end on each side that is too short for a seed."""
+        return self.min_words * self.min_percent // 100 - 2 * (self.seed_words - 1)
+
 
 def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """``docs`` with the passages cut from ``text`` that a document with a smaller ``doc_id`` has too.
@@ -76,17 +87,19 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     - ``n_words``, ``n_removed_words``: the words between ASCII white space before the cut, and those cut.
     - ``has_repeat``: whether the document loses a passage or is the source of one.
 
-    Every exact repeat of ``min_words`` is cut; an edited one if enough seeds survive its edits. Repeats within one
+    Every exact repeat of ``min_words`` is cut; an edited one if the seeds that survive its edits span
+    ``min_chain_words``. ``Stretches`` says when it is found behind earlier texts with parts of it. Repeats within one
     text stay. Null and empty texts come back empty. Rows without an id count as the latest. Rows with the same id and
     text are one document, and do not cut each other; of different texts under one id, a hash decides the earlier.
     """
     with Scratch(docs.sparkSession, "passages") as scratch:
         texts = number_texts(docs, scratch)
         coded = scratch.save(map_slices(with_text(texts, docs), _encode, "text_id long, codes binary"))
-        runs = shared_runs(coded, rules.seed_words, scratch)
+        runs = shared_runs(coded, rules.seed_words, rules.min_words, scratch)
         with Scratch(docs.sparkSession, "anchors") as seeds:
             chains = scratch.save(_chain(_anchors(runs, coded, rules, seeds), rules))
-        passages = scratch.save(_align(chains, coded, rules))
+        alignments = _with_later_holders(scratch.save(_align(chains, coded, rules)), runs, coded, rules, scratch)
+        passages = alignments.where(F.col("end") - F.col("start") >= rules.min_words)
         findings = scratch.result(_findings(texts, passages))
     packed = private_name()
     joined = with_joined(docs, findings.withColumnRenamed("finding", packed), digest=text_digest())
@@ -110,7 +123,8 @@ def _anchors(runs: DataFrame, coded: DataFrame, rules: PassageRules, scratch: Sc
     shared = runs.groupBy("text_id").agg(F.collect_list(run).alias("runs"), F.sum("length").alias("n_words"))
     shared = shared.where(F.col("n_words") >= rules.min_words).select("text_id", "runs.position", "runs.n_seeds")
     full = _shared(scratch.save(map_slices(coded.join(shared, "text_id"), full_seeds, SEEDS)), scratch)
-    return runs.drop("n_holders").union(full.withColumn("length", F.lit(rules.min_words))).where("text_id != source")
+    both = runs.drop("n_holders", "is_echo").union(full.withColumn("length", F.lit(rules.min_words)))
+    return both.where("text_id != source")
 
 
 def _shared(seeds: DataFrame, scratch: Scratch) -> DataFrame:
@@ -127,21 +141,57 @@ def _shared(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     return seeds.join(firsts, "seed").select("text_id", "position", "source", "source_position")
 
 
+def _with_later_holders(
+    alignments: DataFrame, runs: DataFrame, coded: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
+    """``alignments``, and those of the stretches that they leave open with the other holders of their seeds."""
+    stretches = Stretches(rules.seed_words, rules.min_words, rules.min_shared_words)
+    open_runs = scratch.save(stretches.open_runs(runs, alignments))
+    if open_runs.isEmpty():
+        return alignments
+    holders, ranks = ranked_holders(runs, open_runs, scratch), range(_FIRST_HOLDERS)
+    while not open_runs.where(f"is_probe = 1 AND n_holders - 1 > {ranks.start}").isEmpty():
+        chains = scratch.save(_chain_pairs(stretches.matches(open_runs, holders, ranks), rules))
+        if not chains.isEmpty():
+            alignments = alignments.union(scratch.save(_align(chains, coded, rules)))
+            open_runs = scratch.save(stretches.open_runs(open_runs, alignments))
+        ranks = range(ranks.stop, ranks.stop * _MORE_HOLDERS)
+    return alignments
+
+
 def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "text_id"):
-            yield transposed(list(_chains(_merged_anchors(batch, rules.min_words), rules)), 7)
+            yield transposed(list(_chains(_merged_anchors(batch.columns, rules.min_words), rules)), 7)
 
     # A text has at most two anchors a word, so a group is no larger than its own text.
     return map_tasks(anchors.repartition("text_id").sortWithinPartitions("text_id"), chain, _CHAIN)
 
 
-def _merged_anchors(batch: pa.RecordBatch, min_words: int) -> np.ndarray:
+def _chain_pairs(matches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The chains of ``Stretches.matches``. Repetitive texts have many anchors, so those are made a pair at a time."""
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            starts, lengths, places = batch["runs"].flatten().flatten()
+            starts, lengths, counts, places = map(np.array, (starts, lengths, places.value_lengths(), places.flatten()))
+            runs, bounds = bounds_of(batch["runs"].value_lengths().to_numpy()), bounds_of(counts)
+            texts, sources = batch["text_id"].to_numpy(), batch["holder"].to_numpy()
+            for text, source, (first, last) in zip(texts, sources, pairwise(runs), strict=True):
+                start, length = (np.repeat(column[first:last], counts[first:last]) for column in (starts, lengths))
+                anchors = np.broadcast_arrays(text, start, source, places[bounds[first] : bounds[last]], length)
+                if chains := list(_chains(_merged_anchors(anchors, rules.min_words), rules)):
+                    yield transposed(chains, 7)
+
+    return map_tasks(matches, chain, _CHAIN)
+
+
+def _merged_anchors(anchors: Columns, min_words: int) -> np.ndarray:
     """Rows of text, source, start, source start and length, with seeds that touch on a diagonal made into one.
 
     Anchors that add no word to those of full length are left out, which keeps the work on periodic text linear.
     """
-    text, start, source, source_start, length = columns = np.array(batch.columns, np.int64)
+    text, start, source, source_start, length = columns = np.array(anchors, np.int64)
     order = np.lexsort((start, source_start - start, source, text))
     text, start, source, source_start, length = columns[:, order]
     diagonals = changes(text, source, source_start - start).cumsum() << 32
@@ -170,15 +220,20 @@ def _needed(lows: np.ndarray, highs: np.ndarray, is_full: np.ndarray) -> np.ndar
 
 
 def _chains(anchors: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
-    """The rows of ``_CHAIN``: each chain that is long enough, with the words around it that aligning it needs."""
+    """The rows of ``_CHAIN``: each chain that is long enough, with the words around it that aligning it needs.
+
+    A chain within one anchor of a better one adds no seed, and is left out. Periodic text has one on every diagonal.
+    """
     bounds = run_bounds(anchors[:, 0], anchors[:, 1])
     source_starts, source_ends = anchors[:, 3], anchors[:, 3] + anchors[:, 4]
     spans = np.maximum.reduceat(source_ends, bounds[:-1]) - np.minimum.reduceat(source_starts, bounds[:-1])
     for pair in np.flatnonzero(spans >= rules.min_chain_words):
-        rows = anchors[bounds[pair] : bounds[pair + 1]].tolist()
+        rows, matched = anchors[bounds[pair] : bounds[pair + 1]].tolist(), {}
         for chain in collinear_chains([Anchor(*row[2:]) for row in rows], rules.gap_cost):
             first, last = chain[0], chain[-1]
-            if min(last.end - first.start, last.source_end - first.source_start) >= rules.min_chain_words:
+            span = min(last.end - first.start, last.source_end - first.source_start)
+            if span >= rules.min_chain_words and matched.get(first.start, 0) < last.end:
+                matched.update((at, max(a.end, matched.get(at, 0))) for a in chain for at in range(a.start, a.end))
                 low, source_low = max(first.start - rules.margin, 0), max(first.source_start - rules.margin, 0)
                 yield *rows[0][:2], chain, low, last.end + rules.margin, source_low, last.source_end + rules.margin
 
@@ -195,8 +250,7 @@ def _align(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFram
             chain = [Anchor(*anchor) for anchor in (np.stack(anchors) - [low, source_low, 0]).tolist()]
             words = (np.frombuffer(stretch, WORD_CODE) for stretch in stretches)
             for passage in align_chain(chain, *words, rules.max_edits, words_per_edit, rules.min_words):
-                if passage.end - passage.start >= rules.min_words:
-                    found.append((text_id, source, low + passage.start, low + passage.end, passage.edits))
+                found.append((text_id, source, low + passage.start, low + passage.end, passage.edits))
         return transposed(found, 5)
 
     both = with_words(with_words(chains, "source", "source_"), "text_id", "")

@@ -107,6 +107,25 @@ def test_short_passages_are_found_at_one_edit_in_six_to_ten_words(spark):
     assert all(row.has_repeat for row in rows)
 
 
+def test_earlier_fragments_do_not_hide_an_edited_repeat(spark):
+    # A passage's length, the parts of it that earlier texts hold, and the words that its copy has replaced.
+    cases = [
+        (80, [(0, 45), (36, 80)], [40]),
+        (80, [(0, 45), (36, 80)] * 70, [40]),
+        (60, [(0, 49)], [45]),
+        (60, [(start, start + 12) for start in range(0, 56, 4)], range(5, 55, 6)),
+        (72, [(0, 60)], [60]),
+    ]
+    passages = [prose_words(f"whole {number}", case[0]) for number, case in enumerate(cases)]
+    fragments = [own[start:end] for own, case in zip(passages, cases) for start, end in case[1]]
+    copies = [replaced(own, case[2]) for own, case in zip(passages, cases)]
+    rows = cleaned(spark, framed(fragments + passages + copies))
+    assert not any(row.passages for row in rows[: len(fragments)])
+    for source, row, (length, _, edits) in zip(rows[len(fragments) :], rows[-len(cases) :], cases):
+        assert [passage[2:] for passage in row.passages] == [(length, 1 - len(edits) / length, source.doc_id)]
+        assert row.text == f"a{row.doc_id} z{row.doc_id}" and row.has_repeat and source.has_repeat
+
+
 def test_a_hot_passage_and_a_very_long_copy_point_at_their_first_holder(spark):
     long = prose("long", 150_000)
     texts = [*(f"a{number} {prose('hot', 60)} z{number}" for number in range(300)), long, f"{long} more"]
