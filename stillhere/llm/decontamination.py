@@ -51,7 +51,8 @@ class LeakRules:
 
     Whatever the item's length, it needs the score of ``min_words`` verbatim words, or of all its words if it has
     fewer, and that of ``enough_words`` will do. Its seeds are its n-grams of ``seed_words`` whose words have a joint
-    frequency under ``max_seed_chance`` and which no other item has, and in any case the rarer half.
+    frequency under ``max_seed_chance``, however many items have them, and in any case the rarer half. So that shared
+    wording cannot crowd out an item's own, the rarest of those that no other item has are seeds too, up to a half.
     """
 
     seed_words: int = 3
@@ -122,16 +123,19 @@ class _Terms:
 class _SeedIndex:
     """A block of items, with a hash table from each rare n-gram to its places in them."""
 
-    def __init__(self, item_ids: list, items: _Terms, frequencies: np.ndarray, rules: LeakRules) -> None:
+    def __init__(
+        self, item_ids: list, items: _Terms, frequencies: np.ndarray, shared_grams: np.ndarray, rules: LeakRules
+    ) -> None:
         self._item_ids, self._words, self._bounds, self._rules = item_ids, items.hashes, items.bounds, rules
         starts, hashes = items.grams(rules.seed_words)
         grams = pd.DataFrame({"hash": hashes, "item": owners(items.bounds)[starts], "place": starts})
         grams["chance"] = np.prod([frequencies[starts + offset] for offset in range(rules.seed_words)], axis=0)
-        # One place in an item is enough to align it by. Wording that items share is as common as it is among them.
+        # One place in an item is enough to align it by.
         grams = grams.drop_duplicates(["hash", "item"])
-        chances = grams["chance"].clip(lower=(grams.groupby("hash")["item"].transform("size") - 1) / len(grams))
-        limits = chances.groupby(grams["item"]).transform("median").clip(lower=rules.max_seed_chance)
-        seeds = grams[chances <= limits].sort_values("hash")
+        grams["own_chance"] = grams["chance"].mask(is_shared := grams["hash"].isin(shared_grams), 1.0)
+        medians = grams.groupby("item")[["chance", "own_chance"]].transform("median")
+        is_rare = grams["chance"] <= medians["chance"].clip(lower=rules.max_seed_chance)
+        seeds = grams[is_rare | (~is_shared & (grams["chance"] <= medians["own_chance"]))].sort_values("hash")
         self._places = seeds["place"].to_numpy()
         self._postings = run_bounds(seeds["hash"].to_numpy())
         self._seeds = pd.Index(seeds["hash"].unique())
@@ -179,21 +183,36 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> D
     spark = docs.sparkSession
     texts = docs.select(text_digest().alias("digest"), text_of().alias("text"))
     with Scratch(spark, "leaks") as scratch:
-        shares, blocks = _word_shares(texts), _blocks(benchmark, rules.block_chars)
+        shares, blocks = _word_shares(texts), _blocks(_items(benchmark, rules.seed_words, scratch), rules.block_chars)
         parts = [_search_block(texts, block, shares, rules, scratch) for block in blocks]
         hits = reduce(DataFrame.union, parts, small_frame(spark, [], _HIT)).distinct()
         leaks = F.sort_array(F.collect_list(F.struct(*hits.columns[1:])))
         return scratch.result(hits.groupBy("digest").agg(leaks.alias("leaks")))
 
 
-def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple]]:
+def _items(benchmark: DataFrame, seed_words: int, scratch: Scratch) -> DataFrame:
+    """Each item's id and text, and the hashes of its n-grams that another text of the whole benchmark has too."""
+
+    def grams_of(batch: pa.RecordBatch) -> Columns:
+        terms = _Terms(batch["text"])
+        starts, hashes = terms.grams(seed_words)
+        return batch["digest"].take(owners(terms.bounds)[starts]), hashes.view(np.int64)
+
+    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"), text_digest().alias("digest"))
+    grams = map_slices(items, grams_of, "digest binary, hash long")
+    repeated = scratch.save(grams.distinct().groupBy("hash").count().where("count > 1"))
+    by_text = scratch.save(grams.join(repeated, "hash").groupBy("digest").agg(F.collect_set("hash").alias("hashes")))
+    return items.join(by_text, "digest", "left").select("item_id", "text", F.coalesce("hashes", F.array()))
+
+
+def _blocks(items: DataFrame, max_chars: int) -> Iterator[list[tuple]]:
     """The items in lists of at most ``max_chars``. An item that is longer has a list to itself."""
     block, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), text_of()).toLocalIterator():
+    for item_id, text, shared_grams in items.toLocalIterator():
         if block and size + len(text) > max_chars:
             yield block
             block, size = [], 0
-        block.append((item_id, text))
+        block.append((item_id, text, np.array(shared_grams, np.int64).view(np.uint64)))
         size += len(text) + 1
     if block:
         yield block
@@ -202,9 +221,10 @@ def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[list[tuple]]:
 def _search_block(
     texts: DataFrame, block: list[tuple], shares: np.ndarray, rules: LeakRules, scratch: Scratch
 ) -> DataFrame:
-    item_ids, item_texts = transposed(block, 2)
+    item_ids, item_texts, shared_grams = transposed(block, 3)
     items = _Terms(pa.array(item_texts, pa.large_string()))
-    index = shared(texts.sparkSession, _SeedIndex(item_ids, items, shares[items.hashes % _WORD_SLOTS], rules))
+    frequencies = shares[items.hashes % _WORD_SLOTS]
+    index = shared(texts.sparkSession, _SeedIndex(item_ids, items, frequencies, np.concatenate(shared_grams), rules))
     hits = scratch.save(map_slices(texts, lambda batch: index.value.search(batch), _HIT))
     index.unpersist()
     return hits

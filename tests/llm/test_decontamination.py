@@ -53,6 +53,16 @@ def test_seeding_finds_what_aligning_all_pairs_finds(spark, block_chars):
     assert_same_rows(decontaminate(docs, benchmark, rules), clean)
 
 
+@pytest.mark.parametrize(("n_items", "block_chars"), [(2, 1), (2, LeakRules.block_chars), (40, LeakRules.block_chars)])
+def test_rare_wording_that_items_share_is_found_in_any_blocks(spark, n_items, block_chars):
+    wording = prose_words("wording", 26)
+    items = [" ".join(wording + prose_words(f"rest {number}", 34)) for number in range(n_items)]
+    docs = docs_of(spark, [f"before {' '.join(wording)} after", prose(1, 5000)])
+    leaks = find_leaks(docs, benchmark_of(spark, enumerate(items)), LeakRules(block_chars=block_chars))
+    found = leaks.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "score")
+    assert_same_rows(found, [(0, item_id, 52) for item_id in range(n_items)])
+
+
 def test_the_corpus_is_read_once_for_its_words_and_once_for_each_block(spark):
     n_read = spark.sparkContext.accumulator(0)
 
