@@ -185,14 +185,14 @@ def _utf16_span(offset: int, start: int, end: int) -> Span:
 
 
 def _base64_decoded(layer: Layer) -> Iterator[Layer]:
-    """Every run of base64 digits. Paths and names share that alphabet, so a long run is read at all four shifts."""
+    """Every run of base64 digits. Paths and names share that alphabet, so each run is read at all four shifts."""
     for match in _BASE64.finditer(layer.text):
         run = match[0].rstrip("=")
         digits = "".join(run.split())
         places = range(match.start(), match.start() + len(run))
         if len(digits) < len(run):
             places = [place for place in places if not layer.text[place].isspace()]
-        for shift in range(1 if run.isalnum() else 4):
+        for shift in range(4):
             usable = digits[shift:-1] if (len(digits) - shift) % 4 == 1 else digits[shift:]
             text = base64.urlsafe_b64decode(usable + "==").decode("latin-1")
             yield layer.child(text, "base64", _base64_spans(places[shift:]))

@@ -87,6 +87,14 @@ def test_secrets_are_found_in_the_forms_that_tools_write(spark):
     assert [{secret.kind for secret in secrets} for secrets, _ in scanned(spark, texts)] == [{"assign"}] * len(texts)
 
 
+def test_base64_of_only_letters_and_digits_is_read_at_every_shift(spark):
+    hidden = b64(SECRET)
+    prefixes = ["v", "v1", "v12", "v123", *(b64("lead: ")[cut:] for cut in (1, 2, 3))]
+    assert all((prefix + hidden).isalnum() for prefix in prefixes)
+    expected = [([("assign", len(prefix), len(prefix + hidden), ["base64"])], True) for prefix in prefixes]
+    assert scanned(spark, [prefix + hidden for prefix in prefixes]) == expected
+
+
 def test_unicode_disguises_are_undone_beneath_layers_of_bytes(spark):
     disguised = SECRET.replace("ss", "s\u200bs").replace("Up", "U\u00adp").replace("=", "\uff1d")
     hidden = {
