@@ -156,14 +156,11 @@ def _grown(part: Alignment, left: tuple[int, int, int], right: tuple[int, int, i
 def _extend(text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit: float) -> Iterator[tuple]:
     """Hop by hop, the words of each text that an alignment from their starts takes in, and its edits. Each hop pays."""
     reach = math.ceil((max_edits + 1) * words_per_edit)
-    # To pay, each edit needs a word in common, or two neighbouring ones if it needs more than one match.
-    pieces = pairwise if words_per_edit > 2 else iter
     taken = source_taken = total = 0
     while True:
         yield taken, source_taken, total
         ahead, source_ahead = text[taken:][:reach].tolist(), source[source_taken:][:reach].tolist()
-        common = set(pieces(source_ahead))
-        tries = min(sum(piece in common for piece in pieces(ahead)), max_edits) + 1
+        tries = _most_edits(ahead, source_ahead, max_edits, words_per_edit) + 1
         for edits, front in enumerate(islice(_wavefronts(ahead, source_ahead), tries)):
             shift = max(front, key=front.get)
             if front[shift] >= max(edits * words_per_edit, 1):
@@ -173,15 +170,39 @@ def _extend(text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit
             return
 
 
+def _most_edits(text: list, source: list, max_edits: int, words_per_edit: float) -> int:
+    """An upper bound on the edits of the first hop that pays. An edit spoils one word, or two pairs of neighbours."""
+    if text[:1] == source[:1] or set(text).isdisjoint(source):
+        return 0
+    spoilt = 2 if words_per_edit > 2 else 1
+    sides = [list(pairwise(words)) if spoilt == 2 else words for words in (text, source)]
+    common = set(sides[0]).intersection(sides[1])
+    places, source_places = ([at for at, piece in enumerate(side) if piece in common] for side in sides)
+    n_common = min(len(places), len(source_places))
+    for edits in range(min(max_edits, n_common), 0, -1):
+        length = math.ceil(edits * words_per_edit)
+        last = length - spoilt * edits - 1
+        if last < n_common and places[last] < length <= len(text) and source_places[last] < length + edits:
+            return edits
+    return 0
+
+
 def _wavefronts(text: list, source: list) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how far into ``text`` they get for each shift of ``source`` against it."""
-    front = {0: 0}
+    n_words, n_source_words = len(text), len(source)
+    lowest, reached = 0, [0]
     while True:
-        for shift, at in front.items():
-            end = min(len(text), len(source) - shift)
-            while at < end and text[at] == source[at + shift]:
-                at += 1
-            front[shift] = min(at, end)
+        front = {}
+        for shift, at in enumerate(reached, lowest):
+            if -n_words <= shift <= n_source_words:
+                end = n_words if n_words + shift < n_source_words else n_source_words - shift
+                while at < end and text[at] == source[at + shift]:
+                    at += 1
+                front[shift] = at if at < end else end
         yield front
-        shifts = range(max(min(front) - 1, -len(text)), min(max(front) + 1, len(source)) + 1)
-        front = {k: max(front.get(k, -2) + 1, front.get(k + 1, -2) + 1, front.get(k - 1, -1)) for k in shifts}
+        lowest, reached = min(front) - 1, []
+        below = same = -2
+        for above in (*front.values(), -2, -2):
+            at = (same if same > above else above) + 1
+            reached.append(at if at > below else below)
+            below, same = same, above

@@ -39,7 +39,10 @@ WORD_CODE = np.uint32
 
 # A table of numbers on its way to ``key``. It is about the slice ``origin``, and lists either seeds or their repeats.
 _PACKET = "key long, origin long, is_repeats boolean, table binary"
-_BUCKET_SEEDS = 2**18
+
+# Each slice sends a packet to each bucket. Both are large, so that packets stay well filled on a large corpus.
+_BUCKET_SEEDS = 2**19
+_SLICE_WORDS = 2**19
 
 # The hashes are divided among so many passes, so that only a part of the seeds is on disk at a time.
 _PASSES = 2
@@ -54,30 +57,37 @@ class CodedTexts:
         self._codes = data.view(WORD_CODE)
         self._bounds = bounds // self._codes.itemsize
 
-    def seeds(self, length: int) -> Columns:
-        """Every k-mer of ``length`` words, as ``SEEDS``."""
-        return self._seeds(length, self._starts(length))
+    def seeds(self, length: int, part: int) -> Columns:
+        """The k-mers of ``length`` words that belong to the pass ``part``, as ``SEEDS``, by hash and then by place."""
+        hashes, places = gram_hashes(self._codes, length), self._starts(length)
+        places = places[np.flatnonzero(hashes.astype(np.uint8)[places] % _PASSES == part)]
+        seeds = hashes[places].view(np.int64)
+        order = _stable_order(seeds)
+        return seeds[order], *(column[order] for column in self._located(places))
 
     def full_seeds(self, positions: pa.Array, counts: pa.Array, length: int, full_length: int) -> Columns:
         """Every k-mer of ``full_length`` words whose seeds of ``length`` are all shared, as ``SEEDS``.
 
         The shared ones are ``counts`` in a row from each of ``positions``. No other k-mer can occur in a second text.
+        Those within a single run are left out: they occur just where the run does, which is an anchor already.
         """
         firsts = positions.flatten().to_numpy() + np.repeat(self._bounds[:-1], positions.value_lengths().to_numpy())
-        is_shared = np.zeros(len(self._codes), bool)
-        is_shared[ranges(firsts, counts.flatten().to_numpy())] = True
-        n_shared, n_seeds = bounds_of(is_shared), full_length - length + 1
-        starts = self._starts(full_length)
-        return self._seeds(full_length, starts[n_shared[starts + n_seeds] - n_shared[starts] == n_seeds])
+        counts, last = counts.flatten().to_numpy(), full_length - length
+        order = firsts.argsort()
+        shared, runs = ranges(firsts[order], counts[order]), np.repeat(order, counts[order])
+        starts = np.arange(len(shared) - last)
+        places = shared[starts[(shared[last:] - shared[starts] == last) & (runs[last:] != runs[starts])]]
+        places = places[places + full_length <= self._bounds[self._bounds.searchsorted(places, "right")]]
+        return gram_hashes(self._codes, full_length)[places].view(np.int64), *self._located(places)
 
     def _starts(self, length: int) -> np.ndarray:
         """The words at which ``length`` words of one text begin."""
         return ranges(self._bounds[:-1], np.maximum(np.diff(self._bounds) - length + 1, 0))
 
-    def _seeds(self, length: int, places: np.ndarray) -> Columns:
+    def _located(self, places: np.ndarray) -> Columns:
         counts = np.diff(np.searchsorted(places, self._bounds))
         positions = (places - np.repeat(self._bounds[:-1], counts)).astype(np.int32)
-        return gram_hashes(self._codes, length)[places].view(np.int64), np.repeat(self._ids, counts), positions
+        return np.repeat(self._ids, counts), positions
 
 
 def shared_runs(coded: DataFrame, length: int, context: int, scratch: Scratch) -> DataFrame:
@@ -101,36 +111,53 @@ def shared_runs(coded: DataFrame, length: int, context: int, scratch: Scratch) -
 
 def _send(batches: Iterator[pa.RecordBatch], length: int, part: int, n_buckets: int) -> Iterator[Columns]:
     """A slice's first occurrence of each seed, with its holders and the marks of its repeats; and those repeats."""
-    for batch in batches:
-        columns = CodedTexts(batch.sort_by("text_id")).seeds(length)
-        chosen = np.flatnonzero(columns[0] % _PASSES == part)
-        if not len(chosen):
+    for batch in _gathered(batches):
+        seeds, texts, positions = CodedTexts(batch.sort_by("text_id")).seeds(length, part)
+        if not len(seeds):
             continue
-        chosen = chosen[columns[0][chosen].argsort(kind="stable")]
-        seeds, texts, positions = (column[chosen] for column in columns)
         is_first = changes(seeds)
         firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-        n_holders = np.add.reduceat(changes(seeds, texts), firsts)
-        marks = np.zeros(len(seeds), np.uint32)
-        marks[repeats] = _marks(texts[repeats], positions[repeats])
-        marks = np.add.reduceat(marks, firsts, dtype=np.uint32)
+        repeated = repeats - np.arange(len(repeats)) - 1
+        n_holders, marks = np.ones(len(firsts), np.uint32), np.zeros(len(firsts), np.uint32)
+        np.add.at(n_holders, repeated, (texts[repeats] != texts[repeats - 1]).astype(np.uint32))
+        np.add.at(marks, repeated, _marks(texts[repeats], positions[repeats]))
         origin, buckets = batch["text_id"][0].as_py(), (((seeds[firsts] >> 32) + 2**31) * n_buckets) >> 32
         yield _packets(buckets, origin, False, [texts[firsts], positions[firsts], seeds[firsts], n_holders, marks])
         # Repeats go round the buckets, under a key of their own.
-        heads = firsts[is_first.cumsum()[repeats] - 1]
+        heads = firsts[repeated]
         columns = [texts[repeats], positions[repeats], texts[heads], positions[heads]]
         yield _packets(np.full(len(repeats), ~origin), origin, True, columns)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``_SLICE_WORDS``."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch["codes"].nbytes
+        if n_bytes >= _SLICE_WORDS * np.dtype(WORD_CODE).itemsize:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. A plain sort, with the places in the lowest bits, does nearly all of it much faster."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return order[hashes[order].argsort(kind="stable")]
+
+
 def _answer(packets: pa.RecordBatch) -> Iterator[Columns]:
     """Tell each slice the first occurrence, the holders and the summed marks of those of its seeds that are shared."""
     if packets["is_repeats"][0].as_py():
         yield packets["origin"], *packets.columns[1:]
         return
     table, sizes = _opened(packets, 5)
-    order = table[2].argsort()
-    bounds = run_bounds(table[2, order])
-    order = order[np.repeat(np.add.reduceat(table[3, order], bounds[:-1]) > 1, np.diff(bounds))]
+    order = _stable_order(table[2])
+    is_first = changes(table[2][order])
+    order = order[~(is_first & np.roll(is_first, -1)) | (table[3] > 1)[order]]
     if not len(order):
         return
     order = order[np.lexsort((table[0, order], table[2, order]))]
@@ -194,17 +221,21 @@ def _deliver(packets: DataFrame, receive: Callable[[pa.RecordBatch], Iterator[Co
 def _packets(keys: np.ndarray, origin: int | None, is_repeats: bool, columns: Columns) -> Columns:
     """One ``_PACKET`` for each run of equal keys. Bytes of equal weight lie together, where they compress well."""
     bounds, compressor = run_bounds(keys), zstandard.ZstdCompressor(level=1)
-    rows = np.ascontiguousarray(np.transpose(columns), np.int64).view(np.uint8)
-    tables = [compressor.compress(rows[first:last].T.tobytes()) for first, last in pairwise(bounds.tolist())]
+    planes = np.zeros((len(columns), 8, len(keys)), np.uint8)
+    for plane, column in zip(planes, map(np.ascontiguousarray, columns), strict=True):
+        for weight in np.flatnonzero(np.bitwise_or.reduce(column, keepdims=True).view(np.uint8)):
+            plane[weight] = column.view(np.uint8)[weight :: column.itemsize]
+    planes = planes.reshape(8 * len(columns), len(keys))
+    tables = [compressor.compress(planes[:, first:last].copy()) for first, last in pairwise(bounds.tolist())]
     return keys[bounds[:-1]], [origin] * len(tables), [is_repeats] * len(tables), tables
 
 
 def _opened(packets: pa.RecordBatch, n_columns: int) -> tuple[np.ndarray, list[int]]:
     """The columns of all packets together, and the number of rows from each."""
     decompress, width = zstandard.ZstdDecompressor().decompress, 8 * n_columns
-    parts = [np.frombuffer(decompress(table), np.uint8).reshape(width, -1).T for table in as_objects(packets["table"])]
-    sizes = [len(part) for part in parts]
-    rows = np.empty((sum(sizes), width), np.uint8)
-    if parts:
-        np.concatenate(parts, out=rows)
-    return rows.view(np.int64).T, sizes
+    parts = [np.frombuffer(decompress(table), np.uint8).reshape(width, -1) for table in as_objects(packets["table"])]
+    planes = np.hstack([np.empty((width, 0), np.uint8), *parts])
+    columns = np.zeros((n_columns, planes.shape[1]), np.int64)
+    for plane in np.flatnonzero(planes.max(axis=1, initial=0)):
+        columns[plane // 8].view(np.uint8)[plane % 8 :: 8] = planes[plane]
+    return columns, [part.shape[1] for part in parts]

@@ -7,11 +7,12 @@
 3. The matches between two texts are chained in order, with gap costs, through a Fenwick tree.
 4. Each chain is aligned against the two stretches of words around it.
 5. Stretches whose seeds recur but gave no passage are joined with the next holders of those seeds, more of them each
-   time, until they are aligned or the holders run out.
+   time, until they are aligned or the holders run out. A holder is paired only if it has the seeds around them too.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ from stillhere.llm.batches import (
 from stillhere.llm.chaining import Anchor, align_chain, collinear_chains
 from stillhere.llm.copies import number_texts, text_digest, with_text
 from stillhere.llm.seeds import SEEDS, WORD_CODE, CodedTexts, shared_runs
-from stillhere.llm.stretches import Stretches, ranked_holders
-from stillhere.llm.words import Words
+from stillhere.llm.stretches import Stretches
+from stillhere.llm.words import Words, count_words
 from stillhere.sources.scratch import Scratch
 
 _CHAIN = "text_id long, source long, anchors array<array<int>>, low int, high int, source_low int, source_high int"
@@ -149,13 +151,14 @@ def _with_later_holders(
     open_runs = scratch.save(stretches.open_runs(runs, alignments))
     if open_runs.isEmpty():
         return alignments
-    holders, ranks = ranked_holders(runs, open_runs, scratch), range(_FIRST_HOLDERS)
-    while not open_runs.where(f"is_probe = 1 AND n_holders - 1 > {ranks.start}").isEmpty():
-        chains = scratch.save(_chain_pairs(stretches.matches(open_runs, holders, ranks), rules))
+    holders, n_holders = stretches.ranked_holders(runs, open_runs, scratch), _FIRST_HOLDERS
+    while not open_runs.isEmpty():
+        chains = scratch.save(_chain_pairs(stretches.matches(open_runs, holders, n_holders), stretches, rules))
         if not chains.isEmpty():
-            alignments = alignments.union(scratch.save(_align(chains, coded, rules)))
-            open_runs = scratch.save(stretches.open_runs(open_runs, alignments))
-        ranks = range(ranks.stop, ranks.stop * _MORE_HOLDERS)
+            ids = scratch.save(chains.selectExpr("explode(array(text_id, source)) AS text_id").distinct())
+            alignments = alignments.union(scratch.save(_align(chains, coded.join(ids, "text_id", "semi"), rules)))
+        open_runs = scratch.save(stretches.open_runs(open_runs, alignments, n_holders))
+        n_holders *= _MORE_HOLDERS
     return alignments
 
 
@@ -168,8 +171,18 @@ def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     return map_tasks(anchors.repartition("text_id").sortWithinPartitions("text_id"), chain, _CHAIN)
 
 
-def _chain_pairs(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The chains of ``Stretches.matches``. Repetitive texts have many anchors, so those are made a pair at a time."""
+def _chain_pairs(matches: DataFrame, stretches: Stretches, rules: PassageRules) -> DataFrame:
+    """The chains of ``Stretches.matches`` that lead to a part of the holder with enough seeds for a stretch.
+
+    Repetitive texts have many anchors, so those are made a pair at a time.
+    """
+
+    def dense_chains(anchors: Columns) -> Iterator[tuple]:
+        if dense := stretches.dense_seeds(*anchors[3:]).tolist():
+            for row in _chains(_merged_anchors(anchors, rules.min_words), rules):
+                first, last = row[2][0], row[2][-1]
+                if bisect_left(dense, first.source_start) < bisect_left(dense, last.source_end):
+                    yield row
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -180,7 +193,7 @@ def _chain_pairs(matches: DataFrame, rules: PassageRules) -> DataFrame:
             for text, source, (first, last) in zip(texts, sources, pairwise(runs), strict=True):
                 start, length = (np.repeat(column[first:last], counts[first:last]) for column in (starts, lengths))
                 anchors = np.broadcast_arrays(text, start, source, places[bounds[first] : bounds[last]], length)
-                if chains := list(_chains(_merged_anchors(anchors, rules.min_words), rules)):
+                if chains := list(dense_chains(anchors)):
                     yield transposed(chains, 7)
 
     return map_tasks(matches, chain, _CHAIN)
@@ -250,7 +263,9 @@ def _align(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFram
             chain = [Anchor(*anchor) for anchor in (np.stack(anchors) - [low, source_low, 0]).tolist()]
             words = (np.frombuffer(stretch, WORD_CODE) for stretch in stretches)
             for passage in align_chain(chain, *words, rules.max_edits, words_per_edit, rules.min_words):
-                found.append((text_id, source, low + passage.start, low + passage.end, passage.edits))
+                # A shorter one is no passage, and spans no stretch either.
+                if passage.end - passage.start >= rules.min_shared_words:
+                    found.append((text_id, source, low + passage.start, low + passage.end, passage.edits))
         return transposed(found, 5)
 
     both = with_words(with_words(chains, "source", "source_"), "text_id", "")
@@ -268,19 +283,24 @@ def _findings(texts: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _cut(rows: pa.StructArray, min_words: int) -> Columns:
-    words = Words(rows.field("text"))
-    spans = words.spans()
-    results = []
-    columns = as_objects(rows.field("text")), rows.field("is_copy").to_pylist(), rows.field("finding").to_pylist()
-    for text, is_copy, finding, (first, last) in zip(*columns, pairwise(words.bounds.tolist()), strict=True):
-        n_words = last - first
-        passages = [tuple(passage.values()) for passage in finding["passages"] or ()]
-        is_copied = finding["has_copies"] and n_words >= min_words
-        if is_copied and is_copy:
-            passages = [(0, n_words, 0, finding["first_id"])]
-        text, n_removed, described = _without(text, spans[first:last], passages)
-        results.append((text, n_words, n_removed, bool(passages or is_copied or finding["is_source"]), described))
-    return transposed(results, 5)
+    texts, is_copy, findings = rows.flatten()
+    first_ids, has_copies, is_source, found = findings.flatten()
+    flags = is_copy, has_copies, is_source, found.is_valid()
+    is_copy, has_copies, is_source, has_passages = (np.array(flag.fill_null(False)) for flag in flags)
+    n_words = count_words(texts)
+    is_copied = has_copies & (n_words >= min_words)
+    is_cut = has_passages | (is_copied & is_copy)
+    words = Words(texts.filter(is_cut))
+    spans, kept, n_removed, described = words.spans(), [], np.zeros(len(rows), np.int64), [[]] * len(rows)
+    for row, (first, last) in zip(np.flatnonzero(is_cut).tolist(), pairwise(words.bounds.tolist()), strict=True):
+        if is_copied[row] and is_copy[row]:
+            passages = [(0, last - first, 0, first_ids[row].as_py())]
+        else:
+            passages = [tuple(passage.values()) for passage in found[row].as_py()]
+        text, n_removed[row], described[row] = _without(texts[row].as_py(), spans[first:last], passages)
+        kept.append(text)
+    texts = pc.replace_with_mask(texts, is_cut, pa.array(kept, texts.type))
+    return texts, n_words, n_removed, has_passages | is_copied | is_source, described
 
 
 def _without(text: str, spans: np.ndarray, passages: list[tuple]) -> tuple[str, int, list[tuple]]:

@@ -27,6 +27,18 @@ def text_hashes(texts: pa.Array) -> np.ndarray:
     return pd.util.hash_array(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), categorize=False)
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """The number of words between ASCII white space in each text."""
+    data, bounds = _with_line_breaks(texts)
+    in_word = not_space(data)
+    return np.diff(np.flatnonzero(in_word[:-1] > in_word[1:]).searchsorted(bounds))
+
+
+def _with_line_breaks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    line_break, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
+    return flat_bytes(pc.binary_join_element_wise(texts, nothing, line_break))
+
+
 class Words:
     """The words of some texts, a word being a longest run of bytes that ``in_word`` accepts.
 
@@ -34,8 +46,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = not_space) -> None:
-        line_break, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
-        self._data, self._text_starts = flat_bytes(pc.binary_join_element_wise(texts, nothing, line_break))
+        self._data, self._text_starts = _with_line_breaks(texts)
         self._edges = np.flatnonzero(np.diff(in_word(self._data), prepend=False))
         self.bounds = np.searchsorted(self._edges[::2], self._text_starts)
         self.counts = np.diff(self.bounds)

@@ -4,16 +4,18 @@ import math
 import random
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stillhere.llm import plans
 from stillhere.llm.chaining import Anchor, collinear_chains, edit_distance
+from stillhere.llm.seeds import _stable_order
 from stillhere.llm.substring_dedup import PassageRules, dedup_passages
 from tests.llm.brute_force import levenshtein, repeated_words, words
 from tests.llm.support import ODD_TEXTS, docs_of, edited, prose, prose_words, table_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_moved
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=14)
 
@@ -57,6 +59,12 @@ def test_the_first_chain_is_the_best_and_every_anchor_is_in_one(anchors):
     assert sorted(anchor for chain in chains for anchor in chain) == sorted(anchors)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_equal_seeds_keep_their_order_and_close_ones_stay_apart(seeds):
+    assert _stable_order(np.array(seeds, np.int64)).tolist() == sorted(range(len(seeds)), key=seeds.__getitem__)
+
+
 def test_a_hand_worked_corpus(spark):
     passage, too_short = prose("passage", 50), prose("short", 49)
     texts = [f"A {too_short} B {passage} C", f"é\n{passage}  D\n{too_short} E", prose("clean"), too_short, too_short]
@@ -126,6 +134,19 @@ def test_earlier_fragments_do_not_hide_an_edited_repeat(spark):
         assert row.text == f"a{row.doc_id} z{row.doc_id}" and row.has_repeat and source.has_repeat
 
 
+def test_texts_that_share_only_one_repeated_word_are_not_all_paired(spark):
+    def rows_written(n_texts: int) -> int:
+        # Made up for the test: every seed recurs, but no two texts have more than 40 words in common.
+        rare = [[f"rare{number}"] * 40 for number in range(n_texts)]
+        spark.sparkContext.setJobGroup(group := f"repeated word in {n_texts} texts", "")
+        rows = cleaned(spark, framed(rare + [["often"] * 40 + own for own in rare]))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(rows) == 2 * n_texts and not any(row.has_repeat for row in rows)
+        return rows_moved(spark, group)[0]
+
+    assert rows_written(100) < 5 * rows_written(25)
+
+
 def test_a_hot_passage_and_a_very_long_copy_point_at_their_first_holder(spark):
     long = prose("long", 150_000)
     texts = [*(f"a{number} {prose('hot', 60)} z{number}" for number in range(300)), long, f"{long} more"]
