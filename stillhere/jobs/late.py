@@ -12,7 +12,7 @@ from stillhere.functions.daybits import DayBits
 from stillhere.functions.keys import same_key, with_keys_of
 from stillhere.functions.terms import quoted
 from stillhere.jobs.score import ScoreRun
-from stillhere.operators.history import History, smallest_per_day
+from stillhere.operators.history import History, by_week, smallest_per_day
 from stillhere.operators.reports import aggregate
 from stillhere.schemas import CLIENT, DAY, DIMENSIONS, HISTORY
 from stillhere.sources.activity import ActivitySource
@@ -33,7 +33,7 @@ class ClientDayTable:
         self._dims = dims
         texts = ", ".join(f"{quoted(name)} string" for name in (*CLIENT, *dims))
         schema = f"{texts}, received_at timestamp_ntz, delivery_id bigint, {DAY} date"
-        self._table = UpsertTable(PartitionedTable(spark, path, schema, DAY), _KEY)
+        self._table = UpsertTable(PartitionedTable(spark, path, schema, DAY, compression="zstd"), _KEY)
 
     def read(self) -> DataFrame:
         """``delivery_id`` and ``received_at`` are null for rows that no delivery has replaced."""
@@ -42,10 +42,10 @@ class ClientDayTable:
     def load(self, activity: DataFrame) -> None:
         """Replace the days in ``activity``. Of several rows for a key, the one with the smallest dimensions stays."""
         self.compact()
-        undelivered = smallest_per_day(activity, self._dims).selectExpr(
+        undelivered = smallest_per_day(activity, self._dims, arrange=by_week).selectExpr(
             "*", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "CAST(NULL AS BIGINT) AS delivery_id"
         )
-        self._table.base.replace_partitions(undelivered)
+        self._table.base.replace_partitions(undelivered, arranged=True)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Upsert deliveries. Only the rows that change are written.

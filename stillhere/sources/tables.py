@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillhere.functions.keys import with_keys_of, without_keys_of
+from stillhere.functions.keys import with_keys_of, without_few_keys, without_keys_of
 from stillhere.session import Arrange, small_frame
 from stillhere.sources import files
 from stillhere.sources.layered import LayeredTable, newest_per_key
@@ -33,6 +33,7 @@ class PartitionedTable:
     schema: str
     partition: str
     arrange: Arrange | None = None
+    compression: str | None = None
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -48,15 +49,17 @@ class PartitionedTable:
         others = [files.child(self.path, name) for name in self._folders(self.path) if name not in waiting]
         return ready.union(reader.option("basePath", self.path).parquet(*others)) if others else ready
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the folders that ``rows`` belong in, and no others.
 
         They are written once, aside, and take effect together with one rename. The old folders are set aside. The
-        rows may be computed from the table, as read after ``recover``.
+        rows may be computed from the table, as read after ``recover``. ``arranged`` says that each folder's rows lie
+        in few tasks already.
         """
         self.recover()
         draft = files.hidden(self.path, "draft")
-        self._clustered(rows).write.parquet(draft, partitionBy=self.partition)
+        clustered = rows if arranged else self._clustered(rows)
+        clustered.write.parquet(draft, partitionBy=self.partition, compression=self.compression)
         files.rename(self.spark, draft, self._ready)
         self.recover()
 
@@ -67,7 +70,7 @@ class PartitionedTable:
             rows = without_keys_of(rows, with_keys_of(stored, rows, keys), keys)
         # A commit publishes all finished tasks of its attempt number, even those that a killed run left behind.
         writer = self._clustered(rows).write.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        writer.parquet(self.path, mode="append", partitionBy=self.partition)
+        writer.parquet(self.path, mode="append", partitionBy=self.partition, compression=self.compression)
 
     def recover(self) -> None:
         """Move the folders of the last finished write into place, if a stop has left any waiting."""
@@ -110,7 +113,7 @@ class UpsertTable:
         if not self._changes.exists():
             return self.base.read()
         changes = self._changes.read()
-        return without_keys_of(self.base.read(), changes, self._keys).unionByName(changes)
+        return without_few_keys(self.base.read(), changes, self._keys).unionByName(changes)
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace or add one row per key. The rows may be computed from the table."""

@@ -8,6 +8,8 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from stillhere.functions import keys
+from stillhere.jobs.late import ClientDayTable
 from stillhere.jobs.requests import run_score_requests
 from stillhere.operators.evaluation import Trial
 from stillhere.operators.history import History
@@ -17,7 +19,7 @@ from stillhere.plans.dataset import WINDOW
 from stillhere.schemas import DIMENSIONS
 from stillhere.session import shared_folder
 from stillhere.sources.stores import ProfileStore
-from tests.support import june, physical_plan, settings
+from tests.support import june, physical_plan, rows_moved, settings
 
 
 def shuffles(plan: str) -> int:
@@ -113,6 +115,34 @@ def test_a_bucket_that_holds_most_clients_is_written_by_several_tasks(spark, tmp
     assert sum(sizes) == 36_000 and max(sizes) < 12_000
 
 
+def test_client_days_are_loaded_merged_and_read_without_shuffling_a_row_for_each(spark, tmp_path):
+    activity = spark.range(28_000, numPartitions=2).selectExpr(
+        "string(id div 28) AS client_id",
+        "'1' AS sample_id",
+        "date_add(DATE'2024-06-01', int(id % 28)) AS submission_date",
+        "'old' AS os",
+    )
+    deliveries = activity.where("client_id = '7'").selectExpr(
+        "* EXCEPT (os)", "'new' AS os", "TIMESTAMP_NTZ'2024-07-01' AS received_at", "1L AS delivery_id"
+    )
+    table = ClientDayTable(spark, str(tmp_path / "days"), ["os"])
+    spark.sparkContext.setJobGroup("client days", "")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.load(activity)
+        table.merge(deliveries)
+        systems = Counter(row.os for row in table.read().collect())
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert systems == {"old": 27_972, "new": 28}
+    assert rows_moved(spark, "client days")[1] < 14_000
+
+
+def test_a_full_bloom_filter_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_FILTER_SLOT_BITS", 1)
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    kept = keys.without_few_keys(rows, rows.where("key IS NULL OR key % 2 = 0"), ["key"])
+    assert sorted(row.key for row in kept.collect()) == list(range(1, 1000, 2))
+
+
 def cluster_session(configured: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = configured
