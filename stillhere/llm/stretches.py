@@ -130,7 +130,7 @@ class Stretches:
         yield np.vstack([runs, aligned_to, probes])[:, np.isin(texts, texts[probes[0] * n_untried > 0])]
 
     def _probes(self, seeds: np.ndarray, counts: np.ndarray, name: Columns, n_untried: np.ndarray) -> np.ndarray:
-        """``n_needed`` and the bits around each run. A run and its immediate repeats are judged together, as a block."""
+        """``n_needed`` and the bits around each run. A run and its immediate repeats are judged as one block."""
         firsts, starts = bounds_of(counts), seeds[0]
         n_gaps = (np.diff(starts, prepend=0) > 1).cumsum()
         blocks, bits = run_bounds(*name, n_untried, n_gaps[firsts[:-1]]), np.repeat(_bits(*name), counts)
