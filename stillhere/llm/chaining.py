@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 
+from stillhere.llm.arrays import GOLDEN, bounds_of, owners
+
 # The loose end of a passage may have an edit for every so many words: as many as it has matches.
 _LOOSE_WORDS_PER_EDIT = 2
 
+# How many hops an aligner remembers.
+_KNOWN_HOPS = 2**11
+
+# The words of a slice of sources are noted in so many hashed slots. Words that share one only let a text pass in vain.
+_WORD_SLOTS = 2**21
+
 
 class Anchor(NamedTuple):
     """``length`` equal words, from ``start`` in a text and from ``source_start`` in its source."""
@@ -47,19 +56,35 @@ class FenwickMax:
         self._nodes = [self.NOTHING] * (size + 1)
 
     def offer(self, place: int, entry: tuple[float, int]) -> None:
-        node = place + 1
-        while node < len(self._nodes):
-            self._nodes[node] = max(self._nodes[node], entry)
+        nodes, node = self._nodes, place + 1
+        while node < len(nodes) and nodes[node] < entry:
+            nodes[node] = entry
             node += node & -node
 
     def best_before(self, place: int) -> tuple[float, int]:
-        best = self.NOTHING
+        nodes, best = self._nodes, self.NOTHING
         while place:
-            best = max(best, self._nodes[place])
+            if nodes[place] > best:
+                best = nodes[place]
             place &= place - 1
         return best
 
 
+class Spans:
+    """Ranges of words, of which only those are kept that lie within no other."""
+
+    def __init__(self) -> None:
+        self._starts, self._ends = [-1], [-1]
+
+    def one_holds(self, start: int, end: int) -> bool:
+        return self._ends[bisect_right(self._starts, start) - 1] >= end
+
+    def add(self, start: int, end: int) -> None:
+        if not self.one_holds(start, end):
+            within = slice(bisect_left(self._starts, start), bisect_right(self._ends, end))
+            self._starts[within], self._ends[within] = [start], [end]
+
+
 def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> list[list[Anchor]]:
     """Divide anchors into chains that run forwards in both texts, the best first, in O(n log n).
 
@@ -67,22 +92,25 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> list[list[An
     into a part for each of two neighbours, so the best predecessor is a prefix maximum over the ends in the source.
     """
     anchors = sorted(anchors)
-    source_ends = sorted(anchor.source_end for anchor in anchors)
-    by_end = sorted(range(len(anchors)), key=lambda index: -anchors[index].end)
+    ends = [start + length for start, _, length in anchors]
+    if not anchors or min(ends) > anchors[-1].start:
+        return [[anchor] for anchor in sorted(anchors, key=lambda anchor: -anchor.length)]
+    source_ends = [source_start + length for _, source_start, length in anchors]
+    places, by_end = sorted(source_ends), sorted(range(len(anchors)), key=ends.__getitem__, reverse=True)
     tree = FenwickMax(len(anchors))
     scores, previous = [], []
-    for anchor in anchors:
-        while anchors[by_end[-1]].end <= anchor.start:
-            ended = anchors[index := by_end.pop()]
-            credit = gap_cost * (ended.end + ended.source_end)
-            tree.offer(bisect_left(source_ends, ended.source_end), (scores[index] + credit, index))
-        score, index = tree.best_before(bisect_right(source_ends, anchor.source_start))
-        gain = score - gap_cost * (anchor.start + anchor.source_start)
-        scores.append(anchor.length + max(gain, 0))
+    for start, source_start, length in anchors:
+        while ends[by_end[-1]] <= start:
+            index = by_end.pop()
+            credit = gap_cost * (ends[index] + source_ends[index])
+            tree.offer(bisect_left(places, source_ends[index]), (scores[index] + credit, index))
+        score, index = tree.best_before(bisect_right(places, source_start))
+        gain = score - gap_cost * (start + source_start)
+        scores.append(length + gain if gain > 0 else length)
         previous.append(index if gain > 0 else None)
 
     chains, free = [], set(range(len(anchors)))
-    for index in sorted(free, key=lambda index: -scores[index]):
+    for index in sorted(free, key=scores.__getitem__, reverse=True):
         chain = []
         while index in free:
             free.remove(index)
@@ -93,54 +121,88 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> list[list[An
     return chains
 
 
-def align_chain(
-    chain: Sequence[Anchor], text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit: float, min_words: int
-) -> Iterator[Alignment]:
-    """The passages along a chain that have at most one edit for every ``words_per_edit`` words.
+def may_align(
+    texts: tuple[np.ndarray, np.ndarray], sources: tuple[np.ndarray, np.ndarray], min_words: int, min_percent: int
+) -> np.ndarray:
+    """For each text, whether its source has ``min_percent`` of some ``min_words`` or more in a row, in any order.
 
-    An edit replaces, inserts or removes a word. The chain is cut at each gap that takes more than ``max_edits``, and
-    then at its costliest gaps until each part is dense enough. The parts grow outwards for as long as that pays.
-    One that stays under ``min_words`` takes in loose ends too, if they bring it to that length and leave it dense.
+    Both come as word codes with their bounds. A word that the source lacks takes an edit, so no other text has an
+    alignment of that length.
     """
-    chain = [a for a in chain if np.array_equal(text[a.start : a.end], source[a.source_start : a.source_end])]
-    costs = [
-        edit_distance(text[a.end : b.start].tolist(), source[a.source_end : b.source_start].tolist(), max_edits)
-        for a, b in pairwise(chain)
-    ]
-    cuts = [0, *(gap + 1 for gap, cost in enumerate(costs) if cost > max_edits), len(chain)]
-    parts = list(pairwise(cuts)) if chain else []
-    while parts:
-        low, high = parts.pop()
-        first, last, inner = chain[low], chain[high - 1], costs[low : high - 1]
-        if sum(inner) * words_per_edit > last.end - first.start:
-            cut = low + inner.index(max(inner)) + 1
-            parts += [(low, cut), (cut, high)]
-            continue
-        core = Alignment(first.start, last.end, first.source_start, last.source_end, sum(inner))
-        lefts, rights = _ends(core, text, source, max_edits, words_per_edit)
-        part = _grown(core, lefts[-1], rights[-1])
-        if part.end - part.start < min_words:
-            ends = product(*_ends(part, text, source, max_edits, _LOOSE_WORDS_PER_EDIT))
-            longer = (_grown(part, left, right) for left, right in ends)
-            fitting = (a for a in longer if a.end - a.start >= max(min_words, a.edits * words_per_edit))
-            part = max(fitting, key=lambda a: a.end - a.start - a.edits * _LOOSE_WORDS_PER_EDIT, default=part)
-        yield part
+
+    def slots(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        shifts = np.arange(len(bounds) - 1, dtype=np.uint32) * GOLDEN.astype(np.uint32)
+        return (codes + np.repeat(shifts, np.diff(bounds))) & (_WORD_SLOTS - 1)
+
+    is_held = np.zeros(_WORD_SLOTS, bool)
+    is_held[slots(*sources)] = True
+    rows, surplus = owners(texts[1]), bounds_of(100 * is_held[slots(*texts)] - min_percent)
+    # Each text lies far below the one before, so no range that leaves its text has a surplus.
+    before, after = surplus[:-1] - (rows << 40), surplus[1:] - (rows << 40)
+    lowest = np.minimum.accumulate(before)[: max(len(rows) - min_words + 1, 0)]
+    return np.bincount(rows[min_words - 1 :][after[min_words - 1 :] >= lowest], minlength=len(texts[1]) - 1) > 0
+
+
+class Aligner:
+    """Aligns chains into passages that have at most one edit for every ``words_per_edit`` words.
+
+    The chains of repetitive texts end in the same few ways over and over, so it remembers its latest hops.
+    """
+
+    def __init__(self, max_edits: int, words_per_edit: float, min_words: int) -> None:
+        self._limits = max_edits, words_per_edit, min_words
+        self._hop = lru_cache(_KNOWN_HOPS)(_hop)
+
+    def align(self, chain: Sequence[Anchor], text: np.ndarray, source: np.ndarray) -> Iterator[Alignment]:
+        """The passages along a chain.
+
+        An edit replaces, inserts or removes a word. The chain is cut at each gap that takes more than ``max_edits``,
+        and then at its costliest gaps until each part is dense enough. The parts grow outwards for as long as that
+        pays. One that stays under ``min_words`` takes in loose ends too, if they bring it to that length and leave it
+        dense.
+        """
+        max_edits, words_per_edit, min_words = self._limits
+        chain = [a for a in chain if text[a.start : a.end].tobytes() == source[a.source_start : a.source_end].tobytes()]
+        costs = [
+            edit_distance(text[a.end : b.start].tolist(), source[a.source_end : b.source_start].tolist(), max_edits)
+            for a, b in pairwise(chain)
+        ]
+        cuts = [0, *(gap + 1 for gap, cost in enumerate(costs) if cost > max_edits), len(chain)]
+        parts = list(pairwise(cuts)) if chain else []
+        while parts:
+            low, high = parts.pop()
+            first, last, inner = chain[low], chain[high - 1], costs[low : high - 1]
+            if sum(inner) * words_per_edit > last.end - first.start:
+                cut = low + inner.index(max(inner)) + 1
+                parts += [(low, cut), (cut, high)]
+                continue
+            core = Alignment(first.start, last.end, first.source_start, last.source_end, sum(inner))
+            lefts, rights = _ends(core, text, source, self._hop, max_edits, words_per_edit)
+            part = _grown(core, lefts[-1], rights[-1])
+            if (n_missing := min_words - (part.end - part.start)) > 0:
+                ends = product(*_ends(part, text, source, self._hop, max_edits, _LOOSE_WORDS_PER_EDIT))
+                longer = (_grown(part, left, right) for left, right in ends if left[0] + right[0] >= n_missing)
+                fitting = (a for a in longer if a.end - a.start >= a.edits * words_per_edit)
+                part = max(fitting, key=lambda a: a.end - a.start - a.edits * _LOOSE_WORDS_PER_EDIT, default=part)
+            yield part
 
 
 def edit_distance(text: list, source: list, most: int) -> float:
     """The Levenshtein distance, or infinity if it is over ``most``."""
     if text == source:
         return 0
+    if abs(len(text) - len(source)) > most:
+        return math.inf
     for edits, front in enumerate(islice(_wavefronts(text, source), most + 1)):
         if front.get(len(source) - len(text)) == len(text):
             return edits
     return math.inf
 
 
-def _ends(part: Alignment, text: np.ndarray, source: np.ndarray, *limits: float) -> tuple[list, list]:
+def _ends(part: Alignment, text: np.ndarray, source: np.ndarray, hop: Callable, *limits: float) -> tuple[list, list]:
     """The ways to extend an alignment to the left, and those to the right."""
-    lefts = _extend(text[: part.start][::-1], source[: part.source_start][::-1], *limits)
-    return [*lefts], [*_extend(text[part.end :], source[part.source_end :], *limits)]
+    lefts = _extend(text[: part.start][::-1], source[: part.source_start][::-1], hop, *limits)
+    return [*lefts], [*_extend(text[part.end :], source[part.source_end :], hop, *limits)]
 
 
 def _grown(part: Alignment, left: tuple[int, int, int], right: tuple[int, int, int]) -> Alignment:
@@ -153,21 +215,29 @@ def _grown(part: Alignment, left: tuple[int, int, int], right: tuple[int, int, i
     )
 
 
-def _extend(text: np.ndarray, source: np.ndarray, max_edits: int, words_per_edit: float) -> Iterator[tuple]:
+def _extend(
+    text: np.ndarray, source: np.ndarray, hop: Callable, max_edits: int, words_per_edit: float
+) -> Iterator[tuple]:
     """Hop by hop, the words of each text that an alignment from their starts takes in, and its edits. Each hop pays."""
     reach = math.ceil((max_edits + 1) * words_per_edit)
     taken = source_taken = total = 0
     while True:
         yield taken, source_taken, total
-        ahead, source_ahead = text[taken:][:reach].tolist(), source[source_taken:][:reach].tolist()
-        tries = _most_edits(ahead, source_ahead, max_edits, words_per_edit) + 1
-        for edits, front in enumerate(islice(_wavefronts(ahead, source_ahead), tries)):
-            shift = max(front, key=front.get)
-            if front[shift] >= max(edits * words_per_edit, 1):
-                taken, source_taken, total = taken + front[shift], source_taken + front[shift] + shift, total + edits
-                break
-        else:
+        ahead, source_ahead = text[taken : taken + reach], source[source_taken : source_taken + reach]
+        if not (step := hop(ahead.tobytes(), source_ahead.tobytes(), text.dtype.char, max_edits, words_per_edit)):
             return
+        taken, source_taken, total = taken + step[0], source_taken + step[1], total + step[2]
+
+
+def _hop(ahead: bytes, source_ahead: bytes, word_type: str, max_edits: int, words_per_edit: float) -> tuple | None:
+    """The words of each text that the fewest edits which pay take in from their starts, and those edits."""
+    text, source = memoryview(ahead).cast(word_type).tolist(), memoryview(source_ahead).cast(word_type).tolist()
+    tries = _most_edits(text, source, max_edits, words_per_edit) + 1
+    for edits, front in enumerate(islice(_wavefronts(text, source), tries)):
+        shift = max(front, key=front.get)
+        if front[shift] >= max(edits * words_per_edit, 1):
+            return front[shift], front[shift] + shift, edits
+    return None
 
 
 def _most_edits(text: list, source: list, max_edits: int, words_per_edit: float) -> int:

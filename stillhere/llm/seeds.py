@@ -2,6 +2,7 @@
 
 There is a seed at every word, too many for a row each. So they travel in compressed packets: from a slice of texts to
 the bucket of their hash, and back if another text has them too. A slice sends each seed once, however often it has it.
+Repetitive text has a run of shared seeds at every word as well, so the runs of a text stay packed together.
 """
 
 from __future__ import annotations
@@ -18,24 +19,38 @@ from pyspark.sql import functions as F
 
 from stillhere.llm.arrays import (
     GOLDEN,
+    as_binary,
+    as_lists,
     as_objects,
     bounds_of,
     changes,
     flat_bytes,
     gram_hashes,
     mixed,
+    owners,
     ranges,
+    row_sums,
     run_bounds,
 )
 from stillhere.llm.batches import Columns, map_tasks, whole_groups
 from stillhere.session import shuffle_partitions
 from stillhere.sources.scratch import Scratch
 
-SEEDS = "seed long, text_id long, position int"
-RUNS = "text_id long, position int, source long, source_position int, length int, n_holders long, is_echo boolean"
+# The runs of a text, as records of ``_RUN``. If Spark splits the texts anew between passes, it has a row from each.
+RUNS = "text_id long, runs binary"
+_RUN = np.dtype(
+    {
+        "names": ["position", "source", "source_position", "length", "n_holders", "is_echo"],
+        "formats": [np.int32, np.int64, np.int32, np.int32, np.int64, bool],
+    }
+)
+
+# Where a text's ``n_seeds`` of full length begin: at ``counts`` words in a row from each of ``positions``.
+_PIECED = "text_id long, positions array<int>, counts array<int>, n_seeds long"
 
 # A text travels as four bytes a word.
 WORD_CODE = np.uint32
+CODED = "text_id long, codes binary, n_words long"
 
 # A table of numbers on its way to ``key``. It is about the slice ``origin``, and lists either seeds or their repeats.
 _PACKET = "key long, origin long, is_repeats boolean, table binary"
@@ -48,37 +63,37 @@ _SLICE_WORDS = 2**19
 _PASSES = 2
 
 
+def flat_codes(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word codes in a binary array, and their bounds."""
+    data, bounds = flat_bytes(codes)
+    return data.view(WORD_CODE), bounds // np.dtype(WORD_CODE).itemsize
+
+
+def only_texts(coded: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``coded`` with these ``ids``. They are saved, so that Spark broadcasts them if they are few."""
+    return coded.join(scratch.save(ids), "text_id", "semi")
+
+
 class CodedTexts:
     """A slice of rows with a ``text_id`` and the ``codes`` of its words."""
 
     def __init__(self, batch: pa.RecordBatch) -> None:
-        data, bounds = flat_bytes(batch["codes"])
         self._ids = batch["text_id"].to_numpy()
-        self._codes = data.view(WORD_CODE)
-        self._bounds = bounds // self._codes.itemsize
+        self._codes, self._bounds = flat_codes(batch["codes"])
 
     def seeds(self, length: int, part: int) -> Columns:
-        """The k-mers of ``length`` words that belong to the pass ``part``, as ``SEEDS``, by hash and then by place."""
+        """The k-mers of ``length`` words that belong to the pass ``part``: hash, text and position, sorted so."""
         hashes, places = gram_hashes(self._codes, length), self._starts(length)
         places = places[np.flatnonzero(hashes.astype(np.uint8)[places] % _PASSES == part)]
         seeds = hashes[places].view(np.int64)
         order = _stable_order(seeds)
         return seeds[order], *(column[order] for column in self._located(places))
 
-    def full_seeds(self, positions: pa.Array, counts: pa.Array, length: int, full_length: int) -> Columns:
-        """Every k-mer of ``full_length`` words whose seeds of ``length`` are all shared, as ``SEEDS``.
-
-        The shared ones are ``counts`` in a row from each of ``positions``. No other k-mer can occur in a second text.
-        Those within a single run are left out: they occur just where the run does, which is an anchor already.
-        """
+    def seeds_at(self, positions: pa.Array, counts: pa.Array, length: int) -> Columns:
+        """Hash, text and position of the k-mers of ``length`` words, ``counts`` in a row from each of ``positions``."""
         firsts = positions.flatten().to_numpy() + np.repeat(self._bounds[:-1], positions.value_lengths().to_numpy())
-        counts, last = counts.flatten().to_numpy(), full_length - length
-        order = firsts.argsort()
-        shared, runs = ranges(firsts[order], counts[order]), np.repeat(order, counts[order])
-        starts = np.arange(len(shared) - last)
-        places = shared[starts[(shared[last:] - shared[starts] == last) & (runs[last:] != runs[starts])]]
-        places = places[places + full_length <= self._bounds[self._bounds.searchsorted(places, "right")]]
-        return gram_hashes(self._codes, full_length)[places].view(np.int64), *self._located(places)
+        places = ranges(firsts, counts.flatten().to_numpy())
+        return gram_hashes(self._codes, length)[places].view(np.int64), *self._located(places)
 
     def _starts(self, length: int) -> np.ndarray:
         """The words at which ``length`` words of one text begin."""
@@ -98,21 +113,88 @@ def shared_runs(coded: DataFrame, length: int, context: int, scratch: Scratch) -
     ``is_echo``, a text still has each of its sequences of ``context`` runs; of periodic text, little else is left.
     """
     spark = coded.sparkSession
-    n_words = (coded.agg(F.sum(F.length("codes"))).first()[0] or 0) // np.dtype(WORD_CODE).itemsize
+    n_words = coded.agg(F.sum("n_words")).first()[0] or 0
     n_buckets = max(n_words // (_PASSES * _BUCKET_SEEDS), 2 * shuffle_partitions(spark))
-    with Scratch(spark, "seeds") as passes:
+    passes = [partial(_every_seed, length=length, part=part) for part in range(_PASSES)]
+    return _exchange(coded, passes, n_buckets, length, context, scratch)
+
+
+def full_runs(coded: DataFrame, runs: DataFrame, length: int, full_length: int, scratch: Scratch) -> DataFrame:
+    """``shared_runs`` for the k-mers of ``full_length`` words whose seeds of ``length`` are all in ``runs``.
+
+    No other k-mer can occur in a second text. Those within a single run are left out: they occur just where the run
+    does, which is an anchor already.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in whole_groups(batches, "text_id"):
+            yield _pieced(batch, length, full_length)
+
+    pieced = scratch.save(map_tasks(runs.repartition("text_id").sortWithinPartitions("text_id"), search, _PIECED))
+    n_seeds = pieced.agg(F.sum("n_seeds")).first()[0] or 0
+    n_buckets = max(n_seeds // _BUCKET_SEEDS, shuffle_partitions(coded.sparkSession))
+    texts = only_texts(coded, pieced.select("text_id"), scratch).join(pieced, "text_id")
+    return _exchange(texts, [partial(_pieced_seeds, length=full_length)], n_buckets, full_length, 1, scratch)
+
+
+def unpack_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each run in some rows of ``RUNS``, its text and its record."""
+    data, bounds = flat_bytes(batch["runs"])
+    return np.repeat(batch["text_id"].to_numpy(), np.diff(bounds) // _RUN.itemsize), data.view(_RUN)
+
+
+def ordered_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """``unpack_runs`` in the order of their positions, for rows that are sorted by text."""
+    texts, runs = unpack_runs(batch)
+    return texts, runs.take(((changes(texts).cumsum() << 32) + runs["position"]).argsort(kind="stable"))
+
+
+def _exchange(
+    texts: DataFrame, passes: list[Callable], n_buckets: int, length: int, context: int, scratch: Scratch
+) -> DataFrame:
+    """The ``RUNS`` of the shared seeds. Each of ``passes`` gives ``_send`` a task's seeds, slice by slice."""
+    with Scratch(texts.sparkSession, "seeds") as answered:
         answers = []
-        for part in range(_PASSES):
-            packets = map_tasks(coded, partial(_send, length=length, part=part, n_buckets=n_buckets), _PACKET)
-            answers.append(passes.save(_deliver(packets, _answer, _PACKET)))
+        for slices in passes:
+            packets = map_tasks(texts, partial(_send, slices=slices, n_buckets=n_buckets), _PACKET)
+            answers.append(answered.save(_deliver(packets, _answer, _PACKET)))
         receive = partial(_runs, length=length, context=context)
         return scratch.save(_deliver(reduce(DataFrame.union, answers), receive, RUNS))
 
 
-def _send(batches: Iterator[pa.RecordBatch], length: int, part: int, n_buckets: int) -> Iterator[Columns]:
+def _every_seed(batches: Iterator[pa.RecordBatch], length: int, part: int) -> Iterator[tuple[int, Columns]]:
+    """For each slice, one of its texts as its name, and its sorted seeds of the pass ``part``."""
+    for batch in _gathered(batches, lambda batch: batch["n_words"].sum().as_py()):
+        yield batch["text_id"][0].as_py(), CodedTexts(batch.sort_by("text_id")).seeds(length, part)
+
+
+def _pieced(batch: pa.RecordBatch, length: int, full_length: int) -> Columns:
+    """The rows of ``_PIECED``: the k-mers that begin in one run and end in a later one, with no seed missing."""
+    texts, runs = ordered_runs(batch)
+    starts, last = (changes(texts).cumsum() << 32) + runs["position"], full_length - length
+    ends = starts + runs["length"] - length + 1
+    unbroken = run_bounds(starts - bounds_of(ends - starts)[:-1])
+    lows, highs = np.maximum(starts, ends - last), np.minimum(ends, ends[unbroken[1:] - 1][owners(unbroken)] - last)
+    texts, lows, counts = (column[lows < highs] for column in (texts, lows, highs - lows))
+    spans = run_bounds(lows - bounds_of(counts)[:-1])
+    texts, positions, counts = texts[spans[:-1]], lows[spans[:-1]] % 2**32, row_sums(counts, spans)
+    bounds = run_bounds(texts)
+    return texts[bounds[:-1]], as_lists(positions, bounds), as_lists(counts, bounds), row_sums(counts, bounds)
+
+
+def _pieced_seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, Columns]]:
+    """``_every_seed`` for texts with the columns of ``_PIECED``. Their seeds are sparse, so those are gathered."""
+    found = (CodedTexts(batch).seeds_at(batch["positions"], batch["counts"], length) for batch in batches)
+    for batch in _gathered((pa.record_batch(list(columns), ["seed", "text_id", "position"]) for columns in found), len):
+        seeds, texts, positions = map(np.asarray, batch.columns)
+        order = texts.argsort(kind="stable")
+        order = order[_stable_order(seeds[order])]
+        yield int(texts[0]), (seeds[order], texts[order], positions[order])
+
+
+def _send(batches: Iterator[pa.RecordBatch], slices: Callable, n_buckets: int) -> Iterator[Columns]:
     """A slice's first occurrence of each seed, with its holders and the marks of its repeats; and those repeats."""
-    for batch in _gathered(batches):
-        seeds, texts, positions = CodedTexts(batch.sort_by("text_id")).seeds(length, part)
+    for origin, (seeds, texts, positions) in slices(batches):
         if not len(seeds):
             continue
         is_first = changes(seeds)
@@ -121,7 +203,7 @@ def _send(batches: Iterator[pa.RecordBatch], length: int, part: int, n_buckets:
         n_holders, marks = np.ones(len(firsts), np.uint32), np.zeros(len(firsts), np.uint32)
         np.add.at(n_holders, repeated, (texts[repeats] != texts[repeats - 1]).astype(np.uint32))
         np.add.at(marks, repeated, _marks(texts[repeats], positions[repeats]))
-        origin, buckets = batch["text_id"][0].as_py(), (((seeds[firsts] >> 32) + 2**31) * n_buckets) >> 32
+        buckets = (((seeds[firsts] >> 32) + 2**31) * n_buckets) >> 32
         yield _packets(buckets, origin, False, [texts[firsts], positions[firsts], seeds[firsts], n_holders, marks])
         # Repeats go round the buckets, under a key of their own.
         heads = firsts[repeated]
@@ -129,15 +211,15 @@ def _send(batches: Iterator[pa.RecordBatch], length: int, part: int, n_buckets:
         yield _packets(np.full(len(repeats), ~origin), origin, True, columns)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch], words_in: Callable) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``_SLICE_WORDS``."""
-    held, n_bytes = [], 0
+    held, n_words = [], 0
     for batch in batches:
         held.append(batch)
-        n_bytes += batch["codes"].nbytes
-        if n_bytes >= _SLICE_WORDS * np.dtype(WORD_CODE).itemsize:
+        n_words += words_in(batch)
+        if n_words >= _SLICE_WORDS:
             yield pa.concat_batches(held)
-            held, n_bytes = [], 0
+            held, n_words = [], 0
     if held:
         yield pa.concat_batches(held)
 
@@ -187,7 +269,9 @@ def _runs(packets: pa.RecordBatch, length: int, context: int) -> Iterator[Column
     firsts = np.flatnonzero(is_new)
     lengths = np.diff(firsts, append=len(text)) + length - 1
     places = text[firsts], position[firsts], source[firsts], source_position[firsts]
-    yield *places, lengths, n_holders[firsts], _echoes(*places, context)
+    runs = np.rec.fromarrays([*places[1:], lengths, n_holders[firsts], _echoes(*places, context)], _RUN)
+    bounds = run_bounds(places[0])
+    yield places[0][bounds[:-1]], as_binary(runs.view(np.uint8), bounds * _RUN.itemsize)
 
 
 def _echoes(text: np.ndarray, position: np.ndarray, source: np.ndarray, place: np.ndarray, context: int) -> np.ndarray:

@@ -11,18 +11,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillhere.llm.arrays import as_lists, bounds_of, changes, mixed, ranges, run_bounds
-from stillhere.llm.batches import Columns, map_tasks, whole_groups
+from stillhere.llm.batches import Columns, map_slices, map_tasks, whole_groups
+from stillhere.llm.seeds import ordered_runs, unpack_runs
 from stillhere.sources.scratch import Scratch
 
 # The runs around a run, as a set of 256 hashed bits. Runs that share a bit can only let a holder pass in vain.
 _AROUND = [f"around{word}" for word in range(4)]
 _AROUND_TYPED = ", ".join(f"{word} long" for word in _AROUND)
 
+# The bit of a run in ``anywhere``, a set of 64 that stands for all the open runs which a holder has.
+_OWN_BIT = "shiftleft(1L, int(xxhash64(source, source_position) & 63))"
+
 _NAME = ["source", "source_position"]
 _RUN = ["text_id", "position", "length", "n_holders", *_NAME]
+_PLACED = "text_id long, position int, length int, source long, source_position int"
 _OPEN = f"""text_id long, position int, length int, n_holders long, source long, source_position int, n_tried long,
     aligned_to int, n_needed int, {_AROUND_TYPED}"""
-_HELD = f"source long, source_position int, holder long, places array<int>, {_AROUND_TYPED}"
+_HELD = f"source long, source_position int, holder long, places array<int>, anywhere long, {_AROUND_TYPED}"
 
 # Holders are ranked within ranges of so many ids, so that no task gets all the holders of a frequent run.
 _RANK_IDS = 2**16
@@ -41,21 +46,36 @@ class Stretches:
     min_words: int
     min_shared: int
 
-    def open_runs(self, runs: DataFrame, alignments: DataFrame, n_tried: int = 0) -> DataFrame:
-        """Those of ``runs`` that lie in an open stretch, in the texts that have holders left to try.
+    def open_runs(self, runs: DataFrame, alignments: DataFrame) -> DataFrame:
+        """A row for each of the ``shared_runs`` that lies in an open stretch, in the texts with holders left to try.
 
-        ``runs`` may be an earlier result, whose probes have met their first ``n_tried`` holders since. Only the holders
-        of probes need trying: the other runs alone make no stretch open. A run is a probe if ``n_needed`` is not 0, and
-        a holder must have so many of the runs around it. Probes are chosen anew each time, so that a frequent run is
-        spared as soon as an alignment spans it.
+        Only the holders of probes need trying: the other runs alone make no stretch open. A run is a probe if
+        ``n_needed`` is not 0, and a holder must have so many of the runs around it.
+        """
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in whole_groups(batches, "text_id"):
+                texts, own = ordered_runs(batch)
+                rows = np.array([texts, *(own[name] for name in _RUN[1:]), np.zeros_like(texts)])
+                aligned = np.pad(np.array(batch.columns[:3], np.int64), [(0, len(rows) - 3), (0, 0)])
+                rows = np.hstack([rows[:, texts != own["source"]], aligned[:, aligned[2] > 0]])
+                yield from self._open_runs(rows[:, rows[0].argsort(kind="stable")])
+
+        rows = runs.selectExpr("text_id", "0 AS position", "0 AS length", "runs")
+        rows = rows.union(alignments.selectExpr("text_id", "start", "end - start", "binary('')"))
+        return map_tasks(_text_by_text(rows), search, _OPEN)
+
+    def still_open(self, open_runs: DataFrame, alignments: DataFrame, n_tried: int) -> DataFrame:
+        """What is left of ``open_runs`` when their probes have met their first ``n_tried`` holders.
+
+        Probes are chosen anew each time, so that a frequent run is spared as soon as an alignment spans it.
         """
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in whole_groups(batches, "text_id"):
                 yield from self._open_runs(np.array(batch.columns, np.int64))
 
-        tried = f"if(n_needed > 0, {n_tried}, n_tried)" if n_tried else "0"
-        runs = runs.where("text_id != source").selectExpr(*_RUN, f"{tried} AS n_tried")
+        runs = open_runs.selectExpr(*_RUN, f"if(n_needed > 0, {n_tried}, n_tried) AS n_tried")
         # An alignment travels as a run without holders.
         rows = runs.union(alignments.selectExpr("text_id", "start", "end - start", "0", "0", "0", "0"))
         return map_tasks(_text_by_text(rows), search, _OPEN)
@@ -63,24 +83,32 @@ class Stretches:
     def ranked_holders(self, runs: DataFrame, open_runs: DataFrame, scratch: Scratch) -> DataFrame:
         """Each ``holder`` of an open run: the run's ``places`` in it, the runs around them, and its ``rank`` from 0."""
 
+        def without_echoes(batch: pa.RecordBatch) -> Columns:
+            texts, own = unpack_runs(batch)
+            columns = texts, *(own[name] for name in ("position", "length", *_NAME))
+            return [column[~own["is_echo"]] for column in columns]
+
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in whole_groups(batches, "text_id"):
-                yield self._held(*np.array(batch.columns, np.int64))
+                yield self._held(np.array(batch.columns, np.int64))
 
-        wanted = runs.where("NOT is_echo").join(scratch.save(open_runs.select(*_NAME).distinct()), _NAME)
-        held = map_tasks(_text_by_text(wanted.select("text_id", "position", "length", *_NAME)), describe, _HELD)
+        names = scratch.save(open_runs.select(*_NAME).distinct())
+        wanted = map_slices(runs, without_echoes, _PLACED).join(names, _NAME)
+        wanted = _text_by_text(wanted).selectExpr("text_id", "position", "length", f"{_OWN_BIT} AS bit", *_NAME)
+        held = map_tasks(wanted, describe, _HELD)
         holders = scratch.save(held).withColumn("ids", F.expr(f"holder div {_RANK_IDS}"))
         in_range = F.row_number().over(Window.partitionBy(*_NAME, "ids").orderBy("holder")) - 1
         before = F.sum("count").over(Window.partitionBy(*_NAME).orderBy("ids")) - F.col("count")
         offsets = holders.groupBy(*_NAME, "ids").count().withColumn("before", before)
         holders = holders.join(offsets, [*_NAME, "ids"]).withColumn("rank", F.col("before") + in_range)
-        return scratch.save(holders.select(*_NAME, "holder", "places", "rank", *_AROUND))
+        return scratch.save(holders.select(*_NAME, "holder", "places", "rank", "anywhere", *_AROUND))
 
     def matches(self, open_runs: DataFrame, holders: DataFrame, n_holders: int) -> DataFrame:
         """The ``runs`` that a text shares, around its probes, with each new ``holder`` of their first ``n_holders``.
 
         A run has its ``position`` and ``length`` in the text, and its ``places`` in the holder. Holders that lack the
-        runs around a probe are passed over within the join, and make no rows.
+        runs around a probe are passed over within the join, and make no rows. Nor do the runs that a holder lacks, or
+        those that the pair has met in its ``previous`` tile.
         """
         first, last = f"position div {self.min_words}", f"(position + length) div {self.min_words}"
         probes = open_runs.where("n_needed > 0 AND n_holders - 1 > n_tried").selectExpr(
@@ -89,11 +117,14 @@ class Stretches:
         n_common = " + ".join(f"bit_count(probe.{word} & held.{word})" for word in _AROUND)
         tried = probes.distinct().alias("probe").join(holders.where(f"rank < {n_holders}").alias("held"), _NAME)
         tried = tried.where(f"holder < text_id AND rank >= n_tried AND {n_common} >= n_needed")
-        pairs = tried.select("text_id", "tile", "holder").distinct()
+        pairs = tried.groupBy("text_id", "holder", "anywhere").agg(F.expr("sort_array(collect_set(tile)) AS tiles"))
+        tiles = "inline(transform(tiles, (tile, i) -> named_struct('tile', tile, 'previous', get(tiles, i - 1))))"
+        pairs = pairs.selectExpr("text_id", "holder", "anywhere", tiles)
         nearby = open_runs.withColumn("tile", F.expr(f"explode(sequence({first} - 1, {last} + 1))"))
         own = F.expr("collect_list(struct(position, length, aligned_to)) AS own")
-        nearby = nearby.groupBy("text_id", "tile", *_NAME).agg(own)
-        matches = pairs.join(nearby, ["text_id", "tile"]).join(holders, [*_NAME, "holder"])
+        nearby = nearby.groupBy("text_id", "tile", *_NAME).agg(own, F.expr(f"max({first}) - 1 AS all_from"))
+        is_wanted = f"(anywhere & {_OWN_BIT}) != 0 AND (previous IS NULL OR previous < all_from)"
+        matches = pairs.join(nearby, ["text_id", "tile"]).where(is_wanted).join(holders, [*_NAME, "holder"])
         matches = matches.select("text_id", "holder", F.inline("own"), "places")
         matches = matches.groupBy("text_id", "holder").agg(
             F.expr("sort_array(collect_set(struct(position, length, places))) AS runs"),
@@ -157,7 +188,8 @@ class Stretches:
             return 1
         return 2 + np.sort(shares)[::-1].cumsum().searchsorted(missing)
 
-    def _held(self, texts: np.ndarray, positions: np.ndarray, lengths: np.ndarray, *name: np.ndarray) -> Columns:
+    def _held(self, rows: np.ndarray) -> Columns:
+        texts, positions, lengths, own_bits, *name = rows
         starts, reach = (changes(texts).cumsum() << 32) + positions, 2 * (self.min_words - self.seed_words)
         lows = (starts + lengths).searchsorted(starts - reach)
         highs = starts.searchsorted(starts + lengths + reach, "right")
@@ -167,7 +199,8 @@ class Stretches:
         keys = [column[order] for column in (*name, texts)]
         bounds = run_bounds(*keys)
         around = np.bitwise_or.reduceat(around[order], bounds[:-1])
-        return *(key[bounds[:-1]] for key in keys), as_lists(positions[order], bounds), *around.T
+        anywhere = np.bitwise_or.reduceat(own_bits, run_bounds(texts)[:-1])[changes(texts).cumsum()[bounds[:-1]] - 1]
+        return *(key[bounds[:-1]] for key in keys), as_lists(positions[order], bounds), anywhere, *around.T
 
     def _has_open(self, seeds: np.ndarray) -> bool:
         return seeds[0, -1] - seeds[0, 0] + self.seed_words >= self.min_shared and self._open_to(seeds).any()

@@ -5,7 +5,7 @@
    Short seeds, one at every word, find edited passages. Where all of those recur, seeds of full length follow,
    so that no exact repeat is lost to an earlier text which holds just a fragment of it.
 3. The matches between two texts are chained in order, with gap costs, through a Fenwick tree.
-4. Each chain is aligned against the two stretches of words around it.
+4. Each chain is aligned against the two stretches of words around it, if those have enough words in common.
 5. Stretches whose seeds recur but gave no passage are joined with the next holders of those seeds, more of them each
    time, until they are aligned or the holders run out. A holder is paired only if it has the seeds around them too.
 """
@@ -16,7 +16,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,9 @@ from stillhere.llm.batches import (
     with_computed,
     with_joined,
 )
-from stillhere.llm.chaining import Anchor, align_chain, collinear_chains
+from stillhere.llm.chaining import Aligner, Anchor, Spans, collinear_chains, may_align
 from stillhere.llm.copies import number_texts, text_digest, with_text
-from stillhere.llm.seeds import SEEDS, WORD_CODE, CodedTexts, shared_runs
+from stillhere.llm.seeds import CODED, WORD_CODE, flat_codes, full_runs, only_texts, shared_runs, unpack_runs
 from stillhere.llm.stretches import Stretches
 from stillhere.llm.words import Words, count_words
 from stillhere.sources.scratch import Scratch
@@ -51,6 +51,9 @@ _RESULT = """text string, n_words long, n_removed_words long, has_repeat boolean
 # How many holders of a seed an open stretch meets at first, and the factor by which that number then grows.
 _FIRST_HOLDERS, _MORE_HOLDERS = 4, 16
 
+# The chains with later holders leave Python in batches of so many.
+_BATCH_CHAINS = 2**11
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -96,11 +99,11 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     """
     with Scratch(docs.sparkSession, "passages") as scratch:
         texts = number_texts(docs, scratch)
-        coded = scratch.save(map_slices(with_text(texts, docs), _encode, "text_id long, codes binary"))
+        coded = scratch.save(map_slices(with_text(texts, docs), _encode, CODED))
         runs = shared_runs(coded, rules.seed_words, rules.min_words, scratch)
-        with Scratch(docs.sparkSession, "anchors") as seeds:
-            chains = scratch.save(_chain(_anchors(runs, coded, rules, seeds), rules))
-        alignments = _with_later_holders(scratch.save(_align(chains, coded, rules)), runs, coded, rules, scratch)
+        anchors = runs.union(full_runs(coded, runs, rules.seed_words, rules.min_words, scratch))
+        chains = scratch.save(_chain(anchors, rules))
+        alignments = _with_later_holders(_align(chains, coded, rules, scratch), runs, coded, rules, scratch)
         passages = alignments.where(F.col("end") - F.col("start") >= rules.min_words)
         findings = scratch.result(_findings(texts, passages))
     packed = private_name()
@@ -112,35 +115,7 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
 
 def _encode(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    return batch["text_id"], as_binary(words.hashes().astype(WORD_CODE), words.bounds)
-
-
-def _anchors(runs: DataFrame, coded: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """Each run and full seed that an earlier text has too, with its ``length`` and its place in the earliest."""
-
-    def full_seeds(batch: pa.RecordBatch) -> Columns:
-        return CodedTexts(batch).full_seeds(batch["position"], batch["n_seeds"], rules.seed_words, rules.min_words)
-
-    run = F.struct("position", (F.col("length") - rules.seed_words + 1).alias("n_seeds"))
-    shared = runs.groupBy("text_id").agg(F.collect_list(run).alias("runs"), F.sum("length").alias("n_words"))
-    shared = shared.where(F.col("n_words") >= rules.min_words).select("text_id", "runs.position", "runs.n_seeds")
-    full = _shared(scratch.save(map_slices(coded.join(shared, "text_id"), full_seeds, SEEDS)), scratch)
-    both = runs.drop("n_holders", "is_echo").union(full.withColumn("length", F.lit(rules.min_words)))
-    return both.where("text_id != source")
-
-
-def _shared(seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """The occurrences of the seeds that several texts have, each with the first ``source`` and ``source_position``."""
-    # Text and position as one decimal, which unlike a struct can be aggregated in a hash table.
-    place = f"CAST(text_id AS decimal(19)) * {2**31} + position"
-    firsts = seeds.groupBy("seed").agg(
-        F.expr("min(text_id) AS source"),
-        F.expr(f"min_by(position, {place}) AS source_position"),
-        F.expr("max(text_id) AS last"),
-    )
-    # Spark splits the large keys of a join only if neither side is an aggregate on them, so that is saved first.
-    firsts = scratch.save(firsts.where("last > source").drop("last"))
-    return seeds.join(firsts, "seed").select("text_id", "position", "source", "source_position")
+    return batch["text_id"], as_binary(words.hashes().astype(WORD_CODE), words.bounds), words.counts
 
 
 def _with_later_holders(
@@ -155,17 +130,22 @@ def _with_later_holders(
     while not open_runs.isEmpty():
         chains = scratch.save(_chain_pairs(stretches.matches(open_runs, holders, n_holders), stretches, rules))
         if not chains.isEmpty():
-            ids = scratch.save(chains.selectExpr("explode(array(text_id, source)) AS text_id").distinct())
-            alignments = alignments.union(scratch.save(_align(chains, coded.join(ids, "text_id", "semi"), rules)))
-        open_runs = scratch.save(stretches.open_runs(open_runs, alignments, n_holders))
+            alignments = alignments.union(_align(chains, coded, rules, scratch))
+        open_runs = scratch.save(stretches.still_open(open_runs, alignments, n_holders))
         n_holders *= _MORE_HOLDERS
     return alignments
 
 
 def _chain(anchors: DataFrame, rules: PassageRules) -> DataFrame:
+    """The chains of each text's runs with the earliest texts that have them."""
+
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "text_id"):
-            yield transposed(list(_chains(_merged_anchors(batch.columns, rules.min_words), rules)), 7)
+            texts, runs = unpack_runs(batch)
+            if (is_later := texts != runs["source"]).any():
+                columns = texts, runs["position"], runs["source"], runs["source_position"], runs["length"]
+                merged = _merged_anchors([column[is_later] for column in columns], rules.min_words)
+                yield transposed(list(_chains(merged, rules)), 7)
 
     # A text has at most two anchors a word, so a group is no larger than its own text.
     return map_tasks(anchors.repartition("text_id").sortWithinPartitions("text_id"), chain, _CHAIN)
@@ -184,7 +164,7 @@ def _chain_pairs(matches: DataFrame, stretches: Stretches, rules: PassageRules)
                 if bisect_left(dense, first.source_start) < bisect_left(dense, last.source_end):
                     yield row
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def pair_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             starts, lengths, places = batch["runs"].flatten().flatten()
             starts, lengths, counts, places = map(np.array, (starts, lengths, places.value_lengths(), places.flatten()))
@@ -193,8 +173,12 @@ def _chain_pairs(matches: DataFrame, stretches: Stretches, rules: PassageRules)
             for text, source, (first, last) in zip(texts, sources, pairwise(runs), strict=True):
                 start, length = (np.repeat(column[first:last], counts[first:last]) for column in (starts, lengths))
                 anchors = np.broadcast_arrays(text, start, source, places[bounds[first] : bounds[last]], length)
-                if chains := list(dense_chains(anchors)):
-                    yield transposed(chains, 7)
+                yield from dense_chains(anchors)
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = pair_chains(batches)
+        while chains := list(islice(rows, _BATCH_CHAINS)):
+            yield transposed(chains, 7)
 
     return map_tasks(matches, chain, _CHAIN)
 
@@ -241,36 +225,49 @@ def _chains(anchors: np.ndarray, rules: PassageRules) -> Iterator[tuple]:
     source_starts, source_ends = anchors[:, 3], anchors[:, 3] + anchors[:, 4]
     spans = np.maximum.reduceat(source_ends, bounds[:-1]) - np.minimum.reduceat(source_starts, bounds[:-1])
     for pair in np.flatnonzero(spans >= rules.min_chain_words):
-        rows, matched = anchors[bounds[pair] : bounds[pair + 1]].tolist(), {}
+        rows, matched = anchors[bounds[pair] : bounds[pair + 1]].tolist(), Spans()
         for chain in collinear_chains([Anchor(*row[2:]) for row in rows], rules.gap_cost):
             first, last = chain[0], chain[-1]
             span = min(last.end - first.start, last.source_end - first.source_start)
-            if span >= rules.min_chain_words and matched.get(first.start, 0) < last.end:
-                matched.update((at, max(a.end, matched.get(at, 0))) for a in chain for at in range(a.start, a.end))
+            if span >= rules.min_chain_words and not matched.one_holds(first.start, last.end):
+                for anchor in chain:
+                    matched.add(anchor.start, anchor.end)
                 low, source_low = max(first.start - rules.margin, 0), max(first.source_start - rules.margin, 0)
                 yield *rows[0][:2], chain, low, last.end + rules.margin, source_low, last.source_end + rules.margin
 
 
-def _align(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
+def _align(chains: DataFrame, coded: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
     def with_words(rows: DataFrame, key: str, prefix: str) -> DataFrame:
         size = np.dtype(WORD_CODE).itemsize
         stretch = F.expr(f"substring(codes, {size} * {prefix}low + 1, {size} * ({prefix}high - {prefix}low))")
-        return rows.join(coded.toDF(key, "codes"), key).withColumn(f"{prefix}words", stretch).drop("codes")
-
-    def align(batch: pa.RecordBatch) -> Columns:
-        found, words_per_edit = [], 100 / (100 - rules.min_percent)
-        for text_id, source, anchors, low, source_low, *stretches in zip(*map(as_objects, batch.columns), strict=True):
-            chain = [Anchor(*anchor) for anchor in (np.stack(anchors) - [low, source_low, 0]).tolist()]
+        return rows.join(chained.toDF(key, "codes"), key).withColumn(f"{prefix}words", stretch).drop("codes")
+
+    def passages(batch: pa.RecordBatch, aligner: Aligner) -> Iterator[tuple]:
+        counts = batch["anchors"].value_lengths().to_numpy()
+        anchors = np.array(batch["anchors"].flatten().flatten()).reshape(-1, 3)
+        anchors[:, :2] -= np.repeat(np.column_stack([batch["low"], batch["source_low"]]), counts, axis=0)
+        anchors = map(Anchor._make, anchors.tolist())
+        rows = (as_objects(batch[name]) for name in ("text_id", "source", "low", "words", "source_words"))
+        for count, text_id, source, low, *stretches in zip(counts.tolist(), *rows, strict=True):
             words = (np.frombuffer(stretch, WORD_CODE) for stretch in stretches)
-            for passage in align_chain(chain, *words, rules.max_edits, words_per_edit, rules.min_words):
-                # A shorter one is no passage, and spans no stretch either.
-                if passage.end - passage.start >= rules.min_shared_words:
-                    found.append((text_id, source, low + passage.start, low + passage.end, passage.edits))
-        return transposed(found, 5)
+            for passage in aligner.align(list(islice(anchors, count)), *words):
+                if passage.end - passage.start >= shortest:
+                    yield text_id, source, low + passage.start, low + passage.end, passage.edits
 
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        aligner = Aligner(rules.max_edits, 100 / (100 - rules.min_percent), rules.min_words)
+        for batch in batches:
+            words = flat_codes(batch["words"]), flat_codes(batch["source_words"])
+            if (hopeful := may_align(*words, shortest, rules.min_percent)).any():
+                yield transposed(list(passages(batch.filter(hopeful), aligner)), 5)
+
+    # A shorter alignment is no passage, and spans no stretch either.
+    shortest = max(rules.min_shared_words, 1)
+    ids = chains.selectExpr("explode(array(text_id, source)) AS text_id").distinct()
+    chained = only_texts(coded, ids, scratch).select("text_id", "codes")
     both = with_words(with_words(chains, "source", "source_"), "text_id", "")
     columns = "text_id", "source", "anchors", "low", "source_low", "words", "source_words"
-    return map_slices(both.select(*columns), align, _PASSAGE)
+    return scratch.save(map_tasks(both.select(*columns), align, _PASSAGE))
 
 
 def _findings(texts: DataFrame, passages: DataFrame) -> DataFrame:

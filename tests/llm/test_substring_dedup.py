@@ -2,16 +2,18 @@
 
 import math
 import random
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stillhere.llm import plans
-from stillhere.llm.chaining import Anchor, collinear_chains, edit_distance
-from stillhere.llm.seeds import _stable_order
+from stillhere.llm import chaining, plans
+from stillhere.llm.arrays import bounds_of
+from stillhere.llm.chaining import Aligner, Anchor, Spans, collinear_chains, edit_distance, may_align
+from stillhere.llm.seeds import _every_seed, _stable_order
 from stillhere.llm.substring_dedup import PassageRules, dedup_passages
 from tests.llm.brute_force import levenshtein, repeated_words, words
 from tests.llm.support import ODD_TEXTS, docs_of, edited, prose, prose_words, table_rows
@@ -65,6 +67,36 @@ def test_equal_seeds_keep_their_order_and_close_ones_stay_apart(seeds):
     assert _stable_order(np.array(seeds, np.int64)).tolist() == sorted(range(len(seeds)), key=seeds.__getitem__)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 9))))
+def test_spans_know_whether_a_single_one_holds_a_range(ranges):
+    spans = Spans()
+    for number, (start, length) in enumerate(ranges):
+        is_held = any(low <= start and start + length <= low + count for low, count in ranges[:number])
+        assert spans.one_holds(start, start + length) == is_held
+        spans.add(start, start + length)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(SYMBOLS, SYMBOLS), min_size=1, max_size=4), st.integers(1, 12))
+def test_only_texts_that_cannot_be_aligned_are_passed_over(pairs, min_words):
+    sides = [(np.array(sum(side, []), np.uint32), bounds_of([len(row) for row in side])) for side in zip(*pairs)]
+    for (text, source), is_hopeful in zip(pairs, may_align(*sides, min_words, 80), strict=True):
+        parts = [text[low:high] for low, high in combinations(range(len(text) + 1), 2) if high - low >= min_words]
+        assert is_hopeful == any(5 * sum(word not in source for word in part) <= len(part) for part in parts)
+        for places in [] if is_hopeful else product(range(len(text)), range(len(source))):
+            found = Aligner(10, 5, min_words).align([Anchor(*places, 1)], np.array(text), np.array(source))
+            assert all(alignment.end - alignment.start < min_words for alignment in found)
+
+
+def test_chains_that_end_alike_share_the_search_beyond_their_ends():
+    text, source, aligner = np.zeros(600, np.uint32), np.uint32([1] * 30 + [0] * 35 + [2] * 30), Aligner(10, 5, 50)
+    with patch.object(chaining, "_wavefronts", wraps=chaining._wavefronts) as search:
+        for start in range(100, 400):
+            assert list(aligner.align([Anchor(start, 30, 35)], text, source)) == [(start, start + 35, 30, 65, 0)]
+    assert search.call_count == 4
+
+
 def test_a_hand_worked_corpus(spark):
     passage, too_short = prose("passage", 50), prose("short", 49)
     texts = [f"A {too_short} B {passage} C", f"é\n{passage}  D\n{too_short} E", prose("clean"), too_short, too_short]
@@ -147,6 +179,31 @@ def test_texts_that_share_only_one_repeated_word_are_not_all_paired(spark):
     assert rows_written(100) < 5 * rows_written(25)
 
 
+def test_a_long_edited_repeat_behind_fragments_is_found_whole(spark):
+    passage = prose_words("long behind fragments", 400)
+    fragments = [passage[start : start + 30] for start in range(0, 380, 25)]
+    *_, row = cleaned(spark, framed([*fragments, passage[370:], passage, replaced(passage, range(20, 400, 40))]))
+    assert [found[2:] for found in row.passages] == [(400, 1 - 10 / 400, row.doc_id - 1)]
+
+
+def test_repetitive_texts_do_not_move_a_row_for_each_word(spark):
+    spark.sparkContext.setJobGroup(group := "two repetitive texts", "")
+    rows = cleaned(spark, framed([["tick", "tock"] * 5000] * 2))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [row.n_removed_words for row in rows] == [0, 10_000]
+    assert sum(rows_moved(spark, group)) < 1000
+
+
+def test_no_exact_repeat_is_lost_when_each_pass_has_slices_of_its_own(spark):
+    def own_slices(batches, length, part):
+        return ((2 * origin + part, seeds) for origin, seeds in _every_seed(batches, length, part))
+
+    passage = prose_words("two passes", 80)
+    with patch("stillhere.llm.seeds._every_seed", own_slices):
+        rows = cleaned(spark, framed([passage[:45], passage[36:], passage, passage]))
+    assert [[found[2:] for found in row.passages] for row in rows] == [[], [], [], [(80, 1.0, 2)]]
+
+
 def test_a_hot_passage_and_a_very_long_copy_point_at_their_first_holder(spark):
     long = prose("long", 150_000)
     texts = [*(f"a{number} {prose('hot', 60)} z{number}" for number in range(300)), long, f"{long} more"]

@@ -97,7 +97,13 @@ def rows_moved(spark, job_group: str) -> tuple[int, int]:
     """The rows that the jobs of a group have written to files, and to shuffles."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
-    stage_ids = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    stage_ids = set()
+    for job in tracker.getJobIdsForGroup(job_group):
+        # In a long session Spark forgets skipped stages at once. Every task that has run must still be known.
+        known = filter(None, map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        n_tasks = {stage.stageId: stage.numCompletedTasks for stage in known if stage.numCompletedTasks}
+        assert sum(n_tasks.values()) >= context.statusStore().job(job).numCompletedTasks()
+        stage_ids.update(n_tasks)
     stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
     return sum(stage.outputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
 
