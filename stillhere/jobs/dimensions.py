dimension_history: sort runs of days once

Symptom: Building the versions spilled to disk as the activity grew.
Evidence: One stage held a row per client and day in two sorts, beside a hash aggregate and a third sort. On ten copies of sf0.1 with a 1 GB heap, its event log shows all 81 MB of the spill there.
Fix: Successive days with equal dimensions travel as one row, and running totals over a single sort merge those rows into versions. Days that are already stored are still ignored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1293 -> 947 s, shuffle 4.43 -> 4.06 GB, spill 0.79 -> 0.00 GB, read 3.11 -> 3.08 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 1896 -> 235 MB; at 6 GB of input CPU 4582 -> 3356 s, shuffle 26.94 -> 24.72 GB, spill 8.25 -> 0.00 GB, read 18.69 -> 18.48 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 2164 -> 268 MB; with hot keys, at 1 GB of input CPU 1278 -> 898 s, shuffle 4.08 -> 3.78 GB, spill 0.22 -> 0.00 GB, read 2.72 -> 2.70 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1611 -> 235 MB.

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stillhere.functions.daybits import WORD_DAYS
 from stillhere.functions.keys import with_keys_of
 from stillhere.functions.terms import quoted
 from stillhere.operators.history import smallest_per_day
-from stillhere.operators.reports import aggregate
 from stillhere.schemas import CLIENT, DAY, DIMENSIONS
 from stillhere.sources.layered import LayeredTable, newest_per_key
 from stillhere.sources.scratch import Scratch
@@ -35,37 +35,60 @@ class DimensionHistory:
 
         Days up to a client's last stored one are ignored, so extending by the same rows again changes nothing.
         """
-        days = smallest_per_day(activity, self._dims).selectExpr(
-            f"* EXCEPT ({DAY})",
-            f"{DAY} AS valid_from",
-            f"{DAY} AS last_seen",
-            "1L AS active_days",
+        runs = smallest_per_day(activity, self._dims, in_runs=True).selectExpr(
+            "*",
+            "date(NULL) AS valid_from",
+            "date(NULL) AS last_seen",
+            "bigint(NULL) AS active_days",
             "int(NULL) AS version",
         )
         with Scratch(activity.sparkSession, "dimension-days") as scratch:
             if self._table.exists():
-                days = scratch.save(days)
-                clients = days.select(*CLIENT).distinct()
+                runs = scratch.save(runs)
+                clients = runs.select(*CLIENT).distinct()
                 current = self._table.read(lambda rows: with_keys_of(rows, clients, CLIENT)).where("valid_to IS NULL")
-                days = days.unionByName(current.drop("valid_to"))
-            self._table.add(self._versions(days))
+                runs = runs.unionByName(current.drop("valid_to"), allowMissingColumns=True)
+            self._table.add(self._versions(_spans(runs)))
 
     def _versions(self, spans: DataFrame) -> DataFrame:
-        """Merge single days, and the stored version that they follow, into versions. A client has one row a day."""
-        dims, client = list(map(quoted, self._dims)), Window.partitionBy(*CLIENT)
-        stored_until = F.max(F.when(F.isnotnull("version"), F.col("last_seen"))).over(client)
-        spans = spans.withColumn("is_stored", F.col("last_seen") <= stored_until)
-        spans = spans.where("version IS NOT NULL OR is_stored IS NOT TRUE")
-
-        in_order, state = client.orderBy("valid_from"), F.struct(*dims)
-        step = F.coalesce("version", (~state.eqNullSafe(F.lag(state).over(in_order))).cast("int"))
-        numbered = spans.withColumn("step", step).withColumn("version", F.sum("step").over(in_order).cast("int"))
-        versions = aggregate(
-            numbered,
-            [*CLIENT, "version", *self._dims],
-            valid_from="min(valid_from)",
-            last_seen="max(last_seen)",
-            active_days="sum(active_days)",
+        """Merge successive spans with the same dimensions into versions. A client has at most one span a day.
+
+        Running totals turn each version's last span into the version, so that one sort is all that a task holds.
+        """
+        dims, in_order = list(map(quoted, self._dims)), _in_order()
+        state = F.struct(*dims)
+        marked = spans.withColumns(
+            {
+                "_begins": ~state.eqNullSafe(F.lag(state).over(in_order)),
+                "_ends": ~state.eqNullSafe(F.lead(state).over(in_order)),
+                "valid_to": F.lead("valid_from").over(in_order),
+            }
         )
-        valid_to = F.lead("valid_from").over(in_order).alias("valid_to")
-        return versions.select(*CLIENT, "version", *dims, "valid_from", "last_seen", valid_to, "active_days")
+        versions = marked.withColumns(
+            {
+                "version": F.sum(F.expr("coalesce(version, int(_begins))")).over(in_order).cast("int"),
+                "valid_from": F.max(F.expr("if(_begins, valid_from, NULL)")).over(in_order),
+                "_days_so_far": F.sum("active_days").over(in_order),
+            }
+        ).where("_ends")
+        active_days = (F.col("_days_so_far") - F.lag("_days_so_far", default=0).over(in_order)).alias("active_days")
+        return versions.select(*CLIENT, "version", *dims, "valid_from", "last_seen", "valid_to", active_days)
+
+
+def _in_order() -> WindowSpec:
+    """A client's runs by their first day. Its stored version has no such day, and so comes before them."""
+    return Window.partitionBy(*CLIENT).orderBy(DAY)
+
+
+def _spans(runs: DataFrame) -> DataFrame:
+    """Describe each run like a version, by its days after the stored version's last. That version stays as it is."""
+    stored_until = F.first("last_seen").over(_in_order())
+    n_stored = F.least(F.greatest(F.datediff(stored_until, DAY) + 1, F.lit(0)), F.lit(WORD_DAYS))
+    later = runs.withColumn("_n_stored", n_stored).withColumn("word", F.expr("word & shiftleft(-1L, _n_stored)"))
+    return later.where("version IS NOT NULL OR word != 0").withColumns(
+        {
+            "valid_from": F.expr(f"coalesce(valid_from, date_add({DAY}, bit_count(word ^ (word - 1)) - 1))"),
+            "last_seen": F.expr(f"coalesce(last_seen, date_add({DAY}, length(bin(word)) - 1))"),
+            "active_days": F.expr("coalesce(active_days, bit_count(word))"),
+        }
+    )

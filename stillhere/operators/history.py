@@ -177,12 +177,19 @@ def unpack_days(blocks: DataFrame) -> DataFrame:
 
 
 def smallest_per_day(
-    activity: DataFrame, dims: Sequence[str], keys: Sequence[str] = CLIENT, arrange: Arrange | None = None
+    activity: DataFrame,
+    dims: Sequence[str],
+    keys: Sequence[str] = CLIENT,
+    arrange: Arrange | None = None,
+    in_runs: bool = False,
 ) -> DataFrame:
     """One row per key and day, with the smallest ``dims`` reported on it: in their given order, nulls first.
 
     Comparing text takes a sort, so it is done while the days are still bits: each variant gives up the days that a
     smaller one has. ``arrange`` moves the blocks before their days become rows.
+
+    With ``in_runs``, successive active days of a block share one row for as long as their ``dims`` stay the same. That
+    row has the first of them as its day, and all of them in a ``word`` that starts on that day.
     """
     names, variant = list(map(quoted, keys)), f"struct({', '.join(map(quoted, dims))}) AS dims"
     variants = pack_days(activity, (*keys, *dims)).selectExpr(*names, "block", "word", variant)
@@ -191,7 +198,21 @@ def smallest_per_day(
         smaller = Window.partitionBy(*names, "block", *group).orderBy("dims").rowsBetween(Window.unboundedPreceding, -1)
         taken = F.coalesce(F.bit_or("word").over(smaller), F.lit(0))
         variants = variants.withColumn("word", F.col("word").bitwiseAND(F.bitwise_not(taken))).where("word != 0")
-    return unpack_days(arrange(variants) if arrange else variants).select(*names, DAY, "dims.*")
+    variants = arrange(variants) if arrange else variants
+    if in_runs:
+        return _runs(variants, names).select(*names, DAY, "word", "dims.*")
+    return unpack_days(variants).select(*names, DAY, "dims.*")
+
+
+def _runs(variants: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each variant's days wherever another variant of the key and block has one. No two may share a day."""
+    all_days = F.bit_or("word").over(Window.partitionBy(*keys, "block"))
+    days = unpack_days(variants.withColumn("_others", all_days.bitwiseXOR(F.col("word"))))
+    # Of two sets without a common day, the one with the latest day is the greater number.
+    earlier = "(shiftleft(1L, position) - 1)"
+    follows_own_day = F.expr(f"(word & {earlier}) > (_others & {earlier})")
+    until_interrupted = F.expr("shiftright(word, position) & (shiftright(_others, position) - 1)")
+    return days.where(~follows_own_day).withColumn("word", until_interrupted)
 
 
 def by_week(blocks: DataFrame) -> DataFrame:

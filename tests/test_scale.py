@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from stillhere.functions import keys
+from stillhere.jobs.dimensions import DimensionHistory
 from stillhere.jobs.late import ClientDayTable
 from stillhere.jobs.requests import run_score_requests
 from stillhere.operators.evaluation import Trial
@@ -18,6 +19,7 @@ from stillhere.plans import accuracy, audience, quality, summaries
 from stillhere.plans.dataset import WINDOW
 from stillhere.schemas import DIMENSIONS
 from stillhere.session import shared_folder
+from stillhere.sources.layered import LayeredTable
 from stillhere.sources.stores import ProfileStore
 from tests.support import june, physical_plan, rows_moved, settings
 
@@ -136,6 +138,25 @@ def test_client_days_are_loaded_merged_and_read_without_shuffling_a_row_for_each
     assert rows_moved(spark, "client days")[1] < 14_000
 
 
+def test_dimension_versions_take_one_sort_and_no_row_for_each_day(spark, tmp_path):
+    activity = spark.range(60_000, numPartitions=2).selectExpr(
+        "string(id div 120) AS client_id",
+        "'1' AS sample_id",
+        "date_add(DATE'2024-05-01', int(id % 120)) AS submission_date",
+        "if(id % 120 < 100, 'old', 'new') AS os",
+    )
+    history = DimensionHistory(spark, str(tmp_path), ["os"])
+    spark.sparkContext.setJobGroup("dimension versions", "")
+    with patch.object(LayeredTable, "add", autospec=True, side_effect=LayeredTable.add) as add:
+        history.extend(activity.where("submission_date < '2024-07-01'"))
+        history.extend(activity.where("submission_date >= '2024-07-01'"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert Counter(row.active_days for row in history.read().collect()) == {100: 500, 20: 500}
+    assert max(rows_moved(spark, "dimension versions")) < 20_000
+    last_stages = [physical_plan(call.args[1]).partition("Exchange")[0] for call in add.call_args_list]
+    assert [(stage.count("Sort "), stage.count("Aggregate")) for stage in last_stages] == [(1, 0), (1, 0)]
+
+
 def test_a_full_bloom_filter_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(keys, "_FILTER_SLOT_BITS", 1)
     rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")

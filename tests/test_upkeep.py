@@ -1,5 +1,6 @@
 """Stored tables that are loaded, merged and rolled forward, also twice, out of order and after a stop."""
 
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -18,9 +19,10 @@ from stillhere.jobs.score import ScoreOptions, run_score, score_clients
 from stillhere.operators.rfn import summarise
 from stillhere.periods import DayRange, scoring_window
 from stillhere.plans.upkeep import late_rows_rescore
-from stillhere.plans.upkeep_sql import LATE_ROWS_MERGE, LATE_ROWS_RESCORE
+from stillhere.plans.upkeep_sql import DIMENSION_HISTORY, LATE_ROWS_MERGE, LATE_ROWS_RESCORE
 from stillhere.schemas import DIMENSIONS
 from stillhere.session import small_frame
+from stillhere.sources.activity import LakeSource
 from stillhere.sources.population import Population
 from stillhere.sources.stores import ProfileStore
 from stillhere.sources.tables import PartitionedTable, SnapshotTable
@@ -187,6 +189,24 @@ def test_dimension_versions_are_extended_once_however_often_that_is_asked(spark,
     )
 
 
+def test_overlapping_and_empty_extensions_give_the_history_built_at_once(spark, tmp_path):
+    # The clients and the malformed days are made up for the test.
+    rng, days = random.Random(3), [date.min, *DayRange(june(-70), june(70)), date.max]
+    rows = [lake_row("steady", day) for day in (*days, None, "20240631")]
+    rows += [lake_row("blank", day, **dict.fromkeys(DIMENSIONS)) for day in days[::3]]
+    for client in (None, "", "a", "A"):
+        for bucket, n_rows in ((None, 10), ("", 60), ("1", 300)):
+            seen = zip(rng.choices(days, k=n_rows), rng.choices([None, "", "A", "B"], [1, 1, 9, 3], k=n_rows))
+            rows += [lake_row(client, day, bucket, os=system) for day, system in seen]
+    lake = LakeSource(write_rows(tmp_path / "clients_daily.parquet", rows * 2))
+    activity, history = lake.read(spark, None, dims=DIMENSIONS), DimensionHistory(spark, str(tmp_path / "history"))
+    history.extend(activity.limit(0))
+    for last in (june(-20), june(10), june(11), date.max, june(10)):
+        history.extend(activity.where(f"submission_date <= '{last}'"))
+    history.extend(activity.limit(0))
+    assert_same_rows(history.read(), sql_rows(str(tmp_path), DIMENSION_HISTORY))
+
+
 def test_rolling_forward_needs_only_the_stored_state_and_the_new_days(spark, tmp_path):
     old = [lake_row("expires", june(1)), lake_row("moves on", june(1)), lake_row("moves on", june(5))]
     new = [lake_row("moves on", june(66)), lake_row(None, june(67), None), lake_row("tomorrow", june(68))]
