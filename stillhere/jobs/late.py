@@ -53,17 +53,23 @@ class ClientDayTable:
         A stored row remembers which delivery it came from, so repeats, order and batching change nothing.
         """
         described = ", ".join(map(quoted, (*DELIVERY_ORDER, *self._dims)))
+        latest = aggregate(deliveries, _KEY, last=f"max(struct({described}))").select(*_KEY, "last.*")
         with Scratch(deliveries.sparkSession, "deliveries") as scratch:
-            latest = scratch.save(aggregate(deliveries, _KEY, last=f"max(struct({described}))").select(*_KEY, "last.*"))
-            delivered = self._table.read().where(in_partitions_of(latest, DAY) & F.isnotnull("delivery_id"))
-            old = with_keys_of(delivered, latest, _KEY).alias("old")
-            is_stale = F.expr("(old.received_at, old.delivery_id) >= (new.received_at, new.delivery_id)")
-            self._table.upsert(latest.alias("new").join(old, same_key("old", "new", _KEY) & is_stale, "anti"))
+            # Only upserts store deliveries, so before the first one the table has none to compare with.
+            if self._table.has_had_upserts():
+                latest = self._newer_than_stored(scratch.save(latest))
+            self._table.upsert(latest)
 
     def compact(self) -> None:
         """Move the merged deliveries into the day folders, for readers that do not go through ``read``."""
         self._table.compact()
 
+    def _newer_than_stored(self, latest: DataFrame) -> DataFrame:
+        delivered = self._table.read().where(in_partitions_of(latest, DAY) & F.isnotnull("delivery_id"))
+        old = with_keys_of(delivered, latest, _KEY).alias("old")
+        is_stale = F.expr("(old.received_at, old.delivery_id) >= (new.received_at, new.delivery_id)")
+        return latest.alias("new").join(old, same_key("old", "new", _KEY) & is_stale, "anti")
+
 
 def rescore_late_clients(
     spark: SparkSession, run_date: date | str, deliveries: ActivitySource, store: ProfileStore

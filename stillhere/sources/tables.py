@@ -106,6 +106,10 @@ class UpsertTable:
         self._keys = keys
         self._changes = LayeredTable(base.spark, files.child(base.path, "_changes"), newest_per_key(keys))
 
+    def has_had_upserts(self) -> bool:
+        """Also true after ``compact``, which leaves an empty batch in ``_changes``."""
+        return self._changes.exists()
+
     def has_changes(self) -> bool:
         return self._changes.exists() and not self._changes.read().isEmpty()
 

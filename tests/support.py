@@ -95,6 +95,12 @@ def physical_plan(frame) -> str:
 
 def rows_moved(spark, job_group: str) -> tuple[int, int]:
     """The rows that the jobs of a group have written to files, and to shuffles."""
+    stages = stages_run(spark, job_group)
+    return sum(stage.outputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def stages_run(spark, job_group: str) -> list:
+    """The metrics of each stage that the jobs of a group have run."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     stage_ids = set()
@@ -104,8 +110,7 @@ def rows_moved(spark, job_group: str) -> tuple[int, int]:
         n_tasks = {stage.stageId: stage.numCompletedTasks for stage in known if stage.numCompletedTasks}
         assert sum(n_tasks.values()) >= context.statusStore().job(job).numCompletedTasks()
         stage_ids.update(n_tasks)
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
-    return sum(stage.outputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
 
 
 class Stop(Exception):

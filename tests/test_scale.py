@@ -21,7 +21,7 @@ from stillhere.schemas import DIMENSIONS
 from stillhere.session import shared_folder
 from stillhere.sources.layered import LayeredTable
 from stillhere.sources.stores import ProfileStore
-from tests.support import june, physical_plan, rows_moved, settings
+from tests.support import june, physical_plan, rows_moved, settings, stages_run
 
 
 def shuffles(plan: str) -> int:
@@ -138,6 +138,19 @@ def test_client_days_are_loaded_merged_and_read_without_shuffling_a_row_for_each
     assert rows_moved(spark, "client days")[1] < 14_000
 
 
+def test_a_first_merge_reads_and_writes_its_deliveries_once(spark, tmp_path):
+    rows = spark.range(100).selectExpr(
+        "string(id) AS client_id", "'1' AS sample_id", "DATE'2024-06-01' AS submission_date", "'Linux' AS os"
+    )
+    table = ClientDayTable(spark, str(tmp_path / "days"), ["os"])
+    table.load(rows)
+    spark.sparkContext.setJobGroup("first merge", "")
+    table.merge(rows.selectExpr("*", "TIMESTAMP_NTZ'2024-07-01' AS received_at", "bigint(client_id) AS delivery_id"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(stage.inputRecords() for stage in stages_run(spark, "first merge")) == [0, 100]
+    assert rows_moved(spark, "first merge") == (100, 100)
+
+
 def test_dimension_versions_take_one_sort_and_no_row_for_each_day(spark, tmp_path):
     activity = spark.range(60_000, numPartitions=2).selectExpr(
         "string(id div 120) AS client_id",

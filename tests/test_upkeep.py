@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,6 +22,7 @@ from stillhere.plans.upkeep import late_rows_rescore
 from stillhere.plans.upkeep_sql import DIMENSION_HISTORY, LATE_ROWS_MERGE, LATE_ROWS_RESCORE
 from stillhere.schemas import DIMENSIONS
 from stillhere.session import small_frame
+from stillhere.sources import files
 from stillhere.sources.activity import LakeSource
 from stillhere.sources.population import Population
 from stillhere.sources.stores import ProfileStore
@@ -36,6 +37,7 @@ from tests.support import (
     lake_row,
     settings,
     sql_rows,
+    stopping,
     stopping_at_rename,
     write_rows,
 )
@@ -117,6 +119,27 @@ def test_a_merge_that_stops_while_swapping_folders_loses_nothing(awkward_dir, cl
     assert_same_rows(client_days.read().drop("received_at"), expected)
 
 
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_a_first_merge_takes_nulls_repeats_and_a_stop_and_is_remembered(spark, tmp_path, starts_empty):
+    def opened() -> ClientDayTable:
+        return ClientDayTable(spark, str(tmp_path / "days"), ["os"])
+
+    columns = "client_id string, sample_id string, submission_date date, os string"
+    schema = f"{columns}, delivery_id bigint, received_at timestamp_ntz"
+    older = [(None, None, june(1), "older", 9, datetime(2024, 7, 1)), ("", "1", june(1), "older", 3, None)]
+    newer = [(None, None, june(1), None, 2, datetime(2024, 7, 2)), ("", "1", june(1), "newer", 4, None)]
+    opened().load(small_frame(spark, [(None, None, june(1), "loaded"), (None, "", june(1), "loaded")], columns))
+    if starts_empty:
+        opened().merge(small_frame(spark, [], schema))
+    with stopping(files, "write_text"), pytest.raises(Stop):
+        opened().merge(small_frame(spark, newer, schema))
+    opened().merge(small_frame(spark, (newer + older) * 2, schema))
+    opened().load(small_frame(spark, [("a", "1", june(2), "loaded")], columns))
+    opened().merge(small_frame(spark, older, schema))
+    loaded = [(None, "", june(1), "loaded", None, None), ("a", "1", june(2), "loaded", None, None)]
+    assert_same_rows(opened().read(), newer + loaded)
+
+
 def test_late_rows_correct_only_the_profiles_that_they_change(spark, awkward, tmp_path):
     known = [lake_row(client, june(10), bucket) for client in ("gains", "same", None) for bucket in ("1", "", None)]
     known += [lake_row("elsewhere", june(10), "2")]
