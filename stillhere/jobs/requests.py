@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stillhere.functions.daybits import WORD_DAYS
@@ -116,7 +116,9 @@ def run_score_requests(
         asking = [request for request in runnable if request.source_name == name]
         windows = [scoring_window(request.run_date, request.model_win) for request in asking]
         activity = _read_for(spark, sources[name], asking, windows, DIMENSIONS)
-        return _PackedExtract(scratch.save(pack_days(activity, (*CLIENT, *DIMENSIONS))))
+        blocks = _with_day_span(pack_days(activity, (*CLIENT, *DIMENSIONS)))
+        wanted = [_may_serve(blocks, days, request.sample_ids) for request, days in zip(asking, windows)]
+        return _PackedExtract(scratch.save(blocks.where(F.array_contains(F.array(*wanted), True))))
 
     names = sorted({request.source_name for request in runnable})
     with Scratch(spark, "requests") as scratch:
@@ -149,6 +151,20 @@ class _PackedExtract:
     def read(
         self, spark: SparkSession, days: DayRange, population: Population = ALL_SAMPLES, dims: Sequence[str] = ()
     ) -> DataFrame:
-        overlaps = F.expr(f"block <= {literal(days.last)} AND date_add(block, {WORD_DAYS}) > {literal(days.first)}")
-        in_buckets = Population.of({"sample_id": population.sample_ids}).admits(self.blocks)
-        return unpack_days(self.blocks.where(overlaps & in_buckets)).where(within(days)).select(*CLIENT, DAY, *dims)
+        blocks = self.blocks.where(_may_serve(self.blocks, days, population.sample_ids))
+        return unpack_days(blocks).where(within(days)).select(*CLIENT, DAY, *dims)
+
+
+def _with_day_span(blocks: DataFrame) -> DataFrame:
+    """Add each row's first and last day. As stored columns, they let a scan skip what lies outside a window."""
+    return blocks.selectExpr(
+        "*",
+        "date_add(block, bit_count(word ^ (word - 1)) - 1) AS min_day",
+        "date_add(block, length(bin(word)) - 1) AS max_day",
+    )
+
+
+def _may_serve(blocks: DataFrame, days: DayRange, sample_ids: Sequence[int]) -> Column:
+    """Whether a packed row's days reach into ``days``, and it is in one of ``sample_ids`` if any are given."""
+    overlaps = F.expr(f"min_day <= {literal(days.last)} AND max_day >= {literal(days.first)}")
+    return overlaps & Population.of({"sample_id": sample_ids}).admits(blocks)

@@ -17,11 +17,11 @@ from stillhere.operators.history import History
 from stillhere.operators.scoring import ParamsBy, score
 from stillhere.plans import accuracy, audience, quality, summaries
 from stillhere.plans.dataset import WINDOW
-from stillhere.schemas import DIMENSIONS
-from stillhere.session import shared_folder
+from stillhere.schemas import DIMENSIONS, REQUEST_SCHEMA
+from stillhere.session import shared_folder, small_frame
 from stillhere.sources.layered import LayeredTable
 from stillhere.sources.stores import ProfileStore
-from tests.support import june, physical_plan, rows_moved, settings, stages_run
+from tests.support import june, lake_of, lake_row, physical_plan, rows_moved, settings, stages_run
 
 
 def shuffles(plan: str) -> int:
@@ -75,6 +75,19 @@ def test_requested_runs_read_each_source_once(spark, awkward, tmp_path):
     assert [source.read.call_count for source in sources.values()] == [1, 1]
 
 
+def test_rows_that_no_request_wants_are_neither_saved_nor_read_again(spark, awkward, tmp_path):
+    rows = [lake_row(str(client), june(day), "2") for client in range(1000) for day in (-100, -30)]
+    lake = lake_of(tmp_path, [*rows, lake_row("early", june(-100)), lake_row("late", june(30), "2")])
+    asked = [(1, "score", str(june(-100)), 7, [1], None, None), (2, "score", str(june(30)), 7, [], None, None)]
+    requests, store = small_frame(spark, asked, REQUEST_SCHEMA), ProfileStore(spark, str(tmp_path / "profiles"))
+    spark.sparkContext.setJobGroup("requested runs", "")
+    report = run_score_requests(spark, requests, {"lake": lake}, awkward.param_store, store)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [row.n_clients for row in report.collect()] == [1, 1]
+    assert rows_moved(spark, "requested runs")[0] == 4
+    assert sum(stage.inputRecords() for stage in stages_run(spark, "requested runs")) < len(rows) + 100
+
+
 def test_clients_without_an_id_are_not_gathered_in_one_task(spark):
     activity = spark.range(1000).selectExpr(
         "string(NULL) AS client_id", "string(id) AS sample_id", "DATE'2024-06-30' AS submission_date"

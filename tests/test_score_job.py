@@ -22,6 +22,7 @@ from stillhere.jobs.score import (
 )
 from stillhere.params import DEFAULT_START
 from stillhere.plans.fits import ALL_CLIENTS
+from stillhere.schemas import REQUEST_SCHEMA
 from stillhere.session import small_frame
 from stillhere.sources.population import Population
 from stillhere.sources.stores import DatedStore, ParamStore, ProfileStore
@@ -143,6 +144,21 @@ def test_of_several_requests_for_a_date_the_last_is_stored(spark, awkward, store
     assert_same_rows(from_both_sources, [(day, store.read(day).count()) for day in done[1:]])
 
 
+def test_requests_that_share_a_scan_get_the_profiles_of_separate_runs(spark, awkward, store, tmp_path):
+    # The clients and the malformed days are made up for the test.
+    rows = [lake_row(str(day), june(day), bucket) for day in range(-70, 35) for bucket in ("1", "2", "01", None)]
+    rows += [lake_row(None, day, bucket) for day in (june(1), june(30), None, "20240631") for bucket in ("1", None)]
+    lake = lake_of(tmp_path / "lake", rows * 2)
+    runs = [(june(-80), 5, []), (june(-25), 10, [1, 1]), (june(20), 1, [1, 2]), (june(33), 7, [])]
+    asked = [(number, "score", str(day), *options, None, None) for number, (day, *options) in enumerate(runs)]
+    requests = small_frame(spark, asked, REQUEST_SCHEMA)
+    report = run_score_requests(spark, requests, {"lake": lake}, awkward.param_store, store)
+    assert_same_rows(report.select("request_id", "n_clients"), enumerate([0, 10, 2, 30]))
+    for day, model_days, buckets in runs:
+        options = ScoreOptions(model_days, Population(sample_ids=buckets))
+        assert_same_rows(store.read(day), score_clients(spark, day, lake, awkward.params(day), options))
+
+
 def test_the_lookup_table_is_filed_under_the_date_of_its_parameters(spark, awkward, tmp_path):
     publish_pattern_scores(spark, june(25), awkward.param_store, DatedStore(spark, str(tmp_path)), ScoreOptions(5))
     assert folder_names(tmp_path) == ["submission_date_s3=2024-06-20"]
