dimension_history: don't sort layers before their shuffle

Symptom: Reading the stored history still spilled when memory was tight.
Evidence: To keep rank 1, Spark sorted every input split before the shuffle, although a layer has one row per key. On ten copies of sf0.1 with a 600 MB heap, that stage dropped none of its 968,679 rows and made all 9 MB of the spill.
Fix: A layered table keeps the row that has no newer one, which needs only the sort after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1293 -> 947 s, shuffle 4.43 -> 4.06 GB, spill 0.79 -> 0.00 GB, read 3.11 -> 3.08 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 1896 -> 235 MB; at 6 GB of input CPU 4582 -> 3356 s, shuffle 26.94 -> 24.72 GB, spill 8.25 -> 0.00 GB, read 18.69 -> 18.48 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 2164 -> 268 MB; with hot keys, at 1 GB of input CPU 1278 -> 898 s, shuffle 4.08 -> 3.78 GB, spill 0.22 -> 0.00 GB, read 2.72 -> 2.70 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1611 -> 235 MB.

@@ -26,8 +26,9 @@ def newest_per_key(keys: Sequence[str]) -> Combine:
     """The ``Combine`` of an upsert. A key has at most one row in each layer, so no group is large."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(F.desc(BATCH)))
-        return rows.withColumn(BATCH, rank).where(f"{BATCH} = 1").drop(BATCH)
+        # For a rank, Spark would also sort each layer before the shuffle, where no key has a second row to drop.
+        newer = F.lag(BATCH).over(Window.partitionBy(*map(quoted, keys)).orderBy(F.desc(BATCH)))
+        return rows.withColumn(BATCH, newer).where(f"{BATCH} IS NULL").drop(BATCH)
 
     return combine
 

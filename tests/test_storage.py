@@ -11,7 +11,7 @@ from stillhere.sources.layered import LayeredTable, newest_per_key
 from stillhere.sources.scratch import Scratch
 from stillhere.sources.stores import ParamStore, ProfileStore
 from stillhere.sources.tables import PartitionedTable
-from tests.support import Stop, assert_same_rows, folder_names, june, stopping, stopping_at_rename
+from tests.support import Stop, assert_same_rows, folder_names, june, physical_plan, stopping, stopping_at_rename
 
 ROWS = "key string, part int"
 
@@ -28,6 +28,14 @@ def test_many_batches_leave_few_folders(spark, tmp_path):
     assert folder_names(tmp_path) == ["batches=0_7_0", "batches=16_16_0", "batches=17_17_0", "batches=8_15_0"]
 
 
+def test_layers_are_sorted_only_after_their_shuffle(spark, tmp_path):
+    table = layered(spark, tmp_path)
+    for batch in ([(None, 1), ("", 1), ("a", 1)] * 2, [(None, 2), ("a", None)] * 2, []):
+        table.add(small_frame(spark, batch, ROWS))
+    assert_same_rows(table.read(), [(None, 2), ("", 1), ("a", None)])
+    assert physical_plan(table.read()).count("Sort ") == 1
+
+
 def test_an_unfinished_batch_is_hidden_and_left_to_its_own_run(spark, tmp_path):
     def add(value: int, number: int) -> None:
         layered(spark, tmp_path).add(small_frame(spark, [("a", value)], ROWS), number)
